@@ -31,10 +31,8 @@ class Categoriser:
 
     def classify(self, examples: DataFrame, tie_tolerance: float = 0.0) -> DataFrame:
         """Add ``classification``: the likeliest ``label`` for ``text``, and its probability, ``score``."""
-        label = label_at(logits.top_position("_logits", tie_tolerance), self.labels)
-        classification = F.struct(label.alias("label"), logits.top_probability("_logits").alias("score"))
         summed = self.weights.add_up(with_words(examples, self.splitter), "_logits")
-        return summed.select(*examples.columns, classification.alias("classification"))
+        return summed.select(*examples.columns, classification("_logits", self.labels, tie_tolerance))
 
     def save(self, path: str, notes: Notes | None = None) -> Categoriser:
         """Store the weights, the label index and the text preparation as one version, and load it back."""
@@ -57,6 +55,12 @@ class Categoriser:
         return cls(labels, WordSplitter(**saved.notes["splitter"]), weights, origin)
 
 
+def classification(values: str, labels: Sequence[str], tie_tolerance: float = 0.0) -> Column:
+    """The struct ``classification`` for an array of logits: the top ``label`` and its ``score``."""
+    label = label_at(logits.top_position(values, tie_tolerance), labels)
+    return F.struct(label.alias("label"), logits.top_probability(values).alias("score")).alias("classification")
+
+
 def unpack(classified: DataFrame, label: str = "suggested_label") -> DataFrame:
     """Replace ``classification`` with two plain columns: its label, under the given name, and ``score``."""
     fields = {label: F.col("classification.label"), "score": F.col("classification.score")}
@@ -79,8 +83,9 @@ def label_at(position: Column | str, labels: Sequence[str]) -> Column:
     return F.get(_label_array(labels), position)
 
 
-def require_classes(classes: Collection) -> None:
-    if not classes:
+def require_examples(found: Collection) -> None:
+    """Fail if what was ``found`` in the training rows, such as their classes, is empty."""
+    if not found:
         raise ValueError("there are no labelled rows to learn from")
 
 

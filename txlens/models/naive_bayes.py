@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from txlens.functions import text
 from txlens.functions.text import WordSplitter
-from txlens.models.categoriser import INTERCEPT, Categoriser, require_classes, with_label_ids, with_words
+from txlens.models.categoriser import INTERCEPT, Categoriser, require_examples, with_label_ids, with_words
 from txlens.models.word_vectors import (
     WordVectors,
+    on_grid,
     one_hot_sum,
     sum_by_word,
     table_bytes,
@@ -29,9 +30,6 @@ from txlens.operators.partitioning import broadcast_if_small
 from txlens.sources.scratch import materialise
 
 TIE_TOLERANCE = 1e-9
-# Weights are whole multiples of this. Their sums are then exact, so that equal texts get equal scores to
-# the last bit in whatever order their words are added.
-WEIGHT_UNIT = 2.0**-40
 # The log prior of a class without training rows: finite, but its probability is exactly 0 as a double.
 RULED_OUT = -1000.0
 
@@ -53,7 +51,7 @@ class WordCounts:
         by: Sequence[str] = (),
     ) -> WordCounts:
         """Count the words of labelled examples, separately for each value of the columns ``by``."""
-        require_classes(labels)
+        require_examples(labels)
         return cls(materialise(_count(examples, labels, splitter, by)), labels, splitter)
 
     def where(self, parts: Column) -> WordCounts:
@@ -73,15 +71,13 @@ class WordCounts:
             F.expr(f"count_if({is_word}) AS vocabulary"),
             table_bytes(width).alias("size"),
         ).first()
-        if totals.rows[0] is None:
-            raise ValueError("there are no labelled rows to learn from")
+        require_examples([count for count in totals.rows if count])
         rows = np.array(totals.rows)
         log_priors = np.where(rows > 0, np.log((rows + 1) / (rows.sum() + np.count_nonzero(rows))), RULED_OUT)
         divisors = np.maximum(np.array(totals.occurrences) + totals.vocabulary, 1)
         divisors[rows == 0] = divisors.max()
         word_weights = f"zip_with(counts, {vector_literal(divisors)}, (n, divisor) -> ln((n + 1) / divisor))"
-        exact = f"if({is_word}, {word_weights}, {vector_literal(log_priors)})"
-        vector = F.expr(f"transform({exact}, x -> rint(x / {WEIGHT_UNIT}) * {WEIGHT_UNIT})")
+        vector = on_grid(f"if({is_word}, {word_weights}, {vector_literal(log_priors)})")
         weights = WordVectors(self.table.withColumn("vector", vector), width, totals.size)
         return Categoriser(self.labels, self.splitter, weights)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from txlens.functions import logits, text
 from txlens.functions.text import WordSplitter
-from txlens.models.categoriser import INTERCEPT, Categoriser, require_classes, with_label_ids, with_words
+from txlens.models.categoriser import INTERCEPT, Categoriser, require_examples, with_label_ids, with_words
 from txlens.models.word_vectors import WordVectors, sum_by_word, vector_literal, vector_sum
 from txlens.sources.scratch import materialise
 
@@ -59,7 +59,7 @@ class TrainingSet:
         prepared = with_words(with_label_ids(examples, labels), splitter)
         bags = materialise(prepared.groupBy("label_id", "words").agg(F.count("*").alias("copies")))
         sizes = dict(bags.groupBy("label_id").sum("copies").collect())
-        require_classes(sizes)
+        require_examples(sizes)
         class_rows = np.array([sizes.get(label_id, 0) for label_id in range(len(labels))])
         held = sum_by_word(bags.withColumn("words", F.array_distinct("words")), F.sum("copies").alias("holders"))
         features = materialise(held.where(f"holders >= {min_word_rows:d} OR word = '{INTERCEPT}'"))

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlens.functions import text
 from txlens.functions.logits import top_position
 from txlens.models.word_vectors import (
     WordVectors,
+    on_grid,
     one_hot_sum,
     sum_by_word,
     table_bytes,
@@ -26,7 +27,6 @@ from txlens.sources.scratch import materialise
 MAX_WORD_SHARE = 0.05
 # In a small table, a share says little: a word in no more texts than this is never boilerplate.
 MIN_BOILERPLATE_TEXTS = 20
-TIE_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -41,9 +41,8 @@ class Topics:
 
     def assign(self, examples: DataFrame) -> DataFrame:
         """Add ``cluster_no``, null for a text without words."""
-        nearest = F.when(F.array_max("similarity") > 0, top_position("similarity", TIE_TOLERANCE))
         has_words = F.lower("text").rlike(text.words.pattern)
-        cluster_no = F.when(has_words, nearest.otherwise(self.similarity.width))
+        cluster_no = F.when(has_words, _nearest_centre().otherwise(self.similarity.width))
         compared = self.similarity.add_up(_with_topic_words(examples), "similarity")
         return compared.select(*examples.columns, cluster_no.alias("cluster_no"))
 
@@ -84,7 +83,7 @@ def fit(examples: DataFrame, clusters: int = 50, iterations: int = 3) -> Topics:
     for _ in range(iterations):
         members = (
             topics.similarity.add_up(texts, "similarity", key="words")
-            .withColumn("cluster_no", F.when(F.array_max("similarity") > 0, top_position("similarity")))
+            .withColumn("cluster_no", _nearest_centre())
             .selectExpr("words", "cluster_no", "try_divide(copies, sqrt(size(words))) AS weight")
         )
         masses = (
@@ -103,10 +102,14 @@ def _normalised(masses: DataFrame, width: int) -> Topics:
     totals, size = masses.agg(squares, table_bytes(width)).first()
     lengths = vector_literal([total**0.5 if total else 1 for total in totals])
     centres = masses.selectExpr("word", "idf", f"zip_with(mass, {lengths}, (x, length) -> x / length) AS centre")
-    weighted = centres.withColumn("vector", F.expr("transform(centre, x -> x * idf)"))
+    weighted = centres.withColumn("vector", on_grid("transform(centre, x -> x * idf)"))
     return Topics(centres, WordVectors(weighted, width, size))
 
 
+def _nearest_centre() -> Column:
+    return F.when(F.array_max("similarity") > 0, top_position("similarity"))
+
+
 def _with_topic_words(examples: DataFrame) -> DataFrame:
     """Add ``words``: the distinct words without digits, sorted so that equal sets are equal arrays."""
     return examples.withColumn("words", F.sort_array(text.digit_free_words()))

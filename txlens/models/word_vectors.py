@@ -23,6 +23,7 @@ BROADCAST_BYTES = 64 * 2**20
 # A generous allowance for the text of a word, where the common words are limited by number.
 WORD_BYTES = 64
 COMMON_WORD_SAMPLE = 0.01
+GRID_STEP = 2.0**-40
 
 
 class WordVectors:
@@ -111,6 +112,14 @@ def vector_literal(values: Sequence[float]) -> str:
     return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
 
 
+def on_grid(vector: str) -> Column:
+    """A vector with its values moved to the nearest multiples of ``GRID_STEP``.
+
+    Sums of such values are exact, so equal texts get equal sums in whatever order their words are added.
+    """
+    return F.expr(f"transform({vector}, x -> rint(x / {GRID_STEP}) * {GRID_STEP})")
+
+
 def table_bytes(width: int) -> Column:
     """The aggregate that measures a table of word vectors."""
     return F.expr(f"coalesce(sum(octet_length(word) + {8 * width}), 0)")

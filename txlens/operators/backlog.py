@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlens.functions.labels import is_labelled, is_unlabelled
@@ -132,7 +132,6 @@ def propose_label_rules(
     transactions: DataFrame, decisions: DataFrame, min_reviewed: int = 5, min_agreement: float = 0.9
 ) -> DataFrame:
     """Words whose reviewed rows nearly all got one label, with the ``pending`` rows each would settle."""
-    share = Fraction(str(min_agreement))
     unlabelled = transactions.where(is_unlabelled()).select("tx_id", "description")
     return (
         with_decided_label(unlabelled, standing_decisions(transactions, decisions))
@@ -147,5 +146,24 @@ def propose_label_rules(
             F.expr("sum(waiting) AS pending"),
         )
         .where(f"pending > 0 AND reviewed >= {max(min_reviewed, 1):d}")
-        .where(F.expr(f"agreeing * {share.denominator}BD >= reviewed * {share.numerator}BD"))
+        .where(_reaches_share(F.col("agreeing"), F.col("reviewed"), min_agreement))
     )
+
+
+def frequent_words(examples: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """The words held by at least ``min_share`` of the examples, and how many ``transactions`` hold each.
+
+    The counts are exact: map-side sums shrink the frequent words as well as a sketch would, and faster.
+    """
+    return (
+        examples.select(F.explode(distinct_words()).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("transactions"))
+        .where(_reaches_share(F.col("transactions"), examples.agg(F.count("*")).scalar(), min_share))
+    )
+
+
+def _reaches_share(part: Column, whole: Column, share: float) -> Column:
+    """Compared in whole numbers, so that 9 of 10 reaches 0.9 whatever that is in binary."""
+    exact = Fraction(str(share))
+    return part.cast("decimal(19,0)") * exact.denominator >= whole.cast("decimal(19,0)") * exact.numerator

@@ -11,7 +11,6 @@ from txlens.functions.draws import DEFAULT_SEED, is_drawn
 from txlens.functions.labels import REPORT_CATEGORIES
 from txlens.functions.money import TOTAL_TYPE
 from txlens.functions.months import timebucket
-from txlens.functions.text import distinct_words
 from txlens.operators.spend import Categories, monthly_totals, report_rows
 
 # 2^14 registers give a standard error of 0.8%.
@@ -73,13 +72,6 @@ def approx_amount_quantiles(
     return sketches.select(timebucket(), "category", "amounts", *estimates)
 
 
-def frequent_words(examples: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """The words held by at least ``min_share`` of the examples, and how many ``transactions`` hold each."""
-    counts = examples.select(F.explode(distinct_words()).alias("word")).groupBy("word").count()
-    needed = F.floor(examples.agg(F.count("*")).scalar() * min_share)
-    return counts.where(F.col("count") >= needed).withColumnRenamed("count", "transactions")
-
-
 def sampled_monthly_spend(
     transactions: DataFrame,
     categories: Categories = REPORT_CATEGORIES,

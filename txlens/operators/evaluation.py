@@ -14,6 +14,7 @@ from txlens.functions.draws import DEFAULT_SEED
 from txlens.operators.examples import decode_labels
 from txlens.operators.metrics import Metric, class_counts, confusion_counts, f1_scores, measure
 from txlens.operators.partitioning import broadcast_if_small
+from txlens.sources.scratch import materialise
 
 EPOCH = ("run_id", "epoch")
 
@@ -121,6 +122,7 @@ def confident_errors(
         .transform(_last_epoch)
         .where("gap > 0")
         .select("run_id", "row_no", "tx_id", "label_id", "predicted_id", "gap")
+        .transform(materialise)
     )
     texts = transactions.join(broadcast_if_small(errors.select("tx_id")), "tx_id", "left_semi")
     return (

@@ -33,21 +33,28 @@ def unlabelled_examples(transactions: DataFrame) -> DataFrame:
 
 def label_index(examples: DataFrame) -> DataFrame:
     """The classes, numbered from 0 in order of first appearance, with their sizes and their count."""
-    return _classes(examples).selectExpr(
-        "label_string",
-        "row_number() OVER (ORDER BY first_tx_id) - 1 AS label_id",
-        "first_tx_id",
-        "examples",
-        "count(*) OVER () AS classes",
+    first_tx_id, size = F.min("tx_id").alias("first_tx_id"), F.count("*").alias("examples")
+    return (
+        examples.groupBy("label_string")
+        .agg(first_tx_id, size)
+        .selectExpr(
+            "label_string",
+            "row_number() OVER (ORDER BY first_tx_id) - 1 AS label_id",
+            "first_tx_id",
+            "examples",
+            "count(*) OVER () AS classes",
+        )
     )
 
 
 def class_names(examples: DataFrame) -> list[str]:
-    """The labels in the order of ``label_index``, for a model with one output per class."""
-    classes = _classes(examples).orderBy("first_tx_id").take(MAX_CLASSES + 1)
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} distinct labels: the label column does not hold categories")
-    return [row.label_string for row in classes]
+    """The distinct labels in code point order, for a model with one output per class."""
+    return _listed(examples.select("label_string").distinct().orderBy("label_string"))
+
+
+def indexed_class_names(examples: DataFrame) -> list[str]:
+    """The distinct labels in the order of ``label_index``."""
+    return _listed(label_index(examples).orderBy("label_id"))
 
 
 def newest_dictionary(run_labels: DataFrame) -> DataFrame:
@@ -83,6 +90,8 @@ def decode_labels(
     return rows.join(names, [*per_run, label_id], "left").select(*rows.columns, name)
 
 
-def _classes(examples: DataFrame) -> DataFrame:
-    first_tx_id, size = F.min("tx_id").alias("first_tx_id"), F.count("*").alias("examples")
-    return examples.groupBy("label_string").agg(first_tx_id, size)
+def _listed(classes: DataFrame) -> list[str]:
+    found = classes.take(MAX_CLASSES + 1)
+    if len(found) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} distinct labels: the label column holds no categories")
+    return [row.label_string for row in found]

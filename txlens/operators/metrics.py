@@ -22,9 +22,13 @@ def confusion_counts(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFr
 
 
 def class_counts(confusion: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per group and class: the rows where it is the truth, the prediction and both, and its ``f1``."""
+    """Per group and class: the rows where it is the truth, the prediction and both, and its ``f1``.
+
+    A null prediction is a miss for the true class, not a class of its own.
+    """
     return (
         confusion.withColumn("class", F.expr("explode(array_distinct(array(label_id, predicted_id)))"))
+        .where("class IS NOT NULL")
         .groupBy(*keys, "class")
         .agg(
             F.expr("sum(if(class = label_id, examples, 0)) AS true_rows"),

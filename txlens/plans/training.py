@@ -14,14 +14,14 @@ from txlens.functions.draws import DEFAULT_SEED
 from txlens.models import naive_bayes, softmax
 from txlens.models.categoriser import Categoriser, unpack
 from txlens.operators.decisions import standing_decisions, with_decided_label
-from txlens.operators.examples import class_names, labelled_examples, unlabelled_examples
+from txlens.operators.examples import class_names, indexed_class_names, labelled_examples, unlabelled_examples
 from txlens.operators.metrics import label_f1_scores
 from txlens.operators.partitioning import use_all_cores
 from txlens.operators.splits import TEST, TEST_SHARE, TRAIN, in_split, train_test_split
 from txlens.plans.snapshots import DECISION_COLUMNS, EXAMPLE_SOURCE_COLUMNS, labelled_snapshot, labelled_table
 from txlens.session import side_by_side
 from txlens.sources.scratch import materialise
-from txlens.sources.stored import StoredTable
+from txlens.sources.stored import Notes, StoredTable
 from txlens.sources.tables import DECISIONS, TRANSACTIONS, Source
 
 EPOCHS = 5
@@ -42,7 +42,7 @@ class Holdout:
     @cached_property
     def labels(self) -> list[str]:
         """Indexed before the split, so a class whose only row is a test row has a number too."""
-        return class_names(self._examples)
+        return indexed_class_names(self._examples)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -75,6 +75,36 @@ class Trained:
         return predict_labels(self.model, self.holdout.rows)
 
 
+class Curve:
+    """The progress of training by epochs.
+
+    ``folder/epoch-<n>`` holds each epoch's model and test predictions, and ``folder/curve`` its score.
+    An epoch is finished once its score is there, so a stop in the middle of one repeats only that one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, holdout: Holdout, settings: Notes):
+        self._folder, self._holdout = folder, holdout
+        self._table = StoredTable(spark, f"{folder}/curve")
+        self._settings = {**holdout.settings, **settings}
+        progress = self._table.notes()
+        if progress and progress["trained_with"] != self._settings:
+            raise ValueError(f"{folder} holds epochs trained with other settings: {progress['trained_with']}")
+        self.finished: int = progress.get("epochs", 0)
+
+    def model_path(self, epoch: int) -> str:
+        return f"{self._folder}/epoch-{epoch}/model"
+
+    def record(self, epoch: int, predictions: DataFrame) -> None:
+        score = _store_and_score(predictions, f"{self._folder}/epoch-{epoch}/predictions")
+        sizes = [f"{size}L AS {name}" for name, size in self._holdout.sizes.items()]
+        progress = {"trained_with": self._settings, "epochs": epoch}
+        self._table.append(score.selectExpr(f"{epoch} AS epoch", *sizes, "f1"), progress)
+        self.finished = epoch
+
+    def read(self) -> DataFrame:
+        return self._table.read().coalesce(1).sortWithinPartitions("epoch")
+
+
 def predict_labels(model: Categoriser, examples: DataFrame) -> DataFrame:
     """The examples with ``predicted_label`` and ``score`` in place of their text."""
     return unpack(model.classify(examples), "predicted_label").drop("text")
@@ -115,27 +145,19 @@ def training_curve(
     seed: int = DEFAULT_SEED,
     test_share: float = TEST_SHARE,
 ) -> DataFrame:
-    """Train softmax regression epoch by epoch, with the test weighted F1 after each in ``folder/curve``.
+    """Train softmax regression epoch by epoch, and return the test weighted F1 after each.
 
-    ``folder/epoch-<n>`` holds each epoch's model and test predictions. An epoch is finished once its
-    score is in the curve; a rerun goes on from the model of the last finished one.
+    A rerun goes on from the model of the last finished epoch; see ``Curve``.
     """
     holdout = Holdout(spark, source, folder, test_share, seed)
-    curve, settings = StoredTable(spark, f"{folder}/curve"), {**holdout.settings, "weight_decay": weight_decay}
-    progress = curve.notes() or {"trained_with": settings, "epochs": 0}
-    if progress["trained_with"] != settings:
-        raise ValueError(f"{folder} holds epochs trained with other settings: {progress['trained_with']}")
-    finished = progress["epochs"]
-    if finished >= epochs:
-        return curve.read()
-
-    data = softmax.TrainingSet.of(holdout.train, holdout.labels)
-    model = Categoriser.load(spark, f"{folder}/epoch-{finished}/model") if finished else softmax.initial_model(data)
-    sizes = [f"{size}L AS {name}" for name, size in holdout.sizes.items()]
-    for epoch in range(finished + 1, epochs + 1):
-        model = softmax.run_epoch(model, data, weight_decay).model.save(f"{folder}/epoch-{epoch}/model")
-        score = _test_score(model, holdout, f"{folder}/epoch-{epoch}/predictions")
-        curve.append(score.selectExpr(f"{epoch} AS epoch", *sizes, "f1"), {**progress, "epochs": epoch})
+    curve = Curve(spark, folder, holdout, {"weight_decay": weight_decay})
+    if curve.finished < epochs:
+        data = softmax.TrainingSet.of(holdout.train, holdout.labels)
+        last_saved = curve.model_path(curve.finished)
+        model = Categoriser.load(spark, last_saved) if curve.finished else softmax.initial_model(data)
+        for epoch in range(curve.finished + 1, epochs + 1):
+            model = softmax.run_epoch(model, data, weight_decay).model.save(curve.model_path(epoch))
+            curve.record(epoch, predict_labels(model, holdout.test))
     return curve.read()
 
 
@@ -159,7 +181,8 @@ def tune_weight_decay(
 
     def run_trial(trial: int) -> tuple[Categoriser, float]:
         model = softmax.fit_common_words(data, decays[trial], max_iterations)
-        return model, _test_score(model, holdout, f"{folder}/trial-{trial}").first().f1
+        score = _store_and_score(predict_labels(model, holdout.test), f"{folder}/trial-{trial}")
+        return model, score.first().f1
 
     results = dict(zip(decays, side_by_side(spark, run_trial, decays)))
     chosen = max(results, key=lambda trial: results[trial][1])
@@ -206,7 +229,5 @@ def retrain_with_reviews(
     return comparison
 
 
-def _test_score(model: Categoriser, holdout: Holdout, path: str) -> DataFrame:
-    """Store a model's predictions for the test rows, and return their weighted F1."""
-    predictions = predict_labels(model, holdout.test).drop("split")
-    return label_f1_scores(StoredTable(predictions.sparkSession, path).replace(predictions))
+def _store_and_score(predictions: DataFrame, path: str) -> DataFrame:
+    return label_f1_scores(StoredTable(predictions.sparkSession, path).replace(predictions.drop("split")))

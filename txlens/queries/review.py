@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.operators import backlog, decisions, estimates
+from txlens.operators import backlog, decisions
 from txlens.operators.examples import unlabelled_examples
 from txlens.operators.suggestions import newest_suggestions
 from txlens.plans import labelling, publishing
@@ -190,7 +190,14 @@ WHERE reviewed >= 5 AND agreeing * 10 >= reviewed * 9 AND pending >= 1
 
 def approx_frequent_unlabelled_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words in at least 1% of the unlabelled transactions: what the rules are missing."""
-    return estimates.frequent_words(unlabelled_examples(TRANSACTIONS.load(spark, data_dir)))
+    return backlog.frequent_words(unlabelled_examples(TRANSACTIONS.load(spark, data_dir)))
+
+
+APPROX_FREQUENT_UNLABELLED_WORDS_SQL = f"""
+WITH unlabelled AS (SELECT description FROM bank_transactions WHERE rule_based_label = 'Other')
+SELECT word, count(*) AS transactions FROM (SELECT unnest(list_distinct({WORDS})) AS word FROM unlabelled)
+GROUP BY word HAVING transactions * 100 >= (SELECT count(*) FROM unlabelled)
+"""
 
 
 def _transactions_and_decisions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

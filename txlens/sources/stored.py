@@ -50,7 +50,7 @@ class StoredTable:
     def version(self, number: int | None = None) -> Version | None:
         """The current version, or an earlier one. None until a write has finished."""
         number = number or self._latest_number()
-        return Version(**json.loads(self._manifest(number).read_text())) if number else None
+        return Version(**json.loads(self._manifest(number).read())) if number else None
 
     def exists(self) -> bool:
         return self._latest_number() > 0
@@ -136,7 +136,7 @@ class StoredTable:
         if check:
             check(written)
         version = Version(number, rows.schema.jsonValue(), {**kept, folder: merges}, dict(notes or {}))
-        self._manifest(number).create_text(json.dumps(asdict(version), indent=1))
+        self._manifest(number).create(json.dumps(asdict(version), indent=1).encode())
         self._written.append((version, folder))
         return written
 
