@@ -123,7 +123,7 @@ def test_a_batch_function_sees_lists_and_cannot_alter_its_input(spark, settings)
 
 @pytest.mark.parametrize(
     "result, message",
-    [({"extra": []}, "0 values of 'extra' for 1 rows"), ({"wrong": [1]}, "must return the columns"), (None, "NoneType")],
+    [({"extra": []}, "0 values of 'extra' for 1 rows"), ({"wrong": [1]}, "returned .'wrong'"), (None, "NoneType")],
 )
 def test_a_misbehaving_batch_function_fails_clearly(spark, result, message):
     with pytest.raises(PythonException, match=message):

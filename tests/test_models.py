@@ -21,7 +21,7 @@ TRAINING = [("t1", "Cafe", "tea room"), ("t2", "Cafe", "TEA"), ("t3", "Utilities
 @pytest.fixture
 def without_broadcasts(monkeypatch, settings):
     def switch():
-        monkeypatch.setattr(word_vectors, "BROADCAST_BYTES", 600)
+        monkeypatch.setattr(word_vectors, "BROADCAST_BYTES", 2000)
         monkeypatch.setattr(word_vectors, "COMMON_WORD_SAMPLE", 0.5)
         settings("spark.sql.autoBroadcastJoinThreshold", "-1")
 
@@ -122,7 +122,7 @@ def test_softmax_weights_reach_the_minimum_of_the_objective(spark, request, tabl
 
 
 def test_epochs_finish_what_a_short_list_of_common_words_leaves(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(softmax, "MAX_COMMON_WORDS", 150)
+    monkeypatch.setattr(softmax, "COMMON_WORDS", 150)
     cells = {row[:2]: row.weight for row in learning.softmax_regression_weights(spark, small_dir).collect()}
     dense = DenseSoftmax(small_dir)
     assert dense.objective(cells) <= 1.005 * dense.minimum()
@@ -159,7 +159,8 @@ def test_clusters_mostly_hold_one_category_and_are_described(spark, medium_dir,
     assert sum(max(tally.values()) for tally in votes.values()) >= 0.6 * sum(t.total() for t in votes.values())
 
     clusters = stored(spark, f"{folder}/clusters").collect()
-    assert {row.cluster_no: row.transactions for row in clusters} == Counter(filter(lambda n: n is not None, members.values()))
+    sizes = Counter(cluster_no for cluster_no in members.values() if cluster_no is not None)
+    assert {row.cluster_no: row.transactions for row in clusters} == sizes
     assert any(set((row.telling_words or [])[:3]) == {"atm", "cash", "out"} for row in clusters)
 
 

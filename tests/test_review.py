@@ -125,15 +125,17 @@ def test_history_gives_any_earlier_state(spark, clicks):
     ],
 )
 def test_salted_keys_and_joined_labels_give_the_same_result(spark, awkward_dir, monkeypatch, settings, query, sql):
-    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(partitioning, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(partitioning, "MIN_HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(partitioning, "PARTS_PER_PARTITION", 16)
     monkeypatch.setattr(decisions, "MAX_INLINE_LABELS", 2)
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_over_all_salts(spark):
+def test_a_key_with_a_third_of_the_rows_is_cut_into_small_parts(spark):
     rows = spark.range(900_000).selectExpr("id", "if(id % 3 = 0, 'hot', string(id)) AS key")
     salted = partitioning.HotKeys(rows, "key").scatter(rows, ["id"])
     sizes = dict(salted.where("key = 'hot'").groupBy("salt").count().collect())
-    assert len(sizes) == 8 and max(sizes.values()) < 40_000
+    assert sum(sizes.values()) == 300_000 and max(sizes.values()) < 40_000
     assert salted.where("key != 'hot' AND salt != 0").isEmpty()

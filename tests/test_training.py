@@ -119,4 +119,5 @@ def test_retraining_with_reviews_beats_the_old_model_and_keeps_it(spark, medium_
     assert len(test) == -(-len(rows) // 10) and new > old and new >= 0.75 * len(test)
     scores = [(name, len(test), f1_of(test, f"{name}_label")) for name in ("old", "new")]
     assert_same_rows(stored(spark, f"{folder}/comparison_metrics").collect(), scores)
-    assert Categoriser.load(spark, f"{folder}/old_model").labels == Categoriser.load(spark, f"{folder}/new_model").labels
+    kept, retrained = (Categoriser.load(spark, f"{folder}/{name}_model") for name in ("old", "new"))
+    assert kept.labels == retrained.labels and kept.weights.table.count() < retrained.weights.table.count()

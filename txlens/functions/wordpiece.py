@@ -6,9 +6,9 @@ truncating and padding are built-in expressions, so no result depends on how Spa
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,7 @@ MAX_LENGTH = 512
 MAX_WORD_CHARS = 100
 
 MAX_VOCABULARY = 1_000_000
+CACHED_CHUNKS = 2**18
 _FIELD_TYPES = {"pieces": "array<string>", "piece_ids": "array<bigint>"}
 
 
@@ -77,34 +78,32 @@ class WordPiece:
         @F.arrow_udf(", ".join(f"{field} {_FIELD_TYPES[field]}" for field in fields))
         def cut_into_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokens, ids = zip(*shared.value.items())
-            tokenizer = _tokenizer(tokens)
+            cut = _chunk_cutter(tokens)
             values = {"pieces": pa.array(tokens), "piece_ids": pa.array(ids, pa.int64())}
             for texts in batches:
-                offsets, positions = _cut_texts(tokenizer, texts)
+                offsets, positions = _cut_texts(cut, texts)
                 lists = [pa.ListArray.from_arrays(offsets, values[name].take(positions)) for name in fields]
                 yield pa.StructArray.from_arrays(lists, fields)
 
         return cut_into_pieces(text)
 
 
-def _tokenizer(tokens: tuple[str, ...]) -> Tokenizer:
-    """A tokenizer whose ids are positions in ``tokens``, so that stored ids may be any integers."""
+def _chunk_cutter(tokens: Sequence[str]) -> Callable[[str], list[int]]:
+    """A function from text to its pieces' positions in ``tokens``, so that stored ids may be any integers."""
     positions = {token: position for position, token in enumerate(tokens)}
-    model = models.WordPiece(positions, unk_token=UNKNOWN, max_input_chars_per_word=MAX_WORD_CHARS)
-    tokenizer = Tokenizer(model)
+    tokenizer = Tokenizer(models.WordPiece(positions, unk_token=UNKNOWN, max_input_chars_per_word=MAX_WORD_CHARS))
     tokenizer.normalizer = normalizers.BertNormalizer(lowercase=True)
     tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
-    return tokenizer
+    return lru_cache(CACHED_CHUNKS)(lambda chunk: tokenizer.encode(chunk).ids)
 
 
-def _cut_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """The vocabulary positions of a batch's pieces, and the offsets at which each text's pieces start.
+def _cut_texts(cut: Callable[[str], list[int]], texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The offsets at which each text's pieces start, and the vocabulary positions of all pieces.
 
     No piece spans a space and statements repeat their words, so each distinct chunk is cut only once.
     """
     chunks = pc.split_pattern(texts.fill_null(""), " ")
     coded = chunks.flatten().dictionary_encode()
-    cut = tokenizer.encode(coded.dictionary.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-    starts = np.searchsorted(cut.word_ids, np.arange(len(coded.dictionary) + 1)).astype(np.int32)
-    by_chunk = pa.ListArray.from_arrays(starts, pa.array(cut.ids, pa.int32())).take(coded.indices)
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    by_chunk = pa.array(list(map(cut, distinct)), pa.list_(pa.int32())).take(coded.indices)
     return by_chunk.offsets.take(chunks.offsets), by_chunk.values

@@ -3,12 +3,12 @@
 The objective is the mean cross-entropy plus ``weight_decay / 2`` times the sum of squared word weights.
 Two optimisers share it. MLlib's L-BFGS converges fast but needs all its weights in one process, so it
 takes only the common words. ``run_epoch`` is a gradient step on the table of weights: it handles any
-vocabulary and can go on from any saved model.
+vocabulary and can go on from any saved model. For a rare word the penalty outweighs the data, so that one
+such step all but finds its weights.
 """
 
 from __future__ import annotations
 
-import math
 import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -26,11 +26,8 @@ from txlens.models.categoriser import INTERCEPT, Categoriser, require_examples,
 from txlens.models.word_vectors import WordVectors, sum_by_word, vector_literal, vector_sum
 from txlens.sources.scratch import materialise
 
-MAX_COMMON_WORDS = 4096
-MAX_DENSE_WEIGHTS = 1_000_000
-# A word is common if its share of the rows is at least this times the weight decay. For a rarer word the
-# penalty outweighs the data, and a single gradient step all but finds its weights.
-COMMON_SHARE_PER_DECAY = 0.05
+# More would slow L-BFGS down: MLlib divides a feature by its deviation, so a rare word's penalty is steep.
+COMMON_WORDS = 512
 
 
 @dataclass(frozen=True)
@@ -69,6 +66,42 @@ class TrainingSet:
         return Categoriser(self.labels, self.splitter, WordVectors(weights, len(self.labels)))
 
 
+class CommonWords:
+    """A training set as MLlib takes it: count vectors over its most common words, ready for many fits.
+
+    Rows that differ only in rarer words become one weighted row, so the optimiser's passes are short.
+    """
+
+    def __init__(self, data: TrainingSet):
+        self._data = data
+        ranked = data.features.where(F.col("word") != INTERCEPT).orderBy(F.desc("holders"), "word")
+        self._words = [row.word for row in ranked.take(COMMON_WORDS)]
+        can_learn = self._words and np.count_nonzero(data.class_rows) > 1
+        self._instances = materialise(self._vectorised()) if can_learn else None
+
+    def fit(self, weight_decay: float, iterations: int = 30) -> Categoriser:
+        """Fit the intercepts and the common words' weights. All other features get zero weights."""
+        if self._instances is None:
+            return initial_model(self._data)
+        width, features = len(self._data.labels), self._data.features
+        fitted = LogisticRegression(
+            family="multinomial", weightCol="copies", regParam=weight_decay, standardization=False, maxIter=iterations
+        ).fit(self._instances.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": width}}))
+
+        vectors = np.vstack([fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray().T])
+        dense = pa.table({"word": [INTERCEPT, *self._words], "vector": list(vectors)})
+        joined = features.join(F.broadcast(features.sparkSession.createDataFrame(dense)), "word", "left")
+        return self._data.model(joined.selectExpr("word", f"coalesce(vector, array_repeat(0D, {width})) AS vector"))
+
+    def _vectorised(self) -> DataFrame:
+        return (
+            CountVectorizerModel.from_vocabulary(self._words, "words", "features")
+            .transform(self._data.bags)
+            .groupBy(F.expr("double(label_id) AS label"), "features")
+            .agg(F.sum("copies").alias("copies"))
+        )
+
+
 @dataclass(frozen=True)
 class Epoch:
     """The ``model`` after a step, and per word the figures that the step was computed from."""
@@ -79,7 +112,8 @@ class Epoch:
     def relative_excess(self, weight_decay: float) -> float:
         """How far, as a share, the objective before the step can lie above its minimum.
 
-        The penalty makes the objective strongly convex, so the gap is at most |gradient|^2 / (2 decay).
+        The penalty makes the objective strongly convex in the word weights, so once the intercepts have
+        settled the gap is at most |gradient|^2 / (2 decay).
         """
         objective, slope = self.figures.agg(F.sum("objective"), F.sum("squared_gradient")).first()
         return slope / (2 * weight_decay) / objective if slope else 0.0
@@ -87,8 +121,10 @@ class Epoch:
 
 def initial_model(data: TrainingSet) -> Categoriser:
     """The model before any epoch: intercepts that match the class sizes, and no word weights."""
-    start = f"if(word = '{INTERCEPT}', {vector_literal(_log_shares(data))}, array_repeat(0D, {len(data.labels)}))"
-    return data.model(data.features.withColumn("vector", F.expr(start)))
+    sizes = np.maximum(data.class_rows, 1e-3)
+    intercepts = vector_literal(np.log(sizes / sizes.sum()))
+    start = F.expr(f"if(word = '{INTERCEPT}', {intercepts}, array_repeat(0D, {len(sizes)}))")
+    return data.model(data.features.withColumn("vector", start))
 
 
 def run_epoch(model: Categoriser, data: TrainingSet, weight_decay: float) -> Epoch:
@@ -105,6 +141,7 @@ def run_epoch(model: Categoriser, data: TrainingSet, weight_decay: float) -> Epo
         .selectExpr(
             "words",
             f"copies / {rows} AS share",
+            "size(words) AS length",
             "transform(p, (x, i) -> if(i = label_id, x - 1, x)) AS error",
             "-ln(greatest(p[label_id], 1e-300)) AS loss",
         )
@@ -112,12 +149,12 @@ def run_epoch(model: Categoriser, data: TrainingSet, weight_decay: float) -> Epo
     by_word = sum_by_word(
         errors,
         vector_sum("error", width, "share").alias("slope"),
-        F.expr("sum(share * size(words)) / 4 AS curvature"),
+        F.expr("sum(share * length) / 4 AS curvature"),
         F.expr("sum(share * loss) AS loss"),
     )
     stepped = materialise(
         by_word.join(model.weights.table, "word")
-        .withColumn("decay", F.expr(f"if(word = '{INTERCEPT}', 0D, {weight_decay!r}D)"))
+        .withColumn("decay", F.expr(f"if(word = '{INTERCEPT}', 0D, {weight_decay}D)"))
         .withColumn("gradient", F.expr("zip_with(slope, vector, (g, w) -> g + decay * w)"))
         .selectExpr(
             "word",
@@ -129,47 +166,13 @@ def run_epoch(model: Categoriser, data: TrainingSet, weight_decay: float) -> Epo
     return Epoch(data.model(stepped), stepped)
 
 
-def fit_common_words(data: TrainingSet, weight_decay: float, max_iterations: int = 100) -> Categoriser:
-    """Fit the intercepts and the common words with MLlib. All other features get zero weights."""
-    width = len(data.labels)
-    needed = math.floor(COMMON_SHARE_PER_DECAY * weight_decay * data.class_rows.sum())
-    candidates = data.features.where(f"holders >= {needed} AND word != '{INTERCEPT}'")
-    limit = min(MAX_COMMON_WORDS, MAX_DENSE_WEIGHTS // width)
-    common = [row.word for row in candidates.orderBy(F.desc("holders"), "word").take(limit)]
-    if not common or np.count_nonzero(data.class_rows) < 2:
-        return initial_model(data)
-
-    classes = {"ml_attr": {"type": "nominal", "num_vals": width}}
-    instances = (
-        CountVectorizerModel.from_vocabulary(common, "words", "features")
-        .transform(data.bags)
-        .groupBy("label_id", "features")
-        .agg(F.sum("copies").alias("copies"))
-        .select(F.col("label_id").cast("double").alias("label", metadata=classes), "features", "copies")
-    )
-    fitted = LogisticRegression(
-        family="multinomial",
-        weightCol="copies",
-        regParam=weight_decay,
-        standardization=False,
-        maxIter=max_iterations,
-        tol=1e-5,
-    ).fit(instances)
-
-    vectors = np.vstack([fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray().T])
-    dense = data.bags.sparkSession.createDataFrame(pa.table({"word": [INTERCEPT, *common], "vector": list(vectors)}))
-    zeros = F.array_repeat(F.lit(0.0), width)
-    joined = data.features.join(F.broadcast(dense), "word", "left")
-    return data.model(joined.withColumn("vector", F.coalesce("vector", zeros)))
-
-
 def fit_to_convergence(
     data: TrainingSet, weight_decay: float = 0.01, tolerance: float = 0.002, max_epochs: int = 100
 ) -> Categoriser:
-    """Fit all features, until the objective is shown to be within ``tolerance`` of its minimum."""
+    """Fit all features, until the gradient shows the objective to be within ``tolerance`` of its minimum."""
     if weight_decay <= 0:
         raise ValueError(f"weight_decay must be positive, got {weight_decay}")
-    model = fit_common_words(data, weight_decay)
+    model = CommonWords(data).fit(weight_decay)
     for _ in range(max_epochs):
         epoch = run_epoch(model, data, weight_decay)
         model = epoch.model
@@ -179,10 +182,5 @@ def fit_to_convergence(
     return model
 
 
-def _log_shares(data: TrainingSet) -> np.ndarray:
-    sizes = np.maximum(data.class_rows, 1e-3)
-    return np.log(sizes / sizes.sum())
-
-
 def _squared_length(vector: str) -> str:
     return f"aggregate({vector}, 0D, (so_far, x) -> so_far + x * x)"

@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txlens.operators.partitioning import frequent_keys
 from txlens.sources.scratch import materialise
 
 BROADCAST_BYTES = 64 * 2**20
@@ -68,18 +69,15 @@ class WordVectors:
         def occurrences(of: DataFrame) -> DataFrame:
             return of.select(key, each_word()).where("word IS NOT NULL")
 
+        sample = occurrences(rows.sample(COMMON_WORD_SAMPLE, seed=0))
         common = materialise(
-            occurrences(rows.sample(COMMON_WORD_SAMPLE, seed=0))
-            .where(F.octet_length("word") <= WORD_BYTES)
-            .groupBy("word")
-            .count()
-            .orderBy(F.desc("count"))
-            .limit(BROADCAST_BYTES // (8 * self.width + WORD_BYTES))
+            frequent_keys(sample, "word", BROADCAST_BYTES // (8 * self.width + WORD_BYTES))
+            .select("word", F.lit(True).alias("is_common"))
             .join(self.table, "word", "left")
         )
         marked = occurrences(rows).join(F.broadcast(common), "word", "left")
-        rare = marked.where("count IS NULL").select(key, "word").join(self.table, "word")
-        found = marked.where("vector IS NOT NULL").drop("count").unionByName(rare)
+        rare = marked.where("is_common IS NULL").select(key, "word").join(self.table, "word")
+        found = marked.where("vector IS NOT NULL").drop("is_common").unionByName(rare)
         return found.groupBy(key).agg(vector_sum("vector", self.width).alias("_sum"))
 
 

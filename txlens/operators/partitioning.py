@@ -11,9 +11,9 @@ from txlens.session import shuffle_partitions
 
 BROADCAST_ROWS = 100_000
 
-HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 10_000
-SIGHTINGS_PER_HOT_KEY = 50
+PARTS_PER_PARTITION = 4
+HOT_KEY_SAMPLE = 0.001
+MIN_HOT_KEY_ROWS = 50_000
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -33,33 +33,44 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores, "tx_id") if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
+def frequent_keys(rows: DataFrame, key: str, one_in: int) -> DataFrame:
+    """The keys held by at least one row in ``one_in``, with their ``count`` and ``share``.
+
+    There cannot be more than ``one_in`` of them, and finding them takes no sort.
+    """
+    counts = rows.groupBy(key).count()
+    shares = counts.withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
+    return shares.where(F.col("share") >= 1 / one_in)
+
+
 class HotKeys:
     """Salts a join between ``rows``, where a key may repeat without bound, and a table of facts per key.
 
-    Join ``scatter(rows)`` with ``replicate(facts)`` on the key and ``salt``. The hot keys are found in a
-    sample. They decide only which task sees a row, so the join's result is complete whatever is found.
+    Join ``scatter(rows)`` with ``replicate(facts)`` on the key and ``salt``. A key is cut into parts of at
+    most a quarter of a partition's fair share. The hot keys are found in a sample. They decide only which
+    task sees a row, so the join's result is complete whatever is found.
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        self._salts = shuffle_partitions(rows.sparkSession)
+        self._key_hash = F.xxhash64(key)
+        parts = PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        sample = rows.select(self._key_hash.alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0)
         hot = (
-            rows.select(F.xxhash64(key).alias("key_hash"))
-            .sample(min(1.0, SIGHTINGS_PER_HOT_KEY / HOT_KEY_ROWS), seed=0)
-            .groupBy("key_hash")
-            .count()
-            .where(f"count >= {min(SIGHTINGS_PER_HOT_KEY, HOT_KEY_ROWS)}")
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
+            frequent_keys(sample, "key_hash", parts)
+            .where(F.col("count") >= MIN_HOT_KEY_ROWS * HOT_KEY_SAMPLE)
+            .selectExpr("key_hash", f"int(ceil(share * {parts})) AS salts")
         )
-        hashes = ", ".join(f"{row.key_hash}L" for row in hot)
-        self._is_hot: Column = F.expr(f"xxhash64({key}) IN ({hashes})" if hot else "false")
+        # At most ``parts`` rows. Fetching them also makes both sides of the join see the same sample.
+        self._hot = F.broadcast(rows.sparkSession.createDataFrame(hot.toArrow(), hot.schema))
 
     def scatter(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
-        """Give each row of a hot key one of the salts, chosen by the columns that identify the row."""
-        salt = F.pmod(F.hash(*row_id), self._salts)
-        return rows.withColumn("salt", F.when(self._is_hot, salt).otherwise(0))
+        """Give each row one of its key's salts, chosen by the columns that identify the row."""
+        return self._with_salt(rows, F.pmod(F.hash(*row_id), F.col("salts")))
 
     def replicate(self, facts: DataFrame) -> DataFrame:
-        """Repeat the facts of a hot key under every salt."""
-        last_salt = F.when(self._is_hot, self._salts - 1).otherwise(0)
-        return facts.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        """Repeat each key's facts under all of its salts."""
+        return self._with_salt(facts, F.expr("explode(sequence(0, salts - 1))"))
+
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.withColumn("key_hash", self._key_hash).join(self._hot, "key_hash", "left")
+        return marked.fillna({"salts": 1}).select(*rows.columns, salt.alias("salt"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txlens.functions.wordpiece import UNKNOWN, WordPiece
 from txlens.operators.ordering import number_rows
+from txlens.session import shuffle_partitions
 
 
 def tokenize(examples: DataFrame, wordpiece: WordPiece) -> DataFrame:
@@ -41,7 +42,9 @@ def pad_batches(examples: DataFrame, wordpiece: WordPiece, batch_size: int = 100
         raise ValueError(f"batch_size must be at least 1, got {batch_size}")
     batched = number_rows(examples, ["tx_id"]).withColumn("batch_no", F.expr(f"(row_no - 1) div {batch_size}"))
     width = F.max(F.size("input_ids")).over(Window.partitionBy("batch_no"))
-    tokenized = with_input_ids(batched.drop("row_no"), wordpiece)
+    # Padding multiplies the rows' size after the shuffle, so Spark must not merge partitions that look small.
+    partitions = shuffle_partitions(examples.sparkSession)
+    tokenized = with_input_ids(batched.drop("row_no"), wordpiece).repartition(partitions, "batch_no")
     return tokenized.withColumn("width", width).withColumns(wordpiece.padding())
 
 

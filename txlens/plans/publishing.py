@@ -40,9 +40,9 @@ def publish_labels(spark: SparkSession, source: Source, decisions: Source, folde
 
 
 def _holders(source: Source, rows: DataFrame) -> list[Location]:
-    """Where a source's rows lie: the one file that it names, or the top folders of its files."""
+    """Where a source's rows lie: the path that it names, or else the top folders of its files."""
     spark = rows.sparkSession
-    if not isinstance(source, DataFrame) and (named := Location(spark, source)).is_file():
+    if not isinstance(source, DataFrame) and (named := Location(spark, source)).exists():
         return [named]
     partitions_and_file = re.compile(r"(/[^/]+=[^/]*)*/[^/]+$")
     folders = {partitions_and_file.sub("", unquote(uri)) for uri in rows.inputFiles()}

@@ -34,7 +34,6 @@ def store_account_reports(
     reports = (
         spend.account_monthly_spend(transactions, categories)
         .withColumn("bucket", _account_bucket(F.col("account_id"), buckets))
-        .repartition("bucket")
         .sortWithinPartitions("bucket", "account_id", "row_no")
     )
     return StoredTable(spark, path).replace(reports, ["bucket"], {"buckets": buckets}).drop("bucket")
@@ -81,4 +80,5 @@ def apply_spend_increment(
 
 
 def _account_bucket(account_id: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(account_id), buckets)
+    """The partition that a shuffle by account picks, so the numbered report is in its buckets already."""
+    return F.pmod(F.hash(account_id), buckets)

@@ -166,7 +166,6 @@ def tune_weight_decay(
     source: Source,
     folder: str,
     weight_decays: Sequence[float] = WEIGHT_DECAYS,
-    max_iterations: int = 20,
     seed: int = DEFAULT_SEED,
     test_share: float = TEST_SHARE,
 ) -> DataFrame:
@@ -177,10 +176,10 @@ def tune_weight_decay(
     """
     holdout = Holdout(spark, source, folder, test_share, seed)
     data = softmax.TrainingSet.of(holdout.train, holdout.labels)
-    decays = dict(enumerate(weight_decays, start=1))
+    common_words, decays = softmax.CommonWords(data), dict(enumerate(weight_decays, start=1))
 
     def run_trial(trial: int) -> tuple[Categoriser, float]:
-        model = softmax.fit_common_words(data, decays[trial], max_iterations)
+        model = softmax.run_epoch(common_words.fit(decays[trial]), data, decays[trial]).model
         score = _store_and_score(predict_labels(model, holdout.test), f"{folder}/trial-{trial}")
         return model, score.first().f1
 

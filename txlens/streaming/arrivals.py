@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from txlens.session import shuffle_partitions
 from txlens.sources.files import Location
 from txlens.sources.tables import Table
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SMALL_STATE_STORES = 32
 
 
 @dataclass(frozen=True)
@@ -49,14 +51,26 @@ def start(writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
+def small_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams started in here use few state stores: each costs a commit per batch, however empty it is."""
+    stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism, SMALL_STATE_STORES)
+    return _setting(spark, "spark.sql.shuffle.partitions", str(stores))
+
+
+def large_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams started in here keep their state on disk, in RocksDB, unless the session names a store."""
+    return _setting(spark, STATE_STORE_SETTING, spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE))
+
+
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in here keep their state in RocksDB, unless the session names a store itself."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so the session can have its own back."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

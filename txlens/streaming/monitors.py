@@ -15,7 +15,7 @@ from txlens.operators.evaluation import EPOCH, evaluated_rows
 from txlens.operators.metrics import confusion_counts, f1_from_confusion
 from txlens.operators.spend import Categories, monthly_totals, name_months
 from txlens.sources.tables import EVAL_LOGITS, TRANSACTIONS
-from txlens.streaming.arrivals import CATCH_UP, Pace, read_arrivals, start, state_on_disk
+from txlens.streaming.arrivals import CATCH_UP, Pace, large_state, read_arrivals, small_state, start
 from txlens.streaming.sinks import keep_current
 
 
@@ -28,7 +28,8 @@ def stream_monthly_spend(
 ) -> StreamingQuery:
     """Keep the spend report current in ``folder/report`` while transaction files arrive."""
     totals = monthly_totals(read_arrivals(spark, TRANSACTIONS, arrivals, pace), categories)
-    return start(keep_current(totals, f"{folder}/report", name_months), folder, pace)
+    with small_state(spark):
+        return start(keep_current(totals, f"{folder}/report", name_months), folder, pace)
 
 
 def stream_unlabelled_rate(
@@ -54,7 +55,8 @@ def stream_unlabelled_rate(
         .groupBy(F.to_date("tx_date").alias("day"))
         .agg(F.count("*").alias("transactions"), F.count_if(is_unlabelled()).alias("unlabelled"))
     )
-    return start(keep_current(daily, f"{folder}/windows", into_windows), folder, pace)
+    with small_state(spark):
+        return start(keep_current(daily, f"{folder}/windows", into_windows), folder, pace)
 
 
 def stream_weighted_f1(spark: SparkSession, arrivals: str, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -65,5 +67,5 @@ def stream_weighted_f1(spark: SparkSession, arrivals: str, folder: str, pace: Pa
     rows = evaluated_rows(read_arrivals(spark, EVAL_LOGITS, arrivals, pace), ["predicted_id"])
     cells = confusion_counts(rows, EPOCH)
     writer = keep_current(cells, f"{folder}/metrics", lambda state: f1_from_confusion(state, EPOCH))
-    with state_on_disk(spark):
+    with large_state(spark):
         return start(writer, folder, pace)
