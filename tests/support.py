@@ -95,6 +95,11 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable_plan(rows):
+    """The plan neither pairs all rows with all others nor calls Python row by row."""
+    assert not regex.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(rows))
+
+
 def weighted_f1(pairs):
     """Of (true, predicted) pairs."""
     pairs = list(pairs)

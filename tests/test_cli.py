@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.support import stored
+from tests.support import assert_matches_sql, stored
 from txlens import cli
+from txlens.queries.evaluation import BEST_EPOCH_SQL
 from txlens.sources.tables import TRANSACTIONS
 
 
@@ -25,6 +26,17 @@ def test_a_batch_job_prints_its_result(awkward_dir, capsys):
     assert "Utilities" in printed and "Fuel" in printed and "Groceries" not in printed
 
 
+def test_a_query_is_run_by_name_and_its_result_written(spark, awkward_dir, folder):
+    cli.main(["--output", folder, "query", "best_epoch", awkward_dir])
+    assert_matches_sql(spark.read.parquet(folder), awkward_dir, BEST_EPOCH_SQL)
+
+
+def test_positional_numbers_and_lists_keep_their_types():
+    parse = cli.build_parser().parse_args
+    assert parse(["account-report", "reports", "7"]).account_id == 7
+    assert parse(["decide", "decisions", "work", "t1", "t2", "--label", "Cafe"]).tx_ids == ["t1", "t2"]
+
+
 def test_a_stream_runs_until_it_has_caught_up(spark, awkward_dir, folder):
     cli.main(["stream-spend", TRANSACTIONS.path_in(awkward_dir), folder, "--max-files", "1"])
     assert not stored(spark, f"{folder}/report").isEmpty()

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, physical_plan, select, weighted_f1
+from txlens.functions import logits
 from txlens.operators import evaluation, suggestions
 from txlens.queries import evaluation as queries
 from txlens.queries.views import EVALUATED
@@ -33,6 +34,24 @@ def test_the_first_largest_logit_wins_and_huge_logits_do_not_overflow(outputs):
     assert_same_rows(found.collect(), CASES, tolerance=1e-5)
 
 
+def test_probabilities_are_right_for_arrays_of_any_length(spark):
+    lengths = [1, 2, logits.COMPILED_CLASSES, logits.COMPILED_CLASSES + 1, 300]
+    arrays = {length: np.random.default_rng(length).normal(5000, 2, length) for length in lengths}
+    rows = frame(spark, "length int, logits array<double>", [(n, list(values)) for n, values in arrays.items()])
+    expected = [
+        (length, label_id, probability)
+        for length, values in arrays.items()
+        for label_id, probability in enumerate(np.exp(values - np.logaddexp.reduce(values)))
+    ]
+    assert_same_rows(logits.each_probability(rows, "length").collect(), expected)
+
+
+def test_only_values_within_the_tolerance_tie(spark):
+    cases = [([1 - 1e-10, 1.0], 0), ([1 - 1e-8, 1.0], 1), ([0.0, 1.0, 1.0], 1), ([1.0], 0), (None, None)]
+    rows = frame(spark, "logits array<double>", [case[:1] for case in cases])
+    assert_same_rows(rows.select("logits", logits.top_position(tolerance=1e-9)).collect(), cases)
+
+
 def test_weighted_f1_is_the_default_metric(outputs):
     assert_same_rows(evaluation.epoch_metrics(outputs).collect(), [(1, 1, "f1", 0.5)])
 

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import Stop, assert_same_rows, decision, frame, select, stop_before_commit, stored, transaction
 from txlens.models import naive_bayes
-from txlens.plans import labelling
+from txlens.plans import labelling, review
 from txlens.queries import learning
 from txlens.queries.datasets import UNLABELLED_SNAPSHOT_SQL
 from txlens.queries.review import RELABELLED_ROWS_SQL, REVIEWED_EXAMPLES_SQL
@@ -69,4 +69,4 @@ def test_the_workflow_resumes_after_a_stop_and_takes_up_new_decisions(spark, awk
     one_more = clicks.union(frame(spark, DECISIONS, [decision(waiting[0], "Fuel", 10**6)]))
     labelling.assisted_labelling(spark, source, one_more, folder)
     assert (versions(spark, folder, EARLY_STAGES), versions(spark, folder, ["reviewed", "queue"])) == ({1}, {2})
-    assert labelling.resume_review(spark, one_more, folder).first().tx_id == waiting[1]
+    assert review.resume_review(spark, one_more, folder).first().tx_id == waiting[1]

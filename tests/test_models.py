@@ -79,7 +79,7 @@ def test_joined_weights_score_like_broadcast_ones_to_the_last_bit(spark, awkward
     broadcast = sorted(counts.model().classify(labelled).collect())
     without_broadcasts()
     joined = counts.model().classify(labelled)
-    assert "ArrowEvalPython" not in physical_plan(joined)
+    assert "SortMergeJoin [word" in physical_plan(joined)
     assert sorted(joined.collect()) == broadcast
 
 

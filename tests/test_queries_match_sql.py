@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_scalable_plan
 from txlens.queries import datasets, evaluation, learning, review, spend, streams
 
 STATED = [
@@ -17,4 +17,6 @@ STATED = [
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
 def test_query_matches_its_sql(spark, request, tables, query, sql):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+    result = query(spark, data_dir)
+    assert_matches_sql(result, data_dir, sql)
+    assert_scalable_plan(result)

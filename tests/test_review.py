@@ -18,7 +18,7 @@ from tests.support import (
 from txlens.operators import decisions, partitioning
 from txlens.operators.examples import UnknownLabelError
 from txlens.operators.quality import IdentityError
-from txlens.plans import labelling
+from txlens.plans import review as jobs
 from txlens.plans.publishing import publish_labels
 from txlens.queries import review
 from txlens.sources.tables import DECISIONS, RUN_LABELS, SCORING_LOGITS, TRANSACTIONS, VOCABULARY
@@ -53,7 +53,7 @@ def clicks(spark):
 
 
 def test_the_latest_valid_decision_changes_only_its_own_row(spark, source, clicks, folder):
-    assert sorted(labelling.apply_reviews(spark, source, clicks, folder).collect()) == [
+    assert sorted(jobs.apply_reviews(spark, source, clicks, folder).collect()) == [
         ("t4", "Fuel", "fuel cafe", 2, True),
         ("t5", "Other", "fuel cafe", None, False),
         ("t6", "Other", None, None, False),
@@ -64,17 +64,41 @@ def test_the_latest_valid_decision_changes_only_its_own_row(spark, source, click
 
 def test_strict_mode_names_the_rejected_decision(spark, source, folder):
     with pytest.raises(UnknownLabelError, match="t4 chose 'Dining'"):
-        labelling.apply_reviews(spark, source, frame(spark, DECISIONS, VALID + INVALID[:1]), folder, strict=True)
+        jobs.apply_reviews(spark, source, frame(spark, DECISIONS, VALID + INVALID[:1]), folder, strict=True)
 
 
 def test_the_queue_resumes_at_the_first_undecided_row(spark, source, awkward_dir, folder):
     others = [table.path_in(awkward_dir) for table in (SCORING_LOGITS, RUN_LABELS, VOCABULARY)]
-    labelling.build_review_queue(spark, source, frame(spark, DECISIONS, []), *others, folder)
+    jobs.build_review_queue(spark, source, frame(spark, DECISIONS, []), *others, folder)
     assert sorted(stored(spark, f"{folder}/choices").collect()) == [("Cafe",), ("Fuel",)]
-    upcoming = labelling.resume_review(spark, frame(spark, DECISIONS, VALID + INVALID), folder, count=1)
+    upcoming = jobs.resume_review(spark, frame(spark, DECISIONS, VALID + INVALID), folder, count=1)
     assert upcoming.select("tx_id", "queue_no", "pieces").collect() == [("t5", 2, ["fuel", "cafe"])]
 
 
+def test_a_review_goes_from_no_decision_through_accepting_and_revising(spark, source, awkward_dir, tmp_path, folder):
+    recorded = str(tmp_path / "decisions")
+    outputs, names = frame(spark, SCORING_LOGITS, [("t4", 1, [1.0])]), frame(spark, RUN_LABELS, [(1, 0, "Cafe")])
+    assert jobs.start_review(spark, recorded).isEmpty()
+    jobs.build_review_queue(spark, source, recorded, outputs, names, VOCABULARY.path_in(awkward_dir), folder)
+
+    assert jobs.record_decisions(spark, recorded, folder, ["t4"]).first()[:3] == ("t4", "Cafe", 1)
+    assert jobs.resume_review(spark, recorded, folder).first().tx_id == "t5"
+    jobs.record_decisions(spark, recorded, folder, ["t5", "t4"], "Fuel")
+    with pytest.raises(ValueError, match=r"no suggestion for \['t6'\]"):
+        jobs.record_decisions(spark, recorded, folder, ["t4", "t6"])
+    with pytest.raises(UnknownLabelError, match="'Other'"):
+        jobs.record_decisions(spark, recorded, folder, ["t6"], "Other")
+
+    assert jobs.start_review(spark, recorded).count() == 3
+    reviewed = jobs.apply_reviews(spark, source, recorded, folder).select("tx_id", "label_string", "decision_seq")
+    assert sorted(reviewed.collect()) == [("t4", "Fuel", 3), ("t5", "Fuel", 2), ("t6", "Other", None)]
+
+
+def test_decisions_are_not_added_to_a_single_file(spark, awkward_dir, folder):
+    with pytest.raises(ValueError, match="folder of Parquet files"):
+        jobs.record_decisions(spark, DECISIONS.path_in(awkward_dir), folder, ["t4"], "Cafe")
+
+
 def test_publishing_twice_changes_nothing(spark, source, clicks, folder):
     published = publish_labels(spark, source, clicks, folder).collect()
     relabelled = transaction("t4", "Fuel", "fuel cafe")

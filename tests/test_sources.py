@@ -63,6 +63,7 @@ def test_a_stopped_write_leaves_the_previous_version_current(spark, folder, monk
     table.replace(spark.range(3))
     assert numbers(table) == [0, 1, 2]
     assert table.read(1).count() == 2
+    assert spark.read.parquet(*table.data_paths()).count() == 3
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(spark, folder):
@@ -91,6 +92,7 @@ def test_a_file_is_never_replaced(spark, folder):
     with pytest.raises(FileExistsError):
         file.create(b"second")
     assert file.read() == b"first"
+    assert Location(spark, folder).names() == ["manifest"]
 
 
 def test_a_cluster_works_in_its_shared_folder_and_must_name_one():

@@ -20,6 +20,7 @@ from tests.support import (
 )
 from txlens.models import naive_bayes
 from txlens.operators.examples import class_names, labelled_examples, unlabelled_examples
+from txlens.operators.partitioning import thin_out_copies
 from txlens.queries import streams as queries
 from txlens.sources import stored as storage
 from txlens.sources.tables import DECISIONS, EVAL_LOGITS, EXAMPLES, TRANSACTIONS
@@ -84,6 +85,12 @@ def test_a_monitor_ends_at_the_batch_result(spark, awkward_dir, tmp_path, folder
     assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
+def test_copies_are_thinned_out_before_a_shuffle_and_no_distinct_row_is_lost(spark):
+    rows = spark.range(0, 3000, 1, 2).selectExpr("if(id % 3 = 0, NULL, id) AS key")
+    thinned = thin_out_copies(rows).collect()
+    assert set(thinned) == set(rows.collect()) and len(thinned) == 2000 + 2
+
+
 def test_each_transaction_is_routed_once(spark, awkward_dir, tmp_path, folder):
     inbox = Inbox(TRANSACTIONS, tmp_path)
     for _ in inbox.deliveries(awkward_dir):

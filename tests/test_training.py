@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import Stop, assert_same_rows, frame, select, stop_before_commit, stored, transaction, weighted_f1
 from txlens.models.categoriser import Categoriser
+from txlens.operators import metrics
 from txlens.plans import backtests, training
 from txlens.queries.datasets import LABEL_INDEX_SQL, LABELLED_SNAPSHOT_SQL
 from txlens.queries.review import RELABELLED_ROWS_SQL
@@ -21,8 +22,9 @@ def ids_and_labels(rows):
     return sorted(row[:2] for row in rows)
 
 
-def test_the_trained_model_is_accurate_and_saved_with_its_index_and_score(spark, medium_dir, folder):
-    trained = training.train_categoriser(spark, TRANSACTIONS.path_in(medium_dir), folder)
+@pytest.mark.parametrize("family", training.FAMILIES)
+def test_the_trained_model_is_accurate_and_saved_with_its_index_and_score(spark, medium_dir, folder, family):
+    trained = training.train_categoriser(spark, TRANSACTIONS.path_in(medium_dir), folder, family=family)
     rows = trained.predictions().collect()
     test = [row for row in rows if row.split == "test"]
     assert ids_and_labels(rows) == ids_and_labels(select(medium_dir, LABELLED_SNAPSHOT_SQL))
@@ -39,6 +41,22 @@ def test_a_saved_model_is_reused_only_for_the_same_seed(spark, awkward_dir, fold
     assert StoredTable(spark, f"{folder}/metrics").version().number == 2
 
 
+def test_a_model_of_another_snapshot_is_not_reused(spark, tmp_path):
+    for label in ("Cafe", "Fuel"):
+        source = frame(spark, TRANSACTIONS, [transaction("t1", label), transaction("t2", label)])
+        trained = training.train_categoriser(spark, source, f"{tmp_path}/{label}", model_path=f"{tmp_path}/model")
+        assert trained.model.labels == [label]
+
+
+def test_the_curve_reports_the_metrics_that_are_plugged_in(spark, small_dir, folder):
+    chosen = {"loss": metrics.mean_loss, "accuracy": metrics.accuracy}
+    first, second = training.training_curve(spark, TRANSACTIONS.path_in(small_dir), folder, 2, metrics=chosen).collect()
+    assert list(first.asDict()) == ["epoch", "train_rows", "test_rows", "loss", "accuracy"]
+    predictions = stored(spark, f"{folder}/epoch-2/predictions").collect()
+    correct = sum(row.predicted_label == row.label_string for row in predictions)
+    assert second.loss < first.loss and second.accuracy == pytest.approx(correct / second.test_rows)
+
+
 def test_the_curve_keeps_finished_epochs_and_goes_on_after_a_stop(spark, small_dir, folder, monkeypatch):
     source = TRANSACTIONS.path_in(small_dir)
     stop_before_commit(monkeypatch, "curve", after=2)

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
-from typing import Any
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txlens.plans import (
@@ -18,38 +19,61 @@ from txlens.plans import (
     labelling,
     publishing,
     reports,
+    review,
+    runs,
     snapshots,
     training,
     transformers,
     validation,
 )
+from txlens.queries.catalogue import QUERIES
 from txlens.session import build_session
+from txlens.sources.tables import Source, open_source
 from txlens.streaming import examples, monitors, reviews
 from txlens.streaming.arrivals import Pace
 
+
+def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run a report or analysis by name, with its default settings, on the tables in ``data_dir``."""
+    if name not in QUERIES:
+        raise ValueError(f"there is no query {name!r}; 'txlens query --help' lists them")
+    return QUERIES[name](spark, data_dir)
+
+
+def show_table(spark: SparkSession, source: Source) -> DataFrame:
+    """Read a table, such as the current version of one that a job has stored."""
+    return open_source(spark, source)
+
+
 JOBS: dict[str, Callable] = {
     "check": validation.check_transactions,
     "report": reports.spend_report,
     "account-reports": reports.store_account_reports,
+    "account-report": reports.read_account_report,
     "add-load": reports.apply_spend_increment,
+    "labelled-snapshot": snapshots.labelled_snapshot,
+    "unlabelled-snapshot": snapshots.unlabelled_snapshot,
+    "refresh-snapshot": snapshots.refresh_labelled_snapshot,
     "export-splits": datasets.export_splits,
     "dataset": datasets.model_ready_dataset,
     "encode": datasets.encode_for_newest_model,
-    "refresh-snapshot": snapshots.refresh_labelled_snapshot,
     "train": training.train_categoriser,
     "curve": training.training_curve,
     "tune": training.tune_weight_decay,
     "retrain": training.retrain_with_reviews,
+    "record-run": runs.record_run,
     "cross-validate": backtests.cross_validate,
     "forward-test": backtests.forward_test,
     "finetune": transformers.finetune_transformer_head,
     "score-transformer": transformers.score_with_transformer,
     "suggest": labelling.suggest_categories,
     "cluster": labelling.cluster_unlabelled,
-    "queue": labelling.build_review_queue,
-    "next": labelling.resume_review,
-    "apply-reviews": labelling.apply_reviews,
     "label": labelling.assisted_labelling,
+    "start-review": review.start_review,
+    "queue": review.build_review_queue,
+    "next": review.resume_review,
+    "decide": review.record_decisions,
+    "apply-reviews": review.apply_reviews,
     "publish": publishing.publish_labels,
     "stream-spend": monitors.stream_monthly_spend,
     "stream-unlabelled-rate": monitors.stream_unlabelled_rate,
@@ -58,54 +82,71 @@ JOBS: dict[str, Callable] = {
     "stream-suggest": examples.stream_suggest_categories,
     "stream-decisions": reviews.stream_apply_decisions,
     "stream-reviewed-spend": reviews.stream_reviewed_spend,
+    "query": run_query,
+    "show": show_table,
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. A batch job prints the first rows of its result; a stream runs until it ends."""
+    """Run one job. A batch job prints or writes its result; a stream runs until it ends."""
     arguments = vars(build_parser().parse_args(argv))
-    job, shown = JOBS[arguments.pop("job")], arguments.pop("show")
+    job, rows, output = JOBS[arguments.pop("job")], arguments.pop("rows"), arguments.pop("output")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("txlens").setLevel(logging.INFO)
     spark = build_session(arguments.pop("master"))
     if "every" in arguments:
         arguments["pace"] = Pace(arguments.pop("every"), arguments.pop("max_files"))
+
     result = job(spark, **arguments)
+    if isinstance(result, training.Trained):
+        result = result.metrics
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
+    elif output:
+        result.write.parquet(output)
     else:
-        table = result.metrics if isinstance(result, training.Trained) else result
-        table.show(shown, truncate=60)
+        result.show(rows, truncate=60)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job. Keyword-only parameters take Python objects, and are left out."""
     parser = argparse.ArgumentParser(prog="txlens", description="Report on, categorise and label transactions.")
     parser.add_argument("--master", help="a Spark master URL; leave it out under spark-submit")
-    parser.add_argument("--show", type=int, default=20, help="how many rows of the result to print")
+    parser.add_argument("--rows", type=int, default=20, help="how many rows of a batch job's result to print")
+    parser.add_argument("--output", help="write a batch job's whole result to this new Parquet folder instead")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
+    queries = "\n".join(f"  {name:34}{_summary(query)}" for name, query in QUERIES.items())
     for name, job in JOBS.items():
-        text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
-            help=text.splitlines()[0].replace("%", "%%"),
-            description=text,
+            help=_summary(job).replace("%", "%%"),
+            description=inspect.getdoc(job).replace("``", ""),
+            epilog=f"queries:\n{queries}" if job is run_query else None,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_argument(command, parameter.name, parameter.default)
+            if parameter.kind is not parameter.KEYWORD_ONLY:
+                _add_argument(command, parameter)
     return parser
 
 
-def _add_argument(command: argparse.ArgumentParser, name: str, default: Any) -> None:
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+
+
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """A parameter without a default is positional. An option takes its type from its default."""
-    option = f"--{name.replace('_', '-')}"
-    if default is inspect.Parameter.empty:
-        command.add_argument(name)
+    option, default, declared = f"--{parameter.name.replace('_', '-')}", parameter.default, parameter.annotation
+    if default is parameter.empty:
+        kind = int if declared.startswith("int") else str
+        command.add_argument(parameter.name, type=kind, nargs="+" if declared.startswith("Sequence") else None)
     elif isinstance(default, Pace):
         command.add_argument("--every", help="keep running, with a batch this often, like '1 minute'")
         command.add_argument("--max-files", type=int, help="the most files in one batch")
     elif isinstance(default, bool):
         command.add_argument(option, action="store_true")
     elif isinstance(default, tuple):
-        command.add_argument(option, nargs="+", type=type(default[0]), default=default, help="%(default)s")
+        command.add_argument(option, nargs="+", type=type(default[0]), default=default, help="default: %(default)s")
     else:
         kind = str if default is None else type(default)
-        command.add_argument(option, type=kind, default=default, help="%(default)s")
+        command.add_argument(option, type=kind, default=default, help="default: %(default)s")

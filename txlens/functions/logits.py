@@ -1,11 +1,16 @@
 """Expressions over an array of logits, one unnormalised score per class.
 
-Exponentials are taken after subtracting the largest logit, so huge logits cannot overflow.
+Exponentials are taken after subtracting the largest logit, so huge logits cannot overflow. Spark compiles
+plain expressions but interprets lambdas, which is several times slower, so a lambda here runs only for the
+rare rows that need one.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Sums are written out for this many classes. A lambda adds the terms of longer arrays.
+COMPILED_CLASSES = 24
+
 
 def is_usable(logits: str = "logits") -> Column:
     """The array is not empty and holds no null, NaN or infinity."""
@@ -15,21 +20,35 @@ def is_usable(logits: str = "logits") -> Column:
 
 def top_position(logits: str = "logits", tolerance: float = 0.0) -> Column:
     """The zero-based position of the largest value. Values within ``tolerance`` tie, and the first wins."""
-    if not tolerance:
-        return F.expr(f"int(array_position({logits}, array_max({logits})) - 1)")
-    is_tied = _let("top", f"array_max({logits})", f"transform({logits}, x -> x >= top - {tolerance:e})")
-    return F.expr(f"int(array_position({is_tied}, true) - 1)")
+    top = f"array_max({logits})"
+    position = f"array_position({logits}, {top})"
+    if tolerance:
+        has_rival = f"array_max(array_remove({logits}, {top})) >= {top} - {tolerance:e}"
+        is_tied = _with_top(logits, f"transform({logits}, x -> x >= top - {tolerance:e})")
+        position = f"if({has_rival}, array_position({is_tied}, true), {position})"
+    return F.expr(f"int({position} - 1)")
 
 
 def top_probability(logits: str = "logits") -> Column:
-    """The softmax probability of the largest logit."""
-    return F.expr(_let("top", f"array_max({logits})", f"1 / {_sum_of_exps(logits)}"))
-
-
-def softmax(logits: str = "logits") -> Column:
-    """The probabilities of all classes."""
-    shares = _let("total", _sum_of_exps(logits), f"transform({logits}, x -> exp(x - top) / total)")
-    return F.expr(_let("top", f"array_max({logits})", shares))
+    """The softmax probability of the largest logit; null for a null or empty array."""
+    first, *others = (f"exp(get({logits}, {i}) - array_max({logits}))" for i in range(COMPILED_CLASSES))
+    tail = f"slice({logits}, {COMPILED_CLASSES + 1}, size({logits}))"
+    tail_sum = _with_top(logits, f"aggregate({tail}, 0D, (so_far, x) -> so_far + exp(x - top))")
+    terms = [
+        first,
+        *(f"coalesce({term}, 0D)" for term in others),
+        f"if(size({logits}) > {COMPILED_CLASSES}, {tail_sum}, 0D)",
+    ]
+    return F.expr(f"1 / ({' + '.join(terms)})")
+
+
+def each_probability(rows: DataFrame, *kept: str) -> DataFrame:
+    """One row per entry of ``logits``: the ``kept`` columns, its ``label_id`` and its ``probability``."""
+    return (
+        rows.select(*kept, "logits", F.array_max("logits").alias("top"), top_probability().alias("top_share"))
+        .select(*kept, "top", "top_share", F.posexplode("logits").alias("label_id", "logit"))
+        .selectExpr(*kept, "label_id", "exp(logit - top) * top_share AS probability")
+    )
 
 
 def gap_to_top(position: str, logits: str = "logits") -> Column:
@@ -47,10 +66,6 @@ def top_margin(logits: str = "logits") -> Column:
     return F.expr(f"array_max({logits}) - get(sort_array({logits}), size({logits}) - 2)")
 
 
-def _sum_of_exps(logits: str) -> str:
-    return f"aggregate({logits}, 0D, (so_far, x) -> so_far + exp(x - top))"
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """Bind a value once per row. Written inside a lambda, Spark would compute it for every element."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def _with_top(logits: str, body: str) -> str:
+    """Bind ``top`` to the largest logit. Written inside a lambda, it would be computed for every element."""
+    return f"transform(array(array_max({logits})), top -> {body})[0]"

@@ -94,7 +94,16 @@ def _chunk_cutter(tokens: Sequence[str]) -> Callable[[str], list[int]]:
     tokenizer = Tokenizer(models.WordPiece(positions, unk_token=UNKNOWN, max_input_chars_per_word=MAX_WORD_CHARS))
     tokenizer.normalizer = normalizers.BertNormalizer(lowercase=True)
     tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
-    return lru_cache(CACHED_CHUNKS)(lambda chunk: tokenizer.encode(chunk).ids)
+    cut_word = tokenizer.model.tokenize
+
+    @lru_cache(CACHED_CHUNKS)
+    def cut(chunk: str) -> list[int]:
+        # ASCII letters and digits are one word as they stand, and normalising costs more than cutting.
+        if chunk.isascii() and chunk.isalnum():
+            return [piece.id for piece in cut_word(chunk.lower())]
+        return tokenizer.encode(chunk).ids
+
+    return cut
 
 
 def _cut_texts(cut: Callable[[str], list[int]], texts: pa.Array) -> tuple[pa.Array, pa.Array]:

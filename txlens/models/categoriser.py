@@ -29,16 +29,24 @@ class Categoriser:
     weights: WordVectors
     origin: Notes | None = None
 
+    def with_logits(self, examples: DataFrame, name: str = "logits") -> DataFrame:
+        """Add the raw output for each ``text``: one unnormalised score per label."""
+        return self.weights.add_up(with_words(examples, self.splitter), name).drop("words")
+
     def classify(self, examples: DataFrame, tie_tolerance: float = 0.0) -> DataFrame:
         """Add ``classification``: the likeliest ``label`` for ``text``, and its probability, ``score``."""
-        summed = self.weights.add_up(with_words(examples, self.splitter), "_logits")
-        return summed.select(*examples.columns, classification("_logits", self.labels, tie_tolerance))
+        outputs = self.with_logits(examples, "_logits")
+        return outputs.select(*examples.columns, classification("_logits", self.labels, tie_tolerance))
 
     def save(self, path: str, notes: Notes | None = None) -> Categoriser:
         """Store the weights, the label index and the text preparation as one version, and load it back."""
         spark = self.weights.table.sparkSession
-        label_index = {label: label_id for label_id, label in enumerate(self.labels)}
-        described = {**(notes or {}), "label_index": label_index, "splitter": asdict(self.splitter)}
+        described = {
+            **(notes or {}),
+            "label_index": {label: label_id for label_id, label in enumerate(self.labels)},
+            "splitter": asdict(self.splitter),
+            "weight_bytes": self.weights.size,
+        }
         StoredTable(spark, path).replace(self.weights.table, notes=described)
         return self.load(spark, path)
 
@@ -50,7 +58,7 @@ class Categoriser:
         if saved is None:
             raise FileNotFoundError(f"no saved model at {path}")
         labels = sorted(saved.notes["label_index"], key=saved.notes["label_index"].get)
-        weights = WordVectors(stored.read(saved.number), len(labels))
+        weights = WordVectors(stored.read(saved.number), len(labels), saved.notes["weight_bytes"])
         origin = {"path": stored.location.uri, "version": saved.number}
         return cls(labels, WordSplitter(**saved.notes["splitter"]), weights, origin)
 

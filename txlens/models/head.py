@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.functions.draws import draw
+from txlens.functions.vectors import as_lists
 from txlens.models.categoriser import classification, require_examples, with_label_ids
 from txlens.sources.stored import StoredTable
 
+EPOCHS = 5
 SHARD_ROWS = 25_000
 
 # Adam's usual decay rates for its two moments, and the constant that keeps it from dividing by zero.
@@ -49,17 +51,19 @@ class Head:
         require_examples(first_rows)
         return cls(labels, np.zeros((len(first_rows[0].embedding) + 1, len(labels))))
 
-    def classify(self, rows: DataFrame) -> DataFrame:
-        """Replace ``embedding`` with a ``classification``."""
+    def with_logits(self, rows: DataFrame, name: str = "logits") -> DataFrame:
+        """Replace ``embedding`` with the raw output: one unnormalised score per label."""
         weights = self.weights
 
         @F.arrow_udf("array<double>")
         def apply_head(embeddings: pa.Array) -> pa.Array:
-            values = _with_bias(embeddings) @ weights
-            return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1]), values.ravel())
+            return as_lists(_with_bias(embeddings) @ weights)
+
+        return rows.withColumn(name, apply_head("embedding")).drop("embedding")
 
-        scored = rows.withColumn("_logits", apply_head("embedding"))
-        return scored.select("*", classification("_logits", self.labels)).drop("embedding", "_logits")
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """Replace ``embedding`` with a ``classification``."""
+        return self.with_logits(rows, "_logits").select("*", classification("_logits", self.labels)).drop("_logits")
 
     def after_epoch(self, train: DataFrame, rows: int, schedule: Schedule, seed: int, epoch: int) -> Head:
         """The head after one more pass over the ``rows`` examples of ``train``."""
@@ -88,6 +92,7 @@ class Head:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Head:
+        """Load the head that ``save`` stored."""
         classes = sorted(StoredTable(spark, path).read().collect())
         return cls([row.label_string for row in classes], np.array([row.weights for row in classes]).T)
 

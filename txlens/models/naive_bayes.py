@@ -15,16 +15,9 @@ from pyspark.sql import functions as F
 
 from txlens.functions import text
 from txlens.functions.text import WordSplitter
+from txlens.functions.vectors import on_grid, one_hot_sum, vector_literal, vector_sum
 from txlens.models.categoriser import INTERCEPT, Categoriser, require_examples, with_label_ids, with_words
-from txlens.models.word_vectors import (
-    WordVectors,
-    on_grid,
-    one_hot_sum,
-    sum_by_word,
-    table_bytes,
-    vector_literal,
-    vector_sum,
-)
+from txlens.models.word_vectors import WordVectors, sum_by_word, table_bytes
 from txlens.operators.examples import class_names
 from txlens.operators.partitioning import broadcast_if_small
 from txlens.sources.scratch import materialise

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txlens.functions.vectors import as_lists
 from txlens.functions.wordpiece import PAD, WordPiece
 from txlens.sources.files import Location
 
@@ -43,8 +44,7 @@ class OnnxTransformer:
         def run_transformer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             session = _open_session(shared.value)
             for input_ids in batches:
-                outputs = run_by_length(session, input_ids, pad_id, batch_size)
-                yield pa.ListArray.from_arrays(np.arange(0, outputs.size + 1, outputs.shape[1]), outputs.ravel())
+                yield as_lists(run_by_length(session, input_ids, pad_id, batch_size))
 
         return examples.withColumn(name, run_transformer(self._wordpiece.input_ids(self._wordpiece.piece_ids())))
 

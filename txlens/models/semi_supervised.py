@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from txlens.functions import text
 from txlens.functions.logits import top_position
+from txlens.functions.vectors import element_total, one_hot_sum, vector_of, vector_sum
 from txlens.models.categoriser import label_at, with_label_ids
 from txlens.models.naive_bayes import TIE_TOLERANCE, WordCounts
-from txlens.models.word_vectors import WordVectors, one_hot_sum, sum_by_word, vector_sum
+from txlens.models.word_vectors import WordVectors, sum_by_word
 from txlens.operators.examples import class_names
 from txlens.sources.scratch import materialise
 
@@ -65,7 +66,7 @@ def propagate_labels(labelled: DataFrame, unlabelled: DataFrame, iterations: int
     )
 
     def word_means(masses: DataFrame) -> WordVectors:
-        return WordVectors(masses.withColumn("vector", F.expr("transform(mass, x -> x / holders)")), width)
+        return WordVectors(masses.withColumn("vector", vector_of(width, lambda i: f"mass[{i}] / holders")), width)
 
     means = word_means(from_labelled)
     for _ in range(iterations - 1):
@@ -78,8 +79,8 @@ def propagate_labels(labelled: DataFrame, unlabelled: DataFrame, iterations: int
 
     return (
         means.add_up(rows, "mass")
-        .withColumn("total", F.expr("aggregate(mass, 0D, (so_far, x) -> so_far + x)"))
-        .withColumn("shares", F.expr("if(total > 0, transform(mass, x -> x / total), NULL)"))
+        .withColumn("total", element_total("mass", width))
+        .withColumn("shares", F.when(F.col("total") > 0, vector_of(width, lambda i: f"mass[{i}] / total")))
         .select(
             "tx_id",
             label_at(top_position("shares", TIE_TOLERANCE), labels).alias("suggested_label"),

@@ -9,9 +9,11 @@ such step all but finds its weights.
 
 from __future__ import annotations
 
+import logging
 import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +24,15 @@ from pyspark.sql import functions as F
 
 from txlens.functions import logits, text
 from txlens.functions.text import WordSplitter
+from txlens.functions.vectors import vector_literal, vector_of, vector_sum
 from txlens.models.categoriser import INTERCEPT, Categoriser, require_examples, with_label_ids, with_words
-from txlens.models.word_vectors import WordVectors, sum_by_word, vector_literal, vector_sum
+from txlens.models.word_vectors import WordVectors, sum_by_word, table_bytes
 from txlens.sources.scratch import materialise
 
+log = logging.getLogger(__name__)
+
+EPOCHS = 5
+WEIGHT_DECAY = 1e-5
 # More would slow L-BFGS down: MLlib divides a feature by its deviation, so a rare word's penalty is steep.
 COMMON_WORDS = 512
 
@@ -63,7 +70,12 @@ class TrainingSet:
         return cls(bags, features, class_rows, labels, splitter)
 
     def model(self, weights: DataFrame) -> Categoriser:
-        return Categoriser(self.labels, self.splitter, WordVectors(weights, len(self.labels)))
+        """The classifier with the given ``vector`` for each feature's ``word``."""
+        return Categoriser(self.labels, self.splitter, WordVectors(weights, len(self.labels), self._model_bytes))
+
+    @cached_property
+    def _model_bytes(self) -> int:
+        return self.features.agg(table_bytes(len(self.labels))).first()[0]
 
 
 class CommonWords:
@@ -137,13 +149,13 @@ def run_epoch(model: Categoriser, data: TrainingSet, weight_decay: float) -> Epo
     keyed = data.bags.withColumn("bag", F.struct("label_id", "words"))
     errors = (
         model.weights.add_up(keyed, "logits", key="bag")
-        .select("words", "label_id", "copies", logits.softmax().alias("p"))
-        .selectExpr(
+        .withColumns({"top": F.array_max("logits"), "top_share": logits.top_probability()})
+        .select(
             "words",
-            f"copies / {rows} AS share",
-            "size(words) AS length",
-            "transform(p, (x, i) -> if(i = label_id, x - 1, x)) AS error",
-            "-ln(greatest(p[label_id], 1e-300)) AS loss",
+            (F.col("copies") / rows).alias("share"),
+            F.size("words").alias("length"),
+            vector_of(width, lambda i: f"exp(logits[{i}] - top) * top_share - int(label_id = {i})").alias("error"),
+            F.expr("top - logits[label_id] - ln(top_share) AS loss"),
         )
     )
     by_word = sum_by_word(
@@ -166,6 +178,17 @@ def run_epoch(model: Categoriser, data: TrainingSet, weight_decay: float) -> Epo
     return Epoch(data.model(stepped), stepped)
 
 
+def fit(
+    examples: DataFrame, labels: Sequence[str], weight_decay: float = WEIGHT_DECAY, epochs: int = EPOCHS
+) -> Categoriser:
+    """A categoriser trained for a few epochs over the distinct letter runs of each text."""
+    data = TrainingSet.of(examples, labels)
+    model = initial_model(data)
+    for _ in range(epochs):
+        model = run_epoch(model, data, weight_decay).model
+    return model
+
+
 def fit_to_convergence(
     data: TrainingSet, weight_decay: float = 0.01, tolerance: float = 0.002, max_epochs: int = 100
 ) -> Categoriser:
@@ -173,10 +196,11 @@ def fit_to_convergence(
     if weight_decay <= 0:
         raise ValueError(f"weight_decay must be positive, got {weight_decay}")
     model = CommonWords(data).fit(weight_decay)
-    for _ in range(max_epochs):
+    for number in range(1, max_epochs + 1):
         epoch = run_epoch(model, data, weight_decay)
-        model = epoch.model
-        if epoch.relative_excess(weight_decay) <= tolerance:
+        model, excess = epoch.model, epoch.relative_excess(weight_decay)
+        log.info("before epoch %d the objective was within %.3f%% of its minimum", number, 100 * excess)
+        if excess <= tolerance:
             return model
     warnings.warn(f"softmax regression has not converged after {max_epochs} epochs", stacklevel=2)
     return model

@@ -13,14 +13,8 @@ from pyspark.sql import functions as F
 
 from txlens.functions import text
 from txlens.functions.logits import top_position
-from txlens.models.word_vectors import (
-    WordVectors,
-    on_grid,
-    one_hot_sum,
-    sum_by_word,
-    table_bytes,
-    vector_literal,
-)
+from txlens.functions.vectors import on_grid, one_hot_sum, vector_literal, vector_of
+from txlens.models.word_vectors import WordVectors, sum_by_word, table_bytes
 from txlens.sources.scratch import materialise
 
 # A word in more than this share of the distinct texts, like "card" or "pos", is the bank's boilerplate.
@@ -77,7 +71,7 @@ def fit(examples: DataFrame, clusters: int = 50, iterations: int = 3) -> Topics:
         vocabulary.orderBy(F.desc("uses"), "word")
         .limit(width)
         .withColumn("cluster_no", F.expr("row_number() OVER (ORDER BY uses DESC, word) - 1"))
-        .withColumn("mass", F.expr(f"transform(sequence(0, {width - 1}), i -> double(i = cluster_no))"))
+        .withColumn("mass", vector_of(width, lambda i: f"double(cluster_no = {i})"))
     )
     topics = _normalised(seeds, width)
     for _ in range(iterations):
@@ -98,7 +92,7 @@ def fit(examples: DataFrame, clusters: int = 50, iterations: int = 3) -> Topics:
 
 def _normalised(masses: DataFrame, width: int) -> Topics:
     """Scale each cluster's word masses to a centre of length 1."""
-    squares = F.expr(f"array({', '.join(f'sum(mass[{i}] * mass[{i}])' for i in range(width))})")
+    squares = vector_of(width, lambda i: f"sum(mass[{i}] * mass[{i}])")
     totals, size = masses.agg(squares, table_bytes(width)).first()
     lengths = vector_literal([total**0.5 if total else 1 for total in totals])
     centres = masses.selectExpr("word", "idf", f"zip_with(mass, {lengths}, (x, length) -> x / length) AS centre")

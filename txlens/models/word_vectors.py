@@ -7,6 +7,7 @@ data and has no cap, so the table stays distributed unless it has been measured
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 
@@ -17,14 +18,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txlens.functions.vectors import as_lists, vector_of, vector_sum
 from txlens.operators.partitioning import frequent_keys
 from txlens.sources.scratch import materialise
 
+log = logging.getLogger(__name__)
+
 BROADCAST_BYTES = 64 * 2**20
 # A generous allowance for the text of a word, where the common words are limited by number.
 WORD_BYTES = 64
 COMMON_WORD_SAMPLE = 0.01
-GRID_STEP = 2.0**-40
 
 
 class WordVectors:
@@ -39,46 +42,58 @@ class WordVectors:
         self.width = width
         self._size = size
 
+    @property
+    def size(self) -> int:
+        """The bytes that a copy of the table would take."""
+        if self._size is None:
+            self._size = self.table.agg(table_bytes(self.width)).first()[0]
+        return self._size
+
     def add_up(self, rows: DataFrame, name: str, key: str = "tx_id") -> DataFrame:
         """Add the column ``name``: the sum of the vectors of the row's ``words``. Unknown words add nothing.
 
         A small table is sent to every task, and no row moves. A large one is joined, and the sums are
         brought back to their rows by ``key``, which must identify them.
         """
-        if self._shared is not None:
-            return rows.withColumn(name, _sums_from_broadcast(self._shared))
-        zeros = F.array_repeat(F.lit(0.0), self.width)
-        joined = rows.join(self._sums_by_join(rows, key), key, "left")
-        return joined.select(*rows.columns, F.coalesce("_sum", zeros).alias(name))
+        if self.size <= BROADCAST_BYTES:
+            return rows.withColumn(name, _sums_from_broadcast(self._whole_table))
+        log.info("joining a word table of %d bytes, which is too large to broadcast", self.size)
+        return self._add_up_by_join(rows, name, key)
 
     @cached_property
-    def _shared(self) -> Broadcast | None:
-        if self._size is None:
-            self._size = self.table.agg(table_bytes(self.width)).first()[0]
-        if self._size > BROADCAST_BYTES:
-            return None
-        local = self.table.toArrow().combine_chunks()
+    def _whole_table(self) -> Broadcast:
+        return self._broadcast(self.table)
+
+    def _broadcast(self, part: DataFrame) -> Broadcast:
+        local = part.toArrow().combine_chunks()
         vectors = local["vector"].combine_chunks().flatten().to_numpy().reshape(-1, self.width)
         # The extra row of zeros is where unknown words, at position -1, are looked up.
         padded = np.vstack([vectors, np.zeros(self.width)])
-        return self.table.sparkSession.sparkContext.broadcast((local["word"], padded))
+        return part.sparkSession.sparkContext.broadcast((local["word"], padded))
 
-    def _sums_by_join(self, rows: DataFrame, key: str) -> DataFrame:
-        """Words are very unevenly used. The common ones are broadcast; only the rare ones are shuffled."""
+    def _add_up_by_join(self, rows: DataFrame, name: str, key: str) -> DataFrame:
+        """Words are very unevenly used. The common ones are broadcast; only the rare ones are shuffled.
+
+        The sample decides only which way a word takes, so the sums are complete whatever it finds.
+        """
 
         def occurrences(of: DataFrame) -> DataFrame:
             return of.select(key, each_word()).where("word IS NOT NULL")
 
+        most = BROADCAST_BYTES // (8 * self.width + WORD_BYTES)
         sample = occurrences(rows.sample(COMMON_WORD_SAMPLE, seed=0))
-        common = materialise(
-            frequent_keys(sample, "word", BROADCAST_BYTES // (8 * self.width + WORD_BYTES))
-            .select("word", F.lit(True).alias("is_common"))
-            .join(self.table, "word", "left")
+        common = F.broadcast(materialise(frequent_keys(sample, "word", most).select("word")))
+        common_vectors = self._broadcast(self.table.join(common, "word", "left_semi"))
+        rare_sums = (
+            occurrences(rows)
+            .join(common, "word", "left_anti")
+            .join(self.table, "word")
+            .groupBy(key)
+            .agg(vector_sum("vector", self.width).alias("_rare"))
         )
-        marked = occurrences(rows).join(F.broadcast(common), "word", "left")
-        rare = marked.where("is_common IS NULL").select(key, "word").join(self.table, "word")
-        found = marked.where("vector IS NOT NULL").drop("is_common").unionByName(rare)
-        return found.groupBy(key).agg(vector_sum("vector", self.width).alias("_sum"))
+        both = rows.join(rare_sums, key, "left").withColumn("_common", _sums_from_broadcast(common_vectors))
+        total = vector_of(self.width, lambda i: f"_common[{i}] + coalesce(_rare[{i}], 0D)")
+        return both.select(*rows.columns, total.alias(name))
 
 
 def each_word() -> Column:
@@ -94,30 +109,6 @@ def sum_by_word(rows: DataFrame, *aggregates: Column, keys: Sequence[str] = ())
     return rows.select("*", each_word()).where("word IS NOT NULL").groupBy("word", *keys).agg(*aggregates)
 
 
-def vector_sum(vector: str, width: int, weight: str | None = None) -> Column:
-    """The element-wise sum of an array column, as plain sums that Spark can compile and combine."""
-    factor = f" * ({weight})" if weight else ""
-    return F.expr(f"array({', '.join(f'sum({vector}[{i}]{factor})' for i in range(width))})")
-
-
-def one_hot_sum(position: str, width: int, weight: str = "1") -> Column:
-    """An array with, at each position, the total weight of the rows that have that ``position``."""
-    return F.expr(f"array({', '.join(f'sum(if({position} = {i}, {weight}, 0))' for i in range(width))})")
-
-
-def vector_literal(values: Sequence[float]) -> str:
-    """SQL for an array of doubles."""
-    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
-
-
-def on_grid(vector: str) -> Column:
-    """A vector with its values moved to the nearest multiples of ``GRID_STEP``.
-
-    Sums of such values are exact, so equal texts get equal sums in whatever order their words are added.
-    """
-    return F.expr(f"transform({vector}, x -> rint(x / {GRID_STEP}) * {GRID_STEP})")
-
-
 def table_bytes(width: int) -> Column:
     """The aggregate that measures a table of word vectors."""
     return F.expr(f"coalesce(sum(octet_length(word) + {8 * width}), 0)")
@@ -135,6 +126,6 @@ def _sums_from_broadcast(shared: Broadcast) -> Column:
             sums = np.empty((len(lists), vectors.shape[1]))
             for position, values in enumerate(vectors[known].T.copy()):
                 sums[:, position] = np.bincount(owners, values[codes], len(lists))
-            yield pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1]), sums.ravel())
+            yield as_lists(sums)
 
     return sum_word_vectors("words")

@@ -40,8 +40,13 @@ class Choices:
         return joined.select(*decisions.columns, F.isnotnull("valid").alias("valid"))
 
     def accepted(self, decisions: DataFrame) -> DataFrame:
+        """The valid decisions, with their copies and revisions."""
         return self.mark(decisions).where("valid").drop("valid")
 
+    def standing(self, decisions: DataFrame) -> DataFrame:
+        """The one decision that counts for each transaction that has any: its latest valid one."""
+        return latest_per_transaction(self.accepted(decisions))
+
     def rejected(self, decisions: DataFrame) -> DataFrame:
         """Each invalid decision once, with the ``reason``."""
         label = F.col("label_string")
@@ -70,8 +75,8 @@ def latest_per_transaction(decisions: DataFrame) -> DataFrame:
 
 
 def standing_decisions(transactions: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The one decision that counts for each transaction that has any: its latest valid one."""
-    return latest_per_transaction(Choices.of(transactions).accepted(decisions))
+    """The decisions that count, where any category of the ``transactions`` may be chosen."""
+    return Choices.of(transactions).standing(decisions)
 
 
 def with_decided_label(rows: DataFrame, standing: DataFrame, how: str = "left") -> DataFrame:

@@ -12,30 +12,35 @@ from pyspark.sql import functions as F
 from txlens.functions import logits
 from txlens.functions.draws import DEFAULT_SEED
 from txlens.operators.examples import decode_labels
-from txlens.operators.metrics import Metric, class_counts, confusion_counts, f1_scores, measure
+from txlens.operators.metrics import (
+    DEFAULT_METRICS,
+    Metric,
+    class_counts,
+    confusion_counts,
+    f1_scores,
+    measure,
+    with_outcome,
+)
 from txlens.operators.partitioning import broadcast_if_small
 from txlens.sources.scratch import materialise
 
 EPOCH = ("run_id", "epoch")
+TEST_ROW = (*EPOCH, "tx_id")
 
 
-def evaluated_rows(eval_logits: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
-    """Each usable test row once, with its ``logits``, ``predicted_id``, ``score``, ``loss`` and ``gap``.
+def usable_rows(eval_logits: DataFrame) -> DataFrame:
+    """The test rows whose logits are finite and whose true class is a position in them, with their outcome."""
+    usable = eval_logits.where(logits.is_usable()).where("label_id >= 0 AND label_id < size(logits)")
+    return with_outcome(usable.select(*TEST_ROW, "label_id", "logits"))
+
 
-    A row is usable if its logits are finite and its true class is a position in them. The figures are
-    computed before copies are dropped, so the shuffle carries the ones a caller selects, not the arrays.
-    Spark cannot work that out for a stream, which should name them in ``only``.
+def evaluated_rows(eval_logits: DataFrame) -> DataFrame:
+    """Each of the ``usable_rows`` once.
+
+    The outcome is computed before copies are dropped, so the shuffle carries the figures that a caller
+    selects, not the arrays.
     """
-    usable = eval_logits.where(logits.is_usable()).where("label_id >= 0 AND label_id < size(logits)")
-    figures = {
-        "logits": F.col("logits"),
-        "predicted_id": logits.top_position(),
-        "score": logits.top_probability(),
-        "loss": logits.cross_entropy("label_id"),
-        "gap": logits.gap_to_top("label_id"),
-    }
-    wanted = [figures[name].alias(name) for name in only or figures]
-    return usable.select(*EPOCH, "tx_id", "label_id", *wanted).dropDuplicates([*EPOCH, "tx_id"])
+    return usable_rows(eval_logits).dropDuplicates(TEST_ROW)
 
 
 def epoch_f1(eval_logits: DataFrame) -> DataFrame:
@@ -43,7 +48,7 @@ def epoch_f1(eval_logits: DataFrame) -> DataFrame:
     return f1_scores(evaluated_rows(eval_logits), EPOCH)
 
 
-def epoch_metrics(eval_logits: DataFrame, metrics: Mapping[str, Metric] | None = None) -> DataFrame:
+def epoch_metrics(eval_logits: DataFrame, metrics: Mapping[str, Metric] = DEFAULT_METRICS) -> DataFrame:
     """The caller's metrics per run and epoch; weighted F1 by default. They see ``evaluated_rows``."""
     return measure(evaluated_rows(eval_logits), EPOCH, metrics)
 

@@ -82,12 +82,11 @@ def decode_labels(
 ) -> DataFrame:
     """Add the label that the column ``label_id`` stands for, null if it is not listed.
 
-    A dictionary with a ``run_id`` numbers each run's classes separately. Dictionaries are small stored
-    tables, which Spark broadcasts after checking their size.
+    A dictionary with a ``run_id`` numbers each run's classes separately.
     """
     per_run = ["run_id"] if "run_id" in dictionary.columns else []
     names = dictionary.selectExpr(*per_run, f"label_id AS {label_id}", f"label_string AS {name}")
-    return rows.join(names, [*per_run, label_id], "left").select(*rows.columns, name)
+    return rows.join(broadcast_if_small(names), [*per_run, label_id], "left").select(*rows.columns, name)
 
 
 def _listed(classes: DataFrame) -> list[str]:

@@ -13,9 +13,27 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txlens.functions import logits
+
 Metric = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
+def with_outcome(outputs: DataFrame) -> DataFrame:
+    """Add what follows from a row's ``logits`` and true ``label_id``.
+
+    That is the ``predicted_id`` with its ``score``, the cross-entropy ``loss``, and the ``gap`` by which the
+    true class's logit lies below the prediction's.
+    """
+    return outputs.withColumns(
+        {
+            "predicted_id": logits.top_position(),
+            "score": logits.top_probability(),
+            "loss": logits.cross_entropy("label_id"),
+            "gap": logits.gap_to_top("label_id"),
+        }
+    )
+
+
 def confusion_counts(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The number of ``examples`` per group, true class and predicted class."""
     return predictions.groupBy(*keys, "label_id", "predicted_id").agg(F.count("*").alias("examples"))
@@ -77,14 +95,17 @@ def mean_loss(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return predictions.groupBy(*keys).agg(F.expr("avg(loss) AS metric_value"))
 
 
+DEFAULT_METRICS: Mapping[str, Metric] = {"f1": weighted_f1}
+
+
 def measure(
-    predictions: DataFrame, keys: Sequence[str] = (), metrics: Mapping[str, Metric] | None = None
+    predictions: DataFrame, keys: Sequence[str] = (), metrics: Mapping[str, Metric] = DEFAULT_METRICS
 ) -> DataFrame:
-    """One row per group and named metric; weighted F1, as 'f1', if none is given."""
+    """One row per group and named ``metric``, with its ``metric_value``."""
     results = [
         metric(predictions, keys).select(
             *keys, F.lit(name).alias("metric"), F.expr("double(metric_value) AS metric_value")
         )
-        for name, metric in (metrics or {"f1": weighted_f1}).items()
+        for name, metric in metrics.items()
     ]
     return reduce(DataFrame.unionByName, results)

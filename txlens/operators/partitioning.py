@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,19 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores, "tx_id") if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie in the same Arrow batch, which takes no shuffle.
+
+    A stream's ``dropDuplicates`` has no such map-side step, and would send all copies of a row to one task.
+    """
+
+    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_within, rows.schema)
+
+
 def frequent_keys(rows: DataFrame, key: str, one_in: int) -> DataFrame:
     """The keys held by at least one row in ``one_in``, with their ``count`` and ``share``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txlens.functions.labels import REPORT_CATEGORIES, is_labelled, is_unlabelled
-from txlens.functions.logits import softmax
+from txlens.functions.logits import each_probability
 from txlens.functions.money import spend_measures, total_amount
 from txlens.functions.months import month_of
 from txlens.operators.decisions import review_transactions, standing_decisions, with_decided_label
@@ -87,7 +87,7 @@ def expected_unlabelled_spend(
         transactions.where(is_unlabelled())
         .select("tx_id", month_of(), F.expr("coalesce(double(amount), 0D) AS amount"))
         .join(newest_outputs(scoring_logits), "tx_id")
-        .select("month", "run_id", "amount", F.posexplode(softmax()).alias("label_id", "probability"))
+        .transform(each_probability, "month", "run_id", "amount")
         .groupBy("month", "run_id", "label_id")
         .agg(F.expr("sum(probability) AS share"), F.expr("sum(probability * amount) AS amount"))
         .transform(decode_labels, run_labels, name="category")

@@ -28,11 +28,15 @@ def train_test_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int
     """Add ``split``: 'test' for exactly ``ceil(test_share * n)`` rows, unstratified, else 'train'."""
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, got {test_share}")
-    share = Fraction(str(test_share))
-    part = _part_no(rows, draw("split", seed), lambda count: [math.ceil(share * count)])
+    part = _part_no(rows, draw("split", seed), lambda count: [count_test_rows(count, test_share)])
     return rows.withColumn("split", F.when(part == 0, TEST).otherwise(TRAIN))
 
 
+def count_test_rows(rows: int, test_share: float = TEST_SHARE) -> int:
+    """The size of the test split. The share is read as a decimal, so 7% of 100 rows is 7, not 8."""
+    return math.ceil(Fraction(str(test_share)) * rows)
+
+
 def assign_folds(rows: DataFrame, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a random ``fold`` from 0 to ``folds - 1``. Fold sizes differ by at most one."""
     if folds < 2:
@@ -45,6 +49,7 @@ def assign_folds(rows: DataFrame, folds: int = 5, seed: int = DEFAULT_SEED) -> D
 
 
 def in_split(name: str) -> Column:
+    """The row belongs to the split ``TRAIN`` or ``TEST``."""
     return F.col("split") == name
 
 

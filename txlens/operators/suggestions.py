@@ -20,12 +20,8 @@ THRESHOLDS_PCT = (0, 50, 60, 70, 80, 90, 95, 99)
 
 def decode_top_class(scoring_logits: DataFrame, run_labels: DataFrame) -> DataFrame:
     """Per transaction and run: the top class, its name and its probability; null for unusable logits."""
-    usable = logits.is_usable()
-    top = scoring_logits.select(
-        "tx_id",
-        "run_id",
-        F.when(usable, logits.top_position()).alias("label_id"),
-        F.when(usable, logits.top_probability()).alias("score"),
+    top = scoring_logits.withColumn("logits", F.when(logits.is_usable(), F.col("logits"))).select(
+        "tx_id", "run_id", logits.top_position().alias("label_id"), logits.top_probability().alias("score")
     )
     named = decode_labels(top.dropDuplicates(["tx_id", "run_id"]), run_labels)
     return named.select("tx_id", "run_id", "label_id", "label_string", "score")

@@ -6,24 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.functions.draws import DEFAULT_SEED
-from txlens.functions.wordpiece import WordPiece
 from txlens.models import topics
 from txlens.models.categoriser import Categoriser, unpack
 from txlens.operators import backlog
-from txlens.operators.decisions import Choices, apply_decisions, latest_per_transaction, pending, relabelled
+from txlens.operators.decisions import Choices, apply_decisions, relabelled
 from txlens.operators.examples import unlabelled_examples
 from txlens.operators.partitioning import use_all_cores
-from txlens.operators.suggestions import newest_suggestions
-from txlens.plans.snapshots import (
-    DECISION_COLUMNS,
-    EXAMPLE_SOURCE_COLUMNS,
-    labelled_snapshot,
-    unlabelled_snapshot,
-)
-from txlens.plans.training import train_categoriser
+from txlens.plans.snapshots import DECISION_COLUMNS, EXAMPLE_SOURCE_COLUMNS, labelled_snapshot, unlabelled_snapshot
+from txlens.plans.training import DEFAULT_FAMILY, train_categoriser
 from txlens.session import side_by_side
 from txlens.sources.stored import StoredTable
-from txlens.sources.tables import DECISIONS, RUN_LABELS, SCORING_LOGITS, TRANSACTIONS, VOCABULARY, Source
+from txlens.sources.tables import DECISIONS, TRANSACTIONS, Source
 
 
 def suggest_categories(
@@ -41,74 +34,30 @@ def suggest_categories(
     return _score(spark, model, source, folder)
 
 
-def build_review_queue(
+def assisted_labelling(
     spark: SparkSession,
     source: Source,
     decisions: Source,
-    scoring_logits: Source,
-    run_labels: Source,
-    vocabulary: Source,
     folder: str,
-) -> DataFrame:
-    """Store the pending rows, with the newest scoring run's suggestions, as ``folder/queue``.
-
-    ``folder/choices`` lists the labels that may be chosen for them.
-    """
-    transactions = TRANSACTIONS.read(spark, source, EXAMPLE_SOURCE_COLUMNS)
-    clicks = DECISIONS.read(spark, decisions, DECISION_COLUMNS)
-    suggestions = newest_suggestions(SCORING_LOGITS.read(spark, scoring_logits), RUN_LABELS.read(spark, run_labels))
-    wordpiece = WordPiece.from_table(VOCABULARY.read(spark, vocabulary))
-
-    choices = Choices(StoredTable(spark, f"{folder}/choices").replace(Choices.of(transactions).labels))
-    undecided = pending(unlabelled_examples(transactions), latest_per_transaction(choices.accepted(clicks)))
-    queue = backlog.review_queue(undecided.join(suggestions, "tx_id", "left"), wordpiece)
-    return StoredTable(spark, f"{folder}/queue").replace(queue)
-
-
-def resume_review(spark: SparkSession, decisions: Source, folder: str, count: int = 20) -> DataFrame:
-    """The first ``count`` rows of a folder's stored queue that are still undecided."""
-    choices = Choices(StoredTable(spark, f"{folder}/choices").read())
-    standing = latest_per_transaction(choices.accepted(DECISIONS.read(spark, decisions, DECISION_COLUMNS)))
-    return backlog.next_to_review(StoredTable(spark, f"{folder}/queue").read(), standing, count)
-
-
-def apply_reviews(
-    spark: SparkSession, source: Source, decisions: Source, folder: str, strict: bool = False
-) -> DataFrame:
-    """Store every unlabelled row, with its decided label if it has one, as ``folder/reviewed``.
-
-    Decisions that name no training label go to ``folder/rejected_decisions``, with the reason. With
-    ``strict`` they also fail the job before any row is relabelled.
-    """
-    transactions = TRANSACTIONS.read(spark, source, EXAMPLE_SOURCE_COLUMNS)
-    clicks = DECISIONS.read(spark, decisions, DECISION_COLUMNS)
-    choices = Choices.of(transactions)
-    StoredTable(spark, f"{folder}/rejected_decisions").replace(choices.rejected(clicks))
-    if strict:
-        choices.require_valid(clicks)
-    reviewed = apply_decisions(unlabelled_examples(transactions), latest_per_transaction(choices.accepted(clicks)))
-    return StoredTable(spark, f"{folder}/reviewed").replace(reviewed)
-
-
-def assisted_labelling(
-    spark: SparkSession, source: Source, decisions: Source, folder: str, seed: int = DEFAULT_SEED
+    seed: int = DEFAULT_SEED,
+    family: str = DEFAULT_FAMILY,
 ) -> DataFrame:
     """The whole workflow: extract, train, evaluate, score the unlabelled rows and apply the decisions.
 
     Each stage is a table in ``folder``: labelled, unlabelled, model, metrics, scored, choices, reviewed,
-    queue, relabelled and rejected_decisions. A rerun reuses the finished stages. Another seed redoes
-    them from the model on, and new decisions redo only the last four. Returns the reviewed rows.
+    queue, relabelled and rejected_decisions. A rerun reuses the finished stages. Another seed or family
+    redoes them from the model on, and new decisions redo only the last five. Returns the reviewed rows.
     """
     transactions = TRANSACTIONS.read(spark, source, EXAMPLE_SOURCE_COLUMNS)
     clicks = DECISIONS.read(spark, decisions, DECISION_COLUMNS)
 
-    model = train_categoriser(spark, transactions, folder, seed).model
+    model = train_categoriser(spark, transactions, folder, seed, family=family).model
     scored = _score(spark, model, transactions, folder)
     choices = Choices(labelled_snapshot(spark, transactions, folder))
     inputs = {"model": model.origin, "decisions": _fingerprint(clicks)}
 
     reviewed = StoredTable(spark, f"{folder}/reviewed").build_once(
-        lambda: apply_decisions(scored, latest_per_transaction(choices.accepted(clicks))), notes=inputs
+        lambda: apply_decisions(scored, choices.standing(clicks)), notes=inputs
     )
     outputs = {
         "queue": lambda: backlog.review_queue(unpack(reviewed.where("NOT reviewed"))),

@@ -7,7 +7,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txlens.operators.decisions import Choices, latest_per_transaction, merge_labels
+from txlens.operators.decisions import Choices, merge_labels
 from txlens.operators.quality import IdentityError, count_identified_rows
 from txlens.plans.snapshots import DECISION_COLUMNS
 from txlens.sources.files import Location
@@ -35,7 +35,7 @@ def publish_labels(spark: SparkSession, source: Source, decisions: Source, folde
 
     choices = Choices.of(transactions)
     StoredTable(spark, f"{folder}/rejected_decisions").replace(choices.rejected(clicks))
-    merged = merge_labels(transactions, latest_per_transaction(choices.accepted(clicks)))
+    merged = merge_labels(transactions, choices.standing(clicks))
     return published.replace(merged, check=check)
 
 

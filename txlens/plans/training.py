@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,54 +13,22 @@ from txlens.functions.draws import DEFAULT_SEED
 from txlens.models import naive_bayes, softmax
 from txlens.models.categoriser import Categoriser, unpack
 from txlens.operators.decisions import standing_decisions, with_decided_label
-from txlens.operators.examples import class_names, indexed_class_names, labelled_examples, unlabelled_examples
-from txlens.operators.metrics import label_f1_scores
+from txlens.operators.examples import class_names, labelled_examples, unlabelled_examples
+from txlens.operators.metrics import DEFAULT_METRICS, Metric, label_f1_scores
 from txlens.operators.partitioning import use_all_cores
 from txlens.operators.splits import TEST, TEST_SHARE, TRAIN, in_split, train_test_split
-from txlens.plans.snapshots import DECISION_COLUMNS, EXAMPLE_SOURCE_COLUMNS, labelled_snapshot, labelled_table
+from txlens.plans.holdout import Curve, Holdout
+from txlens.plans.snapshots import DECISION_COLUMNS, EXAMPLE_SOURCE_COLUMNS
 from txlens.session import side_by_side
 from txlens.sources.scratch import materialise
-from txlens.sources.stored import Notes, StoredTable
+from txlens.sources.stored import StoredTable
 from txlens.sources.tables import DECISIONS, TRANSACTIONS, Source
 
-EPOCHS = 5
+FAMILIES = {"naive-bayes": naive_bayes.fit, "softmax": softmax.fit}
+DEFAULT_FAMILY = "naive-bayes"
 WEIGHT_DECAYS = (0.0001, 0.001, 0.01, 0.1)
 
 
-class Holdout:
-    """The labelled snapshot of a work folder, with its label index and its train and test rows.
-
-    Each part is computed when first used, so a job that finds its results stored pays for none.
-    """
-
-    def __init__(self, spark: SparkSession, source: Source, folder: str, test_share: float, seed: int):
-        self._examples = labelled_snapshot(spark, source, folder)
-        snapshot = labelled_table(spark, folder).version().number
-        self.settings = {"snapshot": snapshot, "test_share": test_share, "seed": seed}
-
-    @cached_property
-    def labels(self) -> list[str]:
-        """Indexed before the split, so a class whose only row is a test row has a number too."""
-        return indexed_class_names(self._examples)
-
-    @cached_property
-    def rows(self) -> DataFrame:
-        return train_test_split(self._examples, self.settings["test_share"], self.settings["seed"])
-
-    @cached_property
-    def sizes(self) -> dict[str, int]:
-        counted = dict(self.rows.groupBy("split").count().collect())
-        return {"train_rows": counted.get(TRAIN, 0), "test_rows": counted.get(TEST, 0)}
-
-    @property
-    def train(self) -> DataFrame:
-        return self.rows.where(in_split(TRAIN))
-
-    @property
-    def test(self) -> DataFrame:
-        return self.rows.where(in_split(TEST))
-
-
 @dataclass(frozen=True)
 class Trained:
     """A saved model, its test score as a table of ``examples`` and ``f1``, and the rows behind both."""
@@ -75,36 +42,6 @@ class Trained:
         return predict_labels(self.model, self.holdout.rows)
 
 
-class Curve:
-    """The progress of training by epochs.
-
-    ``folder/epoch-<n>`` holds each epoch's model and test predictions, and ``folder/curve`` its score.
-    An epoch is finished once its score is there, so a stop in the middle of one repeats only that one.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, holdout: Holdout, settings: Notes):
-        self._folder, self._holdout = folder, holdout
-        self._table = StoredTable(spark, f"{folder}/curve")
-        self._settings = {**holdout.settings, **settings}
-        progress = self._table.notes()
-        if progress and progress["trained_with"] != self._settings:
-            raise ValueError(f"{folder} holds epochs trained with other settings: {progress['trained_with']}")
-        self.finished: int = progress.get("epochs", 0)
-
-    def model_path(self, epoch: int) -> str:
-        return f"{self._folder}/epoch-{epoch}/model"
-
-    def record(self, epoch: int, predictions: DataFrame) -> None:
-        score = _store_and_score(predictions, f"{self._folder}/epoch-{epoch}/predictions")
-        sizes = [f"{size}L AS {name}" for name, size in self._holdout.sizes.items()]
-        progress = {"trained_with": self._settings, "epochs": epoch}
-        self._table.append(score.selectExpr(f"{epoch} AS epoch", *sizes, "f1"), progress)
-        self.finished = epoch
-
-    def read(self) -> DataFrame:
-        return self._table.read().coalesce(1).sortWithinPartitions("epoch")
-
-
 def predict_labels(model: Categoriser, examples: DataFrame) -> DataFrame:
     """The examples with ``predicted_label`` and ``score`` in place of their text."""
     return unpack(model.classify(examples), "predicted_label").drop("text")
@@ -117,19 +54,22 @@ def train_categoriser(
     seed: int = DEFAULT_SEED,
     test_share: float = TEST_SHARE,
     model_path: str | None = None,
+    family: str = DEFAULT_FAMILY,
 ) -> Trained:
     """Train on the labelled snapshot, save the model, and store its test score as ``folder/metrics``.
 
+    The ``family`` is 'naive-bayes', which reads the text once, or 'softmax', which trains for five epochs.
     The model goes to ``model_path``, by default ``folder/model``. One that was saved for the same
-    snapshot, seed and test share is reused.
+    snapshot and settings is reused.
     """
+    if family not in FAMILIES:
+        raise ValueError(f"family must be one of {list(FAMILIES)}, got {family!r}")
     holdout = Holdout(spark, source, folder, test_share, seed)
-    model_path = model_path or f"{folder}/model"
-    if StoredTable(spark, model_path).notes().get("trained_with") == holdout.settings:
+    model_path, settings = model_path or f"{folder}/model", {**holdout.settings, "family": family}
+    if StoredTable(spark, model_path).notes().get("trained_with") == settings:
         model = Categoriser.load(spark, model_path)
     else:
-        fitted = naive_bayes.fit(holdout.train, holdout.labels)
-        model = fitted.save(model_path, {"trained_with": holdout.settings})
+        model = FAMILIES[family](holdout.train, holdout.labels).save(model_path, {"trained_with": settings})
     metrics = StoredTable(spark, f"{folder}/metrics").build_once(
         lambda: label_f1_scores(predict_labels(model, holdout.test)), notes={"model": model.origin}
     )
@@ -140,24 +80,26 @@ def training_curve(
     spark: SparkSession,
     source: Source,
     folder: str,
-    epochs: int = EPOCHS,
-    weight_decay: float = 1e-5,
+    epochs: int = softmax.EPOCHS,
+    weight_decay: float = softmax.WEIGHT_DECAY,
     seed: int = DEFAULT_SEED,
     test_share: float = TEST_SHARE,
+    *,
+    metrics: Mapping[str, Metric] = DEFAULT_METRICS,
 ) -> DataFrame:
     """Train softmax regression epoch by epoch, and return the test weighted F1 after each.
 
-    A rerun goes on from the model of the last finished epoch; see ``Curve``.
+    Other ``metrics`` can be plugged in. A rerun goes on from the model of the last finished epoch.
     """
     holdout = Holdout(spark, source, folder, test_share, seed)
-    curve = Curve(spark, folder, holdout, {"weight_decay": weight_decay})
+    curve = Curve(spark, folder, holdout, {"weight_decay": weight_decay}, metrics)
     if curve.finished < epochs:
-        data = softmax.TrainingSet.of(holdout.train, holdout.labels)
+        data, test = softmax.TrainingSet.of(holdout.train, holdout.labels), materialise(holdout.test)
         last_saved = curve.model_path(curve.finished)
         model = Categoriser.load(spark, last_saved) if curve.finished else softmax.initial_model(data)
         for epoch in range(curve.finished + 1, epochs + 1):
             model = softmax.run_epoch(model, data, weight_decay).model.save(curve.model_path(epoch))
-            curve.record(epoch, predict_labels(model, holdout.test))
+            curve.record(epoch, model.with_logits(test))
     return curve.read()
 
 
@@ -175,13 +117,13 @@ def tune_weight_decay(
     ``folder/trial-<n>`` and their scores as ``folder/trials``. The first of equally good trials wins.
     """
     holdout = Holdout(spark, source, folder, test_share, seed)
-    data = softmax.TrainingSet.of(holdout.train, holdout.labels)
+    data, test = softmax.TrainingSet.of(holdout.train, holdout.labels), materialise(holdout.test.drop("split"))
     common_words, decays = softmax.CommonWords(data), dict(enumerate(weight_decays, start=1))
 
     def run_trial(trial: int) -> tuple[Categoriser, float]:
         model = softmax.run_epoch(common_words.fit(decays[trial]), data, decays[trial]).model
-        score = _store_and_score(predict_labels(model, holdout.test), f"{folder}/trial-{trial}")
-        return model, score.first().f1
+        predictions = StoredTable(spark, f"{folder}/trial-{trial}").replace(predict_labels(model, test))
+        return model, label_f1_scores(predictions).first().f1
 
     results = dict(zip(decays, side_by_side(spark, run_trial, decays)))
     chosen = max(results, key=lambda trial: results[trial][1])
@@ -226,7 +168,3 @@ def retrain_with_reviews(
     )
     StoredTable(spark, f"{folder}/comparison_metrics").replace(label_f1_scores(by_model, ["model"]))
     return comparison
-
-
-def _store_and_score(predictions: DataFrame, path: str) -> DataFrame:
-    return label_f1_scores(StoredTable(predictions.sparkSession, path).replace(predictions.drop("split")))

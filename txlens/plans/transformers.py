@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,13 @@ from pyspark.sql import functions as F
 from txlens.functions import logits
 from txlens.functions.draws import DEFAULT_SEED
 from txlens.functions.wordpiece import WordPiece
-from txlens.models.categoriser import unpack
-from txlens.models.head import Head, Schedule
+from txlens.models.head import EPOCHS, Head, Schedule
 from txlens.models.pretrained import OnnxTransformer
 from txlens.operators.examples import decode_labels, newest_dictionary
+from txlens.operators.metrics import DEFAULT_METRICS, Metric
 from txlens.operators.splits import TEST, TEST_SHARE, TRAIN, in_split
+from txlens.plans.holdout import Curve, Holdout
 from txlens.plans.snapshots import unlabelled_snapshot
-from txlens.plans.training import EPOCHS, Curve, Holdout
 from txlens.sources.stored import StoredTable
 from txlens.sources.tables import RUN_LABELS, VOCABULARY, Source
 
@@ -49,16 +50,18 @@ def finetune_transformer_head(
     weight_decay: float = Schedule.weight_decay,
     seed: int = DEFAULT_SEED,
     test_share: float = TEST_SHARE,
+    *,
+    metrics: Mapping[str, Metric] = DEFAULT_METRICS,
 ) -> DataFrame:
     """Fit a new classification layer on a pretrained encoder, and return the test weighted F1 per epoch.
 
     The encoder's own weights stay frozen, so it runs over the texts only once, into ``folder/embeddings``.
-    Every epoch is saved, and a rerun goes on from the last finished one; see ``Curve``.
+    Every epoch is saved, and a rerun goes on from the last finished one. Other ``metrics`` can be plugged in.
     """
     encoder = OnnxTransformer(spark, encoder_path, WordPiece.from_table(VOCABULARY.read(spark, vocabulary)))
     holdout = Holdout(spark, source, folder, test_share, seed)
     schedule = Schedule(batch_size, learning_rate, weight_decay)
-    curve = Curve(spark, folder, holdout, {"encoder": encoder.digest, **asdict(schedule)})
+    curve = Curve(spark, folder, holdout, {"encoder": encoder.digest, **asdict(schedule)}, metrics)
     embedded = StoredTable(spark, f"{folder}/embeddings").build_once(
         lambda: encoder.run(holdout.rows, "embedding").drop("text"),
         partition_by=["split"],
@@ -72,5 +75,5 @@ def finetune_transformer_head(
     for epoch in range(curve.finished + 1, epochs + 1):
         head = head.after_epoch(train, holdout.sizes["train_rows"], schedule, seed, epoch)
         head.save(spark, curve.model_path(epoch))
-        curve.record(epoch, unpack(head.classify(test), "predicted_label"))
+        curve.record(epoch, head.with_logits(test))
     return curve.read()

@@ -8,7 +8,7 @@ from txlens.models import naive_bayes, semi_supervised, softmax
 from txlens.models.categoriser import label_at, unpack
 from txlens.operators.examples import class_names, labelled_examples, unlabelled_examples
 from txlens.operators.partitioning import use_all_cores
-from txlens.plans import backtests, labelling, training
+from txlens.plans import backtests, labelling, runs, training
 from txlens.queries.views import WORDS
 from txlens.sources.scratch import new_work_folder
 from txlens.sources.tables import DECISIONS, TRANSACTIONS
@@ -20,6 +20,12 @@ def train_categoriser(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_categoriser(spark, TRANSACTIONS.path_in(data_dir), folder).predictions()
 
 
+def record_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a new categoriser's raw outputs as a run, and give its precision, recall and F1 per category."""
+    folder = new_work_folder(spark, "run")
+    return runs.record_run(spark, TRANSACTIONS.path_in(data_dir), folder, f"{folder}/runs", run_id=1)
+
+
 def training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test weighted F1 after each of five epochs."""
     return training.training_curve(spark, TRANSACTIONS.path_in(data_dir), new_work_folder(spark, "curve"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txlens.operators import backlog, decisions
 from txlens.operators.examples import unlabelled_examples
 from txlens.operators.suggestions import newest_suggestions
-from txlens.plans import labelling, publishing
+from txlens.plans import publishing, review
 from txlens.queries.views import REVIEWED, SCORED, SPEND, WORDS
 from txlens.sources.scratch import new_work_folder
 from txlens.sources.tables import DECISIONS, RUN_LABELS, SCORING_LOGITS, TRANSACTIONS, VOCABULARY
@@ -16,7 +16,7 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions still to review, in table order, with a suggestion and their readable tokens."""
     tables = (TRANSACTIONS, DECISIONS, SCORING_LOGITS, RUN_LABELS, VOCABULARY)
     sources = [table.path_in(data_dir) for table in tables]
-    queue = labelling.build_review_queue(spark, *sources, new_work_folder(spark, "queue"))
+    queue = review.build_review_queue(spark, *sources, new_work_folder(spark, "queue"))
     tokens = F.concat_ws(" ", "pieces").alias("tokens")
     return queue.select("tx_id", "queue_no", "text", "suggested_label", tokens)
 
@@ -41,7 +41,7 @@ FROM calls QUALIFY queue_no <= 25
 
 def reviewed_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every formerly unlabelled row after review: with its decided category, or still without one."""
-    return labelling.apply_reviews(
+    return review.apply_reviews(
         spark, TRANSACTIONS.path_in(data_dir), DECISIONS.path_in(data_dir), new_work_folder(spark, "review")
     )
 

@@ -59,7 +59,9 @@ class Location:
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
+            self._files.delete(draft, False)
             raise FileExistsError(f"another writer created {self.uri} first")
 
     def remove(self) -> None:
+        """Delete a file or folder. Only for what the caller itself created in this run."""
         self._files.delete(self._path, True)

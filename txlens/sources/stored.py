@@ -13,6 +13,8 @@ together with the rows. A table has one writer at a time and any number of reade
 from __future__ import annotations
 
 import json
+import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -23,9 +25,12 @@ from pyspark.sql.types import StructType
 
 from txlens.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 Notes = Mapping[str, Any]
 
 MERGE_EVERY = 8
+_OWN_ENTRY = re.compile(r"_versions|v\d{8}-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
@@ -53,8 +58,13 @@ class StoredTable:
         return Version(**json.loads(self._manifest(number).read())) if number else None
 
     def exists(self) -> bool:
+        """Some write has finished."""
         return self._latest_number() > 0
 
+    def holds_other_files(self) -> bool:
+        """The path has content that is no version, finished or not, and that a version would hide."""
+        return not all(map(_OWN_ENTRY.fullmatch, self.location.names()))
+
     def notes(self) -> dict[str, Any]:
         """What the job recorded with the current version."""
         current = self.version()
@@ -62,11 +72,13 @@ class StoredTable:
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one, with the schema they were written with."""
-        version = self.version(number)
-        if version is None:
-            raise FileNotFoundError(f"no finished table at {self.location.uri}")
+        version = self._finished_version(number)
         return self._scan(list(version.folders), StructType.fromJson(version.schema))
 
+    def data_paths(self) -> list[str]:
+        """The plain Parquet folders that hold the current version, for readers other than this library."""
+        return [f"{self.location.uri}/{folder}" for folder in self._finished_version().folders]
+
     def replace(
         self,
         rows: DataFrame,
@@ -86,6 +98,7 @@ class StoredTable:
         """Return the stored rows, calling ``build`` only if no finished version has the same ``notes``."""
         current = self.version()
         if current and all(current.notes.get(name) == value for name, value in (notes or {}).items()):
+            log.info("reusing version %d of %s", current.number, self.location.uri)
             return self.read(current.number)
         return self.replace(build(), partition_by, notes)
 
@@ -138,6 +151,7 @@ class StoredTable:
         version = Version(number, rows.schema.jsonValue(), {**kept, folder: merges}, dict(notes or {}))
         self._manifest(number).create(json.dumps(asdict(version), indent=1).encode())
         self._written.append((version, folder))
+        log.info("stored version %d of %s in %s", number, self.location.uri, folder)
         return written
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -145,6 +159,12 @@ class StoredTable:
         # Spark puts partition columns last; the select restores the declared order.
         return self.spark.read.schema(schema).parquet(*paths).select(*(f"`{name}`" for name in schema.names))
 
+    def _finished_version(self, number: int | None = None) -> Version:
+        version = self.version(number)
+        if version is None:
+            raise FileNotFoundError(f"no finished table at {self.location.uri}")
+        return version
+
     def _manifest(self, number: int) -> Location:
         return self._manifests / f"{number:08d}.json"
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txlens.functions.labels import REPORT_CATEGORIES, is_unlabelled
-from txlens.operators.evaluation import EPOCH, evaluated_rows
+from txlens.operators.evaluation import EPOCH, TEST_ROW, usable_rows
 from txlens.operators.metrics import confusion_counts, f1_from_confusion
+from txlens.operators.partitioning import thin_out_copies
 from txlens.operators.spend import Categories, monthly_totals, name_months
 from txlens.sources.tables import EVAL_LOGITS, TRANSACTIONS
 from txlens.streaming.arrivals import CATCH_UP, Pace, large_state, read_arrivals, small_state, start
@@ -64,8 +65,13 @@ def stream_weighted_f1(spark: SparkSession, arrivals: str, folder: str, pace: Pa
 
     A copy may come at any later time, so the keys of all rows seen are kept, on disk.
     """
-    rows = evaluated_rows(read_arrivals(spark, EVAL_LOGITS, arrivals, pace), ["predicted_id"])
-    cells = confusion_counts(rows, EPOCH)
+    cells = (
+        usable_rows(read_arrivals(spark, EVAL_LOGITS, arrivals, pace))
+        .select(*TEST_ROW, "label_id", "predicted_id")
+        .transform(thin_out_copies)
+        .dropDuplicates(TEST_ROW)
+        .transform(confusion_counts, EPOCH)
+    )
     writer = keep_current(cells, f"{folder}/metrics", lambda state: f1_from_confusion(state, EPOCH))
     with large_state(spark):
         return start(writer, folder, pace)

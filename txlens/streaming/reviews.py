@@ -25,6 +25,7 @@ def stream_apply_decisions(
     """Upsert arriving decisions on unlabelled transactions into ``current_labels``.
 
     The highest ``decision_seq`` wins whenever it arrives. Invalid decisions go to ``rejected_decisions``.
+    A small batch is broadcast, so that the transactions are scanned for it but not shuffled.
     """
     transactions = TRANSACTIONS.read(spark, source, ("tx_id", "rule_based_label"))
     unlabelled, choices = transactions.where(is_unlabelled()).select("tx_id"), Choices.of(transactions)
@@ -32,7 +33,7 @@ def stream_apply_decisions(
 
     def apply(clicks: DataFrame, batch_id: int) -> None:
         rejected.upsert(choices.rejected(clicks), batch_id)
-        labels.upsert(unlabelled.join(latest_per_transaction(choices.accepted(clicks)), "tx_id"), batch_id)
+        labels.upsert(unlabelled.join(broadcast_if_small(choices.standing(clicks)), "tx_id"), batch_id)
 
     return start(read_arrivals(spark, DECISIONS, arrivals, pace).writeStream.foreachBatch(apply), folder, pace)
 
