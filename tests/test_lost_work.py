@@ -32,7 +32,8 @@ def failing_once(rows):
 
 
 def lose_shuffle_files(spark):
-    spark._jsc.sc().env().mapOutputTracker().removeOutputsOnHost(spark.conf.get("spark.driver.host"))
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
 
 @pytest.mark.parametrize("operator", OPERATORS.values(), ids=OPERATORS)

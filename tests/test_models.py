@@ -113,6 +113,7 @@ def test_without_labelled_rows_suggestions_are_null_and_training_fails(spark):
         naive_bayes.fit(labelled, ["Cafe"])
 
 
+@pytest.mark.filterwarnings("error:softmax regression has not converged")
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
 def test_softmax_weights_reach_the_minimum_of_the_objective(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

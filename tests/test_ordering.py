@@ -40,6 +40,16 @@ def test_a_shuffle_is_a_repeatable_permutation_unrelated_to_the_ids(spark):
     assert by_id(shuffle_rows(rows, seed=2), "row_no") != order
 
 
+@pytest.mark.parametrize("partitions", ["1", "7", "50"])
+def test_a_shuffle_follows_the_draws_at_any_shuffle_width_and_under_a_filter(spark, settings, partitions):
+    settings("spark.sql.shuffle.partitions", partitions)
+    rows = identical_purchases(spark, 300)
+    expected = {row.tx_id: n for n, row in enumerate(rows.orderBy(draw("shuffle", 5)).collect(), start=1)}
+    shuffled = shuffle_rows(rows, seed=5)
+    assert by_id(shuffled, "row_no") == expected
+    assert shuffled.where("tx_id = 't000123'").agg(F.max("row_no")).first()[0] == expected["t000123"]
+
+
 @pytest.mark.parametrize("count, share, expected", [(0, 0.1, 0), (1, 0.1, 1), (31, 0.1, 4), (100, 0.07, 7)])
 def test_the_test_split_has_exactly_the_ceiling_of_its_share(spark, count, share, expected):
     sizes = Counter(by_id(splits.train_test_split(identical_purchases(spark, count), share), "split").values())

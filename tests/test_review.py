@@ -146,6 +146,7 @@ def test_history_gives_any_earlier_state(spark, clicks):
     [
         pytest.param(review.decision_audit, review.DECISION_AUDIT_SQL, id="audit"),
         pytest.param(review.suggest_from_same_description, review.SUGGEST_FROM_SAME_DESCRIPTION_SQL, id="votes"),
+        pytest.param(review.apply_label_rules, review.APPLY_LABEL_RULES_SQL, id="rules"),
     ],
 )
 def test_salted_keys_and_joined_labels_give_the_same_result(spark, awkward_dir, monkeypatch, settings, query, sql):

@@ -16,6 +16,13 @@ def draw(purpose: str, seed: int) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), "tx_id")
 
 
+def range_of(position: Column, ranges: int) -> Column:
+    """In which of so many equal ranges a draw lies, counted from 0 upwards."""
+    half = DRAW_BITS // 2
+    leading_bits = F.shiftright(position, half) + 2 ** (half - 1)
+    return F.shiftright(leading_bits * ranges, half).cast("int")
+
+
 def is_drawn(purpose: str, seed: int, one_in: int) -> Column:
     """True for each row independently with probability ``1 / one_in``."""
     return F.pmod(draw(purpose, seed), one_in) == 0

@@ -32,6 +32,11 @@ distinct_letter_runs = WordSplitter(letter_runs.pattern, distinct=True)
 digit_free_words = WordSplitter(r"(?<![\p{L}\p{N}])\p{L}++(?!\p{N})", distinct=True)
 
 
+def text_key(text: str = "text") -> Column:
+    """The text's letter runs, joined by spaces: the same for all purchases from one shop by one channel."""
+    return F.array_join(letter_runs(text), " ")
+
+
 def is_blank(text: str) -> Column:
     """The text is empty or only spaces (U+0020). Null for null."""
     return F.trim(text) == ""

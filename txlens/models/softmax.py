@@ -35,6 +35,8 @@ EPOCHS = 5
 WEIGHT_DECAY = 1e-5
 # More would slow L-BFGS down: MLlib divides a feature by its deviation, so a rare word's penalty is steep.
 COMMON_WORDS = 512
+# L-BFGS stops once its last iterations together have gained less than this share of the objective.
+LBFGS_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -91,14 +93,21 @@ class CommonWords:
         can_learn = self._words and np.count_nonzero(data.class_rows) > 1
         self._instances = materialise(self._vectorised()) if can_learn else None
 
-    def fit(self, weight_decay: float, iterations: int = 30) -> Categoriser:
+    def fit(self, weight_decay: float, max_iterations: int = 30) -> Categoriser:
         """Fit the intercepts and the common words' weights. All other features get zero weights."""
         if self._instances is None:
             return initial_model(self._data)
         width, features = len(self._data.labels), self._data.features
+        # Without the number of classes, MLlib would leave out the last ones if they have no training row.
+        instances = self._instances.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": width}})
         fitted = LogisticRegression(
-            family="multinomial", weightCol="copies", regParam=weight_decay, standardization=False, maxIter=iterations
-        ).fit(self._instances.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": width}}))
+            family="multinomial",
+            weightCol="copies",
+            regParam=weight_decay,
+            standardization=False,
+            maxIter=max_iterations,
+            tol=LBFGS_TOLERANCE,
+        ).fit(instances)
 
         vectors = np.vstack([fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray().T])
         dense = pa.table({"word": [INTERCEPT, *self._words], "vector": list(vectors)})
@@ -195,7 +204,7 @@ def fit_to_convergence(
     """Fit all features, until the gradient shows the objective to be within ``tolerance`` of its minimum."""
     if weight_decay <= 0:
         raise ValueError(f"weight_decay must be positive, got {weight_decay}")
-    model = CommonWords(data).fit(weight_decay)
+    model = CommonWords(data).fit(weight_decay, max_iterations=500)
     for number in range(1, max_epochs + 1):
         epoch = run_epoch(model, data, weight_decay)
         model, excess = epoch.model, epoch.relative_excess(weight_decay)

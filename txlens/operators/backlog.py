@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlens.functions.labels import is_labelled, is_unlabelled
 from txlens.functions.money import spend_measures
-from txlens.functions.text import distinct_words, is_blank, letter_runs
+from txlens.functions.text import is_blank, text_key
 from txlens.functions.wordpiece import WordPiece
 from txlens.operators.decisions import Choices, pending, standing_decisions, with_decided_label
 from txlens.operators.examples import unlabelled_examples
@@ -52,7 +50,7 @@ def backlog_by_description(transactions: DataFrame, decisions: DataFrame) -> Dat
     """
     groups = (
         pending(transactions.where(is_unlabelled()), standing_decisions(transactions, decisions))
-        .groupBy(F.array_join(letter_runs("description"), " ").alias("text_key"))
+        .groupBy(text_key("description").alias("text_key"))
         .agg(*spend_measures(), F.min("tx_id").alias("first_tx_id"))
         .transform(number_rows, [F.desc("transactions"), F.asc("first_tx_id")])
     )
@@ -126,44 +124,3 @@ def suggest_from_same_description(transactions: DataFrame, decisions: DataFrame)
     undecided = hot.scatter(reviewed.where("decided_label IS NULL"), ["tx_id"])
     matched = undecided.join(tallies, ["description", "salt"])
     return matched.select("tx_id", "suggested_label", "votes", "all_votes")
-
-
-def propose_label_rules(
-    transactions: DataFrame, decisions: DataFrame, min_reviewed: int = 5, min_agreement: float = 0.9
-) -> DataFrame:
-    """Words whose reviewed rows nearly all got one label, with the ``pending`` rows each would settle."""
-    unlabelled = transactions.where(is_unlabelled()).select("tx_id", "description")
-    return (
-        with_decided_label(unlabelled, standing_decisions(transactions, decisions))
-        .select(F.explode(distinct_words("description")).alias("word"), "decided_label")
-        .groupBy("word", "decided_label")
-        .agg(F.expr("count(decided_label) AS votes"), F.expr("count_if(decided_label IS NULL) AS waiting"))
-        .groupBy("word")
-        .agg(
-            F.expr("min_by(decided_label, struct(-votes, decided_label)) AS label_string"),
-            F.expr("sum(votes) AS reviewed"),
-            F.expr("max(votes) AS agreeing"),
-            F.expr("sum(waiting) AS pending"),
-        )
-        .where(f"pending > 0 AND reviewed >= {max(min_reviewed, 1):d}")
-        .where(_reaches_share(F.col("agreeing"), F.col("reviewed"), min_agreement))
-    )
-
-
-def frequent_words(examples: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """The words held by at least ``min_share`` of the examples, and how many ``transactions`` hold each.
-
-    The counts are exact: map-side sums shrink the frequent words as well as a sketch would, and faster.
-    """
-    return (
-        examples.select(F.explode(distinct_words()).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("transactions"))
-        .where(_reaches_share(F.col("transactions"), examples.agg(F.count("*")).scalar(), min_share))
-    )
-
-
-def _reaches_share(part: Column, whole: Column, share: float) -> Column:
-    """Compared in whole numbers, so that 9 of 10 reaches 0.9 whatever that is in binary."""
-    exact = Fraction(str(share))
-    return part.cast("decimal(19,0)") * exact.denominator >= whole.cast("decimal(19,0)") * exact.numerator

@@ -11,46 +11,47 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txlens.functions.draws import DEFAULT_SEED, DRAW_BITS, draw
+from txlens.functions.draws import DEFAULT_SEED, draw, range_of
 from txlens.session import shuffle_partitions
 from txlens.sources.scratch import materialise
 
-SLICES_PER_PARTITION = 64
+# monotonically_increasing_id counts the rows of a partition in this many low bits.
+PLACE_BITS = 33
 
 
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort the rows into ``slice`` 0, 1, ... of similar size, with a ``place`` that counts up within each.
+    """Sort the rows into ``slice`` 0, 1, ... of similar size, with a ``place`` that counts from 1 in each.
 
     Spark samples the slices' boundaries anew for every action, so the result is materialised.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    marks = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
-    return materialise(ordered.withColumns(marks))
+    placed = _with_place(rows.repartitionByRange(*order), order)
+    return materialise(placed.withColumn("slice", F.spark_partition_id()))
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "row_no") -> DataFrame:
     """Number the rows from 1 in an order without ties."""
     sliced = sorted_slices(rows, order)
-    slices = sliced.groupBy("slice").agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
-    number = F.expr("rows_before + place - first_place + 1")
-    return _with_rows_before(sliced, slices).select(*rows.columns, number.alias(name))
+    return sliced.join(_offsets(sliced), "slice").select(*rows.columns, F.expr("rows_before + place").alias(name))
 
 
 def shuffle_rows(rows: DataFrame, seed: int = DEFAULT_SEED, name: str = "row_no") -> DataFrame:
     """Number the rows from 1 in a random order that depends only on the seed and on ``tx_id``.
 
-    Draws are uniform, so their leading bits give even slices with no sampling and a single shuffle.
+    Draws are uniform, so equal ranges of them are even slices. That needs no sampling and no checkpoint:
+    a task that runs again gets the same rows, and sorts them into the same order.
     """
-    bits = (shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION).bit_length()
-    position = draw("shuffle", seed)
-    sliced = rows.withColumns({"draw": position, "slice": F.shiftright(position, DRAW_BITS - bits)})
-    slices = sliced.groupBy("slice").agg(F.count("*").alias("size"))
-    place = F.row_number().over(Window.partitionBy("slice").orderBy("draw", "tx_id"))
-    numbered = _with_rows_before(sliced.withColumn("place", place), slices)
-    return numbered.select(*rows.columns, F.expr("rows_before + place").alias(name))
-
-
-def _with_rows_before(sliced: DataFrame, slices: DataFrame) -> DataFrame:
-    # The number of slices follows the session's shuffle width, not the data, which bounds the broadcast.
-    offsets = slices.withColumn("rows_before", F.expr("sum(size) OVER (ORDER BY slice) - size"))
-    return sliced.join(F.broadcast(offsets.drop("size")), "slice")
+    slices, position = shuffle_partitions(rows.sparkSession), draw("shuffle", seed)
+    sliced = rows.withColumns({"draw": position, "slice": range_of(position, slices)})
+    placed = _with_place(sliced.repartitionById(slices, "slice"), ["draw", "tx_id"])
+    return placed.join(_offsets(sliced), "slice").select(*rows.columns, F.expr("rows_before + place").alias(name))
+
+
+def _with_place(partitioned: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    place = F.monotonically_increasing_id() % 2**PLACE_BITS + 1
+    return partitioned.sortWithinPartitions(*order).withColumn("place", place)
+
+
+def _offsets(sliced: DataFrame) -> DataFrame:
+    # The number of slices is the session's shuffle width whatever the data, which bounds the broadcast.
+    sizes = sliced.groupBy("slice").agg(F.count("*").alias("size"))
+    return F.broadcast(sizes.selectExpr("slice", "sum(size) OVER (ORDER BY slice) - size AS rows_before"))

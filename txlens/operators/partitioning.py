@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from txlens.session import shuffle_partitions
 
 BROADCAST_ROWS = 100_000
+# Keeps a small table on a large cluster from being cut into thousands of tiny tasks and files.
+MAX_FAN_OUT = 4
 
 PARTS_PER_PARTITION = 4
 HOT_KEY_SAMPLE = 0.001
@@ -30,8 +32,10 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
     A large table has more partitions than that, and is returned as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, "tx_id") if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    cores, partitions = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if 0 < partitions <= cores / 2:
+        return scan.repartition(min(cores, partitions * MAX_FAN_OUT), "tx_id")
+    return scan
 
 
 def thin_out_copies(rows: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def with_input_ids(examples: DataFrame, wordpiece: WordPiece) -> DataFrame:
     return examples.withColumn("input_ids", wordpiece.input_ids(wordpiece.piece_ids()))
 
 
-def pad_to_multiple(examples: DataFrame, wordpiece: WordPiece, multiple: int = 16) -> DataFrame:
+def pad_to_multiple(examples: DataFrame, wordpiece: WordPiece, multiple: int = 8) -> DataFrame:
     """Add ``input_ids`` and ``attention_mask``, padded to the next ``width`` that is a multiple.
 
     Rows of one width stack into a tensor, one long text widens no other row, and nothing is shuffled.

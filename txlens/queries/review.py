@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.operators import backlog, decisions
-from txlens.operators.examples import unlabelled_examples
+from txlens.operators import backlog, decisions, rules
+from txlens.operators.examples import labelled_examples, unlabelled_examples
 from txlens.operators.suggestions import newest_suggestions
 from txlens.plans import publishing, review
-from txlens.queries.views import REVIEWED, SCORED, SPEND, WORDS
+from txlens.queries.views import REVIEWED, SCORED, SPEND, TEXT_KEY, WORDS
 from txlens.sources.scratch import new_work_folder
 from txlens.sources.tables import DECISIONS, RUN_LABELS, SCORING_LOGITS, TRANSACTIONS, VOCABULARY
 
@@ -140,11 +140,10 @@ def backlog_by_description(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.backlog_by_description(*_transactions_and_decisions(spark, data_dir))
 
 
-BACKLOG_BY_DESCRIPTION_SQL = rf"""
+BACKLOG_BY_DESCRIPTION_SQL = f"""
 WITH {REVIEWED},
 texts AS (
-    SELECT trim(regexp_replace(lower(coalesce(description, '')), '\PL+', ' ', 'g'), ' ') AS text_key,
-           {SPEND}, min(tx_id) AS first_tx_id
+    SELECT {TEXT_KEY} AS text_key, {SPEND}, min(tx_id) AS first_tx_id
     FROM unlabelled WHERE decided_label IS NULL GROUP BY text_key)
 SELECT text_key, transactions, amount, first_tx_id, row_number() OVER largest AS row_no,
        sum(transactions) OVER largest / sum(transactions) OVER () AS running_share
@@ -174,7 +173,7 @@ FROM unlabelled JOIN winners USING (description) WHERE decided_label IS NULL
 
 def propose_label_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate keyword rules drawn from review, with the pending rows that each would label."""
-    return backlog.propose_label_rules(*_transactions_and_decisions(spark, data_dir))
+    return rules.propose_label_rules(*_transactions_and_decisions(spark, data_dir))
 
 
 PROPOSE_LABEL_RULES_SQL = f"""
@@ -188,9 +187,42 @@ WHERE reviewed >= 5 AND agreeing * 10 >= reviewed * 9 AND pending >= 1
 """
 
 
+def apply_label_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the proposed keyword rules: the label that each pending row would get, and by which word."""
+    transactions, clicks = _transactions_and_decisions(spark, data_dir)
+    proposed = rules.propose_label_rules(transactions, clicks)
+    matched = rules.apply_label_rules(unlabelled_examples(transactions), proposed)
+    return decisions.pending(matched, decisions.standing_decisions(transactions, clicks))
+
+
+APPLY_LABEL_RULES_SQL = f"""
+WITH {REVIEWED},
+held AS (SELECT tx_id, unnest(list_distinct({WORDS})) AS word FROM unlabelled WHERE decided_label IS NULL)
+SELECT tx_id, label_string AS suggested_label, word,
+       count(DISTINCT label_string) OVER (PARTITION BY tx_id) > 1 AS contested
+FROM held JOIN ({PROPOSE_LABEL_RULES_SQL}) USING (word)
+QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY agreeing DESC, word) = 1
+"""
+
+
+def conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The descriptions that the rules label inconsistently, which blurs both the report and training."""
+    return rules.conflicting_labels(labelled_examples(TRANSACTIONS.load(spark, data_dir)))
+
+
+CONFLICTING_LABELS_SQL = f"""
+WITH uses AS (
+    SELECT {TEXT_KEY} AS text_key, rule_based_label AS label, count(*) AS n
+    FROM bank_transactions WHERE rule_based_label <> 'Other' GROUP BY ALL)
+SELECT text_key, count(*) AS labels, sum(n)::BIGINT AS transactions,
+       first(label ORDER BY n DESC, label) AS usual_label, (sum(n) - max(n))::BIGINT AS deviating
+FROM uses WHERE text_key <> '' GROUP BY text_key HAVING labels > 1
+"""
+
+
 def approx_frequent_unlabelled_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words in at least 1% of the unlabelled transactions: what the rules are missing."""
-    return backlog.frequent_words(unlabelled_examples(TRANSACTIONS.load(spark, data_dir)))
+    return rules.frequent_words(unlabelled_examples(TRANSACTIONS.load(spark, data_dir)))
 
 
 APPROX_FREQUENT_UNLABELLED_WORDS_SQL = f"""

@@ -8,6 +8,7 @@ REPORT_ROWS = """report_rows AS (
 SPEND = "sum(amount)::DECIMAL(28,2) AS amount, count(*) AS transactions"
 
 WORDS = r"regexp_extract_all(lower(coalesce(description, '')), '[\p{L}\p{N}]+')"
+TEXT_KEY = r"trim(regexp_replace(lower(coalesce(description, '')), '\PL+', ' ', 'g'), ' ')"
 
 # The unlabelled transactions, with the label and the sequence number of their standing decision.
 REVIEWED = """valid AS (

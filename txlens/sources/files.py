@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,14 +12,16 @@ class Location:
     """A path, resolved through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        unresolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        unresolved = self._path_class(str(path))
         self._files = unresolved.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(unresolved)
         self.uri: str = self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.uri}/{name}")
+        entry = copy(self)
+        entry._path, entry.uri = self._path_class(self._path, name), f"{self.uri}/{name}"
+        return entry
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
