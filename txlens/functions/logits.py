@@ -42,6 +42,11 @@ def top_probability(logits: str = "logits") -> Column:
     return F.expr(f"1 / ({' + '.join(terms)})")
 
 
+def score_band(bands: int, score: str = "score") -> Column:
+    """How many whole ``1 / bands`` a probability holds, taken to nine decimals so that 0.7 holds 7 tenths."""
+    return F.expr(f"int(bigint({score} * 1e9 + 0.5) * {bands:d} div 1000000000)")
+
+
 def each_probability(rows: DataFrame, *kept: str) -> DataFrame:
     """One row per entry of ``logits``: the ``kept`` columns, its ``label_id`` and its ``probability``."""
     return (

@@ -190,9 +190,9 @@ def run_epoch(model: Categoriser, data: TrainingSet, weight_decay: float) -> Epo
 def fit(
     examples: DataFrame, labels: Sequence[str], weight_decay: float = WEIGHT_DECAY, epochs: int = EPOCHS
 ) -> Categoriser:
-    """A categoriser trained for a few epochs over the distinct letter runs of each text."""
+    """A categoriser over each text's distinct letter runs: L-BFGS for the common ones, then epochs for all."""
     data = TrainingSet.of(examples, labels)
-    model = initial_model(data)
+    model = CommonWords(data).fit(weight_decay)
     for _ in range(epochs):
         model = run_epoch(model, data, weight_decay).model
     return model

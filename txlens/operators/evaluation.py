@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
@@ -99,7 +99,7 @@ def best_epoch(eval_logits: DataFrame) -> DataFrame:
 
 def score_calibration(eval_logits: DataFrame, bands: int = 10) -> DataFrame:
     """Mean score against accuracy in equal score bands. The two agree where scores can be trusted."""
-    band = F.expr(f"least(int(CAST(score AS decimal(10,9)) * {bands}), {bands - 1}) AS band")
+    band = F.least(logits.score_band(bands), F.lit(bands - 1)).alias("band")
     return (
         evaluated_rows(eval_logits)
         .groupBy(*EPOCH, band)

@@ -32,15 +32,13 @@ def newest_outputs(scoring_logits: DataFrame) -> DataFrame:
 
     Spark computes and shuffles only the ones that the caller selects.
     """
-    figures = {
-        "logits": F.col("logits"),
-        "label_id": logits.top_position(),
-        "score": logits.top_probability(),
-        "margin": logits.top_margin(),
-    }
-    newest = [F.max_by(figure, "run_id").alias(name) for name, figure in figures.items()]
-    usable = scoring_logits.where(logits.is_usable())
-    return usable.groupBy("tx_id").agg(F.max("run_id").alias("run_id"), *newest)
+    figures = {"label_id": logits.top_position(), "score": logits.top_probability(), "margin": logits.top_margin()}
+    return (
+        scoring_logits.where(logits.is_usable())
+        .withColumns(figures)
+        .groupBy("tx_id")
+        .agg(F.max("run_id").alias("run_id"), *(F.max_by(name, "run_id").alias(name) for name in ("logits", *figures)))
+    )
 
 
 def newest_suggestions(scoring_logits: DataFrame, run_labels: DataFrame) -> DataFrame:
@@ -99,7 +97,7 @@ def auto_accept_thresholds(
     unlabelled = transactions.where(is_unlabelled()).select("tx_id")
     by_percent = (
         with_decided_label(unlabelled.join(suggestions, "tx_id"), standing_decisions(transactions, decisions))
-        .groupBy(F.expr("int(CAST(score AS decimal(10,9)) * 100) AS percent"))
+        .groupBy(logits.score_band(100).alias("percent"))
         .agg(
             F.expr("count_if(decided_label IS NULL) AS pending"),
             F.expr("count(decided_label) AS reviewed"),

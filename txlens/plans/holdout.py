@@ -49,10 +49,12 @@ class Holdout:
 
     @property
     def train(self) -> DataFrame:
+        """The rows that a model may learn from."""
         return self.rows.where(in_split(TRAIN))
 
     @property
     def test(self) -> DataFrame:
+        """The rows that are kept back to measure it."""
         return self.rows.where(in_split(TEST))
 
 

@@ -57,6 +57,7 @@ def refresh_labelled_snapshot(spark: SparkSession, source: Source, decisions: So
 
 
 def labelled_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The table behind ``labelled_snapshot``."""
     return StoredTable(spark, f"{folder}/labelled")
 
 

@@ -58,7 +58,7 @@ def train_categoriser(
 ) -> Trained:
     """Train on the labelled snapshot, save the model, and store its test score as ``folder/metrics``.
 
-    The ``family`` is 'naive-bayes', which reads the text once, or 'softmax', which trains for five epochs.
+    The ``family`` is 'naive-bayes', which reads the text once, or 'softmax', whose scores are truer.
     The model goes to ``model_path``, by default ``folder/model``. One that was saved for the same
     snapshot and settings is reused.
     """

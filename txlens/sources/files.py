@@ -44,9 +44,11 @@ class Location:
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
     def size(self) -> int:
+        """A file's length in bytes."""
         return self._files.getFileStatus(self._path).getLen()
 
     def read(self) -> bytes:
+        """A small file's whole content."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes())

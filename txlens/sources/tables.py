@@ -31,9 +31,11 @@ class Table:
 
     @property
     def schema(self) -> T.StructType:
+        """The declared columns, all nullable."""
         return T.StructType([T.StructField(name, kind) for name, kind in self.columns.items()])
 
     def path_in(self, data_dir: str) -> str:
+        """Where a folder of input tables holds this one."""
         return f"{data_dir}/{self.name}.parquet"
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,9 +78,7 @@ def stream_reviewed_spend(
     totals, ledger = BatchTable(spark, f"{folder}/totals"), KeyedTable(spark, f"{folder}/ledger", _merge_entries)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        entries = batch.where(~is_labelled().eqNullSafe(True)).selectExpr(
-            "tx_id", "rule_based_label IS NOT NULL AS arrived", "month", "amount", "label_string", "decision_seq"
-        )
+        entries = _ledger_entries(batch)
         # The totals go first: a batch repeated after a stop between the two still finds the old ledger.
         if not totals.has(batch_id):
             by_rule = batch.where(is_labelled()).withColumnRenamed("rule_based_label", "category")
@@ -93,6 +91,13 @@ def stream_reviewed_spend(
     return start(events.writeStream.foreachBatch(apply), folder, pace)
 
 
+def _ledger_entries(events: DataFrame) -> DataFrame:
+    """The events that must be remembered: unlabelled transactions and decisions."""
+    return events.where(~is_labelled().eqNullSafe(True)).selectExpr(
+        "tx_id", "rule_based_label IS NOT NULL AS arrived", "month", "amount", "label_string", "decision_seq"
+    )
+
+
 def _merge_entries(entries: DataFrame) -> DataFrame:
     """One ledger row per transaction: its own figures once it has ``arrived``, and its latest decision."""
     return entries.groupBy("tx_id").agg(

@@ -23,15 +23,18 @@ class BatchTable:
         self.stored = StoredTable(spark, path)
 
     def has(self, batch_id: int) -> bool:
+        """The batch has been applied."""
         return batch_id <= self.stored.notes().get("batch_id", -1)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the table as of this batch."""
         self.stored.replace(rows, notes={"batch_id": batch_id})
         self.stored.prune()
 
     def append(
         self, rows: DataFrame, batch_id: int, reduce: Transformation | None = None, notes: Notes | None = None
     ) -> None:
+        """Add the batch's rows, unless the table has them."""
         if not self.has(batch_id):
             self.stored.append(rows, {**(notes or {}), "batch_id": batch_id}, reduce)
             self.stored.prune()
@@ -49,9 +52,11 @@ class KeyedTable:
         self._merge = merge
 
     def exists(self) -> bool:
+        """Some batch has been applied."""
         return self._batches.stored.exists()
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge the batch's rows into the table, unless it has them."""
         self._batches.append(self._merge(rows), batch_id, self._merge)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
