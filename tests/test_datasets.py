@@ -38,6 +38,18 @@ def source(tmp_path):
     return write_rows(TRANSACTIONS, tmp_path / "source.parquet", ROWS)
 
 
+def test_labelled_unlabelled_and_null_rows_partition_the_table(spark, awkward_dir):
+    transactions = TRANSACTIONS.load(spark, awkward_dir)
+    without_label = examples.as_examples(transactions).where("label_string IS NULL")
+    parts = [examples.labelled_examples(transactions), examples.unlabelled_examples(transactions), without_label]
+    assert_same_rows([row for part in parts for row in part.collect()], examples.as_examples(transactions).collect())
+
+
+def test_classes_are_numbered_by_first_appearance(spark):
+    index = examples.label_index(examples.labelled_examples(frame(spark, TRANSACTIONS, ROWS[::-1])))
+    assert index.collect() == [("Groceries", 0, "t1", 1, 3), ("Cafe", 1, "t2", 1, 3), ("other", 2, "t3", 1, 3)]
+
+
 @pytest.mark.parametrize(
     "extract, ids", [(snapshots.labelled_snapshot, ["t1", "t2", "t3"]), (snapshots.unlabelled_snapshot, ["t5"])]
 )

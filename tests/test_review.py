@@ -16,7 +16,7 @@ from tests.support import (
     write_rows,
 )
 from txlens.operators import decisions, partitioning
-from txlens.operators.examples import UnknownLabelError
+from txlens.operators.examples import UnknownLabelError, unlabelled_examples
 from txlens.operators.quality import IdentityError
 from txlens.plans import review as jobs
 from txlens.plans.publishing import publish_labels
@@ -62,6 +62,14 @@ def test_the_latest_valid_decision_changes_only_its_own_row(spark, source, click
     assert sorted(rejected.collect()) == [(6, "unknown_label"), (7, "not_a_category"), (8, "no_label")]
 
 
+def test_applying_decisions_twice_changes_nothing(spark, clicks):
+    transactions = frame(spark, TRANSACTIONS, ROWS)
+    standing = decisions.standing_decisions(transactions, clicks)
+    once = decisions.apply_decisions(unlabelled_examples(transactions), standing)
+    assert once.count() == 3
+    assert_same_rows(decisions.apply_decisions(once, standing).collect(), once.collect())
+
+
 def test_strict_mode_names_the_rejected_decision(spark, source, folder):
     with pytest.raises(UnknownLabelError, match="t4 chose 'Dining'"):
         jobs.apply_reviews(spark, source, frame(spark, DECISIONS, VALID + INVALID[:1]), folder, strict=True)

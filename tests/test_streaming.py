@@ -85,6 +85,16 @@ def test_a_monitor_ends_at_the_batch_result(spark, awkward_dir, tmp_path, folder
     assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
+def test_a_stop_before_the_counts_are_stored_loses_no_evaluation_row(spark, awkward_dir, tmp_path, folder, monkeypatch):
+    inbox = Inbox(EVAL_LOGITS, tmp_path)
+
+    def start():
+        return monitors.stream_weighted_f1(spark, inbox.path, folder, FILE_BY_FILE)
+
+    consume_with_a_stop(inbox.deliveries(awkward_dir), start, monkeypatch, "confusion")
+    assert_matches_sql(stored(spark, f"{folder}/metrics"), awkward_dir, queries.STREAM_WEIGHTED_F1_SQL)
+
+
 def test_copies_are_thinned_out_before_a_shuffle_and_no_distinct_row_is_lost(spark):
     rows = spark.range(0, 3000, 1, 2).selectExpr("if(id % 3 = 0, NULL, id) AS key")
     thinned = thin_out_copies(rows).collect()

@@ -1,6 +1,8 @@
 """Subword tokens and padding, against a brute-force WordPiece."""
 
 import pytest
+from hypothesis import given, strategies
+from hypothesis import settings as trials
 
 from tests.support import assert_same_rows, frame, pieces_of, select, stored
 from txlens.functions.wordpiece import WordPiece
@@ -65,6 +67,17 @@ def test_truncation_keeps_the_end_token_and_padding_is_masked(spark):
     assert_same_rows(padded.select("text", "input_ids", "attention_mask").collect(), cases)
 
 
+FRAGMENTS = ["cafe", "CAFÉ", "Super", "market", "s", "12", "#", "x" * 50, " ", "\t", "\u00a0", "\u00ad", "\u0301", "星"]
+
+
+@trials(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(strategies.lists(strategies.lists(strategies.sampled_from(FRAGMENTS)).map("".join), min_size=50))
+def test_any_mix_of_fragments_is_cut_as_by_brute_force(spark, texts):
+    rows = frame(spark, "text string", [(text,) for text in texts]).coalesce(1)
+    found = rows.select("text", WordPiece(spark, SMALL_IDS).pieces()).collect()
+    assert_same_rows(found, [(text, pieces_of(text, SMALL_IDS)) for text in texts])
+
+
 def test_a_vocabulary_without_a_special_token_is_rejected(spark):
     with pytest.raises(ValueError, match=r"\[SEP\]"):
         WordPiece(spark, {token: token_id for token, token_id in SMALL_IDS.items() if token != "[SEP]"})

@@ -27,13 +27,18 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
 
 
+def scan_partitions(scan: DataFrame) -> int:
+    """The number of tasks that read a table: a measure of its size that takes no pass over the rows."""
+    return max(scan.rdd.getNumPartitions(), 1)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out the rows of a scan that has fewer partitions than there are cores, before costly row work.
 
     A large table has more partitions than that, and is returned as it is.
     """
-    cores, partitions = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    if 0 < partitions <= cores / 2:
+    cores, partitions = scan.sparkSession.sparkContext.defaultParallelism, scan_partitions(scan)
+    if partitions <= cores / 2:
         return scan.repartition(min(cores, partitions * MAX_FAN_OUT), "tx_id")
     return scan
 

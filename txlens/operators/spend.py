@@ -40,10 +40,15 @@ def monthly_spend(transactions: DataFrame, categories: Categories = REPORT_CATEG
     return report.withColumn("row_no", _report_row_no()).orderBy("row_no")
 
 
-def account_monthly_spend(transactions: DataFrame, categories: Categories = REPORT_CATEGORIES) -> DataFrame:
-    """One spend report per account. Rows without an account form one account."""
+def account_monthly_spend(
+    transactions: DataFrame, categories: Categories = REPORT_CATEGORIES, partitions: int | None = None
+) -> DataFrame:
+    """One spend report per account, hashed into so many ``partitions``. Rows without an account form one."""
     groups = report_rows(transactions, categories).groupBy("account_id", "month", "category")
-    return name_months(groups.agg(*spend_measures())).withColumn("row_no", _report_row_no("account_id"))
+    totals = name_months(groups.agg(*spend_measures()))
+    if partitions:
+        totals = totals.repartition(partitions, "account_id")
+    return totals.withColumn("row_no", _report_row_no("account_id"))
 
 
 def category_series(transactions: DataFrame, categories: Categories = REPORT_CATEGORIES) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txlens.functions.labels import REPORT_CATEGORIES
 from txlens.functions.money import spend_measures, total_amount
 from txlens.operators import spend
+from txlens.operators.partitioning import scan_partitions
 from txlens.operators.spend import Categories
 from txlens.session import shuffle_partitions
 from txlens.sources.stored import StoredTable
@@ -30,9 +31,9 @@ def store_account_reports(
     file, and millions of accounts do not become millions of folders.
     """
     transactions = TRANSACTIONS.read(spark, source, (*REPORT_COLUMNS, "account_id"))
-    buckets = shuffle_partitions(spark)
+    buckets = min(shuffle_partitions(spark), scan_partitions(transactions))
     reports = (
-        spend.account_monthly_spend(transactions, categories)
+        spend.account_monthly_spend(transactions, categories, buckets)
         .withColumn("bucket", _account_bucket(F.col("account_id"), buckets))
         .sortWithinPartitions("bucket", "account_id", "row_no")
     )

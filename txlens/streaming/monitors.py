@@ -12,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txlens.functions.labels import REPORT_CATEGORIES, is_unlabelled
 from txlens.operators.evaluation import EPOCH, TEST_ROW, usable_rows
-from txlens.operators.metrics import confusion_counts, f1_from_confusion
+from txlens.operators.metrics import f1_from_confusion
 from txlens.operators.partitioning import thin_out_copies
 from txlens.operators.spend import Categories, monthly_totals, name_months
 from txlens.sources.tables import EVAL_LOGITS, TRANSACTIONS
 from txlens.streaming.arrivals import CATCH_UP, Pace, large_state, read_arrivals, small_state, start
-from txlens.streaming.sinks import keep_current
+from txlens.streaming.sinks import BatchTable, KeyedTable, keep_current
 
 
 def stream_monthly_spend(
@@ -63,15 +63,24 @@ def stream_unlabelled_rate(
 def stream_weighted_f1(spark: SparkSession, arrivals: str, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep weighted F1 per run and epoch current in ``folder/metrics`` while evaluation files arrive.
 
-    A copy may come at any later time, so the keys of all rows seen are kept, on disk.
+    A copy may come at any later time, so the keys of all rows seen are kept, on disk. The new rows of each
+    batch are added to the counts in ``folder/confusion``, from which the scores follow.
     """
-    cells = (
+    confusion, scores = KeyedTable(spark, f"{folder}/confusion", _add_cells), BatchTable(spark, f"{folder}/metrics")
+
+    def count(new_rows: DataFrame, batch_id: int) -> None:
+        confusion.upsert(new_rows.withColumn("examples", F.lit(1)), batch_id)
+        scores.replace(f1_from_confusion(confusion.read(), EPOCH), batch_id)
+
+    first_copies = (
         usable_rows(read_arrivals(spark, EVAL_LOGITS, arrivals, pace))
         .select(*TEST_ROW, "label_id", "predicted_id")
         .transform(thin_out_copies)
         .dropDuplicates(TEST_ROW)
-        .transform(confusion_counts, EPOCH)
     )
-    writer = keep_current(cells, f"{folder}/metrics", lambda state: f1_from_confusion(state, EPOCH))
     with large_state(spark):
-        return start(writer, folder, pace)
+        return start(first_copies.writeStream.foreachBatch(count), folder, pace)
+
+
+def _add_cells(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(*EPOCH, "label_id", "predicted_id").agg(F.sum("examples").alias("examples"))

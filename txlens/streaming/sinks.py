@@ -35,7 +35,10 @@ class BatchTable:
         self, rows: DataFrame, batch_id: int, reduce: Transformation | None = None, notes: Notes | None = None
     ) -> None:
         """Add the batch's rows, unless the table has them."""
-        if not self.has(batch_id):
+        if self.has(batch_id):
+            # A stateful stream saves its state only while the batch is being computed.
+            rows.write.format("noop").mode("append").save()
+        else:
             self.stored.append(rows, {**(notes or {}), "batch_id": batch_id}, reduce)
             self.stored.prune()
 
