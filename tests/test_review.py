@@ -17,6 +17,7 @@ from tests.support import (
 )
 from txlens.operators import decisions, partitioning
 from txlens.operators.examples import UnknownLabelError, unlabelled_examples
+from txlens.operators.history import label_history, labels_as_of
 from txlens.operators.quality import IdentityError
 from txlens.plans import review as jobs
 from txlens.plans.publishing import publish_labels
@@ -144,8 +145,8 @@ def test_history_is_stitched_across_slices_of_a_busy_transaction(spark, awkward_
 
 
 def test_history_gives_any_earlier_state(spark, clicks):
-    history = decisions.label_history(frame(spark, TRANSACTIONS, ROWS), clicks)
-    states = [decisions.labels_as_of(history, sequence).collect() for sequence in (0, 1, 2)]
+    history = label_history(frame(spark, TRANSACTIONS, ROWS), clicks)
+    states = [labels_as_of(history, sequence).collect() for sequence in (0, 1, 2)]
     assert states == [[], [("t4", "Cafe")], [("t4", "Fuel")]]
 
 

@@ -26,7 +26,7 @@ from txlens.functions import logits, text
 from txlens.functions.text import WordSplitter
 from txlens.functions.vectors import vector_literal, vector_of, vector_sum
 from txlens.models.categoriser import INTERCEPT, Categoriser, require_examples, with_label_ids, with_words
-from txlens.models.word_vectors import WordVectors, sum_by_word, table_bytes
+from txlens.models.word_vectors import WordVectors, distinct_bags, sum_by_word, table_bytes
 from txlens.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ LBFGS_TOLERANCE = 1e-3
 class TrainingSet:
     """Labelled examples, prepared once for many passes.
 
-    ``bags`` has one row per distinct ``label_id`` and ``words``, with its number of ``copies``.
+    ``bags`` has one row per distinct ``label_id`` and ``words``, with a ``bag_id`` and its ``copies``.
     ``features`` lists the intercept and the words that get weights, with their number of ``holders``.
     """
 
@@ -63,7 +63,7 @@ class TrainingSet:
     ) -> TrainingSet:
         """Prepare the examples. A word is a feature if at least ``min_word_rows`` of them hold it."""
         prepared = with_words(with_label_ids(examples, labels), splitter)
-        bags = materialise(prepared.groupBy("label_id", "words").agg(F.count("*").alias("copies")))
+        bags = distinct_bags(prepared, "label_id")
         sizes = dict(bags.groupBy("label_id").sum("copies").collect())
         require_examples(sizes)
         class_rows = np.array([sizes.get(label_id, 0) for label_id in range(len(labels))])
@@ -155,9 +155,8 @@ def run_epoch(model: Categoriser, data: TrainingSet, weight_decay: float) -> Epo
     that bound is the longest step that can never raise the objective.
     """
     width, rows = len(data.labels), int(data.class_rows.sum())
-    keyed = data.bags.withColumn("bag", F.struct("label_id", "words"))
     errors = (
-        model.weights.add_up(keyed, "logits", key="bag")
+        model.weights.add_up(data.bags, "logits", key="bag_id")
         .withColumns({"top": F.array_max("logits"), "top_share": logits.top_probability()})
         .select(
             "words",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from txlens.functions import text
 from txlens.functions.logits import top_position
 from txlens.functions.vectors import on_grid, one_hot_sum, vector_literal, vector_of
-from txlens.models.word_vectors import WordVectors, sum_by_word, table_bytes
+from txlens.models.word_vectors import WordVectors, distinct_bags, sum_by_word, table_bytes
 from txlens.sources.scratch import materialise
 
 # A word in more than this share of the distinct texts, like "card" or "pos", is the bank's boilerplate.
@@ -60,7 +60,7 @@ def fit(examples: DataFrame, clusters: int = 50, iterations: int = 3) -> Topics:
     if clusters < 2:
         raise ValueError(f"clusters must be at least 2, got {clusters}")
     width = clusters - 1
-    texts = materialise(_with_topic_words(examples).groupBy("words").agg(F.count("*").alias("copies")))
+    texts = distinct_bags(_with_topic_words(examples))
     text_count = texts.count()
     vocabulary = materialise(
         sum_by_word(texts, F.count("*").alias("texts"), F.sum("copies").alias("uses"))
@@ -76,7 +76,7 @@ def fit(examples: DataFrame, clusters: int = 50, iterations: int = 3) -> Topics:
     topics = _normalised(seeds, width)
     for _ in range(iterations):
         members = (
-            topics.similarity.add_up(texts, "similarity", key="words")
+            topics.similarity.add_up(texts, "similarity", key="bag_id")
             .withColumn("cluster_no", _nearest_centre())
             .selectExpr("words", "cluster_no", "try_divide(copies, sqrt(size(words))) AS weight")
         )

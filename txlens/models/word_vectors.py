@@ -96,6 +96,15 @@ class WordVectors:
         return both.select(*rows.columns, total.alias(name))
 
 
+def distinct_bags(rows: DataFrame, *keys: str) -> DataFrame:
+    """Materialise one row per distinct ``words`` and ``keys``, with a ``bag_id`` and its number of ``copies``.
+
+    Descriptions repeat, so a model that makes many passes makes them over these.
+    """
+    bags = rows.groupBy(*keys, "words").agg(F.count("*").alias("copies"))
+    return materialise(bags.withColumn("bag_id", F.monotonically_increasing_id()))
+
+
 def each_word() -> Column:
     """One row per entry of ``words``, as ``word``, and a null for a row without any.
 

@@ -19,11 +19,10 @@ from txlens.operators.examples import as_examples, class_names, labelled_example
 from txlens.operators.metrics import label_f1_scores
 from txlens.operators.partitioning import use_all_cores
 from txlens.operators.splits import assign_folds
-from txlens.plans.snapshots import EXAMPLE_SOURCE_COLUMNS
 from txlens.plans.training import predict_labels
 from txlens.session import side_by_side
 from txlens.sources.stored import StoredTable
-from txlens.sources.tables import TRANSACTIONS, Source
+from txlens.sources.tables import TRANSACTIONS, Source, read_descriptions
 
 
 def cross_validate(
@@ -33,7 +32,7 @@ def cross_validate(
 
     Stores the predictions as ``folder/fold_predictions`` and each fold's score as ``folder/fold_metrics``.
     """
-    labelled = labelled_examples(TRANSACTIONS.read(spark, source, EXAMPLE_SOURCE_COLUMNS))
+    labelled = labelled_examples(read_descriptions(spark, source))
     examples = assign_folds(labelled, folds, seed)
     counts = WordCounts.of(use_all_cores(examples), class_names(labelled), by=["fold"])
 
@@ -51,7 +50,7 @@ def forward_test(spark: SparkSession, source: Source, folder: str, months: int =
     Stores the predictions as ``folder/month_predictions`` and each month's score as
     ``folder/month_metrics``. A month with nothing before it has null predictions.
     """
-    transactions = TRANSACTIONS.read(spark, source, (*EXAMPLE_SOURCE_COLUMNS, "tx_date"))
+    transactions = TRANSACTIONS.read(spark, source, ("tx_id", "tx_date", "rule_based_label", "description"))
     examples = as_examples(transactions.where(is_labelled() & F.isnotnull("tx_date")), month_of())
     latest = [month for (month,) in examples.select("month").distinct().orderBy(F.desc("month")).take(months + 1)]
     labels = sorted(class_names(examples))

@@ -9,9 +9,9 @@ from txlens.functions.wordpiece import MAX_LENGTH, WordPiece
 from txlens.operators.examples import encode_labels, label_index, labelled_examples, newest_dictionary
 from txlens.operators.splits import TEST_SHARE, train_test_split
 from txlens.operators.tokens import pad_to_multiple
-from txlens.plans.snapshots import EXAMPLE_SOURCE_COLUMNS, labelled_snapshot
+from txlens.plans.snapshots import labelled_snapshot
 from txlens.sources.stored import StoredTable
-from txlens.sources.tables import RUN_LABELS, TRANSACTIONS, VOCABULARY, Source
+from txlens.sources.tables import RUN_LABELS, VOCABULARY, Source, read_descriptions
 
 
 def export_splits(
@@ -22,7 +22,7 @@ def export_splits(
     A rerun replaces both splits at once, so no reader gets the train rows of one draw with the test rows
     of another.
     """
-    examples = labelled_examples(TRANSACTIONS.read(spark, source, EXAMPLE_SOURCE_COLUMNS))
+    examples = labelled_examples(read_descriptions(spark, source))
     split = train_test_split(examples, test_share, seed)
     return StoredTable(spark, path).replace(split, ["split"], {"test_share": test_share, "seed": seed})
 
@@ -56,7 +56,7 @@ def encode_for_newest_model(
 
     Those go to ``folder/unknown_labels`` and keep a null ``label_id``. With ``strict`` they fail the job.
     """
-    examples = labelled_examples(TRANSACTIONS.read(spark, source, EXAMPLE_SOURCE_COLUMNS))
+    examples = labelled_examples(read_descriptions(spark, source))
     encoded = encode_labels(examples, newest_dictionary(RUN_LABELS.read(spark, run_labels)), strict)
     StoredTable(spark, f"{folder}/unknown_labels").replace(encoded.where("label_id IS NULL").drop("label_id"))
     return encoded

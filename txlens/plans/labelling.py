@@ -12,11 +12,11 @@ from txlens.operators import backlog
 from txlens.operators.decisions import Choices, apply_decisions, relabelled
 from txlens.operators.examples import unlabelled_examples
 from txlens.operators.partitioning import use_all_cores
-from txlens.plans.snapshots import DECISION_COLUMNS, EXAMPLE_SOURCE_COLUMNS, labelled_snapshot, unlabelled_snapshot
+from txlens.plans.snapshots import labelled_snapshot, unlabelled_snapshot
 from txlens.plans.training import DEFAULT_FAMILY, train_categoriser
 from txlens.session import side_by_side
 from txlens.sources.stored import StoredTable
-from txlens.sources.tables import DECISIONS, TRANSACTIONS, Source
+from txlens.sources.tables import Source, read_decisions, read_descriptions
 
 
 def suggest_categories(
@@ -48,8 +48,8 @@ def assisted_labelling(
     queue, relabelled and rejected_decisions. A rerun reuses the finished stages. Another seed or family
     redoes them from the model on, and new decisions redo only the last five. Returns the reviewed rows.
     """
-    transactions = TRANSACTIONS.read(spark, source, EXAMPLE_SOURCE_COLUMNS)
-    clicks = DECISIONS.read(spark, decisions, DECISION_COLUMNS)
+    transactions = read_descriptions(spark, source)
+    clicks = read_decisions(spark, decisions)
 
     model = train_categoriser(spark, transactions, folder, seed, family=family).model
     scored = _score(spark, model, transactions, folder)
@@ -79,7 +79,7 @@ def cluster_unlabelled(spark: SparkSession, source: Source, folder: str, cluster
     Stores each row's cluster as ``folder/cluster_members``, and each cluster's size and most telling
     words as ``folder/clusters``. A large cluster that fits no category points to one that is missing.
     """
-    examples = use_all_cores(unlabelled_examples(TRANSACTIONS.read(spark, source, EXAMPLE_SOURCE_COLUMNS)))
+    examples = use_all_cores(unlabelled_examples(read_descriptions(spark, source)))
     fitted = topics.fit(examples, clusters)
     assigned = fitted.assign(examples).select("tx_id", "cluster_no")
     members = StoredTable(spark, f"{folder}/cluster_members").replace(assigned)
@@ -95,4 +95,5 @@ def _score(spark: SparkSession, model: Categoriser, source: Source, folder: str)
 
 def _fingerprint(clicks: DataFrame) -> str:
     """A value that changes when the decisions do, in whatever order they are stored."""
-    return str(clicks.agg(F.sum(F.xxhash64(*DECISION_COLUMNS).cast("decimal(28,0)"))).first()[0])
+    row_hash = F.xxhash64("tx_id", "label_string", "decision_seq")
+    return str(clicks.agg(F.sum(row_hash.cast("decimal(28,0)"))).first()[0])

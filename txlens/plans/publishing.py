@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txlens.operators.decisions import Choices, merge_labels
 from txlens.operators.quality import IdentityError, count_identified_rows
-from txlens.plans.snapshots import DECISION_COLUMNS
 from txlens.sources.files import Location
 from txlens.sources.stored import StoredTable
-from txlens.sources.tables import DECISIONS, TRANSACTIONS, Source
+from txlens.sources.tables import TRANSACTIONS, Source, read_decisions
 
 
 def publish_labels(spark: SparkSession, source: Source, decisions: Source, folder: str) -> DataFrame:
@@ -23,7 +22,7 @@ def publish_labels(spark: SparkSession, source: Source, decisions: Source, folde
     name no training label go to ``folder/rejected_decisions``.
     """
     transactions = TRANSACTIONS.read(spark, source, ("tx_id", "rule_based_label"))
-    clicks = DECISIONS.read(spark, decisions, DECISION_COLUMNS)
+    clicks = read_decisions(spark, decisions)
     published = StoredTable(spark, f"{folder}/transactions")
     if any(published.location.overlaps(held) for held in _holders(source, transactions)):
         raise ValueError(f"refusing to publish over the source, at {published.location.uri}")

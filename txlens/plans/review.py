@@ -13,17 +13,24 @@ from txlens.operators import backlog
 from txlens.operators.decisions import Choices, apply_decisions, pending
 from txlens.operators.examples import unlabelled_examples
 from txlens.operators.suggestions import newest_suggestions
-from txlens.plans.snapshots import DECISION_COLUMNS, EXAMPLE_SOURCE_COLUMNS
 from txlens.sources.files import Location
 from txlens.sources.stored import StoredTable
-from txlens.sources.tables import DECISIONS, RUN_LABELS, SCORING_LOGITS, TRANSACTIONS, VOCABULARY, Source
+from txlens.sources.tables import (
+    DECISIONS,
+    RUN_LABELS,
+    SCORING_LOGITS,
+    VOCABULARY,
+    Source,
+    read_decisions,
+    read_descriptions,
+)
 
 
 def start_review(spark: SparkSession, decisions: str) -> DataFrame:
     """Create an empty folder of decisions, for a review that has none yet. An existing one is kept."""
     if not Location(spark, decisions).names():
         spark.createDataFrame([], DECISIONS.schema).coalesce(1).write.mode("append").parquet(decisions)
-    return DECISIONS.read(spark, decisions, DECISION_COLUMNS)
+    return read_decisions(spark, decisions)
 
 
 def build_review_queue(
@@ -39,8 +46,8 @@ def build_review_queue(
 
     ``folder/choices`` lists the labels that may be chosen for them.
     """
-    transactions = TRANSACTIONS.read(spark, source, EXAMPLE_SOURCE_COLUMNS)
-    clicks = DECISIONS.read(spark, decisions, DECISION_COLUMNS)
+    transactions = read_descriptions(spark, source)
+    clicks = read_decisions(spark, decisions)
     suggestions = newest_suggestions(SCORING_LOGITS.read(spark, scoring_logits), RUN_LABELS.read(spark, run_labels))
     wordpiece = WordPiece.from_table(VOCABULARY.read(spark, vocabulary))
 
@@ -52,7 +59,7 @@ def build_review_queue(
 
 def resume_review(spark: SparkSession, decisions: Source, folder: str, count: int = 20) -> DataFrame:
     """The first ``count`` rows of a folder's stored queue that are still undecided."""
-    standing = _stored_choices(spark, folder).standing(DECISIONS.read(spark, decisions, DECISION_COLUMNS))
+    standing = _stored_choices(spark, folder).standing(read_decisions(spark, decisions))
     return backlog.next_to_review(StoredTable(spark, f"{folder}/queue").read(), standing, count)
 
 
@@ -73,7 +80,7 @@ def record_decisions(
         if unsuggested := [tx_id for tx_id, suggestion in chosen.items() if suggestion is None]:
             raise ValueError(f"the queue has no suggestion for {unsuggested}; name a label")
 
-    latest = DECISIONS.read(spark, decisions, DECISION_COLUMNS).agg(F.max("decision_seq")).first()[0] or 0
+    latest = read_decisions(spark, decisions).agg(F.max("decision_seq")).first()[0] or 0
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     rows = [(*choice, sequence, now) for sequence, choice in enumerate(chosen.items(), start=latest + 1)]
     clicks = spark.createDataFrame(rows, DECISIONS.schema).coalesce(1)
@@ -90,8 +97,8 @@ def apply_reviews(
     Decisions that name no training label go to ``folder/rejected_decisions``, with the reason. With
     ``strict`` they also fail the job before any row is relabelled.
     """
-    transactions = TRANSACTIONS.read(spark, source, EXAMPLE_SOURCE_COLUMNS)
-    clicks = DECISIONS.read(spark, decisions, DECISION_COLUMNS)
+    transactions = read_descriptions(spark, source)
+    clicks = read_decisions(spark, decisions)
     choices = Choices.of(transactions)
     StoredTable(spark, f"{folder}/rejected_decisions").replace(choices.rejected(clicks))
     if strict:

@@ -11,10 +11,7 @@ from txlens.operators.decisions import standing_decisions, with_decided_label
 from txlens.operators.examples import labelled_examples, unlabelled_examples
 from txlens.operators.partitioning import use_all_cores
 from txlens.sources.stored import StoredTable
-from txlens.sources.tables import DECISIONS, EXAMPLES, TRANSACTIONS, Source
-
-EXAMPLE_SOURCE_COLUMNS = ("tx_id", "rule_based_label", "description")
-DECISION_COLUMNS = ("tx_id", "label_string", "decision_seq")
+from txlens.sources.tables import EXAMPLES, Source, read_decisions, read_descriptions
 
 
 def labelled_snapshot(spark: SparkSession, source: Source, folder: str) -> DataFrame:
@@ -37,8 +34,8 @@ def refresh_labelled_snapshot(spark: SparkSession, source: Source, decisions: So
     ``origin`` tells where a row's label came from: 'kept' from the first extract, 'loaded' by a refresh,
     or 'reviewed'. A revised decision replaces the stored label; otherwise a second refresh changes nothing.
     """
-    transactions = TRANSACTIONS.read(spark, source, EXAMPLE_SOURCE_COLUMNS)
-    standing = standing_decisions(transactions, DECISIONS.read(spark, decisions, DECISION_COLUMNS))
+    transactions = read_descriptions(spark, source)
+    standing = standing_decisions(transactions, read_decisions(spark, decisions))
     loaded = labelled_examples(transactions).withColumn("origin", F.lit("loaded"))
     reviewed = with_decided_label(unlabelled_examples(transactions), standing, "inner").selectExpr(
         "tx_id", "decided_label AS label_string", "text", "'reviewed' AS origin"
@@ -65,6 +62,6 @@ def _snapshot(
     spark: SparkSession, source: Source, table: StoredTable, extract: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     def build() -> DataFrame:
-        return use_all_cores(extract(TRANSACTIONS.read(spark, source, EXAMPLE_SOURCE_COLUMNS)))
+        return use_all_cores(extract(read_descriptions(spark, source)))
 
     return EXAMPLES.read(spark, table.build_once(build)).select(*EXAMPLES.columns)

@@ -18,11 +18,10 @@ from txlens.operators.metrics import DEFAULT_METRICS, Metric, label_f1_scores
 from txlens.operators.partitioning import use_all_cores
 from txlens.operators.splits import TEST, TEST_SHARE, TRAIN, in_split, train_test_split
 from txlens.plans.holdout import Curve, Holdout
-from txlens.plans.snapshots import DECISION_COLUMNS, EXAMPLE_SOURCE_COLUMNS
 from txlens.session import side_by_side
 from txlens.sources.scratch import materialise
 from txlens.sources.stored import StoredTable
-from txlens.sources.tables import DECISIONS, TRANSACTIONS, Source
+from txlens.sources.tables import Source, read_decisions, read_descriptions
 
 FAMILIES = {"naive-bayes": naive_bayes.fit, "softmax": softmax.fit}
 DEFAULT_FAMILY = "naive-bayes"
@@ -150,8 +149,8 @@ def retrain_with_reviews(
     Saves ``folder/old_model`` and ``folder/new_model``, both models' labels for every reviewed row as
     ``folder/comparison``, and their test scores as ``folder/comparison_metrics``.
     """
-    transactions = TRANSACTIONS.read(spark, source, EXAMPLE_SOURCE_COLUMNS)
-    standing = standing_decisions(transactions, DECISIONS.read(spark, decisions, DECISION_COLUMNS))
+    transactions = read_descriptions(spark, source)
+    standing = standing_decisions(transactions, read_decisions(spark, decisions))
     decided = with_decided_label(unlabelled_examples(transactions), standing, "inner")
     reviewed = materialise(decided.selectExpr("tx_id", "decided_label AS label_string", "text"))
     reviewed = train_test_split(reviewed, test_share, seed)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.operators import backlog, decisions, rules
+from txlens.operators import backlog, decisions, history, rules
 from txlens.operators.examples import labelled_examples, unlabelled_examples
 from txlens.operators.suggestions import newest_suggestions
 from txlens.plans import publishing, review
@@ -83,7 +83,7 @@ FROM bank_transactions t LEFT JOIN unlabelled USING (tx_id)
 
 def decision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every decision: applied, replaced by a later one, or unusable and why."""
-    return decisions.decision_audit(*_transactions_and_decisions(spark, data_dir))
+    return history.decision_audit(*_transactions_and_decisions(spark, data_dir))
 
 
 DECISION_AUDIT_SQL = f"""
@@ -102,7 +102,7 @@ LEFT JOIN bank_transactions t ON t.tx_id = c.tx_id
 
 def label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successive categories of each reviewed transaction."""
-    return decisions.label_history(*_transactions_and_decisions(spark, data_dir))
+    return history.label_history(*_transactions_and_decisions(spark, data_dir))
 
 
 LABEL_HISTORY_SQL = f"""

@@ -118,3 +118,13 @@ SCORING_LOGITS = Table("scoring_logits", {"tx_id": _TEXT, "run_id": _BIGINT, "lo
 RUN_LABELS = Table("run_labels", {"run_id": _BIGINT, "label_id": _INT, "label_string": _TEXT})
 VOCABULARY = Table("wordpiece_vocab", {"token_id": _BIGINT, "token": _TEXT})
 EXAMPLES = Table("examples", {"tx_id": _TEXT, "label_string": _TEXT, "text": _TEXT})
+
+
+def read_descriptions(spark: SparkSession, source: Source) -> DataFrame:
+    """Transactions, checked for the columns that training and review need."""
+    return TRANSACTIONS.read(spark, source, ("tx_id", "rule_based_label", "description"))
+
+
+def read_decisions(spark: SparkSession, source: Source) -> DataFrame:
+    """Review decisions, checked for the columns that applying them needs."""
+    return DECISIONS.read(spark, source, ("tx_id", "label_string", "decision_seq"))

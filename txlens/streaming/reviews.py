@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +26,7 @@ def stream_apply_decisions(
     """Upsert arriving decisions on unlabelled transactions into ``current_labels``.
 
     The highest ``decision_seq`` wins whenever it arrives. Invalid decisions go to ``rejected_decisions``.
-    A small batch is broadcast, so that the transactions are scanned for it but not shuffled.
+    A batch reads only the transactions in its range of ids, and if it is small does not shuffle them.
     """
     transactions = TRANSACTIONS.read(spark, source, ("tx_id", "rule_based_label"))
     unlabelled, choices = transactions.where(is_unlabelled()).select("tx_id"), Choices.of(transactions)
@@ -33,7 +34,8 @@ def stream_apply_decisions(
 
     def apply(clicks: DataFrame, batch_id: int) -> None:
         rejected.upsert(choices.rejected(clicks), batch_id)
-        labels.upsert(unlabelled.join(broadcast_if_small(choices.standing(clicks)), "tx_id"), batch_id)
+        candidates = unlabelled.where(_in_id_range(clicks))
+        labels.upsert(candidates.join(broadcast_if_small(choices.standing(clicks)), "tx_id"), batch_id)
 
     return start(read_arrivals(spark, DECISIONS, arrivals, pace).writeStream.foreachBatch(apply), folder, pace)
 
@@ -116,5 +118,16 @@ def _moves(ledger: KeyedTable, entries: DataFrame) -> list[DataFrame]:
 
     if not ledger.exists():
         return [contribution(_merge_entries(entries), 1)]
-    before = ledger.read(broadcast_if_small(entries.select("tx_id").distinct()))
+    # Review lags behind the loads, so the ids of arrivals and of decisions form two separate ranges.
+    nearby, touched = _in_id_range(entries, "arrived"), broadcast_if_small(entries.select("tx_id").distinct())
+    before = ledger.read(lambda rows: rows.where(nearby).join(touched, "tx_id", "left_semi"))
     return [contribution(before, -1), contribution(_merge_entries(before.unionByName(entries)), 1)]
+
+
+def _in_id_range(batch: DataFrame, *per: str) -> Column:
+    """A filter that passes at least the batch's ``tx_id`` values, with one range for each group ``per``.
+
+    Where ids grow with time, it lets the Parquet reader skip most of a long history by its statistics.
+    """
+    ranges = batch.groupBy(*per).agg(F.min("tx_id").alias("first"), F.max("tx_id").alias("last")).collect()
+    return reduce(or_, (F.col("tx_id").between(ids.first, ids.last) for ids in ranges), F.lit(False))

@@ -62,13 +62,13 @@ class KeyedTable:
         """Merge the batch's rows into the table, unless it has them."""
         self._batches.append(self._merge(rows), batch_id, self._merge)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those with the given ``keys``."""
+    def read(self, pick_keys: Transformation | None = None) -> DataFrame:
+        """The current rows. ``pick_keys`` filters by key before the rows are merged."""
         stored = self._batches.stored
         version = stored.version()
         rows = stored.read(version and version.number)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+        if pick_keys:
+            rows = pick_keys(rows)
         return self._merge(rows) if len(version.folders) > 1 else rows
 
 
