@@ -26,6 +26,7 @@ from txlens.sources import stored as storage
 from txlens.sources.tables import DECISIONS, EVAL_LOGITS, EXAMPLES, TRANSACTIONS
 from txlens.streaming import examples, monitors, reviews
 from txlens.streaming.arrivals import STATE_STORE_SETTING, Pace
+from txlens.streaming.sinks import BatchTable
 
 FILE_BY_FILE = Pace(max_files=1)
 
@@ -95,6 +96,12 @@ def test_a_stop_before_the_counts_are_stored_loses_no_evaluation_row(spark, awkw
     assert_matches_sql(stored(spark, f"{folder}/metrics"), awkward_dir, queries.STREAM_WEIGHTED_F1_SQL)
 
 
+def test_a_stream_does_not_start_on_results_without_their_checkpoint(spark, awkward_dir, folder):
+    BatchTable(spark, f"{folder}/labels").append(frame(spark, DECISIONS, []), batch_id=3)
+    with pytest.raises(ValueError, match="not its checkpoint"):
+        reviews.stream_apply_decisions(spark, TRANSACTIONS.path_in(awkward_dir), DECISIONS.path_in(awkward_dir), folder)
+
+
 def test_copies_are_thinned_out_before_a_shuffle_and_no_distinct_row_is_lost(spark):
     rows = spark.range(0, 3000, 1, 2).selectExpr("if(id % 3 = 0, NULL, id) AS key")
     thinned = thin_out_copies(rows).collect()

@@ -37,16 +37,22 @@ class OnnxTransformer:
         self._batch_size = batch_size
 
     def run(self, examples: DataFrame, name: str) -> DataFrame:
-        """Add the model's output for each ``text``, as an array column. No row moves."""
+        """Add the model's output for each ``text``, as an array column.
+
+        No row moves. The model is by far the dearest step, so equal texts in an Arrow batch share one run.
+        """
         shared, pad_id, batch_size = self._shared, self._wordpiece.token_ids[PAD], self._batch_size
 
         @F.arrow_udf("array<float>")
-        def run_transformer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def run_transformer(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             session = _open_session(shared.value)
-            for input_ids in batches:
-                yield as_lists(run_by_length(session, input_ids, pad_id, batch_size))
+            for texts, input_ids in batches:
+                codes = texts.fill_null("").dictionary_encode().indices.to_numpy()
+                _, first_rows, text_of_row = np.unique(codes, return_index=True, return_inverse=True)
+                yield as_lists(run_by_length(session, input_ids.take(first_rows), pad_id, batch_size)[text_of_row])
 
-        return examples.withColumn(name, run_transformer(self._wordpiece.input_ids(self._wordpiece.piece_ids())))
+        input_ids = self._wordpiece.input_ids(self._wordpiece.piece_ids())
+        return examples.withColumn(name, run_transformer("text", input_ids))
 
 
 def _open_session(content: bytes) -> Any:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from txlens.session import shuffle_partitions
 from txlens.sources.files import Location
 from txlens.sources.tables import Table
+from txlens.streaming.sinks import BatchTable
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,8 +46,14 @@ def read_arrivals(spark: SparkSession, table: Table, path: str, pace: Pace = CAT
     return reader.parquet(watched)
 
 
-def start(writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
-    """Start a job whose progress is kept in ``folder/checkpoint``. The folder belongs to that job alone."""
+def start(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
+    """Start a job whose progress is kept in ``folder/checkpoint``. The folder belongs to that job alone.
+
+    Without its checkpoint a job numbers its batches from 0 again, and its tables would skip them as repeats.
+    """
+    entries = Location(spark, folder).names()
+    if "checkpoint" not in entries and any(BatchTable(spark, f"{folder}/{name}").has(0) for name in entries):
+        raise ValueError(f"{folder} holds a stream's results but not its checkpoint; start in a new folder")
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 

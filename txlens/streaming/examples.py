@@ -24,7 +24,7 @@ def stream_route_examples(
     route = F.when(is_unlabelled(), "unlabelled").when(is_labelled(), "labelled").otherwise("no_label")
     routed = as_examples(read_arrivals(spark, TRANSACTIONS, arrivals, pace), route.alias("route"))
     writer = routed.writeStream.format("parquet").partitionBy("route").option("path", f"{folder}/examples")
-    return start(writer, folder, pace)
+    return start(spark, writer, folder, pace)
 
 
 def read_routed_examples(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,4 +47,4 @@ def stream_suggest_categories(
         table.append(model.classify(examples), batch_id, notes={"model": model.origin})
 
     examples = unlabelled_examples(read_arrivals(spark, TRANSACTIONS, arrivals, pace))
-    return start(examples.writeStream.foreachBatch(score), folder, pace)
+    return start(spark, examples.writeStream.foreachBatch(score), folder, pace)

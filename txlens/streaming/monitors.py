@@ -30,7 +30,7 @@ def stream_monthly_spend(
     """Keep the spend report current in ``folder/report`` while transaction files arrive."""
     totals = monthly_totals(read_arrivals(spark, TRANSACTIONS, arrivals, pace), categories)
     with small_state(spark):
-        return start(keep_current(totals, f"{folder}/report", name_months), folder, pace)
+        return start(spark, keep_current(totals, f"{folder}/report", name_months), folder, pace)
 
 
 def stream_unlabelled_rate(
@@ -57,7 +57,7 @@ def stream_unlabelled_rate(
         .agg(F.count("*").alias("transactions"), F.count_if(is_unlabelled()).alias("unlabelled"))
     )
     with small_state(spark):
-        return start(keep_current(daily, f"{folder}/windows", into_windows), folder, pace)
+        return start(spark, keep_current(daily, f"{folder}/windows", into_windows), folder, pace)
 
 
 def stream_weighted_f1(spark: SparkSession, arrivals: str, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -79,7 +79,7 @@ def stream_weighted_f1(spark: SparkSession, arrivals: str, folder: str, pace: Pa
         .dropDuplicates(TEST_ROW)
     )
     with large_state(spark):
-        return start(first_copies.writeStream.foreachBatch(count), folder, pace)
+        return start(spark, first_copies.writeStream.foreachBatch(count), folder, pace)
 
 
 def _add_cells(cells: DataFrame) -> DataFrame:

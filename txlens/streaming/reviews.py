@@ -37,7 +37,8 @@ def stream_apply_decisions(
         candidates = unlabelled.where(_in_id_range(clicks))
         labels.upsert(candidates.join(broadcast_if_small(choices.standing(clicks)), "tx_id"), batch_id)
 
-    return start(read_arrivals(spark, DECISIONS, arrivals, pace).writeStream.foreachBatch(apply), folder, pace)
+    writer = read_arrivals(spark, DECISIONS, arrivals, pace).writeStream.foreachBatch(apply)
+    return start(spark, writer, folder, pace)
 
 
 def current_labels(spark: SparkSession, folder: str) -> KeyedTable:
@@ -90,7 +91,7 @@ def stream_reviewed_spend(
             totals.replace(running_totals.add_up(reduce(DataFrame.unionByName, changes)), batch_id)
         ledger.upsert(entries, batch_id)
 
-    return start(events.writeStream.foreachBatch(apply), folder, pace)
+    return start(spark, events.writeStream.foreachBatch(apply), folder, pace)
 
 
 def _ledger_entries(events: DataFrame) -> DataFrame:
