@@ -9,9 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.llm.decontamination import find_contamination
+from txlens.llm.html_extraction import extract_main_text
+from txlens.llm.language_id import train_language_tagger
+from txlens.llm.licence_scan import scan_licences
+from txlens.llm.mixing import mix_sources
+from txlens.llm.quality_rules import judge_quality
 from txlens.llm.repeated_spans import remove_repeated_spans
+from txlens.llm.secret_scan import starter_scanner
 from txlens.llm.simhash import near_duplicate_groups
-from txlens.llm.tables import BENCHMARK, DOCUMENTS
+from txlens.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from txlens.llm.token_counts import count_tokens
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -23,6 +29,14 @@ def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = No
     return count_tokens(DOCUMENTS.load(spark, data_dir), model_path).select("doc_id", "n_tokens")
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a tagger that never saw the third of them that is ``held_out``."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    docs = DOCUMENTS.load(spark, data_dir).withColumn("held_out", held_out.eqNullSafe(1))
+    labelled = train_language_tagger(docs.where("NOT held_out")).identify(docs)
+    return labelled.select("doc_id", "held_out", "lang_pred", "score", "segments")
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in windows of 13 words that a benchmark item also holds."""
     found = find_contamination(DOCUMENTS.load(spark, data_dir), BENCHMARK.load(spark, data_dir))
@@ -51,3 +65,41 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, in hexadecimal, and its group of near duplicates."""
     groups = near_duplicate_groups(DOCUMENTS.load(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's candidate secrets with the forest's verdicts, and a digest of its redacted text."""
+    docs = DOCUMENTS.load(spark, data_dir)
+    scanned = starter_scanner(docs).scan(docs)
+    return scanned.select(
+        "doc_id",
+        F.size("findings").cast("long").alias("n_candidates"),
+        F.size(F.filter("findings", lambda finding: finding.secret)).cast("long").alias("n_secrets"),
+        "findings",
+        F.sha2("redacted", 256).alias("redacted_sha256"),
+    )
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices in each document, and the best match among them."""
+    best = F.expr("get(filter(licences, found -> found.score = best_score), 0)")
+    scanned = scan_licences(DOCUMENTS.load(spark, data_dir)).withColumn("best_score", F.array_max("licences.score"))
+    return scanned.select("doc_id", best.licence.alias("licence"), F.col("best_score").alias("score"), "licences")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_main_text(PAGES.load(spark, data_dir)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether the base rule and its language's calibrated cutoffs keep it."""
+    verdicts = judge_quality(DOCUMENTS.load(spark, data_dir), LABELS.load(spark, data_dir))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "failed_rule")
+
+
+def temperature_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training stream as long as the corpus, with flatter source weights: one row per reading of a document."""
+    stream = mix_sources(DOCUMENTS.load(spark, data_dir))
+    return stream.select("doc_id", "source", "n_tokens", "weight", "epoch", "block", "token_offset", "progress")
