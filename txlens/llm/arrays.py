@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 SLICE_BYTES = 4 << 20
 
+Model = TypeVar("Model")
+
+
+def broadcast_model(spark: SparkSession, model: Model) -> Callable[[], Model]:
+    """Broadcast an object of bounded size together with its code. A task calls the result to get its copy."""
+    pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    return lambda: cloudpickle.loads(pickled.value)
+
 
 def text_function(start: Callable[[], Callable[..., pa.Array]], result: pa.DataType) -> Callable[..., Column]:
     """A column function that runs on Arrow slices of about ``SLICE_BYTES`` of text, its first argument.

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from txlens.llm.arrays import binary_array, flat_bytes, opens_run, ranges, runs, text_function
+from txlens.llm.arrays import binary_array, broadcast_model, flat_bytes, opens_run, ranges, runs, text_function
 from txlens.llm.columns import unused_name, whole_text, with_fields
 from txlens.llm.spans import SPANS, bytes_outside, merged
 from txlens.sources.scratch import materialise
@@ -98,8 +98,8 @@ def _blocks(benchmark: DataFrame, limit: int) -> Iterator[pa.Table]:
 
 
 def _scan(rows: DataFrame, ngrams: NgramSet, earlier: Column) -> Column:
-    shared = rows.sparkSession.sparkContext.broadcast(ngrams)
-    return text_function(lambda: partial(_hits, shared.value), _HITS)(whole_text(), earlier)
+    shared = broadcast_model(rows.sparkSession, ngrams)
+    return text_function(lambda: partial(_hits, shared()), _HITS)(whole_text(), earlier)
 
 
 def _hits(ngrams: NgramSet, texts: pa.Array, earlier: pa.Array) -> pa.Array:

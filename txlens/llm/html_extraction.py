@@ -66,7 +66,7 @@ def extract_main_text(pages: DataFrame, broadcast_tokens: int = BROADCAST_TOKENS
     classes = materialise(_equivalence_classes(outlines))
     invalid = _invalid_classes(outlines, classes, broadcast_tokens)
     templates = (
-        classes.join(invalid, ["host", "class"], "left_anti")
+        classes.join(invalid.withColumn("invalid", F.lit(True)), ["host", "class"], "left")
         .groupBy("host")
         .applyInArrow(_nest_classes, "host string, article long, fixed array<long>")
     )
@@ -181,25 +181,24 @@ def _broken(sequence: list[int], classes: list[list[int]]) -> set[int]:
 
 def _nest_classes(classes: pa.Table) -> pa.Table:
     """One host's template: the element that is its ``article``, and the ``fixed`` tokens, which are no slots."""
-    waiting = [[_Part(*map(part.get, _Part._fields)) for part in own] for own in classes["members"].to_pylist()]
-    template: dict[int, _Part | None] = {ROOT: None}
-
-    def fits(members: list[_Part]) -> bool:
-        enclosing = {part.parent for part in members} - {part.token for part in members}
-        return members[0].token not in template and enclosing <= template.keys()
-
-    while nested := list(filter(fits, waiting)):
-        template |= {part.token: part for members in nested for part in members}
-    del template[ROOT]
-    fixed = [part for part in template.values() if part.is_text]
+    listed = [[_Part(*map(part.get, _Part._fields)) for part in own] for own in classes["members"].to_pylist()]
+    parts, inside = {part.token: part for members in listed for part in members}, defaultdict(list)
+    for members, invalid in zip(listed, classes["invalid"].to_pylist()):
+        if not invalid:
+            inside[members[0].parent] += [part.token for part in members]
+    nested, waiting = [], inside.pop(ROOT, [])
+    while waiting:
+        nested.append(waiting.pop())
+        waiting += inside.pop(nested[-1], [])
+    fixed = [parts[token] for token in nested if parts[token].is_text]
     for text in fixed:
         outer = text
-        while outer := template.get(outer.parent):
-            template[outer.token] = outer._replace(
-                chars=outer.chars - text.chars, link_chars=outer.link_chars - text.link_chars
-            )
-    article = _article(template.values()) if template else None
-    skipped = [part.token for part in fixed] + _menus(template.values())
+        while outer := parts.get(outer.parent):
+            less = {"chars": outer.chars - text.chars, "link_chars": outer.link_chars - text.link_chars}
+            parts[outer.token] = outer._replace(**less)
+    template = [parts[token] for token in nested]
+    article = _article(template) if template else None
+    skipped = [part.token for part in fixed] + _menus(template)
     return pa.table(
         {
             "host": classes["host"][:1],

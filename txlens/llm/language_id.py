@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txlens.llm.arrays import bounds_of, runs, text_function
+from txlens.llm.arrays import bounds_of, broadcast_model, runs, text_function
 from txlens.llm.columns import whole_text, with_fields
 from txlens.llm.crf import ChainCrf
 
@@ -27,7 +27,8 @@ PASSAGE_WORDS = 32
 PASSAGES_PER_SEQUENCE = 4
 SEQUENCES_PER_STEP = 32
 LEARNING_RATE = 0.3
-WEIGHT_DECAY = 0.01
+# Keeps the words of a small sample from being learned by heart, which would leave transitions nothing to do.
+WEIGHT_DECAY = 1.0
 
 _SEGMENT = pa.struct({"lang": pa.string(), "first_word": pa.int32(), "n_words": pa.int32()})
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "segments": pa.list_(_SEGMENT)})
@@ -51,8 +52,8 @@ class LanguageTagger:
         order. Every row, repeated or not, gets its own result. Other columns pass through, unless they have
         the name of an added one. No rows give no rows.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-        return with_fields(docs, text_function(lambda: shared.value.predict, _PREDICTION)(whole_text()))
+        shared = broadcast_model(docs.sparkSession, self)
+        return with_fields(docs, text_function(lambda: shared().predict, _PREDICTION)(whole_text()))
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The columns of ``identify`` for one batch of texts."""

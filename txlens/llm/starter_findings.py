@@ -83,6 +83,6 @@ def starter_findings(spark: SparkSession, words: Sequence[str] = (), rows: int =
         f"""SELECT value, right({joined(space, 2, 6)} || ' ' || lead, {CONTEXT_CHARS}) AS before,
                    ' ' || {joined(space, 2, 6)} AS after, path, is_secret
             FROM (SELECT id, split(:words, ' ') AS words FROM range({rows:d}))
-            LATERAL VIEW inline(array(CASE id % {len(kinds)} {cases} END))""",
+            LATERAL VIEW inline(array(CASE id % {len(kinds)} {cases} END)) finding""",
         args={"words": " ".join(sorted({*COMMON_WORDS, *words}))},
     )

@@ -32,8 +32,10 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     slots, sorted_bytes = np.arange(size), _FIRST_BYTES
     keys = (eight_bytes(data).byteswap() >> 8 * (8 - _FIRST_BYTES)).view(np.int64) << POSITION_BITS | slots
     while len(slots):
+        # Positions sort backwards, so a suffix that ends comes before those that go on with zeros.
+        keys ^= MAX_POSITION
         keys.sort()
-        order[slots] = suffixes = keys & MAX_POSITION
+        order[slots] = suffixes = ~keys & MAX_POSITION
         if sorted_bytes >= depth:
             break
         opens = opens_run(keys >> POSITION_BITS)

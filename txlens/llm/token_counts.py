@@ -68,7 +68,7 @@ class PieceCounter:
         self._characters = {piece for piece in scores if len(piece) == 1}
         self._unknown = (1, min(scores.values()) - UNKNOWN_PENALTY)
         self._byte_fallback = byte_fallback
-        self._words_stand_alone = not any(map(_CROSSES_WORDS.search, scores))
+        self._words_stand_alone = (byte_fallback or "▁" in scores) and not any(map(_CROSSES_WORDS.search, scores))
         self._remembered = lru_cache(CACHED_WORDS)(self._viterbi)
 
     @classmethod
