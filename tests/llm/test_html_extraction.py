@@ -77,8 +77,11 @@ def test_odd_rows(spark):
     assert extract_main_text(source.limit(0)).collect() == []
 
 
+FRAGMENTS = ["<p>", "</p>", "<div a='", "'>", "</div>", "<li>", "<!--", "<script>", "<", "x", "&#0;"]
+
+
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<div a='", "'>", "</div>", "<li>", "<!--", "<script>", "<", "x", "&#0;"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_input_gives_balanced_tokens(pieces):
     kinds = [token.kind for token in page_tokens("".join(pieces))]
     assert kinds.count(OPEN) == kinds.count(CLOSE)

@@ -37,14 +37,16 @@ def test_forward_backward_equals_the_sum_over_all_paths():
 
 
 def test_held_out_accuracy(spark, medium_dir):
-    truth, rows = dict(stored(medium_dir, "documents", "doc_id", "lang")), queries.language_id(spark, medium_dir).collect()
+    truth = dict(stored(medium_dir, "documents", "doc_id", "lang"))
+    rows = queries.language_id(spark, medium_dir).collect()
     assert {row.doc_id: row.held_out for row in rows} == {n: zlib.crc32(str(n).encode()) % 3 == 1 for n in truth}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.97
     assert all(0 <= row.score <= 1 for row in rows)
 
 
 def test_switches_are_found_and_staying_is_learned_to_be_likelier(spark, tagger):
-    text = " ".join(prose(100 + n, size, LETTERS[lang]) for n, (lang, size) in enumerate([("yy", 40), ("xx", 20), ("yy", 40)]))
+    parts = [("yy", 40), ("xx", 20), ("yy", 40)]
+    text = " ".join(prose(100 + n, size, LETTERS[lang]) for n, (lang, size) in enumerate(parts))
     row = tagger.identify(texts_table(spark, [(1, text)])).first()
     assert [segment.lang for segment in row.segments] == ["yy", "xx", "yy"]
     assert [segment.first_word for segment in row.segments] == pytest.approx([0, 40, 60], abs=2)

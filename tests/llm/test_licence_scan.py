@@ -18,7 +18,8 @@ TELLTALES["rights reserved"] = "All-Rights-Reserved"
 def test_query_finds_the_sample_notices_and_nothing_else(spark, medium_dir):
     rows = stored(medium_dir, "documents", "doc_id", "text")
     expected = {n: {licence for word, licence in TELLTALES.items() if word in text} for n, text in rows}
-    found = {row.doc_id: {own.licence for own in row.licences} for row in queries.licence_scan(spark, medium_dir).collect()}
+    scanned = queries.licence_scan(spark, medium_dir).collect()
+    found = {row.doc_id: {own.licence for own in row.licences} for row in scanned}
     assert found == expected
     assert set().union(*found.values()) == set(TELLTALES.values())
 
@@ -47,7 +48,8 @@ def test_a_whole_licence_is_found_rewrapped_and_hides_what_it_quotes(spark, tmp_
     text = f"{prose(3, 500)}\n{copy}\n{prose(4, 500)}"
     templates = standard_templates() + read_templates(spark, str(tmp_path))
     (found,) = scan_licences(texts_table(spark, [(1, text)]), templates).first().licences
-    assert (found.licence, text[found.start : found.end], found.score) == ("House-1.0", copy, pytest.approx(0.99, abs=0.01))
+    assert (found.licence, text[found.start : found.end]) == ("House-1.0", copy)
+    assert found.score == pytest.approx(0.99, abs=0.01)
 
 
 def test_odd_rows(spark):

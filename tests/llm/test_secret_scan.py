@@ -40,9 +40,15 @@ def test_held_out_secrets_are_told_from_look_alikes(spark, scanner):
     cases = {}
     for n in range(40):
         digits = made_up(n, 40, "0123456789abcdef")
-        secrets = [f"export SERVICE_TOKEN={digits}", f"use ghp_{made_up(n, 36)} here", f"mysql://me:{made_up(n, 14)}@db"]
-        harmless = [f"fixed in commit {digits}", f"sha1: {digits}", f"{n} api_key = 'your_api_key_goes_here'"]
-        cases |= dict.fromkeys(secrets, True) | dict.fromkeys([*harmless, f"{n} new DefaultSessionManagerConfig()"], False)
+        cases |= {
+            f"export SERVICE_TOKEN={digits}": True,
+            f"use ghp_{made_up(n, 36)} here": True,
+            f"mysql://me:{made_up(n, 14)}@db": True,
+            f"fixed in commit {digits}": False,
+            f"sha1: {digits}": False,
+            f"{n} api_key = 'your_api_key_goes_here'": False,
+            f"{n} new DefaultSessionManagerConfig()": False,
+        }
     rows = scanner.scan(documents(spark, [(0, text, None, "web") for text in cases])).collect()
     assert all(len(row.findings) == 1 for row in rows)
     assert sum(row.findings[0].secret == cases[row.text] for row in rows) >= 0.97 * len(cases)

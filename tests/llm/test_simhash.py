@@ -59,7 +59,8 @@ def test_a_long_chain_is_one_component(spark):
 
 def test_odd_rows(spark):
     long = prose(1, 20_000)
-    rows = [(7, long), (3, f"{long} more"), (None, long.upper()), (5, None), (6, " \n"), (8, "Ä b"), (8, "Ä b"), (None, "ä")]
+    rows = [(7, long), (3, f"{long} more"), (None, long.upper())]
+    rows += [(5, None), (6, " \n"), (8, "Ä b"), (8, "Ä b"), (None, "ä")]
     docs = texts_table(spark, rows).withColumns({"member": F.lit(1), "place": F.lit(2), "fingerprint": F.lit(3)})
     groups = {(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in near_duplicate_groups(docs).collect()}
     roots = [3, 3, 3, 5, 5, 8, 8, None]

@@ -156,8 +156,8 @@ def _invalid_classes(outlines: DataFrame, classes: DataFrame, broadcast_tokens:
         for batch in batches:
             found = set()
             for host, sequence, names, orders in zip(*batch.columns):
-                broken = _broken(sequence.values.to_numpy().tolist(), [own.values.to_numpy().tolist() for own in orders])
-                found.update((host.as_py(), names[rank].as_py()) for rank in broken)
+                page, *ranked = (tokens.values.to_numpy().tolist() for tokens in (sequence, *orders))
+                found.update((host.as_py(), names[rank].as_py()) for rank in _broken(page, ranked))
             if found:
                 yield pa.record_batch(list(map(pa.array, zip(*found))), ["host", "class"])
 

@@ -81,6 +81,11 @@ def page_tokens(source: str) -> list[Token]:
     return page.finish()
 
 
+def _name_words(attributes: str) -> list[str]:
+    """The words of class, id and role. Digits and modifiers vary between pages, and don't say what an element is."""
+    return _NAME_WORD.findall(_MODIFIER.sub("", " ".join(_NAMES.findall(attributes)).lower()))
+
+
 class _Page:
     def __init__(self) -> None:
         self.in_link = False
@@ -100,8 +105,7 @@ class _Page:
             self._close_innermost()
         if tag == "hr":
             return
-        # Digits and modifiers vary from page to page, and don't say what an element is.
-        names = _NAME_WORD.findall(_MODIFIER.sub("", " ".join(_NAMES.findall(attributes)).lower())) if attributes else []
+        names = _name_words(attributes) if attributes else []
         furniture = tag in _FURNITURE_TAGS or (tag not in ARTICLE_TAGS and not _FURNITURE_NAMES.isdisjoint(names))
         self._open.append(self._add(OPEN, tag, " ".join([tag, *names]), self._open[-1]))
         self._open[-1].furniture = furniture

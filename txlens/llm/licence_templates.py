@@ -67,7 +67,8 @@ def standard_templates() -> list[Template]:
     templates = [Template(licence, text) for licence, text in _HEADERS.items()]
     for family, (kind, versions) in _GNU_FAMILIES.items():
         for version in versions:
-            licence, title, number = f"{family}-{version}", f"GNU {kind}General Public License", version.removesuffix(".0")
+            licence, number = f"{family}-{version}", version.removesuffix(".0")
+            title = f"GNU {kind}General Public License"
             names[licence] = (f"{title}, version {number}", f"{title} v{version}", f"{family}v{number}")
             header = (
                 f"This program is free software: you can redistribute it and/or modify it under the terms of the "
@@ -78,7 +79,8 @@ def standard_templates() -> list[Template]:
     for kind in _CC_KINDS:
         terms = "-".join(_CC_TERMS[term] for term in kind.split("-"))
         for version, scope in (("3.0", "Unported"), ("4.0", "International")):
-            names[f"CC-{kind}-{version}"] = (f"CC {kind} {version}", f"Creative Commons {terms} {version} {scope} License")
+            title = f"Creative Commons {terms} {version} {scope} License"
+            names[f"CC-{kind}-{version}"] = (f"CC {kind} {version}", title)
     for licence, own in names.items():
         templates.append(Template(licence, f"SPDX-License-Identifier: {licence}", required=licence))
         templates += [Template(licence, phrase.format(name), f"under {name}") for name in own for phrase in _PHRASES]

@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txlens.llm.secret_features import COMMON_WORDS, CONTEXT_CHARS
 
@@ -21,68 +23,97 @@ PATHS = ("", "forum", "web", "src/app.py", "deploy/run.sh", ".env", "config/prod
 EXAMPLE_PATHS = ("README.md", "docs/setup.md", "examples/demo.py", "tests/fixtures.py")
 
 
-def starter_findings(spark: SparkSession, words: Sequence[str] = (), rows: int = 6000) -> DataFrame:
-    """``(value, before, after, path, is_secret)`` rows. Their prose and identifiers also use the given words."""
-    numbers = iter(range(1 << 30))
+class _Draws:
+    """Builds SQL for random strings. Every draw is an independent hash of the row's ``id``."""
+
+    def __init__(self) -> None:
+        self._salts = count()
+
+    def one_of(self, *expressions: str) -> str:
+        return f"elt(1 + {self._below(len(expressions))}, {', '.join(expressions)})"
+
+    def text(self, *choices: str) -> str:
+        return self.one_of(*(f"'{choice}'" for choice in choices))
+
+    def chars(self, alphabet: str, fewest: int, most: int) -> str:
+        return self._repeated(f"substr('{alphabet}', 1 + {self._below(len(alphabet), 'at')}, 1)", fewest, most, "''")
 
-    def draw(choices: int | str) -> str:
-        return f"int(pmod(xxhash64(id, {next(numbers)}), {choices}))"
+    def words(self, fewest: int, most: int, separators: Sequence[str] = ("",), case: str = "lower") -> str:
+        word = f"{case}(words[{self._below('size(words)', 'at')}])"
+        return self._repeated(word, fewest, most, self.text(*separators))
 
-    def one_of(*expressions: str) -> str:
-        return f"elt(1 + {draw(len(expressions))}, {', '.join(expressions)})"
+    def either_case(self, expression: str) -> str:
+        return self.one_of(expression, f"upper({expression})")
 
-    def text(*choices: str) -> str:
-        return one_of(*(f"'{choice}'" for choice in choices))
+    def assignment(self, names: Sequence[str]) -> str:
+        return self.either_case(self.text(*names)) + " || " + self.text(' = "', '="', "=", ": ", '": "', " = ")
 
-    def random(alphabet: str, shortest: int, longest: int) -> str:
-        char = f"substr('{alphabet}', 1 + int(pmod(xxhash64(id, at, {next(numbers)}), {len(alphabet)})), 1)"
-        return f"array_join(transform(sequence(1, {shortest} + {draw(longest - shortest + 1)}), at -> {char}), '')"
+    def _repeated(self, element: str, fewest: int, most: int, separator: str) -> str:
+        length = f"{fewest} + {self._below(most - fewest + 1)}"
+        return f"array_join(transform(sequence(1, {length}), at -> {element}), {separator})"
 
-    def joined(separator: str, fewest: int, most: int, shape: str = "lower") -> str:
-        word = f"{shape}(words[int(pmod(xxhash64(id, at, {next(numbers)}), size(words)))])"
-        return f"array_join(transform(sequence(1, {fewest} + {draw(most - fewest + 1)}), at -> {word}), {separator})"
+    def _below(self, limit: int | str, per: str = "0") -> str:
+        return f"int(pmod(xxhash64(id, {per}, {next(self._salts)}), {limit}))"
 
-    alphanumeric, capitals = string.ascii_letters + string.digits, string.ascii_uppercase + "234567"
-    hexadecimal, opaque = random("0123456789abcdef", 24, 64), random(alphanumeric + "+/_-", 20, 64)
+
+def starter_findings(spark: SparkSession, words: Sequence[str] = (), rows: int = 6000) -> DataFrame:
+    """``(value, before, after, path, is_secret)`` rows. Their prose and identifiers also use the given words."""
+    draw = _Draws()
+    kinds = _kinds(draw)
+    cases = " ".join(
+        f"WHEN {kind} THEN named_struct('value', {value}, 'lead', {lead}, 'path', {path}, 'is_secret', {is_secret})"
+        for kind, (value, lead, path, is_secret) in enumerate(kinds)
+    )
+    return (
+        spark.range(rows)
+        .withColumn("words", F.split(F.lit(" ".join(sorted({*COMMON_WORDS, *words}))), " "))
+        .withColumn("finding", F.expr(f"CASE id % {len(kinds)} {cases} END"))
+        .selectExpr(
+            "finding.value",
+            f"right({draw.words(2, 6, [' '])} || ' ' || finding.lead, {CONTEXT_CHARS}) AS before",
+            f"left(' ' || {draw.words(2, 6, [' '])}, {CONTEXT_CHARS}) AS after",
+            "finding.path",
+            "finding.is_secret",
+        )
+    )
+
+
+def _kinds(draw: _Draws) -> list[tuple[str, str, str, bool]]:
+    """SQL for the value, the text just before it and the path of each kind of finding, and its label."""
+    alphanumeric = string.ascii_letters + string.digits
+    hexadecimal = draw.either_case(draw.chars("0123456789abcdef", 24, 64))
+    opaque = draw.chars(alphanumeric + "+/_-", 20, 64)
     uuid = "regexp_replace(md5(string(id)), '(.{8})(.{4})(.{4})(.{4})', '$1-$2-$3-$4-')"
-    generated = one_of(hexadecimal, f"upper({hexadecimal})", opaque, uuid)
-    branded = one_of(f"{text(*TOKEN_PREFIXES)} || {random(alphanumeric, 24, 48)}", f"'AKIA' || {random(capitals, 16, 16)}")
-    private_key = f"'-----BEGIN PRIVATE KEY----- ' || {random(alphanumeric + '+/', 60, 200)}"
-    password = one_of(random(alphanumeric + "!#$%*", 8, 20), f"{joined(text(''), 1, 1)} || {random('0123456789!', 3, 5)}")
-    identifier = one_of(
-        joined(text("", "_", "-", ".", "/"), 1, 5), joined(text(""), 2, 5, "initcap"), joined(text("_", ""), 2, 5, "upper")
+    generated = draw.one_of(hexadecimal, hexadecimal, opaque, uuid)
+    recognisable = draw.one_of(
+        f"{draw.text(*TOKEN_PREFIXES)} || {draw.chars(alphanumeric, 24, 48)}",
+        f"'AKIA' || {draw.chars(string.ascii_uppercase + '234567', 16, 16)}",
+        f"'-----BEGIN PRIVATE KEY----- ' || {draw.chars(alphanumeric + '+/', 60, 200)}",
+    )
+    password = draw.one_of(
+        draw.chars(alphanumeric + "!#$%*", 8, 20), f"{draw.words(1, 1)} || {draw.chars('0123456789!', 3, 5)}"
+    )
+    identifier = draw.one_of(
+        draw.words(1, 5, ["", "_", "-", ".", "/"]), draw.words(2, 5, case="initcap"), draw.words(2, 5, ["_"], "upper")
     )
-    placeholder = one_of(identifier, f"'<' || {identifier} || '>'", f"repeat({text('x', 'X', '*', '0')}, 8 + {draw(33)})")
-    letters = random(string.ascii_lowercase, 20, 32)
-    long_word = one_of(joined(text(""), 4, 6), letters, f"initcap({letters})", f"upper({letters})")
-    number = random(string.digits * 3 + "-:.", 8, 32)
-
-    def assigned(*names: str) -> str:
-        return f"{one_of(text(*names), f'upper({text(*names)})')} || " + text(' = "', '="', "=", ": ", '": "', " = ")
-
-    anywhere, nothing = text(*PATHS, *PATHS, *EXAMPLE_PATHS), "''"
-    secret_name, other_name = assigned(*SECRET_NAMES), one_of(nothing, assigned(*NEUTRAL_NAMES))
-    harmless_name = one_of(assigned(*HARMLESS_NAMES), f"{text(*HARMLESS_NAMES)} || ' '")
-    kinds = [
+    masked = draw.one_of(*(draw.chars(char, 8, 40) for char in "xX*0"))
+    placeholder = draw.one_of(identifier, f"'<' || {identifier} || '>'", masked)
+    letters = draw.one_of(draw.words(4, 6), draw.chars(string.ascii_lowercase, 20, 32))
+    long_word = draw.one_of(letters, f"initcap({letters})", f"upper({letters})")
+    number = draw.chars(string.digits * 3 + "-:.", 8, 32)
+
+    anywhere = draw.text(*PATHS, *PATHS, *EXAMPLE_PATHS)
+    secret_name, other_name = draw.assignment(SECRET_NAMES), draw.one_of("''", draw.assignment(NEUTRAL_NAMES))
+    harmless_name = draw.one_of(draw.assignment(HARMLESS_NAMES), f"{draw.text(*HARMLESS_NAMES)} || ' '")
+    example_name = f"{draw.text('for example ', 'dummy ', 'fake ')} || {secret_name}"
+    return [
         (generated, secret_name, anywhere, True),
-        (one_of(generated, password), secret_name, anywhere, True),
-        (one_of(opaque, password), text("Authorization: Bearer ", "postgres://app:"), anywhere, True),
-        (one_of(branded, branded, private_key), one_of(secret_name, other_name), anywhere, True),
+        (draw.one_of(generated, password), secret_name, anywhere, True),
+        (draw.one_of(opaque, password), draw.text("Authorization: Bearer ", "postgres://app:"), anywhere, True),
+        (recognisable, draw.one_of(secret_name, other_name), anywhere, True),
         (generated, harmless_name, anywhere, False),
-        (one_of(hexadecimal, f"upper({hexadecimal})", uuid, number), other_name, anywhere, False),
+        (draw.one_of(hexadecimal, hexadecimal, uuid, number), other_name, anywhere, False),
         (placeholder, secret_name, anywhere, False),
-        (one_of(identifier, long_word), other_name, anywhere, False),
-        (generated, f"{text('for example ', 'dummy ', 'fake ')} || {secret_name}", text(*EXAMPLE_PATHS), False),
+        (draw.one_of(identifier, long_word), other_name, anywhere, False),
+        (generated, example_name, draw.text(*EXAMPLE_PATHS), False),
     ]
-    cases = " ".join(
-        f"WHEN {kind} THEN named_struct('value', {value}, 'lead', {lead}, 'path', {path}, 'is_secret', {is_secret})"
-        for kind, (value, lead, path, is_secret) in enumerate(kinds)
-    )
-    space = text(" ")
-    return spark.sql(
-        f"""SELECT value, right({joined(space, 2, 6)} || ' ' || lead, {CONTEXT_CHARS}) AS before,
-                   ' ' || {joined(space, 2, 6)} AS after, path, is_secret
-            FROM (SELECT id, split(:words, ' ') AS words FROM range({rows:d}))
-            LATERAL VIEW inline(array(CASE id % {len(kinds)} {cases} END)) finding""",
-        args={"words": " ".join(sorted({*COMMON_WORDS, *words}))},
-    )
