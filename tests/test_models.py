@@ -7,12 +7,14 @@ import pytest
 
 from tests.support import assert_matches_sql, frame, physical_plan, select, stored, words_of
 from txlens.functions import text
-from txlens.models import naive_bayes, semi_supervised, softmax, topics, word_vectors
+from txlens.models import lbfgs, naive_bayes, semi_supervised, softmax, topics, word_vectors
 from txlens.models.categoriser import Categoriser, unpack
 from txlens.operators.examples import class_names, labelled_examples, unlabelled_examples
 from txlens.plans.labelling import cluster_unlabelled
+from txlens.plans.training import WEIGHT_DECAYS
 from txlens.queries import learning
 from txlens.queries.datasets import LABELLED_SNAPSHOT_SQL, UNLABELLED_SNAPSHOT_SQL
+from txlens.session import side_by_side
 from txlens.sources.tables import EXAMPLES, TRANSACTIONS
 
 TRAINING = [("t1", "Cafe", "tea room"), ("t2", "Cafe", "TEA"), ("t3", "Utilities", "power bill")]
@@ -31,10 +33,10 @@ def without_broadcasts(monkeypatch, settings):
 class DenseSoftmax:
     """The softmax objective over all labelled rows, as plain matrices."""
 
-    def __init__(self, data_dir, weight_decay=0.01):
+    def __init__(self, data_dir, weight_decay=0.01, min_word_rows=5):
         rows = [(label, Counter(words_of(text))) for _, label, text in select(data_dir, LABELLED_SNAPSHOT_SQL)]
         holders = Counter(word for _, bag in rows for word in bag)
-        self.words = ["", *sorted(word for word, count in holders.items() if count >= 5)]
+        self.words = ["", *sorted(word for word, count in holders.items() if count >= min_word_rows)]
         self.labels = sorted({label for label, _ in rows})
         self.counts = np.array([[bag[word] if word else 1 for word in self.words] for _, bag in rows], float)
         self.truth = np.array([[label == name for name in self.labels] for label, _ in rows], float)
@@ -113,7 +115,6 @@ def test_without_labelled_rows_suggestions_are_null_and_training_fails(spark):
         naive_bayes.fit(labelled, ["Cafe"])
 
 
-@pytest.mark.filterwarnings("error:softmax regression has not converged")
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
 def test_softmax_weights_reach_the_minimum_of_the_objective(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -122,11 +123,29 @@ def test_softmax_weights_reach_the_minimum_of_the_objective(spark, request, tabl
     assert dense.objective(cells) <= 1.002 * dense.minimum()
 
 
-def test_epochs_finish_what_a_short_list_of_common_words_leaves(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(softmax, "COMMON_WORDS", 150)
-    cells = {row[:2]: row.weight for row in learning.softmax_regression_weights(spark, small_dir).collect()}
-    dense = DenseSoftmax(small_dir)
-    assert dense.objective(cells) <= 1.005 * dense.minimum()
+def test_every_word_is_fitted_at_every_weight_decay(spark, small_dir):
+    labelled = labelled_examples(TRANSACTIONS.load(spark, small_dir))
+    data = softmax.TrainingSet.of(labelled, class_names(labelled), text.words, min_word_rows=2)
+    fits = side_by_side(spark, lambda decay: softmax.fit_to_convergence(data, decay), WEIGHT_DECAYS)
+    for decay, model in zip(WEIGHT_DECAYS, fits):
+        dense, rows = DenseSoftmax(small_dir, decay, min_word_rows=2), model.weights.table.collect()
+        cells = {(label, word): weight for word, vector in rows for label, weight in zip(model.labels, vector)}
+        assert len(dense.words) > 512 and dense.objective(cells) <= 1.005 * dense.minimum()
+    with pytest.raises(lbfgs.ConvergenceError):
+        softmax.fit_to_convergence(data, max_iterations=1)
+
+
+def test_weights_kept_as_a_table_take_the_same_steps_as_an_array(spark, monkeypatch):
+    def weights():
+        rows = softmax.fit_to_convergence(data, tolerance=0.2).weights.table.collect()
+        return np.array([vector for _, vector in sorted(rows)])
+
+    data = softmax.TrainingSet.of(frame(spark, EXAMPLES, TRAINING), ["Cafe", "Utilities"])
+    monkeypatch.setattr(lbfgs, "MEMORY", 2)
+    monkeypatch.setattr(lbfgs, "PATIENCE", 3)
+    as_array = weights()
+    monkeypatch.setattr(word_vectors, "BROADCAST_BYTES", 100)
+    assert weights() == pytest.approx(as_array)
 
 
 def test_an_epoch_lowers_the_objective_with_joined_weights(spark, awkward_dir, without_broadcasts):
@@ -173,3 +192,12 @@ def test_equal_words_share_a_cluster_and_only_wordless_rows_have_none(spark, awk
     clusters = {(tuple(words_of(row.text)), row.cluster_no) for row in assigned}
     assert len(clusters) == len(dict(clusters))
     assert all((cluster_no is None) == (not words) for words, cluster_no in clusters)
+
+
+def test_a_merchant_with_a_fifth_of_the_texts_gets_its_own_cluster(spark):
+    shops = ["megamart"] * 4 + [f"shop{letter}" for letter in "abcdefghijklmnop"]
+    rows = [(f"u{n}", "Other", f"card purchase {shops[n % 20]} {n}") for n in range(400)]
+    unlabelled = frame(spark, EXAMPLES, rows)
+    assigned = topics.fit(unlabelled, clusters=8).assign(unlabelled).collect()
+    large, others = ({row.cluster_no for row in assigned if ("megamart" in row.text) == own} for own in (True, False))
+    assert len(large) == 1 and not large & others

@@ -29,7 +29,6 @@ distinct_words = WordSplitter(words.pattern, distinct=True)
 # Store, card and receipt numbers say nothing about a purchase; these leave them out.
 letter_runs = WordSplitter(r"\p{L}+")
 distinct_letter_runs = WordSplitter(letter_runs.pattern, distinct=True)
-digit_free_words = WordSplitter(r"(?<![\p{L}\p{N}])\p{L}++(?!\p{N})", distinct=True)
 
 
 def text_key(text: str = "text") -> Column:

@@ -1,42 +1,35 @@
 """Softmax regression on word counts, with weight decay.
 
 The objective is the mean cross-entropy plus ``weight_decay / 2`` times the sum of squared word weights.
-Two optimisers share it. MLlib's L-BFGS converges fast but needs all its weights in one process, so it
-takes only the common words. ``run_epoch`` is a gradient step on the table of weights: it handles any
-vocabulary and can go on from any saved model. For a rare word the penalty outweighs the data, so that one
-such step all but finds its weights.
+The weights are a table with a row for every word. ``fit_to_convergence`` minimises the objective by L-BFGS.
+``run_epoch`` is one cautious gradient step, which needs no history and so can go on from any saved model.
 """
 
 from __future__ import annotations
 
-import logging
-import warnings
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txlens.functions import logits, text
 from txlens.functions.text import WordSplitter
-from txlens.functions.vectors import vector_literal, vector_of, vector_sum
+from txlens.functions.vectors import as_lists, vector_literal, vector_of, vector_sum
+from txlens.models import lbfgs, word_vectors
 from txlens.models.categoriser import INTERCEPT, Categoriser, require_examples, with_label_ids, with_words
 from txlens.models.word_vectors import WordVectors, distinct_bags, sum_by_word, table_bytes
 from txlens.sources.scratch import materialise
 
-log = logging.getLogger(__name__)
-
 EPOCHS = 5
 WEIGHT_DECAY = 1e-5
-# More would slow L-BFGS down: MLlib divides a feature by its deviation, so a rare word's penalty is steep.
-COMMON_WORDS = 512
-# L-BFGS stops once its last iterations together have gained less than this share of the objective.
-LBFGS_TOLERANCE = 1e-3
+TOLERANCE = 1e-3
+MAX_ITERATIONS = 300
 
 
 @dataclass(frozen=True)
@@ -80,65 +73,13 @@ class TrainingSet:
         return self.features.agg(table_bytes(len(self.labels))).first()[0]
 
 
-class CommonWords:
-    """A training set as MLlib takes it: count vectors over its most common words, ready for many fits.
-
-    Rows that differ only in rarer words become one weighted row, so the optimiser's passes are short.
-    """
-
-    def __init__(self, data: TrainingSet):
-        self._data = data
-        ranked = data.features.where(F.col("word") != INTERCEPT).orderBy(F.desc("holders"), "word")
-        self._words = [row.word for row in ranked.take(COMMON_WORDS)]
-        can_learn = self._words and np.count_nonzero(data.class_rows) > 1
-        self._instances = materialise(self._vectorised()) if can_learn else None
-
-    def fit(self, weight_decay: float, max_iterations: int = 30) -> Categoriser:
-        """Fit the intercepts and the common words' weights. All other features get zero weights."""
-        if self._instances is None:
-            return initial_model(self._data)
-        width, features = len(self._data.labels), self._data.features
-        # Without the number of classes, MLlib would leave out the last ones if they have no training row.
-        instances = self._instances.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": width}})
-        fitted = LogisticRegression(
-            family="multinomial",
-            weightCol="copies",
-            regParam=weight_decay,
-            standardization=False,
-            maxIter=max_iterations,
-            tol=LBFGS_TOLERANCE,
-        ).fit(instances)
-
-        vectors = np.vstack([fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray().T])
-        dense = pa.table({"word": [INTERCEPT, *self._words], "vector": list(vectors)})
-        joined = features.join(F.broadcast(features.sparkSession.createDataFrame(dense)), "word", "left")
-        return self._data.model(joined.selectExpr("word", f"coalesce(vector, array_repeat(0D, {width})) AS vector"))
-
-    def _vectorised(self) -> DataFrame:
-        return (
-            CountVectorizerModel.from_vocabulary(self._words, "words", "features")
-            .transform(self._data.bags)
-            .groupBy(F.expr("double(label_id) AS label"), "features")
-            .agg(F.sum("copies").alias("copies"))
-        )
-
-
 @dataclass(frozen=True)
 class Epoch:
-    """The ``model`` after a step, and per word the figures that the step was computed from."""
+    """The ``model`` after a step, and as ``figures`` each word's term of the ``objective`` before it."""
 
     model: Categoriser
     figures: DataFrame
 
-    def relative_excess(self, weight_decay: float) -> float:
-        """How far, as a share, the objective before the step can lie above its minimum.
-
-        The penalty makes the objective strongly convex in the word weights, so once the intercepts have
-        settled the gap is at most |gradient|^2 / (2 decay).
-        """
-        objective, slope = self.figures.agg(F.sum("objective"), F.sum("squared_gradient")).first()
-        return slope / (2 * weight_decay) / objective if slope else 0.0
-
 
 def initial_model(data: TrainingSet) -> Categoriser:
     """The model before any epoch: intercepts that match the class sizes, and no word weights."""
@@ -154,9 +95,86 @@ def run_epoch(model: Categoriser, data: TrainingSet, weight_decay: float) -> Epo
     The loss curves in a word's direction by at most half the summed lengths of its rows. Dividing by half
     that bound is the longest step that can never raise the objective.
     """
+    evaluated = _evaluate(model.weights.table, data, weight_decay, F.expr("sum(share * length) / 4"))
+    step = "zip_with(vector, gradient, (w, g) -> w - g / (curvature + decay)) AS vector"
+    stepped = materialise(evaluated.selectExpr("word", step, "objective"))
+    return Epoch(data.model(stepped), stepped)
+
+
+def fit(examples: DataFrame, labels: Sequence[str], weight_decay: float = WEIGHT_DECAY) -> Categoriser:
+    """A converged categoriser over each text's distinct letter runs."""
+    return fit_to_convergence(TrainingSet.of(examples, labels), weight_decay)
+
+
+def fit_to_convergence(
+    data: TrainingSet, weight_decay: float = 0.01, tolerance: float = TOLERANCE, max_iterations: int = MAX_ITERATIONS
+) -> Categoriser:
+    """Fit every feature, until the objective has settled to within ``tolerance``. Raises if it doesn't.
+
+    Each iteration is one pass over all rows. A weight's steps are scaled by the inverse root of its rows'
+    absolute errors, which evens out common and rare words. The method is the same at every size: only where
+    the weights are kept depends on whether they measure small.
+    """
+    if weight_decay <= 0:
+        raise ValueError(f"weight_decay must be positive, got {weight_decay}")
+    start = initial_model(data).weights
+    fit_weights = _fit_array if start.size * lbfgs.MEMORY <= word_vectors.BROADCAST_BYTES else _fit_table
+    minimise = partial(lbfgs.minimise, tolerance=tolerance, max_iterations=max_iterations)
+    return data.model(fit_weights(start.table, data, weight_decay, minimise))
+
+
+def _fit_table(start: DataFrame, data: TrainingSet, weight_decay: float, minimise: Callable) -> DataFrame:
+    absolute_errors = vector_of(len(data.labels), lambda i: f"sum(abs(error[{i}]) * share)")
+    scale = F.expr(f"transform(curvature, bend -> 1 / sqrt(bend + {weight_decay}D))")
+
+    def evaluate(weights: DataFrame) -> DataFrame:
+        return _evaluate(weights, data, weight_decay, absolute_errors).withColumn("scale", scale).drop("curvature")
+
+    return minimise(lbfgs.TablePoint(evaluate, start)).table
+
+
+def _fit_array(start: DataFrame, data: TrainingSet, weight_decay: float, minimise: Callable) -> DataFrame:
+    spark, width, rows = start.sparkSession, len(data.labels), data.class_rows.sum()
+    words, vectors = (column.combine_chunks() for column in start.toArrow().columns)
+    decay = weight_decay * (words.to_numpy(zero_copy_only=False) != INTERCEPT)[:, None]
+    total = vector_sum("sums", 2 * width + 1).alias("sums")
+
+    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        shared = spark.sparkContext.broadcast((words, weights))
+        parts = data.bags.mapInArrow(partial(_error_sums, shared), "feature long, sums array<double>")
+        by_word = parts.groupBy("feature").agg(total).toArrow().sort_by("feature")
+        shared.destroy()
+        sums = by_word["sums"].combine_chunks().flatten().to_numpy().reshape(len(words), -1) / rows
+        slope, bend, loss = np.split(sums, [width, 2 * width], axis=1)
+        objective = loss[decay == 0].sum() + np.sum(decay * weights**2) / 2
+        return objective, slope + decay * weights, 1 / np.sqrt(bend + weight_decay)
+
+    best = minimise(lbfgs.ArrayPoint(evaluate, vectors.flatten().to_numpy().reshape(-1, width)))
+    return spark.createDataFrame(pa.table({"word": words, "vector": as_lists(best.vectors)}))
+
+
+def _error_sums(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per feature of each batch: its rows' errors, absolute errors and loss, summed over all their copies."""
+    words, weights = shared.value
+    for batch in batches:
+        found = pc.index_in(batch["words"].flatten(), value_set=words)
+        owners = batch["words"].value_parent_indices().filter(found.is_valid()).to_numpy()
+        features, codes = np.unique(found.drop_null(), return_inverse=True)
+        scores = np.array([np.bincount(owners, column[codes]) for column in weights[features].T])
+        scores -= np.logaddexp.reduce(scores)
+        truth, errors = (batch["label_id"].to_numpy(), np.arange(len(batch))), np.exp(scores)
+        errors[truth] -= 1
+        terms = np.vstack([errors, np.abs(errors), -scores[truth]]) * batch["copies"].to_numpy()
+        sums = np.column_stack([np.bincount(codes, term[owners]) for term in terms])
+        yield pa.record_batch({"feature": features.astype(np.int64), "sums": as_lists(sums)})
+
+
+def _evaluate(weights: DataFrame, data: TrainingSet, weight_decay: float, curvature: Column) -> DataFrame:
+    """One pass over all rows. Adds each word's ``objective`` term, ``gradient``, ``decay`` and ``curvature``."""
     width, rows = len(data.labels), int(data.class_rows.sum())
     errors = (
-        model.weights.add_up(data.bags, "logits", key="bag_id")
+        data.model(weights)
+        .weights.add_up(data.bags, "logits", key="bag_id")
         .withColumns({"top": F.array_max("logits"), "top_share": logits.top_probability()})
         .select(
             "words",
@@ -169,50 +187,18 @@ def run_epoch(model: Categoriser, data: TrainingSet, weight_decay: float) -> Epo
     by_word = sum_by_word(
         errors,
         vector_sum("error", width, "share").alias("slope"),
-        F.expr("sum(share * length) / 4 AS curvature"),
+        curvature.alias("curvature"),
         F.expr("sum(share * loss) AS loss"),
     )
-    stepped = materialise(
-        by_word.join(model.weights.table, "word")
+    penalty = "decay / 2 * aggregate(vector, 0D, (so_far, w) -> so_far + w * w)"
+    return (
+        by_word.join(weights, "word")
         .withColumn("decay", F.expr(f"if(word = '{INTERCEPT}', 0D, {weight_decay}D)"))
-        .withColumn("gradient", F.expr("zip_with(slope, vector, (g, w) -> g + decay * w)"))
         .selectExpr(
-            "word",
-            "zip_with(vector, gradient, (w, g) -> w - g / (curvature + decay)) AS vector",
-            f"if(word = '{INTERCEPT}', loss, decay / 2 * {_squared_length('vector')}) AS objective",
-            f"{_squared_length('gradient')} AS squared_gradient",
+            *weights.columns,
+            f"if(word = '{INTERCEPT}', loss, {penalty}) AS objective",
+            "zip_with(slope, vector, (g, w) -> g + decay * w) AS gradient",
+            "decay",
+            "curvature",
         )
     )
-    return Epoch(data.model(stepped), stepped)
-
-
-def fit(
-    examples: DataFrame, labels: Sequence[str], weight_decay: float = WEIGHT_DECAY, epochs: int = EPOCHS
-) -> Categoriser:
-    """A categoriser over each text's distinct letter runs: L-BFGS for the common ones, then epochs for all."""
-    data = TrainingSet.of(examples, labels)
-    model = CommonWords(data).fit(weight_decay)
-    for _ in range(epochs):
-        model = run_epoch(model, data, weight_decay).model
-    return model
-
-
-def fit_to_convergence(
-    data: TrainingSet, weight_decay: float = 0.01, tolerance: float = 0.002, max_epochs: int = 100
-) -> Categoriser:
-    """Fit all features, until the gradient shows the objective to be within ``tolerance`` of its minimum."""
-    if weight_decay <= 0:
-        raise ValueError(f"weight_decay must be positive, got {weight_decay}")
-    model = CommonWords(data).fit(weight_decay, max_iterations=500)
-    for number in range(1, max_epochs + 1):
-        epoch = run_epoch(model, data, weight_decay)
-        model, excess = epoch.model, epoch.relative_excess(weight_decay)
-        log.info("before epoch %d the objective was within %.3f%% of its minimum", number, 100 * excess)
-        if excess <= tolerance:
-            return model
-    warnings.warn(f"softmax regression has not converged after {max_epochs} epochs", stacklevel=2)
-    return model
-
-
-def _squared_length(vector: str) -> str:
-    return f"aggregate({vector}, 0D, (so_far, x) -> so_far + x * x)"

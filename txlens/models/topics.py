@@ -1,7 +1,7 @@
 """Grouping descriptions by topic, with spherical k-means over TF-IDF words.
 
 The centres are a table of word vectors, one entry per cluster, so they need no fixed vocabulary. Each
-starts as one of the most used words, which makes the result repeatable without a seed.
+starts as one of the words with the most weighted uses, which makes the result repeatable without a seed.
 """
 
 from __future__ import annotations
@@ -17,15 +17,15 @@ from txlens.functions.vectors import on_grid, one_hot_sum, vector_literal, vecto
 from txlens.models.word_vectors import WordVectors, distinct_bags, sum_by_word, table_bytes
 from txlens.sources.scratch import materialise
 
-# A word in more than this share of the distinct texts, like "card" or "pos", is the bank's boilerplate.
-MAX_WORD_SHARE = 0.05
-# In a small table, a share says little: a word in no more texts than this is never boilerplate.
-MIN_BOILERPLATE_TEXTS = 20
+# Every word counts. The bank's boilerplate, like "card" or "pos", counts less for being in so many texts,
+# and store, card and receipt numbers count less for their digits.
+IDF_POWER = 1.5
+DIGIT_WORD_WEIGHT = 0.1
 
 
 @dataclass(frozen=True)
 class Topics:
-    """Fitted clusters. The last number collects the texts that share no word with any centre.
+    """Fitted clusters. The last one grows from the texts that hold no seed word, and takes those like no other.
 
     ``centres`` has, per ``word``, its weight in each unit-length ``centre``.
     """
@@ -36,7 +36,7 @@ class Topics:
     def assign(self, examples: DataFrame) -> DataFrame:
         """Add ``cluster_no``, null for a text without words."""
         has_words = F.lower("text").rlike(text.words.pattern)
-        cluster_no = F.when(has_words, _nearest_centre().otherwise(self.similarity.width))
+        cluster_no = F.when(has_words, _nearest_centre())
         compared = self.similarity.add_up(_with_topic_words(examples), "similarity")
         return compared.select(*examples.columns, cluster_no.alias("cluster_no"))
 
@@ -59,21 +59,21 @@ def fit(examples: DataFrame, clusters: int = 50, iterations: int = 3) -> Topics:
     """Learn at most ``clusters`` topics from the examples' texts. Repeated texts are handled once."""
     if clusters < 2:
         raise ValueError(f"clusters must be at least 2, got {clusters}")
-    width = clusters - 1
     texts = distinct_bags(_with_topic_words(examples))
     text_count = texts.count()
     vocabulary = materialise(
         sum_by_word(texts, F.count("*").alias("texts"), F.sum("copies").alias("uses"))
-        .where(F.col("texts") <= max(MAX_WORD_SHARE * text_count, MIN_BOILERPLATE_TEXTS))
-        .selectExpr("word", "uses", f"ln(({text_count} + 1) / texts) AS idf")
+        .withColumn("rarity", F.log((text_count + 1) / F.col("texts")))
+        .withColumn("worth", F.when(F.col("word").rlike(r"\p{N}"), DIGIT_WORD_WEIGHT).otherwise(1.0))
+        .selectExpr("word", "uses * rarity * worth AS uses", f"pow(rarity, {IDF_POWER}) * worth AS idf")
     )
     seeds = (
         vocabulary.orderBy(F.desc("uses"), "word")
-        .limit(width)
+        .limit(clusters - 1)
         .withColumn("cluster_no", F.expr("row_number() OVER (ORDER BY uses DESC, word) - 1"))
-        .withColumn("mass", vector_of(width, lambda i: f"double(cluster_no = {i})"))
+        .withColumn("mass", vector_of(clusters, lambda i: f"double(cluster_no = {i})"))
     )
-    topics = _normalised(seeds, width)
+    topics = _normalised(seeds, clusters)
     for _ in range(iterations):
         members = (
             topics.similarity.add_up(texts, "similarity", key="bag_id")
@@ -84,9 +84,9 @@ def fit(examples: DataFrame, clusters: int = 50, iterations: int = 3) -> Topics:
             sum_by_word(members, F.sum("weight").alias("weight"), keys=["cluster_no"])
             .join(vocabulary, "word")
             .groupBy("word", "idf")
-            .agg(one_hot_sum("cluster_no", width, "weight * idf").alias("mass"))
+            .agg(one_hot_sum("cluster_no", clusters, "weight * idf").alias("mass"))
         )
-        topics = _normalised(materialise(masses), width)
+        topics = _normalised(materialise(masses), clusters)
     return topics
 
 
@@ -101,9 +101,9 @@ def _normalised(masses: DataFrame, width: int) -> Topics:
 
 
 def _nearest_centre() -> Column:
-    return F.when(F.array_max("similarity") > 0, top_position("similarity"))
+    return F.when(F.array_max("similarity") > 0, top_position("similarity")).otherwise(F.size("similarity") - 1)
 
 
 def _with_topic_words(examples: DataFrame) -> DataFrame:
-    """Add ``words``: the distinct words without digits, sorted so that equal sets are equal arrays."""
-    return examples.withColumn("words", F.sort_array(text.digit_free_words()))
+    """Add ``words``: the distinct words, sorted so that equal sets are equal arrays."""
+    return examples.withColumn("words", F.sort_array(text.distinct_words()))

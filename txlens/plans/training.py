@@ -110,17 +110,17 @@ def tune_weight_decay(
     seed: int = DEFAULT_SEED,
     test_share: float = TEST_SHARE,
 ) -> DataFrame:
-    """Fit logistic regression with each weight decay on one split, and save the best as ``folder/model``.
+    """Fit all words to convergence with each weight decay, and save the best as ``folder/model``.
 
-    The trials share the prepared text and run at the same time. Their test predictions are stored as
+    The trials share one split and run at the same time. Their test predictions are stored as
     ``folder/trial-<n>`` and their scores as ``folder/trials``. The first of equally good trials wins.
     """
     holdout = Holdout(spark, source, folder, test_share, seed)
     data, test = softmax.TrainingSet.of(holdout.train, holdout.labels), materialise(holdout.test.drop("split"))
-    common_words, decays = softmax.CommonWords(data), dict(enumerate(weight_decays, start=1))
+    decays = dict(enumerate(weight_decays, start=1))
 
     def run_trial(trial: int) -> tuple[Categoriser, float]:
-        model = softmax.run_epoch(common_words.fit(decays[trial]), data, decays[trial]).model
+        model = softmax.fit_to_convergence(data, decays[trial])
         predictions = StoredTable(spark, f"{folder}/trial-{trial}").replace(predict_labels(model, test))
         return model, label_f1_scores(predictions).first().f1
 
