@@ -12,7 +12,8 @@ class Location:
     """A path, resolved through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         unresolved = self._path_class(str(path))
         self._files = unresolved.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(unresolved)
@@ -41,7 +42,10 @@ class Location:
         """The entries of a folder; none if it is absent."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        # The listing crosses from the JVM as one string, not with a call per entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        listing = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
     def size(self) -> int:
         """A file's length in bytes."""
@@ -67,6 +71,11 @@ class Location:
             self._files.delete(draft, False)
             raise FileExistsError(f"another writer created {self.uri} first")
 
+    def move_to(self, target: Location) -> None:
+        """Rename a file or folder. An existing one is never replaced."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
+
     def remove(self) -> None:
         """Delete a file or folder. Only for what the caller itself created in this run."""
         self._files.delete(self._path, True)

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +12,8 @@ from txlens.functions.labels import UNLABELLED, is_labelled, is_unlabelled
 from txlens.functions.months import month_of
 from txlens.operators import running_totals
 from txlens.operators.decisions import Choices, latest_per_transaction
-from txlens.operators.partitioning import broadcast_if_small
+from txlens.operators.lookups import rows_with_ids
+from txlens.sources.scratch import materialise
 from txlens.sources.stored import StoredTable
 from txlens.sources.tables import DECISIONS, TRANSACTIONS, Source
 from txlens.streaming.arrivals import CATCH_UP, Pace, read_arrivals, start
@@ -25,17 +25,28 @@ def stream_apply_decisions(
 ) -> StreamingQuery:
     """Upsert arriving decisions on unlabelled transactions into ``current_labels``.
 
-    The highest ``decision_seq`` wins whenever it arrives. Invalid decisions go to ``rejected_decisions``.
-    A batch reads only the transactions in its range of ids, and if it is small does not shuffle them.
+    The highest ``decision_seq`` wins whenever it arrives. Invalid decisions go to ``rejected_decisions``, and
+    valid ones whose transaction was not among the unlabelled at the start go to ``unmatched_decisions``.
+    Those ids are stored in order as ``folder/unlabelled_ids``, so a batch reads only the pages near its own.
     """
     transactions = TRANSACTIONS.read(spark, source, ("tx_id", "rule_based_label"))
-    unlabelled, choices = transactions.where(is_unlabelled()).select("tx_id"), Choices.of(transactions)
+    ids, choices = transactions.where(is_unlabelled()).select("tx_id"), Choices.of(transactions)
+    unlabelled = StoredTable(spark, f"{folder}/unlabelled_ids").build_once(
+        lambda: ids.orderBy("tx_id"), notes={"ids": ids.agg(F.bit_xor(F.xxhash64("tx_id"))).first()[0]}
+    )
     labels, rejected = current_labels(spark, folder), rejected_decisions(spark, folder)
+    unmatched = unmatched_decisions(spark, folder)
 
     def apply(clicks: DataFrame, batch_id: int) -> None:
-        rejected.upsert(choices.rejected(clicks), batch_id)
-        candidates = unlabelled.where(_in_id_range(clicks))
-        labels.upsert(candidates.join(broadcast_if_small(choices.standing(clicks)), "tx_id"), batch_id)
+        accepted = choices.accepted(clicks)
+        known = materialise(rows_with_ids(unlabelled, accepted))
+        updates = [
+            (rejected, choices.rejected(clicks)),
+            (unmatched, accepted.distinct().join(known, "tx_id", "left_anti")),
+            (labels, latest_per_transaction(accepted).join(known, "tx_id", "left_semi")),
+        ]
+        for table, rows in updates:
+            table.upsert(rows, batch_id)
 
     writer = read_arrivals(spark, DECISIONS, arrivals, pace).writeStream.foreachBatch(apply)
     return start(spark, writer, folder, pace)
@@ -51,6 +62,11 @@ def rejected_decisions(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/rejected_decisions", lambda rows: rows.distinct())
 
 
+def unmatched_decisions(spark: SparkSession, folder: str) -> KeyedTable:
+    """The valid decisions that found no unlabelled transaction. Deliver them again once it has been loaded."""
+    return KeyedTable(spark, f"{folder}/unmatched_decisions", lambda rows: rows.distinct())
+
+
 def stream_reviewed_spend(
     spark: SparkSession,
     source: Source,
@@ -78,10 +94,12 @@ def stream_reviewed_spend(
         .select("tx_id", month_of(), "amount", "rule_based_label")
         .unionByName(clicks.drop("decided_at"), allowMissingColumns=True)
     )
-    totals, ledger = BatchTable(spark, f"{folder}/totals"), KeyedTable(spark, f"{folder}/ledger", _merge_entries)
+    totals = BatchTable(spark, f"{folder}/totals")
+    # Stored in order, so that a batch reads only the pages near its own ids.
+    ledger = KeyedTable(spark, f"{folder}/ledger", lambda entries: _merge_entries(entries).orderBy("tx_id"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        entries = _ledger_entries(batch)
+        entries = materialise(_merge_entries(_ledger_entries(batch)))
         # The totals go first: a batch repeated after a stop between the two still finds the old ledger.
         if not totals.has(batch_id):
             by_rule = batch.where(is_labelled()).withColumnRenamed("rule_based_label", "category")
@@ -118,17 +136,6 @@ def _moves(ledger: KeyedTable, entries: DataFrame) -> list[DataFrame]:
         return running_totals.as_changes(rows.where("arrived").withColumn("category", category), sign)
 
     if not ledger.exists():
-        return [contribution(_merge_entries(entries), 1)]
-    # Review lags behind the loads, so the ids of arrivals and of decisions form two separate ranges.
-    nearby, touched = _in_id_range(entries, "arrived"), broadcast_if_small(entries.select("tx_id").distinct())
-    before = ledger.read(lambda rows: rows.where(nearby).join(touched, "tx_id", "left_semi"))
+        return [contribution(entries, 1)]
+    before = ledger.read(lambda rows: rows_with_ids(rows, entries))
     return [contribution(before, -1), contribution(_merge_entries(before.unionByName(entries)), 1)]
-
-
-def _in_id_range(batch: DataFrame, *per: str) -> Column:
-    """A filter that passes at least the batch's ``tx_id`` values, with one range for each group ``per``.
-
-    Where ids grow with time, it lets the Parquet reader skip most of a long history by its statistics.
-    """
-    ranges = batch.groupBy(*per).agg(F.min("tx_id").alias("first"), F.max("tx_id").alias("last")).collect()
-    return reduce(or_, (F.col("tx_id").between(ids.first, ids.last) for ids in ranges), F.lit(False))
