@@ -3,6 +3,7 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
@@ -20,8 +21,9 @@ from tests.support import (
 from txlens.operators import examples, partitioning
 from txlens.operators.batches import map_batches
 from txlens.operators.quality import IdentityError
-from txlens.plans import datasets, snapshots, validation
+from txlens.plans import datasets, snapshots, training, validation
 from txlens.queries.datasets import LABELLED_SNAPSHOT_SQL
+from txlens.sources.files import Location
 from txlens.sources.tables import DECISIONS, RUN_LABELS, TRANSACTIONS, SchemaError
 
 ROWS = [
@@ -93,13 +95,52 @@ def test_a_refresh_upserts_loads_and_revised_decisions(spark, source, folder, mo
     assert_same_rows(refresh(first, revised), [*by_rule, ("t5", "Groceries", "fuel cafe", "reviewed")])
 
 
-def test_each_exported_split_reads_alone_and_a_rerun_replaces_both(spark, awkward_dir, folder):
-    datasets.export_splits(spark, TRANSACTIONS.path_in(awkward_dir), folder, test_share=0.5)
-    datasets.export_splits(spark, TRANSACTIONS.path_in(awkward_dir), folder)
-    labelled = select(awkward_dir, LABELLED_SNAPSHOT_SQL)
-    assert_same_rows(stored(spark, folder).drop("split").collect(), labelled)
-    test_folder = max(Path(folder).glob("*/split=test"))
-    assert spark.read.parquet(str(test_folder)).count() == -(-len(labelled) // 10)
+def test_a_refresh_writes_only_what_changed_and_nothing_if_nothing_did(spark, source, folder):
+    def refresh(*clicks):
+        snapshots.refresh_labelled_snapshot(spark, source, frame(spark, DECISIONS, clicks), folder)
+        return snapshots.labelled_table(spark, folder).data_paths()
+
+    model = training.train_categoriser(spark, source, folder).model
+    training.training_curve(spark, source, folder, epochs=1)
+    (extract,) = refresh()
+    assert training.train_categoriser(spark, source, folder).model.origin == model.origin
+    assert training.training_curve(spark, source, folder, epochs=2).count() == 2
+    for label in ("Cafe", "Groceries"):
+        kept, added = refresh(decision("t5", label, 1))
+        assert (kept, spark.read.parquet(added).collect()) == (extract, [("t5", label, "fuel cafe", "reviewed")])
+
+
+def test_any_reader_finds_each_exported_row_once_after_reruns_and_stops(spark, awkward_dir, folder, monkeypatch):
+    def export(**settings):
+        return datasets.export_splits(spark, TRANSACTIONS.path_in(awkward_dir), folder, **settings)
+
+    def stop_after(moves, move=Location.move_to):
+        left = iter(range(moves))
+
+        def interrupted(location, target):
+            if next(left, None) is None:
+                raise Stop
+            move(location, target)
+
+        return interrupted
+
+    export(test_share=0.5)
+    for moves in (2, 2):
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(Location, "move_to", stop_after(moves))
+            export(seed=1)
+        assert not Path(folder, "_SUCCESS").exists()
+    returned, labelled = export(seed=2).collect(), select(awkward_dir, LABELLED_SNAPSHOT_SQL)
+    assert_same_rows([row[:3] for row in returned], labelled)
+    assert_same_rows(spark.read.parquet(folder).collect(), returned)
+    assert_same_rows([row.values() for row in pq.read_table(folder).to_pylist()], returned)
+    assert spark.read.parquet(f"{folder}/split=test").count() == -(-len(labelled) // 10)
+
+
+def test_an_export_leaves_a_folder_of_other_files_alone(spark, source, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="no earlier export"):
+        datasets.export_splits(spark, source, str(tmp_path))
 
 
 @pytest.mark.parametrize("broadcast_rows", [partitioning.BROADCAST_ROWS, 1])

@@ -10,6 +10,7 @@ from txlens.operators.examples import encode_labels, label_index, labelled_examp
 from txlens.operators.splits import TEST_SHARE, train_test_split
 from txlens.operators.tokens import pad_to_multiple
 from txlens.plans.snapshots import labelled_snapshot
+from txlens.sources.exported import Export
 from txlens.sources.stored import StoredTable
 from txlens.sources.tables import RUN_LABELS, VOCABULARY, Source, read_descriptions
 
@@ -17,14 +18,13 @@ from txlens.sources.tables import RUN_LABELS, VOCABULARY, Source, read_descripti
 def export_splits(
     spark: SparkSession, source: Source, path: str, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Store the labelled examples in the folders ``split=train`` and ``split=test`` of one table.
+    """Export the labelled examples as plain Parquet, in ``path/split=train`` and ``path/split=test``.
 
-    A rerun replaces both splits at once, so no reader gets the train rows of one draw with the test rows
-    of another.
+    A rerun replaces both, and the folder never holds the train rows of one draw with the test rows of another.
     """
     examples = labelled_examples(read_descriptions(spark, source))
     split = train_test_split(examples, test_share, seed)
-    return StoredTable(spark, path).replace(split, ["split"], {"test_share": test_share, "seed": seed})
+    return Export(spark, path).replace(split, ["split"], {"test_share": test_share, "seed": seed})
 
 
 def model_ready_dataset(
@@ -36,7 +36,7 @@ def model_ready_dataset(
     test_share: float = TEST_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Store a transformer's training input as ``folder/dataset``, with ``folder/label_index`` beside it.
+    """Export a transformer's training input as ``folder/dataset``, with ``folder/label_index`` beside it.
 
     Each labelled example gets its ``split``, ``label_id``, padded ``input_ids`` and ``attention_mask``.
     """
@@ -46,7 +46,7 @@ def model_ready_dataset(
     index = StoredTable(spark, f"{folder}/label_index").replace(label_index(examples))
     dataset = pad_to_multiple(encode_labels(split, index), wordpiece)
     notes = {"test_share": test_share, "seed": seed, "max_length": max_length}
-    return StoredTable(spark, f"{folder}/dataset").replace(dataset, ["split"], notes)
+    return Export(spark, f"{folder}/dataset").replace(dataset, ["split"], notes)
 
 
 def encode_for_newest_model(

@@ -11,6 +11,7 @@ from txlens.operators import spend
 from txlens.operators.partitioning import scan_partitions
 from txlens.operators.spend import Categories
 from txlens.session import shuffle_partitions
+from txlens.sources.exported import Export
 from txlens.sources.stored import StoredTable
 from txlens.sources.tables import TRANSACTIONS, Source
 
@@ -22,10 +23,21 @@ def spend_report(spark: SparkSession, source: Source, categories: Categories = R
     return spend.monthly_spend(TRANSACTIONS.read(spark, source, REPORT_COLUMNS), categories)
 
 
+def export_spend_chart(
+    spark: SparkSession, source: Source, path: str, categories: Categories = REPORT_CATEGORIES
+) -> DataFrame:
+    """Export the spend chart as plain Parquet: one row per category, with its monthly ``points``, newest first.
+
+    A category or a month without rows is left out. A rerun replaces the export.
+    """
+    series = spend.category_series(TRANSACTIONS.read(spark, source, REPORT_COLUMNS), categories)
+    return Export(spark, path).replace(series, notes={"categories": sorted(categories)})
+
+
 def store_account_reports(
     spark: SparkSession, source: Source, path: str, categories: Categories = REPORT_CATEGORIES
 ) -> DataFrame:
-    """Store every account's spend report, replacing the previous run's.
+    """Export every account's spend report as plain Parquet, replacing the previous run's.
 
     Accounts are hashed into folders and sorted within them. ``read_account_report`` then opens a single
     file, and millions of accounts do not become millions of folders.
@@ -37,12 +49,12 @@ def store_account_reports(
         .withColumn("bucket", _account_bucket(F.col("account_id"), buckets))
         .sortWithinPartitions("bucket", "account_id", "row_no")
     )
-    return StoredTable(spark, path).replace(reports, ["bucket"], {"buckets": buckets}).drop("bucket")
+    return Export(spark, path).replace(reports, ["bucket"], {"buckets": buckets}).drop("bucket")
 
 
 def read_account_report(spark: SparkSession, path: str, account_id: int | None) -> DataFrame:
     """One account's stored report; that of the rows without an account for None."""
-    table, account = StoredTable(spark, path), F.lit(account_id).cast("bigint")
+    table, account = Export(spark, path), F.lit(account_id).cast("bigint")
     reports = table.read()
     in_bucket = F.col("bucket") == _account_bucket(account, table.notes()["buckets"])
     return reports.where(in_bucket & F.col("account_id").eqNullSafe(account)).drop("bucket").orderBy("row_no")

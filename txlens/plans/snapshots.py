@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.operators.decisions import standing_decisions, with_decided_label
 from txlens.operators.examples import labelled_examples, unlabelled_examples
-from txlens.operators.partitioning import use_all_cores
+from txlens.operators.lookups import rows_with_ids
+from txlens.operators.partitioning import broadcast_if_small, use_all_cores
+from txlens.sources.scratch import materialise
 from txlens.sources.stored import StoredTable
 from txlens.sources.tables import EXAMPLES, Source, read_decisions, read_descriptions
 
@@ -29,28 +32,39 @@ def unlabelled_snapshot(spark: SparkSession, source: Source, folder: str) -> Dat
 
 
 def refresh_labelled_snapshot(spark: SparkSession, source: Source, decisions: Source, folder: str) -> DataFrame:
-    """Upsert newly loaded labelled rows and reviewed rows into the labelled snapshot, as a new version.
+    """Upsert newly loaded labelled rows and reviewed rows into the labelled snapshot, and return it.
 
     ``origin`` tells where a row's label came from: 'kept' from the first extract, 'loaded' by a refresh,
-    or 'reviewed'. A revised decision replaces the stored label; otherwise a second refresh changes nothing.
+    or 'reviewed'. A revised decision replaces the stored label. Rows are compared by id, label and a hash of
+    the text. New ones are appended, and only the folders that hold a revised one are written again. If
+    nothing changed there is no new version, so models trained on the snapshot stay valid.
     """
-    transactions = read_descriptions(spark, source)
+    transactions, table = read_descriptions(spark, source), labelled_table(spark, folder)
     standing = standing_decisions(transactions, read_decisions(spark, decisions))
-    loaded = labelled_examples(transactions).withColumn("origin", F.lit("loaded"))
-    reviewed = with_decided_label(unlabelled_examples(transactions), standing, "inner").selectExpr(
-        "tx_id", "decided_label AS label_string", "text", "'reviewed' AS origin"
-    )
-    table = labelled_table(spark, folder)
+    changes = materialise(_changes(transactions, standing, table))
+    held_in = {path for (path,) in changes.select("held_in").distinct().collect()}
+    if held_in:
+        texts = rows_with_ids(transactions.selectExpr("tx_id", "description AS text"), changes)
+        rows = texts.join(changes, "tx_id").select(*EXAMPLES.columns, "origin")
+        if stale := held_in - {None}:
+            revised = broadcast_if_small(changes.where("held_in IS NOT NULL").select("tx_id"))
+            rows = rows.unionByName(spark.read.schema(rows.schema).parquet(*stale).join(revised, "tx_id", "left_anti"))
+        table.append(rows, instead_of=stale)
     stored = table.read()
-    if "origin" not in stored.columns:
-        stored = stored.withColumn("origin", F.lit("kept"))
-
-    def as_struct(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("tx_id", F.struct("label_string", "text", "origin").alias(name))
-
-    both = as_struct(stored, "old").join(as_struct(loaded.unionByName(reviewed), "new"), "tx_id", "full")
-    unchanged = "new IS NULL OR (new.label_string <=> old.label_string AND new.text <=> old.text)"
-    return table.replace(both.selectExpr("tx_id", f"if({unchanged}, old, new) AS row").select("tx_id", "row.*"))
+    origin = F.col("origin") if "origin" in stored.columns else F.lit(None)
+    return stored.withColumn("origin", F.coalesce(origin, F.lit("kept")))
+
+
+def _changes(transactions: DataFrame, standing: DataFrame, table: StoredTable) -> DataFrame:
+    """The id, label and ``origin`` of each row to add or revise, and the path that the old one is ``held_in``."""
+    text_hash = F.xxhash64("text").alias("text_hash")
+    loaded = labelled_examples(transactions).select("tx_id", "label_string", text_hash, F.lit("loaded").alias("origin"))
+    reviewed = with_decided_label(unlabelled_examples(transactions).select("tx_id", text_hash), standing, "inner")
+    wanted = loaded.union(reviewed.selectExpr("tx_id", "decided_label", "text_hash", "'reviewed'"))
+    reader, content = table.spark.read.schema(EXAMPLES.schema), F.struct("label_string", text_hash).alias("stored")
+    parts = (reader.parquet(path).select("tx_id", content, F.lit(path).alias("held_in")) for path in table.data_paths())
+    compared = wanted.join(reduce(DataFrame.union, parts), "tx_id", "left")
+    return compared.where("NOT stored <=> struct(label_string, text_hash)").drop("stored", "text_hash")
 
 
 def labelled_table(spark: SparkSession, folder: str) -> StoredTable:

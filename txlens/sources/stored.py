@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 from uuid import uuid4
@@ -107,14 +107,16 @@ class StoredTable:
         rows: DataFrame,
         notes: Notes | None = None,
         reduce: Callable[[DataFrame], DataFrame] | None = None,
+        instead_of: Collection[str] = (),
     ) -> None:
-        """Add rows to an unpartitioned table without rewriting it.
+        """Add rows to an unpartitioned table without rewriting it, ``instead_of`` some of its ``data_paths``.
 
         Every ``MERGE_EVERY`` folders of like age are merged into one, through ``reduce``. The number of
         folders and the times that a row is rewritten both grow with the logarithm of the appends.
         """
         current = self.version()
-        kept, merges = dict(current.folders) if current else {}, 0
+        folders, merges = current.folders if current else {}, 0
+        kept = {name: age for name, age in folders.items() if f"{self.location.uri}/{name}" not in instead_of}
         while len(peers := [name for name in kept if kept[name] == merges]) >= MERGE_EVERY - 1:
             rows = rows.unionByName(self._scan(peers, rows.schema))
             kept = {name: kept[name] for name in kept if name not in peers}
