@@ -68,3 +68,12 @@ def test_tables_bucketed_by_id_are_merged_without_a_shuffle(spark, awkward_dir,
     merged = decisions.merge_labels(transactions, decisions.standing_decisions(transactions, clicks))
     assert "Exchange" not in physical_plan(merged)
     assert_matches_sql(merged, awkward_dir, review.PUBLISH_LABELS_SQL)
+
+
+def test_several_metrics_share_one_pass_over_the_logits(spark, awkward_dir):
+    assert "FileScan" not in physical_plan(evaluation.custom_metrics(spark, awkward_dir))
+
+
+def test_sorted_rows_are_padded_without_another_shuffle(spark, awkward_dir):
+    plan = re.sub(r"\n\W*Project .*", "", physical_plan(datasets.pad_batches(spark, awkward_dir)))
+    assert all(operator.endswith("Aggregate") for operator in re.findall(r"\bExchange .*\n\W*(\w+)", plan))

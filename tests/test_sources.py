@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import Stop, frame, stop_before_commit, transaction, write_rows
 from txlens.plans.reports import spend_report
@@ -53,6 +54,13 @@ def test_any_date_type_and_any_numeric_amount_are_accepted(spark, date, amount,
     assert dict(report.dtypes)["amount"] == "decimal(28,2)"
 
 
+@pytest.mark.parametrize("amount", ["double('NaN')", "float('-inf')", "1e20D"])
+def test_a_number_that_is_no_amount_fails_the_job(spark, amount):
+    rows = spark.sql(f"SELECT DATE '2022-01-31' AS tx_date, {amount} AS amount, 'Cafe' AS rule_based_label")
+    with pytest.raises(PySparkException, match="which is no amount"):
+        spend_report(spark, rows).collect()
+
+
 def test_a_stopped_write_leaves_the_previous_version_current(spark, folder, monkeypatch):
     table = StoredTable(spark, folder)
     table.replace(spark.range(2), notes={"run": 1})

@@ -68,6 +68,8 @@ def test_truncation_keeps_the_end_token_and_padding_is_masked(spark):
 
 
 FRAGMENTS = ["cafe", "CAFÉ", "Super", "market", "s", "12", "#", "x" * 50, " ", "\t", "\u00a0", "\u00ad", "\u0301", "星"]
+# Private use, recent punctuation and ideographs, and a recent format character.
+FRAGMENTS += ["\uf8ff", "\u2e4f", "\U0002b820", "\U00030000", "\u0890"]
 
 
 @trials(max_examples=10, deadline=None, database=None, derandomize=True)
@@ -132,7 +134,7 @@ def test_the_dataset_has_class_numbers_and_unpadded_ids_for_every_labelled_row(s
 def test_the_stored_dataset_is_padded_and_has_its_label_index_beside_it(spark, awkward_dir, folder):
     model_ready_dataset(spark, TRANSACTIONS.path_in(awkward_dir), VOCABULARY.path_in(awkward_dir), folder)
     expected = Expected(awkward_dir)
-    for row in stored(spark, f"{folder}/dataset").collect():
+    for row in spark.read.parquet(f"{folder}/dataset").collect():
         assert (row.input_ids, row.attention_mask) == expected.padded(row.tx_id, row.width)
     index = stored(spark, f"{folder}/label_index").collect()
     assert_same_rows(index, select(awkward_dir, queries.LABEL_INDEX_SQL))

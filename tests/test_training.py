@@ -139,3 +139,10 @@ def test_retraining_with_reviews_beats_the_old_model_and_keeps_it(spark, medium_
     assert_same_rows(stored(spark, f"{folder}/comparison_metrics").collect(), scores)
     kept, retrained = (Categoriser.load(spark, f"{folder}/{name}_model") for name in ("old", "new"))
     assert kept.labels == retrained.labels and kept.weights.table.count() < retrained.weights.table.count()
+
+
+def test_a_forward_test_without_dated_labelled_rows_is_empty_and_typed(spark, folder):
+    rows = [transaction("t1", "Cafe", date=None), transaction("t2", "Other")]
+    result = backtests.forward_test(spark, frame(spark, TRANSACTIONS, rows), folder)
+    assert result.dtypes == [(name, "string") for name in ("tx_id", "timebucket", "label_string", "predicted_label")]
+    assert result.isEmpty()

@@ -6,6 +6,8 @@ truncating and padding are built-in expressions, so no result depends on how Spa
 
 from __future__ import annotations
 
+import string
+import unicodedata
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache
 
@@ -13,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import models
 
 # BERT's special tokens and limits.
 PAD, UNKNOWN, START, END = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
@@ -91,21 +93,29 @@ class WordPiece:
 def _chunk_cutter(tokens: Sequence[str]) -> Callable[[str], list[int]]:
     """A function from text to its pieces' positions in ``tokens``, so that stored ids may be any integers."""
     positions = {token: position for position, token in enumerate(tokens)}
-    tokenizer = Tokenizer(models.WordPiece(positions, unk_token=UNKNOWN, max_input_chars_per_word=MAX_WORD_CHARS))
-    tokenizer.normalizer = normalizers.BertNormalizer(lowercase=True)
-    tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
-    cut_word = tokenizer.model.tokenize
+    cut_word = models.WordPiece(positions, unk_token=UNKNOWN, max_input_chars_per_word=MAX_WORD_CHARS).tokenize
+    prepare = lru_cache(CACHED_CHUNKS)(_prepared)
 
     @lru_cache(CACHED_CHUNKS)
     def cut(chunk: str) -> list[int]:
         # ASCII letters and digits are one word as they stand, and normalising costs more than cutting.
         if chunk.isascii() and chunk.isalnum():
             return [piece.id for piece in cut_word(chunk.lower())]
-        return tokenizer.encode(chunk).ids
+        words = "".join(map(prepare, unicodedata.normalize("NFD", chunk))).split()
+        return [piece.id for word in words for piece in cut_word(word)]
 
     return cut
 
 
+def _prepared(char: str) -> str:
+    """A decomposed character as it enters a word: dropped, set apart by spaces, or in lower case."""
+    category = unicodedata.category(char)
+    if category in ("Cc", "Cf", "Mn") or char == "\N{REPLACEMENT CHARACTER}":
+        return " " if char in "\t\n\r" else ""
+    ideograph = unicodedata.name(char, "").startswith(("CJK UNIFIED IDEOGRAPH", "CJK COMPATIBILITY IDEOGRAPH"))
+    return f" {char} " if ideograph or category[0] == "P" or char in string.punctuation else char.lower()
+
+
 def _cut_texts(cut: Callable[[str], list[int]], texts: pa.Array) -> tuple[pa.Array, pa.Array]:
     """The offsets at which each text's pieces start, and the vocabulary positions of all pieces.
 

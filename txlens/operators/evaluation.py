@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -48,9 +48,15 @@ def epoch_f1(eval_logits: DataFrame) -> DataFrame:
     return f1_scores(evaluated_rows(eval_logits), EPOCH)
 
 
-def epoch_metrics(eval_logits: DataFrame, metrics: Mapping[str, Metric] = DEFAULT_METRICS) -> DataFrame:
-    """The caller's metrics per run and epoch; weighted F1 by default. They see ``evaluated_rows``."""
-    return measure(evaluated_rows(eval_logits), EPOCH, metrics)
+def epoch_metrics(
+    eval_logits: DataFrame, metrics: Mapping[str, Metric] = DEFAULT_METRICS, without: Sequence[str] = ()
+) -> DataFrame:
+    """The caller's metrics per run and epoch; weighted F1 by default. They see ``evaluated_rows``.
+
+    For several metrics those rows are computed and stored once, ``without`` the columns that none needs.
+    """
+    rows = evaluated_rows(eval_logits)
+    return measure(materialise(rows.drop(*without)) if len(metrics) > 1 else rows, EPOCH, metrics)
 
 
 def confusion_matrix(eval_logits: DataFrame, run_labels: DataFrame) -> DataFrame:

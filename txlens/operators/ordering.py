@@ -30,8 +30,12 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "row_no") -> DataFrame:
     """Number the rows from 1 in an order without ties."""
-    sliced = sorted_slices(rows, order)
-    return sliced.join(_offsets(sliced), "slice").select(*rows.columns, F.expr("rows_before + place").alias(name))
+    return number_slices(sorted_slices(rows, order), name).select(*rows.columns, name)
+
+
+def number_slices(sliced: DataFrame, name: str = "row_no") -> DataFrame:
+    """Number the rows of ``sorted_slices`` from 1. No row moves, so each slice stays one sorted partition."""
+    return sliced.join(_offsets(sliced), "slice").select(*sliced.columns, F.expr("rows_before + place").alias(name))
 
 
 def shuffle_rows(rows: DataFrame, seed: int = DEFAULT_SEED, name: str = "row_no") -> DataFrame:

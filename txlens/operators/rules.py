@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txlens.functions.labels import is_unlabelled
 from txlens.functions.text import distinct_words, text_key
 from txlens.operators.decisions import standing_decisions, with_decided_label
-from txlens.operators.partitioning import HotKeys
+from txlens.operators.partitioning import HotKeys, broadcast_if_small
 
 
 def propose_label_rules(
@@ -78,10 +80,19 @@ def conflicting_labels(labelled: DataFrame) -> DataFrame:
 def frequent_words(examples: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The words held by at least ``min_share`` of the examples, and how many ``transactions`` hold each.
 
-    The counts are exact: map-side sums shrink the frequent words as well as a sketch would, and faster.
+    The counts are exact. A word that reaches the share overall reaches it in some batch of rows, so a first
+    pass lists those words, and only they are counted. Reference numbers are never shuffled.
     """
+
+    def frequent_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, counts = batch["words"].flatten().value_counts().flatten()
+            yield pa.record_batch({"word": words.filter(counts.to_numpy() >= int(min_share * len(batch)))})
+
+    held = examples.select(distinct_words().alias("words"))
     return (
-        examples.select(F.explode(distinct_words()).alias("word"))
+        held.select(F.explode_outer("words").alias("word"))
+        .join(broadcast_if_small(held.mapInArrow(frequent_in_batch, "word string").distinct()), "word", "left_semi")
         .groupBy("word")
         .agg(F.count("*").alias("transactions"))
         .where(_reaches_share(F.col("transactions"), examples.agg(F.count("*")).scalar(), min_share))

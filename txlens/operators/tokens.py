@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txlens.functions.wordpiece import UNKNOWN, WordPiece
-from txlens.operators.ordering import number_rows
-from txlens.session import shuffle_partitions
+from txlens.operators.ordering import number_slices, sorted_slices
+from txlens.sources.scratch import materialise
 
 
 def tokenize(examples: DataFrame, wordpiece: WordPiece) -> DataFrame:
@@ -37,15 +41,42 @@ def pad_to_multiple(examples: DataFrame, wordpiece: WordPiece, multiple: int = 8
 
 
 def pad_batches(examples: DataFrame, wordpiece: WordPiece, batch_size: int = 1000) -> DataFrame:
-    """Form numbered batches in ``tx_id`` order, and pad each to the ``width`` of its longest row."""
+    """Form numbered batches in ``tx_id`` order, and pad each to the ``width`` of its longest row.
+
+    The rows are shuffled once, to sort them. A batch's width is then found where its rows lie. Only the
+    batches that straddle two slices are measured beforehand.
+    """
     if batch_size < 1:
         raise ValueError(f"batch_size must be at least 1, got {batch_size}")
-    batched = number_rows(examples, ["tx_id"]).withColumn("batch_no", F.expr(f"(row_no - 1) div {batch_size}"))
-    width = F.max(F.size("input_ids")).over(Window.partitionBy("batch_no"))
-    # Padding multiplies the rows' size after the shuffle, so Spark must not merge partitions that look small.
-    partitions = shuffle_partitions(examples.sparkSession)
-    tokenized = with_input_ids(batched.drop("row_no"), wordpiece).repartition(partitions, "batch_no")
-    return tokenized.withColumn("width", width).withColumns(wordpiece.padding())
+    numbered = number_slices(sorted_slices(examples, ["tx_id"]))
+    batched = numbered.withColumn("batch_no", F.expr(f"(row_no - 1) div {batch_size}"))
+    # At most one batch per slice, and the number of slices is a setting.
+    straddling = F.broadcast(batched.where("place = 1 AND row_no > 1").select("batch_no"))
+    shared = with_input_ids(batched.join(straddling, "batch_no", "left_semi"), wordpiece)
+    widths = F.broadcast(materialise(shared.groupBy("batch_no").agg(F.max(F.size("input_ids")).alias("width"))))
+    rows = with_input_ids(batched.join(widths, "batch_no", "left"), wordpiece).select(
+        *examples.columns, "batch_no", "input_ids", F.greatest("width", F.size("input_ids")).alias("width")
+    )
+    return rows.mapInArrow(_widest_per_batch, rows.schema).withColumns(wordpiece.padding())
+
+
+def _widest_per_batch(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each run of rows with one ``batch_no`` its largest ``width``. An open run waits for the next part."""
+
+    def widened(rows: pa.RecordBatch) -> pa.RecordBatch:
+        _, starts, sizes = np.unique(rows["batch_no"], return_index=True, return_counts=True)
+        widths = np.repeat(np.maximum.reduceat(rows["width"].to_numpy(), starts), sizes)
+        return rows.set_column(rows.schema.get_field_index("width"), "width", pa.array(widths)).cast(rows.schema)
+
+    waiting = []
+    for part in parts:
+        rows = pa.concat_batches([*waiting, part])
+        numbers = rows["batch_no"].to_numpy()
+        closed = np.searchsorted(numbers, numbers[-1])
+        waiting = [rows.slice(closed)]
+        if closed:
+            yield widened(rows.slice(0, closed))
+    yield from map(widened, waiting)
 
 
 def vocabulary_coverage(examples: DataFrame, wordpiece: WordPiece) -> DataFrame:

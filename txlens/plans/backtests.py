@@ -48,14 +48,18 @@ def forward_test(spark: SparkSession, source: Source, folder: str, months: int =
     """Predict each of the latest ``months`` with a model of all rows dated before it.
 
     Stores the predictions as ``folder/month_predictions`` and each month's score as
-    ``folder/month_metrics``. A month with nothing before it has null predictions.
+    ``folder/month_metrics``. A month with nothing before it has null predictions, and a table without
+    a dated, labelled row has none.
     """
     transactions = TRANSACTIONS.read(spark, source, ("tx_id", "tx_date", "rule_based_label", "description"))
     examples = as_examples(transactions.where(is_labelled() & F.isnotnull("tx_date")), month_of())
     latest = [month for (month,) in examples.select("month").distinct().orderBy(F.desc("month")).take(months + 1)]
+    if not latest:
+        nothing = examples.select("tx_id", timebucket(), "label_string", F.expr("string(NULL) AS predicted_label"))
+        return _store_with_scores(nothing, f"{folder}/month", "timebucket")
     labels = sorted(class_names(examples))
     # All months before the first test month form one period.
-    first_period = F.lit(min(latest, default=None))
+    first_period = F.lit(min(latest))
     periods = examples.withColumn("period", F.greatest("month", first_period))
     counts = WordCounts.of(use_all_cores(periods), labels, by=["period"])
 

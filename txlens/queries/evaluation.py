@@ -18,7 +18,8 @@ WEIGHTED_F1_SQL = f"WITH {EVALUATED} SELECT * FROM epochs"
 def custom_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, macro F1 and loss for every run and epoch, plugged in as any other metric would be."""
     chosen = {"accuracy": metrics.accuracy, "macro_f1": metrics.macro_f1, "loss": metrics.mean_loss}
-    return evaluation.epoch_metrics(EVAL_LOGITS.load(spark, data_dir), chosen)
+    outputs = EVAL_LOGITS.load(spark, data_dir)
+    return evaluation.epoch_metrics(outputs, chosen, without=("tx_id", "logits", "score", "gap"))
 
 
 CUSTOM_METRICS_SQL = f"""

@@ -191,8 +191,8 @@ def apply_label_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the proposed keyword rules: the label that each pending row would get, and by which word."""
     transactions, clicks = _transactions_and_decisions(spark, data_dir)
     proposed = rules.propose_label_rules(transactions, clicks)
-    matched = rules.apply_label_rules(unlabelled_examples(transactions), proposed)
-    return decisions.pending(matched, decisions.standing_decisions(transactions, clicks))
+    undecided = decisions.pending(unlabelled_examples(transactions), decisions.standing_decisions(transactions, clicks))
+    return rules.apply_label_rules(undecided, proposed)
 
 
 APPLY_LABEL_RULES_SQL = f"""

@@ -24,10 +24,11 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """The name and the columns of an input."""
+    """The name and the columns of an input. Only the jobs that read an ``optional`` column demand it."""
 
     name: str
     columns: dict[str, T.DataType]
+    optional: tuple[str, ...] = ()
 
     @property
     def schema(self) -> T.StructType:
@@ -50,7 +51,7 @@ class Table:
         rows = open_source(spark, source)
         found = {field.name.lower(): field.dataType for field in rows.schema}
         conversions = {}
-        for name in required or self.columns:
+        for name in required or [name for name in self.columns if name in found or name not in self.optional]:
             if name not in found:
                 raise SchemaError(f"{self.name}: column '{name}' is missing")
             declared, actual = self.columns[name].simpleString(), found[name].simpleString()
@@ -84,7 +85,9 @@ def _conversion(name: str, actual: T.DataType, declared: T.DataType) -> Column |
             return column
         case T.DecimalType(), T.NumericType():
             # Through text, so that a float keeps the digits it prints as. Only totals are cut to cents.
-            return column.cast("string").try_cast("decimal(28,8)")
+            printed = column.cast("string")
+            refusal = F.raise_error(F.concat(F.lit(f"column '{name}' holds "), printed, F.lit(", which is no amount")))
+            return F.when(column.isNotNull(), F.coalesce(printed.try_cast("decimal(28,8)"), refusal))
         case T.IntegralType(), T.IntegralType():
             return column.cast(declared)
         case T.ArrayType(), T.ArrayType(elementType=T.NumericType()):
@@ -106,6 +109,7 @@ TRANSACTIONS = Table(
         "account_id": _BIGINT,
         "loaded_at": _MOMENT,
     },
+    optional=("tx_id", "account_id", "loaded_at"),
 )
 DECISIONS = Table(
     "review_decisions",
@@ -117,6 +121,7 @@ EVAL_LOGITS = Table(
 SCORING_LOGITS = Table("scoring_logits", {"tx_id": _TEXT, "run_id": _BIGINT, "logits": _LOGITS})
 RUN_LABELS = Table("run_labels", {"run_id": _BIGINT, "label_id": _INT, "label_string": _TEXT})
 VOCABULARY = Table("wordpiece_vocab", {"token_id": _BIGINT, "token": _TEXT})
+PRETRAINED_MODELS = Table("pretrained_models", {"kind": _TEXT, "model_file": T.BinaryType()})
 EXAMPLES = Table("examples", {"tx_id": _TEXT, "label_string": _TEXT, "text": _TEXT})
 
 
