@@ -7,7 +7,7 @@ import pytest
 from tests.support import Stop, assert_same_rows, decision, frame, select, stop_before_commit, stored, transaction
 from txlens.models import naive_bayes
 from txlens.plans import labelling, review
-from txlens.queries import learning
+from txlens.queries import learning, streams
 from txlens.queries.datasets import UNLABELLED_SNAPSHOT_SQL
 from txlens.queries.review import RELABELLED_ROWS_SQL, REVIEWED_EXAMPLES_SQL
 from txlens.sources.stored import StoredTable
@@ -30,6 +30,13 @@ def test_suggestions_mostly_agree_with_decisions_that_the_job_never_saw(spark, m
     assert sum(agreed) >= 0.75 * len(agreed)
 
 
+def test_streamed_suggestions_mostly_agree_with_those_decisions_too(spark, medium_dir):
+    suggested = dict(streams.stream_suggest_categories(spark, medium_dir).select("tx_id", "suggested_label").collect())
+    latest = "SELECT tx_id, arg_max_null(label_string, decision_seq) FROM review_decisions GROUP BY tx_id"
+    agreed = [suggested[tx_id] == label for tx_id, label in select(medium_dir, latest) if tx_id in suggested]
+    assert sum(agreed) >= 0.7 * len(agreed)
+
+
 def test_a_saved_model_is_used_without_training(spark, tmp_path, folder):
     model_path = str(tmp_path / "model")
     naive_bayes.fit(frame(spark, EXAMPLES, [("t1", "Pets", "vet")]), ["Pets"]).save(model_path)
