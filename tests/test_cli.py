@@ -4,8 +4,9 @@ import pytest
 
 from tests.support import assert_matches_sql, stored
 from txlens import cli
+from txlens.plans.importing import IMPORTED_COLUMNS
 from txlens.queries.evaluation import BEST_EPOCH_SQL
-from txlens.sources.tables import TRANSACTIONS
+from txlens.sources.tables import TRANSACTIONS, VOCABULARY
 
 
 @pytest.fixture(autouse=True)
@@ -40,3 +41,18 @@ def test_positional_numbers_and_lists_keep_their_types():
 def test_a_stream_runs_until_it_has_caught_up(spark, awkward_dir, folder):
     cli.main(["stream-spend", TRANSACTIONS.path_in(awkward_dir), folder, "--max-files", "1"])
     assert not stored(spark, f"{folder}/report").isEmpty()
+
+
+def test_a_table_without_ids_is_imported_charted_labelled_and_reviewed(spark, awkward_dir, folder, capsys):
+    TRANSACTIONS.load(spark, awkward_dir).select(*IMPORTED_COLUMNS).createOrReplaceTempView("plain")
+    table, decisions, work, chart = (f"{folder}/{name}" for name in ("table", "decisions", "work", "chart"))
+    cli.main(["chart", "plain", chart, "--categories", "Fuel", "Utilities"])
+    cli.main(["chart", "plain", chart, "--categories", "Fuel"])
+    assert [series.category for series in spark.read.parquet(chart).collect()] == ["Fuel"]
+    cli.main(["import", "plain", table])
+    cli.main(["start-review", decisions])
+    cli.main(["label", table, decisions, work, "--vocabulary", VOCABULARY.path_in(awkward_dir)])
+    capsys.readouterr()
+    cli.main(["next", decisions, work, "--count", "1"])
+    first, printed = stored(spark, f"{work}/queue").where("queue_no = 1").first(), capsys.readouterr().out
+    assert first.tx_id in printed and "pieces" in printed and f"[{', '.join(first.pieces)}"[:20] in printed

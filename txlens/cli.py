@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txlens.plans import (
     backtests,
     datasets,
+    importing,
     labelling,
     publishing,
     reports,
@@ -46,8 +47,10 @@ def show_table(spark: SparkSession, source: Source) -> DataFrame:
 
 
 JOBS: dict[str, Callable] = {
+    "import": importing.import_transactions,
     "check": validation.check_transactions,
     "report": reports.spend_report,
+    "chart": reports.export_spend_chart,
     "account-reports": reports.store_account_reports,
     "account-report": reports.read_account_report,
     "add-load": reports.apply_spend_increment,
@@ -64,11 +67,12 @@ JOBS: dict[str, Callable] = {
     "record-run": runs.record_run,
     "cross-validate": backtests.cross_validate,
     "forward-test": backtests.forward_test,
-    "finetune": transformers.finetune_transformer_head,
+    "train-head": transformers.train_encoder_head,
     "score-transformer": transformers.score_with_transformer,
     "suggest": labelling.suggest_categories,
     "cluster": labelling.cluster_unlabelled,
     "label": labelling.assisted_labelling,
+    "session": labelling.start_review_session,
     "start-review": review.start_review,
     "queue": review.build_review_queue,
     "next": review.resume_review,

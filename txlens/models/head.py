@@ -1,120 +1,70 @@
-"""A classification layer over an encoder's embeddings, trained with data-parallel AdamW.
-
-In each epoch the rows are dealt at random into shards of bounded size. Every shard runs mini-batch AdamW
-from the same weights, and Spark averages the results (iterative parameter mixing; McDonald, Hall and
-Mann, 2010). The result depends on the seed, but not on the cluster or on how the input is partitioned.
-"""
+"""A classification layer on the embeddings of a frozen encoder, fitted by MLlib over all rows."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.functions.draws import draw
 from txlens.functions.vectors import as_lists
 from txlens.models.categoriser import classification, require_examples, with_label_ids
-from txlens.sources.stored import StoredTable
-
-EPOCHS = 5
-SHARD_ROWS = 25_000
+from txlens.models.lbfgs import ConvergenceError
+from txlens.sources.stored import Notes, StoredTable
 
-# Adam's usual decay rates for its two moments, and the constant that keeps it from dividing by zero.
-FIRST_DECAY, SECOND_DECAY, EPSILON = 0.9, 0.999, 1e-8
-
-
-@dataclass(frozen=True)
-class Schedule:
-    """The optimiser's settings."""
-
-    batch_size: int = 16
-    learning_rate: float = 2e-5
-    weight_decay: float = 0.01
+WEIGHT_DECAY = 0.01
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 500
 
 
 @dataclass(frozen=True)
 class Head:
-    """``weights`` has a column per label, and a row per embedding dimension and a last one for the bias."""
+    """One row of ``weights`` per label: a weight for each entry of the embedding, then the intercept."""
 
     labels: Sequence[str]
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, labels: Sequence[str], train: DataFrame) -> Head:
-        """Zero weights, sized for the labels and for the training rows' ``embedding``."""
-        first_rows = train.select("embedding").take(1)
-        require_examples(first_rows)
-        return cls(labels, np.zeros((len(first_rows[0].embedding) + 1, len(labels))))
-
-    def with_logits(self, rows: DataFrame, name: str = "logits") -> DataFrame:
-        """Replace ``embedding`` with the raw output: one unnormalised score per label."""
+    def fit(cls, embedded: DataFrame, labels: Sequence[str], weight_decay: float = WEIGHT_DECAY) -> Head:
+        """Multinomial logistic regression from ``embedding`` to ``label_string``, run until it converges."""
+        require_examples(embedded.select("label_string").take(1))
+        # Without the number of classes, MLlib would leave out the last ones if they have no training row.
+        classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
+        instances = with_label_ids(embedded, labels).select(
+            array_to_vector("embedding").alias("features"), F.expr("double(label_id)").alias("label", metadata=classes)
+        )
+        learner = LogisticRegression(family="multinomial", regParam=weight_decay, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
+        fitted = learner.fit(instances)
+        if fitted.summary.totalIterations >= MAX_ITERATIONS:
+            raise ConvergenceError(f"the classification layer has not settled in {MAX_ITERATIONS} iterations")
+        # Where all rows have one class, its intercept is infinite.
+        intercepts = np.nan_to_num(fitted.interceptVector.toArray(), posinf=1e3)
+        return cls(labels, np.column_stack([fitted.coefficientMatrix.toArray(), intercepts]))
+
+    def classify(self, embedded: DataFrame) -> DataFrame:
+        """Replace ``embedding`` with ``classification``: the likeliest ``label`` and its ``score``."""
         weights = self.weights
 
         @F.arrow_udf("array<double>")
         def apply_head(embeddings: pa.Array) -> pa.Array:
-            return as_lists(_with_bias(embeddings) @ weights)
-
-        return rows.withColumn(name, apply_head("embedding")).drop("embedding")
+            matrix = embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
+            return as_lists(matrix @ weights[:, :-1].T + weights[:, -1])
 
-    def classify(self, rows: DataFrame) -> DataFrame:
-        """Replace ``embedding`` with a ``classification``."""
-        return self.with_logits(rows, "_logits").select("*", classification("_logits", self.labels)).drop("_logits")
+        outputs = embedded.withColumn("_logits", apply_head("embedding"))
+        return outputs.select(*embedded.drop("embedding").columns, classification("_logits", self.labels))
 
-    def after_epoch(self, train: DataFrame, rows: int, schedule: Schedule, seed: int, epoch: int) -> Head:
-        """The head after one more pass over the ``rows`` examples of ``train``."""
-        weights = self.weights
-
-        def train_shard(shard: pa.Table) -> pa.Table:
-            shard = shard.sort_by("draw")
-            inputs = _with_bias(shard["embedding"].combine_chunks())
-            trained = _adamw(weights, inputs, shard["label_id"].to_numpy(), schedule)
-            return pa.table({"cell": np.arange(trained.size), "part": trained.ravel() * len(shard) / rows})
-
-        cells = (
-            with_label_ids(train, self.labels)
-            .select("label_id", "embedding", draw(f"epoch-{epoch}", seed).alias("draw"))
-            .groupBy(F.pmod("draw", math.ceil(rows / SHARD_ROWS)))
-            .applyInArrow(train_shard, "cell bigint, part double")
-            .groupBy("cell")
-            .agg(F.sum("part").alias("weight"))
-        )
-        return Head(self.labels, cells.toArrow().sort_by("cell")["weight"].to_numpy().reshape(weights.shape))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store one row per class: its entry of the label index and its weights."""
-        classes = {"label_id": range(len(self.labels)), "label_string": self.labels, "weights": list(self.weights.T)}
-        StoredTable(spark, path).replace(spark.createDataFrame(pa.table(classes)).coalesce(1))
+    def save(self, spark: SparkSession, path: str, notes: Notes | None = None) -> None:
+        """Store one row per label, as a new version."""
+        table = pa.table({"label_id": range(len(self.labels)), "label": self.labels, "weights": list(self.weights)})
+        StoredTable(spark, path).replace(spark.createDataFrame(table).coalesce(1), notes=notes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Head:
-        """Load the head that ``save`` stored."""
-        classes = sorted(StoredTable(spark, path).read().collect())
-        return cls([row.label_string for row in classes], np.array([row.weights for row in classes]).T)
-
-
-def _with_bias(embeddings: pa.ListArray) -> np.ndarray:
-    values = embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
-    return np.hstack([values, np.ones((len(values), 1), values.dtype)])
-
-
-def _adamw(start: np.ndarray, inputs: np.ndarray, label_ids: np.ndarray, schedule: Schedule) -> np.ndarray:
-    """One pass over a shard. The decay is decoupled from the gradient and spares the bias."""
-    weights, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
-    for step, first in enumerate(range(0, len(inputs), schedule.batch_size), start=1):
-        batch = slice(first, first + schedule.batch_size)
-        scores = inputs[batch] @ weights
-        errors = np.exp(scores - scores.max(axis=1, keepdims=True))
-        errors /= errors.sum(axis=1, keepdims=True)
-        errors[np.arange(len(errors)), label_ids[batch]] -= 1
-        gradient = inputs[batch].T @ errors / len(errors)
-        mean += (1 - FIRST_DECAY) * (gradient - mean)
-        square += (1 - SECOND_DECAY) * (gradient**2 - square)
-        direction = mean / (1 - FIRST_DECAY**step) / (np.sqrt(square / (1 - SECOND_DECAY**step)) + EPSILON)
-        weights[:-1] *= 1 - schedule.learning_rate * schedule.weight_decay
-        weights -= schedule.learning_rate * direction
-    return weights
+        """The current saved head."""
+        rows = sorted(StoredTable(spark, path).read().collect())
+        return cls([row.label for row in rows], np.array([row.weights for row in rows]))

@@ -12,30 +12,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.functions.vectors import as_lists
-from txlens.functions.wordpiece import PAD, WordPiece
+from txlens.functions.wordpiece import END, PAD, START, WordPiece
 from txlens.sources.files import Location
 
 MAX_MODEL_BYTES = 2**30
 BATCH_SIZE = 64
 
+# A file's path, or its content.
+ModelFile = str | bytes
+
 
 class OnnxTransformer:
     """A model that takes ``input_ids`` and ``attention_mask``, with the vocabulary it was trained on.
 
-    Its first output is used: a classifier's logits, or an encoder's states, of which the start token's
-    stands for the text. Every task gets a copy of the model, so its size is checked.
+    A token's input id is its rank by ``token_id``. The model's first output is used: a classifier's logits,
+    or an encoder's states, whose mean stands for the text. Every task gets a copy, so its size is checked.
     """
 
-    def __init__(self, spark: SparkSession, path: str, wordpiece: WordPiece, batch_size: int = BATCH_SIZE):
-        file = Location(spark, path)
-        if file.size() > MAX_MODEL_BYTES:
-            raise ValueError(f"{file.uri} is larger than the {MAX_MODEL_BYTES} bytes that a task can load")
-        content = file.read()
+    def __init__(self, spark: SparkSession, model: ModelFile, vocabulary: DataFrame, batch_size: int = BATCH_SIZE):
+        file = Location(spark, model) if isinstance(model, str) else None
+        if (file.size() if file else len(model)) > MAX_MODEL_BYTES:
+            raise ValueError(f"the model is larger than the {MAX_MODEL_BYTES} bytes that a task can load")
+        content = file.read() if file else bytes(model)
+        token_ids = WordPiece.from_table(vocabulary).token_ids
         self.digest = hashlib.sha256(content).hexdigest()
         self._shared = spark.sparkContext.broadcast(content)
-        self._wordpiece = wordpiece
+        self._wordpiece = WordPiece(spark, {token: n for n, token in enumerate(sorted(token_ids, key=token_ids.get))})
         self._batch_size = batch_size
 
+    def require_logits(self, classes: int) -> None:
+        """Fail unless the model gives one logit per class, which a run on the empty text shows."""
+        ids = np.array([[self._wordpiece.token_ids[START], self._wordpiece.token_ids[END]]])
+        shape = _run(_open_session(self._shared.value), ids, np.ones_like(ids)).shape[1:]
+        if shape != (classes,):
+            raise ValueError(f"expected a classifier with {classes} logits per text, but the output has shape {shape}")
+
     def run(self, examples: DataFrame, name: str) -> DataFrame:
         """Add the model's output for each ``text``, as an array column.
 
@@ -74,7 +85,11 @@ def run_by_length(session: Any, input_ids: pa.ListArray, pad_id: int, batch_size
         mask = np.arange(lengths[rows].max()) < lengths[rows, None]
         ids = np.full(mask.shape, pad_id, np.int64)
         ids[mask] = input_ids.take(rows).flatten().to_numpy()
-        feed = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
-        output = session.run(None, {wanted.name: feed[wanted.name] for wanted in session.get_inputs()})[0]
-        outputs.append(output[:, 0].copy() if output.ndim == 3 else output)
+        output = _run(session, ids, mask.astype(np.int64))
+        outputs.append(output.mean(axis=1, where=mask[:, :, None]) if output.ndim == 3 else output)
     return np.vstack(outputs).astype(np.float32)[np.argsort(order)]
+
+
+def _run(session: Any, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    feed = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
+    return session.run(None, {wanted.name: feed[wanted.name] for wanted in session.get_inputs()})[0]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,12 +17,12 @@ from txlens.operators.ordering import number_rows
 from txlens.operators.partitioning import HotKeys, broadcast_if_small
 
 
-def review_queue(undecided: DataFrame, wordpiece: WordPiece | None = None) -> DataFrame:
+def review_queue(undecided: DataFrame, wordpiece: WordPiece | None = None, also: Sequence[str] = ()) -> DataFrame:
     """Number undecided ``(tx_id, text, suggested_label)`` rows in table order, as ``queue_no``.
 
-    With a vocabulary, ``pieces`` shows each text as a subword model reads it.
+    With a vocabulary, ``pieces`` shows each text as a subword model reads it. ``also`` names more columns to keep.
     """
-    queue = number_rows(undecided.select("tx_id", "text", "suggested_label"), ["tx_id"], "queue_no")
+    queue = number_rows(undecided.select("tx_id", "text", "suggested_label", *also), ["tx_id"], "queue_no")
     return queue.withColumn("pieces", wordpiece.pieces()) if wordpiece else queue
 
 

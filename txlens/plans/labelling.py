@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.functions.draws import DEFAULT_SEED
+from txlens.functions.wordpiece import WordPiece
 from txlens.models import topics
 from txlens.models.categoriser import Categoriser, unpack
 from txlens.operators import backlog
 from txlens.operators.decisions import Choices, apply_decisions, relabelled
 from txlens.operators.examples import unlabelled_examples
 from txlens.operators.partitioning import use_all_cores
+from txlens.plans.importing import import_transactions
+from txlens.plans.review import start_review
 from txlens.plans.snapshots import labelled_snapshot, unlabelled_snapshot
 from txlens.plans.training import DEFAULT_FAMILY, train_categoriser
 from txlens.session import side_by_side
 from txlens.sources.stored import StoredTable
-from txlens.sources.tables import Source, read_decisions, read_descriptions
+from txlens.sources.tables import VOCABULARY, Source, read_decisions, read_descriptions
 
 
 def suggest_categories(
@@ -41,12 +44,14 @@ def assisted_labelling(
     folder: str,
     seed: int = DEFAULT_SEED,
     family: str = DEFAULT_FAMILY,
+    vocabulary: Source | None = None,
 ) -> DataFrame:
     """The whole workflow: extract, train, evaluate, score the unlabelled rows and apply the decisions.
 
     Each stage is a table in ``folder``: labelled, unlabelled, model, metrics, scored, choices, reviewed,
     queue, relabelled and rejected_decisions. A rerun reuses the finished stages. Another seed or family
     redoes them from the model on, and new decisions redo only the last five. Returns the reviewed rows.
+    With a subword ``vocabulary``, the queue also shows each text's pieces.
     """
     transactions = read_descriptions(spark, source)
     clicks = read_decisions(spark, decisions)
@@ -54,13 +59,17 @@ def assisted_labelling(
     model = train_categoriser(spark, transactions, folder, seed, family=family).model
     scored = _score(spark, model, transactions, folder)
     choices = Choices(labelled_snapshot(spark, transactions, folder))
-    inputs = {"model": model.origin, "decisions": _fingerprint(clicks)}
+    inputs = {"model": model.origin, "decisions": _fingerprint(clicks, "tx_id", "label_string", "decision_seq")}
+    wordpiece = None
+    if vocabulary is not None:
+        tokens = VOCABULARY.read(spark, vocabulary)
+        wordpiece, inputs["vocabulary"] = WordPiece.from_table(tokens), _fingerprint(tokens, "token")
 
     reviewed = StoredTable(spark, f"{folder}/reviewed").build_once(
         lambda: apply_decisions(scored, choices.standing(clicks)), notes=inputs
     )
     outputs = {
-        "queue": lambda: backlog.review_queue(unpack(reviewed.where("NOT reviewed"))),
+        "queue": lambda: backlog.review_queue(unpack(reviewed.where("NOT reviewed")), wordpiece, also=["score"]),
         "choices": lambda: choices.labels,
         "relabelled": lambda: relabelled(reviewed),
         "rejected_decisions": lambda: choices.rejected(clicks),
@@ -73,6 +82,20 @@ def assisted_labelling(
     return reviewed
 
 
+def start_review_session(
+    spark: SparkSession, source: Source, vocabulary: Source, folder: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """From a table of only labels and descriptions to a ready review. Returns the queue.
+
+    The rows get ids in ``folder/transactions``, which a rerun keeps, and go through ``assisted_labelling``.
+    Review them with ``resume_review`` and ``record_decisions`` on ``folder/decisions``.
+    """
+    transactions = import_transactions(spark, source, f"{folder}/transactions", ("description", "rule_based_label"))
+    decisions = start_review(spark, f"{folder}/decisions")
+    assisted_labelling(spark, transactions, decisions, folder, seed, vocabulary=vocabulary)
+    return StoredTable(spark, f"{folder}/queue").read()
+
+
 def cluster_unlabelled(spark: SparkSession, source: Source, folder: str, clusters: int = 50) -> DataFrame:
     """Group the unlabelled rows by topic, so that review can go topic by topic.
 
@@ -93,7 +116,6 @@ def _score(spark: SparkSession, model: Categoriser, source: Source, folder: str)
     )
 
 
-def _fingerprint(clicks: DataFrame) -> str:
-    """A value that changes when the decisions do, in whatever order they are stored."""
-    row_hash = F.xxhash64("tx_id", "label_string", "decision_seq")
-    return str(clicks.agg(F.sum(row_hash.cast("decimal(28,0)"))).first()[0])
+def _fingerprint(rows: DataFrame, *columns: str) -> str:
+    """A value that changes when the rows do, in whatever order they are stored."""
+    return str(rows.agg(F.sum(F.xxhash64(*columns).cast("decimal(28,0)"))).first()[0])

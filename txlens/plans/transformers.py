@@ -2,78 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.functions import logits
 from txlens.functions.draws import DEFAULT_SEED
-from txlens.functions.wordpiece import WordPiece
-from txlens.models.head import EPOCHS, Head, Schedule
-from txlens.models.pretrained import OnnxTransformer
+from txlens.models.categoriser import unpack
+from txlens.models.head import WEIGHT_DECAY, Head
+from txlens.models.pretrained import ModelFile, OnnxTransformer
 from txlens.operators.examples import decode_labels, newest_dictionary
-from txlens.operators.metrics import DEFAULT_METRICS, Metric
+from txlens.operators.metrics import label_f1_scores
 from txlens.operators.splits import TEST, TEST_SHARE, TRAIN, in_split
-from txlens.plans.holdout import Curve, Holdout
+from txlens.plans.holdout import Holdout
 from txlens.plans.snapshots import unlabelled_snapshot
 from txlens.sources.stored import StoredTable
 from txlens.sources.tables import RUN_LABELS, VOCABULARY, Source
 
 
 def score_with_transformer(
-    spark: SparkSession, model_path: str, source: Source, vocabulary: Source, run_labels: Source, folder: str
+    spark: SparkSession, model: ModelFile, source: Source, vocabulary: Source, run_labels: Source, folder: str
 ) -> DataFrame:
     """Classify the unlabelled snapshot with a fine-tuned model, as ``folder/transformer_scored``.
 
-    The newest run in ``run_labels`` names the model's outputs.
+    The newest run in ``run_labels`` names the model's outputs. A model that doesn't give exactly one logit
+    per name is rejected before any row is read.
     """
-    model = OnnxTransformer(spark, model_path, WordPiece.from_table(VOCABULARY.read(spark, vocabulary)))
+    classifier = OnnxTransformer(spark, model, VOCABULARY.read(spark, vocabulary))
     dictionary = newest_dictionary(RUN_LABELS.read(spark, run_labels))
+    classifier.require_logits(dictionary.count())
     examples = unlabelled_snapshot(spark, source, folder)
     top = {"label_id": logits.top_position(), "score": logits.top_probability()}
-    named = decode_labels(model.run(examples, "logits").withColumns(top), dictionary, name="label")
+    named = decode_labels(classifier.run(examples, "logits").withColumns(top), dictionary, name="label")
     scored = named.select(*examples.columns, F.struct("label", "score").alias("classification"))
-    return StoredTable(spark, f"{folder}/transformer_scored").replace(scored, notes={"model": model.digest})
+    return StoredTable(spark, f"{folder}/transformer_scored").replace(scored, notes={"model": classifier.digest})
 
 
-def finetune_transformer_head(
+def train_encoder_head(
     spark: SparkSession,
-    encoder_path: str,
+    model: ModelFile,
     source: Source,
     vocabulary: Source,
     folder: str,
-    epochs: int = EPOCHS,
-    batch_size: int = Schedule.batch_size,
-    learning_rate: float = Schedule.learning_rate,
-    weight_decay: float = Schedule.weight_decay,
+    weight_decay: float = WEIGHT_DECAY,
     seed: int = DEFAULT_SEED,
     test_share: float = TEST_SHARE,
-    *,
-    metrics: Mapping[str, Metric] = DEFAULT_METRICS,
 ) -> DataFrame:
-    """Fit a new classification layer on a pretrained encoder, and return the test weighted F1 per epoch.
+    """Fit a classification layer on a pretrained encoder, and classify the unlabelled snapshot with both.
 
-    The encoder's own weights stay frozen, so it runs over the texts only once, into ``folder/embeddings``.
-    Every epoch is saved, and a rerun goes on from the last finished one. Other ``metrics`` can be plugged in.
+    The encoder's own weights don't change, so it reads the labelled texts once, into ``folder/embeddings``.
+    The layer is saved as ``folder/head``, its test weighted F1 as ``folder/head_metrics`` and the returned
+    rows as ``folder/head_scored``. A rerun with the same settings reuses what is finished.
     """
-    encoder = OnnxTransformer(spark, encoder_path, WordPiece.from_table(VOCABULARY.read(spark, vocabulary)))
+    encoder = OnnxTransformer(spark, model, VOCABULARY.read(spark, vocabulary))
     holdout = Holdout(spark, source, folder, test_share, seed)
-    schedule = Schedule(batch_size, learning_rate, weight_decay)
-    curve = Curve(spark, folder, holdout, {"encoder": encoder.digest, **asdict(schedule)}, metrics)
+    inputs = {"encoder": encoder.digest, **holdout.settings}
     embedded = StoredTable(spark, f"{folder}/embeddings").build_once(
-        lambda: encoder.run(holdout.rows, "embedding").drop("text"),
-        partition_by=["split"],
-        notes={"encoder": encoder.digest, **holdout.settings},
+        lambda: encoder.run(holdout.rows, "embedding").drop("text"), ["split"], inputs
+    )
+    settings, head_path = {**inputs, "weight_decay": weight_decay}, f"{folder}/head"
+    if StoredTable(spark, head_path).notes() != settings:
+        Head.fit(embedded.where(in_split(TRAIN)), holdout.labels, weight_decay).save(spark, head_path, settings)
+    head = Head.load(spark, head_path)
+    tested = unpack(head.classify(embedded.where(in_split(TEST))), "predicted_label")
+    StoredTable(spark, f"{folder}/head_metrics").build_once(lambda: label_f1_scores(tested), notes=settings)
+    return StoredTable(spark, f"{folder}/head_scored").build_once(
+        lambda: head.classify(encoder.run(unlabelled_snapshot(spark, source, folder), "embedding")), notes=settings
     )
-    train, test = embedded.where(in_split(TRAIN)), embedded.where(in_split(TEST))
-    if curve.finished:
-        head = Head.load(spark, curve.model_path(curve.finished))
-    else:
-        head = Head.untrained(holdout.labels, train)
-    for epoch in range(curve.finished + 1, epochs + 1):
-        head = head.after_epoch(train, holdout.sizes["train_rows"], schedule, seed, epoch)
-        head.save(spark, curve.model_path(epoch))
-        curve.record(epoch, head.with_logits(test))
-    return curve.read()

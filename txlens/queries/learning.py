@@ -7,11 +7,12 @@ from txlens.functions import text
 from txlens.models import naive_bayes, semi_supervised, softmax
 from txlens.models.categoriser import label_at, unpack
 from txlens.operators.examples import class_names, labelled_examples, unlabelled_examples
+from txlens.operators.identity import copy_number
 from txlens.operators.partitioning import use_all_cores
-from txlens.plans import backtests, labelling, runs, training
+from txlens.plans import backtests, labelling, runs, training, transformers
 from txlens.queries.views import WORDS
 from txlens.sources.scratch import new_work_folder
-from txlens.sources.tables import DECISIONS, TRANSACTIONS
+from txlens.sources.tables import DECISIONS, PRETRAINED_MODELS, RUN_LABELS, TRANSACTIONS, VOCABULARY
 
 
 def train_categoriser(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +68,36 @@ def assisted_labelling(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpack(reviewed).select("tx_id", "label_string", "reviewed", "suggested_label", "score")
 
 
+def start_review_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From labels and descriptions alone, a queue with new ids, a fresh model's suggestions and tokens."""
+    queue = labelling.start_review_session(
+        spark, TRANSACTIONS.path_in(data_dir), VOCABULARY.path_in(data_dir), new_work_folder(spark, "session")
+    )
+    tokens = F.array_join("pieces", " ").alias("tokens")
+    return queue.select("tx_id", "queue_no", "text", copy_number(), tokens, "suggested_label", "score")
+
+
+def score_with_pretrained_categoriser(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supplied transformer classifier's label and probability for every unlabelled transaction."""
+    tables = (table.path_in(data_dir) for table in (TRANSACTIONS, VOCABULARY, RUN_LABELS))
+    model, folder = _model_file(spark, data_dir, "classifier"), new_work_folder(spark, "transformer")
+    return unpack(transformers.score_with_transformer(spark, model, *tables, folder))
+
+
+def train_encoder_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A suggestion for every unlabelled transaction, from a layer trained on the supplied frozen encoder."""
+    tables = (table.path_in(data_dir) for table in (TRANSACTIONS, VOCABULARY))
+    model, folder = _model_file(spark, data_dir, "encoder"), new_work_folder(spark, "head")
+    return unpack(transformers.train_encoder_head(spark, model, *tables, folder))
+
+
+def _model_file(spark: SparkSession, data_dir: str, kind: str) -> bytes:
+    found = PRETRAINED_MODELS.load(spark, data_dir).where(F.col("kind") == kind).take(2)
+    if len(found) != 1:
+        raise ValueError(f"{PRETRAINED_MODELS.name} must hold exactly one {kind}")
+    return found[0].model_file
+
+
 def cluster_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic, among at most 50, of every unlabelled transaction."""
     folder = new_work_folder(spark, "clusters")

@@ -1,5 +1,7 @@
 """Spend reports."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txlens.operators import estimates, reviewed_spend, spend
@@ -9,6 +11,8 @@ from txlens.queries.views import REPORT_ROWS, REVIEWED, SCORED, SPEND
 from txlens.sources.scratch import new_work_folder
 from txlens.sources.tables import DECISIONS, RUN_LABELS, SCORING_LOGITS, TRANSACTIONS
 
+CHART_CATEGORIES = ("Groceries", "Health/Pharmacy", "Income", "Other", "Travel")
+
 
 def monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signed total and the number of transactions per month for five everyday categories."""
@@ -42,6 +46,28 @@ FROM totals GROUP BY category
 """
 
 
+def export_spend_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of a chart of five categories, exported from the table's name in the catalog and read back."""
+    name = f"{TRANSACTIONS.name}_{uuid4().hex}"
+    spark.read.parquet(TRANSACTIONS.path_in(data_dir)).createTempView(name)
+    try:
+        series = reports.export_spend_chart(spark, name, new_work_folder(spark, "chart"), CHART_CATEGORIES)
+    finally:
+        spark.catalog.dropTempView(name)
+    points = series.selectExpr("category", "posexplode(points) AS (place, point)")
+    return points.selectExpr("category", "place + 1 AS point_no", "point.*")
+
+
+EXPORT_SPEND_CHART_SQL = f"""
+WITH totals AS (
+    SELECT rule_based_label AS category, strftime(tx_date, '%Y-%m') AS timebucket, {SPEND}
+    FROM bank_transactions WHERE rule_based_label IN {CHART_CATEGORIES} GROUP BY ALL)
+SELECT category, (row_number() OVER (PARTITION BY category ORDER BY timebucket DESC NULLS LAST))::INTEGER AS point_no,
+       timebucket, amount
+FROM totals
+"""
+
+
 def account_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's spend report, stored so that a dashboard can read one account's rows."""
     path = new_work_folder(spark, "account-reports")
