@@ -27,6 +27,9 @@ COMMON_WORDS = (
     "secret server service session setting string test this token true type undefined update user value with your"
 ).split()
 
+# The prefixes with which some services mark their access tokens.
+TOKEN_PREFIXES = ("AIza", "AKIA", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-")
+
 _SECRET_NAMES = "key|token|secret|passw|pwd|credential|auth|bearer|://[^/]*:$"
 _HARMLESS_NAMES = r"sha\d*\b|md5|hash|commit|checksum|digest|etag|revision|version|uuid|[\W_]id\b|public"
 _EXAMPLE_WORDS = r"example|sample|dummy|fake|placeholder|e\.g\."
@@ -62,7 +65,7 @@ def findings(values: Column, gaps: Column) -> Column:
 
 
 def features(finding: Column, path: Column, dictionary: Sequence[str]) -> Column:
-    """The numbers that describe a finding: its length, transitions, dictionary coverage, path and neighbours."""
+    """The numbers that describe a finding: length, transitions, dictionary coverage, prefix, path, neighbours."""
     value, length = finding.value, F.length(finding.value)
     before, after = (F.lower(F.coalesce(side, F.lit(""))) for side in (finding.before, finding.after))
     name, path = F.regexp_extract(before, r"\S+\W*$", 0), F.lower(F.coalesce(path, F.lit("")))
@@ -79,6 +82,7 @@ def features(finding: Column, path: Column, dictionary: Sequence[str]) -> Column
         share(r"(.)(?=\1)"),
         share(r"[^A-Za-z0-9]"),
         _coverage(F.lower(value), dictionary) / length,
+        value.rlike(f"^(?:{'|'.join(TOKEN_PREFIXES)})"),
         path.rlike(r"test|example|sample|fixture|mock|\bdocs?\b|readme|\.lock"),
         path.rlike(r"\.env|conf|secret|credential|setting|\.pem|\.key"),
         name.rlike(_SECRET_NAMES),

@@ -12,13 +12,11 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.llm.secret_features import COMMON_WORDS, CONTEXT_CHARS
+from txlens.llm.secret_features import COMMON_WORDS, CONTEXT_CHARS, TOKEN_PREFIXES
 
 SECRET_NAMES = ("api_key", "apikey", "auth_token", "client_secret", "credential", "password", "pwd", "secret", "token")
 HARMLESS_NAMES = ("checksum", "commit", "digest", "etag", "md5", "public_key", "request_id", "sha256", "uuid")
 NEUTRAL_NAMES = ("class", "date", "file", "host", "name", "note", "title", "url", "value")
-# The prefixes with which some services mark their access tokens.
-TOKEN_PREFIXES = ("AIza", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-")
 PATHS = ("", "forum", "web", "src/app.py", "deploy/run.sh", ".env", "config/prod.yaml")
 EXAMPLE_PATHS = ("README.md", "docs/setup.md", "examples/demo.py", "tests/fixtures.py")
 
@@ -39,7 +37,9 @@ class _Draws:
         return self._repeated(f"substr('{alphabet}', 1 + {self._below(len(alphabet), 'at')}, 1)", fewest, most, "''")
 
     def words(self, fewest: int, most: int, separators: Sequence[str] = ("",), case: str = "lower") -> str:
-        word = f"{case}(words[{self._below('size(words)', 'at')}])"
+        word = f"words[{self._below('size(words)', 'at')}]"
+        # Real identifiers also hold abbreviations, which no dictionary has.
+        word = f"{case}(if({self._below(3, 'at')} = 0, left({word}, 3), {word}))"
         return self._repeated(word, fewest, most, self.text(*separators))
 
     def either_case(self, expression: str) -> str:
