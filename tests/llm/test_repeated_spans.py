@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import prose, stored, texts_table
-from txlens.llm import queries
+from txlens.llm import queries, repeated_spans
 from txlens.llm.repeated_spans import remove_repeated_spans
 from txlens.llm.suffix_arrays import common_prefixes, suffix_array
 
@@ -58,7 +58,10 @@ def test_query_equals_brute_force(spark, medium_dir):
 
 
 @pytest.mark.parametrize(("width", "runs_per_route"), [(9, 10**6), (16, 3), (300, 2)])
-def test_tiny_shards_and_hot_anchors_change_nothing(spark, width, runs_per_route):
+def test_tiny_shards_and_hot_anchors_change_nothing(spark, monkeypatch, settings, width, runs_per_route):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+    monkeypatch.setattr(repeated_spans, "HOT_ANCHOR_SAMPLE", 0.5)
+    monkeypatch.setattr(repeated_spans, "MIN_HOT_ANCHOR_USES", 20)
     draw = random.Random(width)
     parts = ["a", "b", "é", "\0", "ab" * 20, prose(1, 70)]
     rows = [(doc_id, "".join(draw.choices(parts, [30, 30, 9, 3, 1, 1], k=90))) for doc_id in range(-60, 90)]
@@ -69,10 +72,11 @@ def test_tiny_shards_and_hot_anchors_change_nothing(spark, width, runs_per_route
 
 def test_odd_rows(spark):
     text, other = prose(1, 40), prose(2, 40)
-    rows = [(1, text), (1, text), (2, text), (2, text), (2, other), (None, text), (3, None), (4, ""), (5, "z" * 2_500_000)]
+    rows = [(1, text), (1, text), (2, text), (2, text), (2, other), (None, text)]
+    rows += [(3, None), (4, ""), (5, "z" * 2_500_000)]
     docs = texts_table(spark, rows).repartition(3).withColumns({"spans": F.lit(1), "data": F.lit(2), "doc": F.lit(3)})
     found = Counter((row.doc_id, bytes(row.kept).decode()) for row in remove_repeated_spans(docs).collect())
-    assert found == Counter([(1, text), (1, text), (2, ""), (2, ""), (2, other), (None, text), (3, ""), (4, ""), (5, "z")])
+    assert found == {(1, text): 2, (2, ""): 2, (2, other): 1, (None, text): 1, (3, ""): 1, (4, ""): 1, (5, "z"): 1}
     assert remove_repeated_spans(docs.limit(0)).collect() == []
 
 

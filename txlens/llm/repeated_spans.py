@@ -1,7 +1,7 @@
 """Exact removal of repeated passages, with suffix arrays.
 
-1. Spark counts the anchors of all windows (see ``shards``). A window whose anchor occurs once cannot repeat,
-   which spares most of the corpus the sorting. Hashes only choose where a window is compared.
+1. A group of identical texts goes on as its first. Spark then counts the anchors of all windows (see
+   ``shards``). A window whose anchor occurs once cannot repeat, which spares most of the corpus the sorting.
 2. Each shard sorts its remaining suffixes (Larsson-Sadakane). Their common prefixes (Kasai) show the windows
    that repeat within the shard, and only the first of each goes on: a hot passage leaves a shard once.
 3. The shards' suffix arrays are dealt out by anchor, as sorted runs, and merged by binary search on the bytes
@@ -27,6 +27,12 @@ from txlens.llm.columns import whole_text
 from txlens.llm.shards import Shard, cut_shards, string_hashes
 from txlens.llm.spans import bytes_outside
 from txlens.llm.suffix_arrays import MAX_POSITION, POSITION_BITS, common_prefixes, merge_runs, suffix_array
+from txlens.operators.partitioning import PARTS_PER_PARTITION, frequent_keys
+from txlens.session import shuffle_partitions
+from txlens.sources.scratch import materialise
+
+HOT_ANCHOR_SAMPLE = 0.01
+MIN_HOT_ANCHOR_USES = 5000
 
 # Anchors are found fastest in pieces that fit the processor's cache.
 _ANCHOR_SHARD_BYTES = 1 << 16
@@ -61,13 +67,17 @@ def remove_repeated_spans(
         whole_text().cast("binary").alias("data"),
     )
     placed = texts.where("doc IS NOT NULL")
-    # Both joins read ``placed`` in the same way, so the texts are shuffled once.
+    copies = _later_copies(placed, min_bytes)
+    # Every join reads ``placed`` by ``doc`` alone, so they all share one shuffle of the texts.
+    copied = copies.groupBy("doc").agg(F.collect_set("version").alias("copied"))
+    firsts = placed.join(copied, "doc", "left").where("array_contains(copied, version) IS NOT TRUE").drop("copied")
     repeats = (
-        placed.join(_shared_anchors(placed, min_bytes, runs_per_route), "doc")
+        firsts.join(_shared_anchors(firsts, _hot_anchors(placed, min_bytes), min_bytes, runs_per_route), "doc")
         .mapInArrow(partial(_sort_shards, min_bytes, shard_bytes), from_arrow_schema(_RUN))
         .repartition("route")
         .sortWithinPartitions("route", "doc", "version", "start")
         .mapInArrow(partial(_merge_shards, min_bytes), from_arrow_schema(_SPAN))
+        .unionByName(copies)
     )
     marked = placed.join(_maximal_spans(repeats), "doc", "left").unionByName(
         texts.where("doc IS NULL"), allowMissingColumns=True
@@ -84,8 +94,43 @@ def remove_repeated_spans(
     )
 
 
-def _shared_anchors(texts: DataFrame, width: int, runs_per_route: int) -> DataFrame:
-    """Per document, its anchors that occur more than once in the corpus, and over how many routes each goes."""
+def _later_copies(texts: DataFrame, width: int) -> DataFrame:
+    """One span over each text that is at least a window long and is the same as an earlier one."""
+    place, digest = F.struct("doc", "version").alias("place"), F.unhex(F.sha2("data", 256)).alias("digest")
+    digests = materialise(texts.select(place, digest, F.length("data").alias("size")).where(F.col("size") >= width))
+    # With a shuffle of its own on either side, adaptive execution can split the join at a large group.
+    firsts = digests.groupBy("digest").agg(F.min("place").alias("first")).hint("rebalance")
+    later = digests.join(firsts, "digest").where("place != first")
+    return materialise(later.select("place.*", F.lit(0).alias("start"), "size"))
+
+
+def _hot_anchors(texts: DataFrame, width: int) -> DataFrame:
+    """The few anchors that a sample shows to fill a good part of a partition, with their estimated ``uses``."""
+    sample = _anchors(texts.sample(HOT_ANCHOR_SAMPLE, seed=0), width)
+    hot = frequent_keys(sample, "anchor", PARTS_PER_PARTITION * shuffle_partitions(texts.sparkSession))
+    hot = hot.select("anchor", (F.col("count") / HOT_ANCHOR_SAMPLE).alias("uses"))
+    return F.broadcast(materialise(hot.where(F.col("uses") >= MIN_HOT_ANCHOR_USES)))
+
+
+def _shared_anchors(texts: DataFrame, hot: DataFrame, width: int, runs_per_route: int) -> DataFrame:
+    """Per document, its anchors that may occur more than once, and over how many routes each goes.
+
+    Hot anchors are taken as shared without a count, so the result is complete whichever they are.
+    """
+    anchors = _anchors(texts, width).join(hot, "anchor", "left")
+    counted = F.sum(1 + F.col("again").cast("int")).over(Window.partitionBy("anchor", "salt"))
+    routes = F.least(F.ceil(F.col("uses") / runs_per_route), F.lit(MAX_POSITION)).alias("routes")
+    return (
+        anchors.withColumn("salt", F.when(F.isnotnull("uses"), F.col("doc")))
+        .withColumn("uses", F.coalesce("uses", counted))
+        .where("uses > 1")
+        .groupBy("doc")
+        .agg(F.collect_set(F.struct("anchor", routes)).alias("shared"))
+    )
+
+
+def _anchors(texts: DataFrame, width: int) -> DataFrame:
+    """Each ``anchor`` of each piece of a ``doc``, and whether it comes ``again`` in that piece."""
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,16 +142,7 @@ def _shared_anchors(texts: DataFrame, width: int, runs_per_route: int) -> DataFr
                 kept = order[distinct]
                 yield pa.record_batch({"doc": doc[kept], "anchor": anchors[kept], "again": copies > 1})
 
-    anchors = texts.mapInArrow(list_anchors, "doc long, anchor long, again boolean")
-    shared = (
-        anchors.groupBy("anchor")
-        .agg(F.expr("sum(1 + int(again)) AS uses"))
-        .where("uses > 1")
-        .select("anchor", F.least(F.ceil(F.col("uses") / runs_per_route), F.lit(MAX_POSITION)).alias("routes"))
-    )
-    # With a shuffle of its own on either side, adaptive execution can split the join's hot anchors.
-    found = anchors.join(shared.hint("rebalance"), "anchor")
-    return found.groupBy("doc").agg(F.collect_set(F.struct("anchor", "routes")).alias("shared"))
+    return texts.mapInArrow(list_anchors, "doc long, anchor long, again boolean")
 
 
 def _sort_shards(width: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
