@@ -66,7 +66,12 @@ class TrainingSet:
 
     def model(self, weights: DataFrame) -> Categoriser:
         """The classifier with the given ``vector`` for each feature's ``word``."""
-        return Categoriser(self.labels, self.splitter, WordVectors(weights, len(self.labels), self._model_bytes))
+        vectors = WordVectors(weights, len(self.labels), self._model_bytes, lambda: self._common_words)
+        return Categoriser(self.labels, self.splitter, vectors)
+
+    @cached_property
+    def _common_words(self) -> DataFrame:
+        return word_vectors.common_words(self.bags, len(self.labels))
 
     @cached_property
     def _model_bytes(self) -> int:

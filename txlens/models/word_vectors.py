@@ -8,7 +8,7 @@ data and has no cap, so the table stays distributed unless it has been measured
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -34,13 +34,17 @@ class WordVectors:
     """A table ``(word, vector)`` whose vectors have ``width`` doubles.
 
     The table is read more than once, so it should be stored or materialised. Pass ``size`` if the value
-    of ``table_bytes(width)`` over it is known already.
+    of ``table_bytes(width)`` over it is known already, and ``common`` to supply the ``common_words`` of rows
+    that are scored again and again.
     """
 
-    def __init__(self, table: DataFrame, width: int, size: int | None = None):
+    def __init__(
+        self, table: DataFrame, width: int, size: int | None = None, common: Callable[[], DataFrame] | None = None
+    ):
         self.table = table.select("word", "vector")
         self.width = width
         self._size = size
+        self._common = common
 
     @property
     def size(self) -> int:
@@ -76,16 +80,10 @@ class WordVectors:
 
         The sample decides only which way a word takes, so the sums are complete whatever it finds.
         """
-
-        def occurrences(of: DataFrame) -> DataFrame:
-            return of.select(key, each_word()).where("word IS NOT NULL")
-
-        most = BROADCAST_BYTES // (8 * self.width + WORD_BYTES)
-        sample = occurrences(rows.sample(COMMON_WORD_SAMPLE, seed=0))
-        common = F.broadcast(materialise(frequent_keys(sample, "word", most).select("word")))
+        common = self._common() if self._common else common_words(rows, self.width)
         common_vectors = self._broadcast(self.table.join(common, "word", "left_semi"))
         rare_sums = (
-            occurrences(rows)
+            rows.select(key, each_word())
             .join(common, "word", "left_anti")
             .join(self.table, "word")
             .groupBy(key)
@@ -96,6 +94,13 @@ class WordVectors:
         return both.select(*rows.columns, total.alias(name))
 
 
+def common_words(rows: DataFrame, width: int) -> DataFrame:
+    """The most used ``words`` of a sample: no more than can be broadcast with vectors of this width."""
+    sample = rows.sample(COMMON_WORD_SAMPLE, seed=0).select(each_word()).where("word IS NOT NULL")
+    most = BROADCAST_BYTES // (8 * width + WORD_BYTES)
+    return F.broadcast(materialise(frequent_keys(sample, "word", most).select("word")))
+
+
 def distinct_bags(rows: DataFrame, *keys: str) -> DataFrame:
     """Materialise one row per distinct ``words`` and ``keys``, with a ``bag_id`` and its number of ``copies``.
 

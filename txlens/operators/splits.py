@@ -23,13 +23,26 @@ TEST_SHARE = 0.1
 HISTOGRAM_BITS = 10
 SORTABLE_ROWS = 1_000_000
 
+# The draw and the id of the last row of each part but the final one.
+Cuts = Sequence[tuple[int, str]]
 
-def train_test_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``split``: 'test' for exactly ``ceil(test_share * n)`` rows, unstratified, else 'train'."""
+
+def train_test_split(
+    rows: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED, cuts: Cuts | None = None
+) -> DataFrame:
+    """Add ``split``: 'test' for exactly ``ceil(test_share * n)`` rows, unstratified, else 'train'.
+
+    Passing the ``split_cuts`` of the same rows and settings saves the search.
+    """
+    part = _part_no(draw("split", seed), split_cuts(rows, test_share, seed) if cuts is None else cuts)
+    return rows.withColumn("split", F.when(part == 0, TEST).otherwise(TRAIN))
+
+
+def split_cuts(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> Cuts:
+    """Where the test rows end."""
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, got {test_share}")
-    part = _part_no(rows, draw("split", seed), lambda count: [count_test_rows(count, test_share)])
-    return rows.withColumn("split", F.when(part == 0, TEST).otherwise(TRAIN))
+    return _find_cuts(rows, draw("split", seed), lambda count: [count_test_rows(count, test_share)])
 
 
 def count_test_rows(rows: int, test_share: float = TEST_SHARE) -> int:
@@ -45,7 +58,8 @@ def assign_folds(rows: DataFrame, folds: int = 5, seed: int = DEFAULT_SEED) -> D
     def ends(count: int) -> list[int]:
         return [math.ceil(Fraction(fold * count, folds)) for fold in range(1, folds)]
 
-    return rows.withColumn("fold", _part_no(rows, draw("folds", seed), ends))
+    position = draw("folds", seed)
+    return rows.withColumn("fold", _part_no(position, _find_cuts(rows, position, ends)))
 
 
 def in_split(name: str) -> Column:
@@ -61,13 +75,13 @@ class _Target(NamedTuple):
     size: int
 
 
-def _part_no(rows: DataFrame, position: Column, ends: Callable[[int], Sequence[int]]) -> Column:
-    """The part, from 0, that a row falls in when parts end at the ranks ``ends(number of rows)``."""
+def _find_cuts(rows: DataFrame, position: Column, ends: Callable[[int], Sequence[int]]) -> Cuts:
+    """The rows at the ranks ``ends(number of rows)``."""
     draws = rows.select(position.alias("draw"), "tx_id")
     shift = DRAW_BITS - HISTOGRAM_BITS
     sizes = _histogram(draws, shift)
     if not sizes:
-        return F.lit(0)
+        return []
     targets = [_locate(sizes, rank) for rank in ends(sum(sizes.values()))]
 
     while shift >= HISTOGRAM_BITS and max(target.size for target in targets) > SORTABLE_ROWS:
@@ -77,9 +91,13 @@ def _part_no(rows: DataFrame, position: Column, ends: Callable[[int], Sequence[i
             _locate({bits: n for bits, n in sizes.items() if bits >> HISTOGRAM_BITS == prefix}, rank)
             for prefix, rank, _ in targets
         ]
+    return _fetch(draws, targets, shift)
+
 
+def _part_no(position: Column, cuts: Cuts) -> Column:
+    """The part, from 0, that a row falls in."""
     part = F.lit(0)
-    for last_draw, last_id in _fetch(draws, targets, shift):
+    for last_draw, last_id in cuts:
         is_later = (position > last_draw) | ((position == last_draw) & (F.col("tx_id") > last_id))
         part += is_later.cast("int")
     return part

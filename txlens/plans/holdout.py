@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from txlens.models.categoriser import label_at, with_label_ids
 from txlens.operators.examples import indexed_class_names
 from txlens.operators.metrics import DEFAULT_METRICS, Metric, measure, with_outcome
-from txlens.operators.splits import TEST, TRAIN, count_test_rows, in_split, train_test_split
+from txlens.operators.splits import TEST, TRAIN, count_test_rows, in_split, split_cuts, train_test_split
 from txlens.plans.snapshots import labelled_snapshot, labelled_table
+from txlens.sources.files import Location
 from txlens.sources.stored import Notes, StoredTable
 from txlens.sources.tables import Source
 
@@ -20,7 +22,8 @@ from txlens.sources.tables import Source
 class Holdout:
     """The labelled snapshot of a work folder, with its label index and its train and test rows.
 
-    Each part is computed when first used, so a job that finds its results stored pays for none.
+    Each part is computed when first used, so a job that finds its results stored pays for none. The
+    label index and the split's cut are kept in ``folder/holdout``, for later jobs on the same snapshot.
     ``settings`` names everything that the split depends on.
     """
 
@@ -29,16 +32,19 @@ class Holdout:
         # A version's folder has a name of its own, so a model of another work folder is never taken for ours.
         snapshot = list(labelled_table(spark, folder).version().folders)
         self.settings = {"snapshot": snapshot, "test_share": test_share, "seed": seed}
+        self._facts = Location(spark, f"{folder}/holdout") / snapshot[-1]
 
     @cached_property
     def labels(self) -> list[str]:
         """Indexed before the split, so a class whose only row is a test row has a number too."""
-        return indexed_class_names(self._examples)
+        return self._remembered("labels", lambda: indexed_class_names(self._examples))
 
     @cached_property
     def rows(self) -> DataFrame:
         """All examples, each with its ``split``."""
-        return train_test_split(self._examples, self.settings["test_share"], self.settings["seed"])
+        share, seed = self.settings["test_share"], self.settings["seed"]
+        cuts = self._remembered(f"cuts-{share}-{seed}", lambda: split_cuts(self._examples, share, seed))
+        return train_test_split(self._examples, share, seed, cuts)
 
     @cached_property
     def sizes(self) -> dict[str, int]:
@@ -57,6 +63,12 @@ class Holdout:
         """The rows that are kept back to measure it."""
         return self.rows.where(in_split(TEST))
 
+    def _remembered(self, name: str, compute: Callable[[], list]) -> list:
+        file = self._facts / f"{name}.json"
+        if not file.exists():
+            file.create(json.dumps(compute()).encode())
+        return json.loads(file.read())
+
 
 class Curve:
     """The progress of training by epochs.
