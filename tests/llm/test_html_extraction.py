@@ -77,7 +77,7 @@ def test_odd_rows(spark):
     assert extract_main_text(source.limit(0)).collect() == []
 
 
-FRAGMENTS = ["<p>", "</p>", "<div a='", "'>", "</div>", "<li>", "<!--", "<script>", "<", "x", "&#0;"]
+FRAGMENTS = ["<p>", "</p>", "<div a='", "'>", "</div>", "<li>", "<!--", "<script>", "<", "x", "&#0;", "&#" + "9" * 5000]
 
 
 @settings(deadline=None)

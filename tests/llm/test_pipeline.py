@@ -1,5 +1,6 @@
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -25,6 +26,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir):
     assert (final[4], final[7]) == ((long, len(long)), (redacted, len(redacted)))
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("simhash_near_dedup", [1, 3]),
+        ("benchmark_decontamination", [0, 1, 2, 3, 3]),
+        ("secret_scan", [0, 1, 2, 3, 3]),
+        ("temperature_mixing", [3, 3]),
+    ],
+)
+def test_a_later_stage_takes_the_rows_that_the_first_would_drop(spark, small_dir, name, expected):
+    rows = [(None, None), (1, None), (2, ""), (3, "short"), (3, "short")]
+    docs = documents(spark, [(*row, None, None) for row in rows]).withColumn("length_before", F.lit("mine"))
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, small_dir).select(docs.columns).collect()
+    assert sorted(row.doc_id or 0 for row in found) == expected
+    assert set(found) <= set(docs.collect())
+
+
 def test_an_empty_corpus_gives_an_empty_stream(spark, small_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")

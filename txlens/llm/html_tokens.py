@@ -38,6 +38,8 @@ _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?|!--.*?(?:-->|\Z)|[!?/][^>]*>?)""", re.DOTALL
 )
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Far beyond the last code point. Python refuses to convert a number of thousands of digits.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[a-z]+")
 _MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 # Words by which sites name what surrounds an article.
@@ -95,7 +97,7 @@ class _Page:
         self._link_chars = 0
 
     def add_text(self, text: str) -> None:
-        self._pieces.append(html.unescape(text))
+        self._pieces.append(html.unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)))
         if self.in_link:
             self._link_chars += len(self._pieces[-1])
 
