@@ -34,9 +34,9 @@ from txlens.sources.scratch import materialise
 HOT_ANCHOR_SAMPLE = 0.01
 MIN_HOT_ANCHOR_USES = 5000
 
-# Anchors are found fastest in pieces that fit the processor's cache.
+# Anchors are found, and runs merged, fastest in pieces that fit the processor's cache.
 _ANCHOR_SHARD_BYTES = 1 << 16
-_RUNS_PER_MERGE = 2048
+_RUNS_PER_MERGE = 512
 
 _SPAN = pa.schema({"doc": pa.int64(), "version": pa.int64(), "start": pa.int32(), "size": pa.int32()})
 # A sorted run has its bytes and the offsets of its windows. A row without them is a span that is settled.
@@ -73,6 +73,8 @@ def remove_repeated_spans(
     firsts = placed.join(copied, "doc", "left").where("array_contains(copied, version) IS NOT TRUE").drop("copied")
     repeats = (
         firsts.join(_shared_anchors(firsts, _hot_anchors(placed, min_bytes), min_bytes, runs_per_route), "doc")
+        # A task that is run again must cut the same shards, since others may have read part of its output.
+        .sortWithinPartitions("doc", "version")
         .mapInArrow(partial(_sort_shards, min_bytes, shard_bytes), from_arrow_schema(_RUN))
         .repartition("route")
         .sortWithinPartitions("route", "doc", "version", "start")
@@ -217,7 +219,7 @@ class _Merger:
 
     def __init__(self, width: int):
         self._width, self._route = width, 0
-        self._windows, self._places = np.empty((0, width), np.uint8), np.empty((0, 3), np.int64)
+        self._windows, self._places = np.empty(0, f"V{width}"), np.empty((0, 3), np.int64)
 
     def repeats_in(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         origins = np.column_stack([rows[name].to_numpy() for name in ("doc", "version", "start")])
@@ -226,7 +228,7 @@ class _Merger:
         offsets = packed.view(np.min_scalar_type(self._width))
         counts = np.diff(bounds) // offsets.itemsize
         positions = np.repeat(shard.bounds[:-1], counts) + offsets
-        windows = sliding_window_view(shard.data, self._width)[positions]
+        windows = sliding_window_view(shard.data, self._width).view(self._windows.dtype)[positions, 0]
         places = np.repeat(origins, counts, axis=0)
         places[:, 2] += offsets
 

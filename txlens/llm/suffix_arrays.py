@@ -10,13 +10,13 @@ from txlens.llm.arrays import opens_run
 POSITION_BITS = 21
 MAX_POSITION = (1 << POSITION_BITS) - 1
 _FIRST_BYTES = 5
-_LANE_BYTES = 61
+_LANE_BYTES = 31
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as one number, the first byte lowest. Zeros follow the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    return np.ndarray(len(data), "<u8", padded, strides=(1,)).copy()
+    return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
@@ -54,33 +54,34 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     last. Here many stretches of the text are walked side by side, comparing eight bytes at a time.
     """
     size = len(data)
-    words, shared = eight_bytes(data), np.zeros(size, np.int32)
-    place, previous = np.full(size + 2, -1, np.int32), np.full(size, size, np.int32)
-    place[order], previous[order[1:]] = np.arange(size), order[:-1]
-    length = np.zeros(size // _LANE_BYTES + 1, np.int64)
-    for step in range(min(_LANE_BYTES, size)):
-        own, other = np.arange(step, size, _LANE_BYTES), previous[step::_LANE_BYTES].astype(np.int64)
-        length, limit = length[: len(own)], np.minimum(depth, size - np.maximum(own, other))
+    words, lane_starts = eight_bytes(data), np.arange(0, size, _LANE_BYTES)
+    previous = np.full(len(lane_starts) * _LANE_BYTES, size, np.int32)
+    previous[order[1:]] = order[:-1]
+    shared = np.empty((_LANE_BYTES, len(lane_starts)), np.int32)
+    length = last_other = np.zeros_like(lane_starts)
+    for step, other in enumerate(previous.reshape(-1, _LANE_BYTES).T.astype(np.int64, order="C")):
+        # Suffixes that tie as far as they were sorted may change places one byte later; nothing carries then.
+        length = np.maximum(length - 1, 0) * ((length < depth) | (other == last_other + 1))
+        own, last_other = lane_starts + step, other
+        limit = np.clip(size - np.maximum(own, other), 0, depth)
         lanes = np.flatnonzero(length < limit)
         while len(lanes):
             known = length[lanes]
             difference = words[own[lanes] + known] ^ words[other[lanes] + known]
             length[lanes] = known = known + (np.bitwise_count(~difference & (difference - 1)) >> 3)
             lanes = lanes[(difference == 0) & (known < limit[lanes])]
-        shared[step::_LANE_BYTES] = length = np.minimum(length, limit)
-        # Suffixes that tie as far as they were sorted may change places one byte later; nothing carries then.
-        length = np.maximum(length - 1, 0) * (place[other + 1] < place[own + 1])
-    return shared[order]
+        shared[step] = length = np.minimum(length, limit)
+    return shared.T.ravel()[order]
 
 
 def merge_runs(windows: np.ndarray, group: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge the sorted runs of each group two by two, placing the later run's windows by binary search.
 
-    ``windows`` has one row of bytes per window, ordered by ``group``, then by ``run``, which counts from 0 in
+    ``windows`` are byte strings of one length, ordered by ``group``, then by ``run``, which counts from 0 in
     each group, then by content. Returns for each window an equal one in an earlier run, or -1, and the
     distinct windows of the last group in order.
     """
-    keys = np.empty(len(windows), [("pair", ">u4"), ("window", np.uint8, windows.shape[1:])])
+    keys = np.empty(len(windows), [("pair", ">u4"), ("window", windows.dtype)])
     keys["window"] = windows
     comparable = keys.view(f"S{keys.itemsize}")
     last_run = np.zeros(group[-1] + 1, np.int64)
