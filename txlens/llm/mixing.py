@@ -43,7 +43,7 @@ class Mix:
 
 def source_weights(docs: DataFrame, mix: Mix = Mix(), tokens: Column | None = None) -> DataFrame:
     """Each ``source`` with its ``source_tokens``, the ``exponent``, its ``weight`` and its ``token_budget``."""
-    return _weights(_sized(docs, mix, tokens), mix).withColumn("origin", F.col("origin.source")).toDF(*_WEIGHTS)
+    return _weights(_sized(docs, mix, tokens), mix).select("origin.source", "*").drop("origin")
 
 
 def mix_sources(docs: DataFrame, mix: Mix = Mix(), tokens: Column | None = None) -> DataFrame:
@@ -60,7 +60,7 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix(), tokens: Column | None = None)
     side. Other columns pass through, unless they have the name of an added one. No rows give no rows.
     """
     rows = _sized(docs, mix, tokens)
-    sizes = materialise(rows.drop("row"))
+    sizes = materialise(rows.select("origin", "draw", "n_tokens"))
     # ``_weights`` has checked that there are few enough sources to broadcast.
     weights = F.broadcast(_weights(sizes, mix))
     block = F.pmod("draw", F.ceil(F.col("source_tokens") / mix.block_tokens))
@@ -79,20 +79,16 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix(), tokens: Column | None = None)
         .where("token_offset < token_budget AND n_tokens > 0")
         .withColumn("progress", F.col("block_offset") / F.col("token_budget"))
     )
-    row = F.col("row")
-    for name in ("n_tokens", "weight", "epoch", "block", "token_offset", "progress"):
-        row = row.withField(name, F.col(name))
-    return read.select(row.alias("row")).select("row.*")
-
-
-_WEIGHTS = ("source", "source_tokens", "exponent", "weight", "token_budget")
+    added = ["n_tokens", "weight", "epoch", "block", "token_offset", "progress"]
+    given = (F.col(f"_{at}").alias(name) for at, name in enumerate(docs.columns) if name.lower() not in added)
+    return read.select(*given, *added)
 
 
 def _sized(docs: DataFrame, mix: Mix, tokens: Column | None) -> DataFrame:
-    """``origin`` wraps the source in a struct, which joins on null too."""
+    """The given columns go by number, so no name clashes. ``origin`` is a struct, which joins on null too."""
     tokens = F.regexp_count(whole_text(), F.lit(WORD)) if tokens is None else tokens
     return docs.select(
-        F.struct("*").alias("row"),
+        *(docs[at].alias(f"_{at}") for at in range(len(docs.columns))),
         F.struct("source").alias("origin"),
         F.xxhash64("doc_id", "text", F.lit(mix.seed)).alias("draw"),
         F.greatest(tokens.cast("long"), F.lit(0)).alias("n_tokens"),
