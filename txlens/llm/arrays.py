@@ -34,9 +34,7 @@ def text_function(start: Callable[[], Callable[..., pa.Array]], result: pa.DataT
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = start()
         for batch in batches:
-            sizes = pc.binary_length(batch.field(0)).fill_null(0).to_numpy()
-            starts, lengths = runs(np.cumsum(sizes) // SLICE_BYTES)
-            for first, length in zip(starts, lengths):
+            for first, length in slices(batch.field(0)):
                 yield work(*batch.slice(first, length).flatten()).cast(result)
 
     # Without the mark, Catalyst would run the function a second time for a filter on its result.
@@ -44,6 +42,11 @@ def text_function(start: Callable[[], Callable[..., pa.Array]], result: pa.DataT
     return lambda *columns: function(F.struct(*(column.alias(f"_{at}") for at, column in enumerate(columns))))
 
 
+def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """The first row and the number of rows of each slice of about ``SLICE_BYTES``."""
+    return zip(*runs(np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // SLICE_BYTES))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts end to end, and the bounds of each text in them."""
     values = values.cast(pa.large_binary())

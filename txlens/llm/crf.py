@@ -15,6 +15,7 @@ HASH_BITS = 18
 LONGEST_NGRAM = 3
 LONGEST_AFFIX = 3
 
+_WORDS_AT_ONCE = 4096
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,7 +60,8 @@ class ChainCrf:
 
     def marginals(self, words: pa.DictionaryArray, lengths: np.ndarray) -> np.ndarray:
         """Each word's probability of each label, for sequences of ``lengths`` words laid end to end."""
-        potentials = self._potentials(Features.of(words.dictionary, self.lexicons))
+        parts = (words.dictionary.slice(at, _WORDS_AT_ONCE) for at in range(0, len(words.dictionary), _WORDS_AT_ONCE))
+        potentials = np.concatenate([self._potentials(Features.of(part, self.lexicons)) for part in parts])
         return forward_backward(potentials, words.indices.to_numpy(), lengths, np.exp(self.transitions))[0]
 
     def fit(

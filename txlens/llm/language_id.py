@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txlens.llm.arrays import bounds_of, broadcast_model, runs, text_function
+from txlens.llm.arrays import bounds_of, broadcast_model, runs, slices, text_function
 from txlens.llm.columns import whole_text, with_fields
 from txlens.llm.crf import ChainCrf
 
@@ -124,7 +124,7 @@ def _lexicon(labelled: DataFrame, one_in: int) -> pa.Table:
     """The frequent ``word`` values of each ``lang``, counted over all rows."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(*rows) for whole in batches for rows in slices(whole["text"])):
             for lang in batch["lang"].unique():
                 words, _ = _words(batch["text"].filter(pc.equal(batch["lang"], lang)))
                 uses = np.bincount(words.indices, minlength=len(words.dictionary))
