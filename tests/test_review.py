@@ -15,13 +15,14 @@ from tests.support import (
     transaction,
     write_rows,
 )
-from txlens.operators import decisions, partitioning
+from txlens.operators import backlog, decisions, partitioning
 from txlens.operators.examples import UnknownLabelError, unlabelled_examples
 from txlens.operators.history import label_history, labels_as_of
 from txlens.operators.quality import IdentityError
 from txlens.plans import review as jobs
 from txlens.plans.publishing import publish_labels
 from txlens.queries import review
+from txlens.sources.stored import StoredTable
 from txlens.sources.tables import DECISIONS, RUN_LABELS, SCORING_LOGITS, TRANSACTIONS, VOCABULARY
 
 ROWS = [
@@ -103,6 +104,48 @@ def test_a_review_goes_from_no_decision_through_accepting_and_revising(spark, so
     assert sorted(reviewed.collect()) == [("t4", "Fuel", 3), ("t5", "Fuel", 2), ("t6", "Other", None)]
 
 
+def store_queue(spark, folder, prefix, size):
+    queue = spark.range(1, size + 1).selectExpr(f"format_string('{prefix}%03d', id) AS tx_id", "id AS queue_no")
+    StoredTable(spark, f"{folder}/queue").replace(queue.coalesce(1))
+    StoredTable(spark, f"{folder}/choices").replace(spark.sql("SELECT 'Cafe' AS label_string"))
+
+
+def test_review_goes_on_from_its_last_position_until_the_queue_is_rebuilt(spark, tmp_path, folder, monkeypatch):
+    recorded, starts, search = str(tmp_path / "decisions"), [], backlog.next_to_review
+
+    def watched(*arguments, after):
+        starts.append(after)
+        return search(*arguments, after)
+
+    def upcoming(count):
+        return [row.tx_id for row in jobs.resume_review(spark, recorded, folder, count).collect()]
+
+    monkeypatch.setattr(backlog, "next_to_review", watched)
+    store_queue(spark, folder, "a", 100)
+    made = [decision(f"a{n:03d}", "Other" if n in (70, 99) else "Cafe", n) for n in range(1, 101)]
+    frame(spark, DECISIONS, made).write.parquet(recorded)
+    assert upcoming(1) == ["a070"]
+    assert upcoming(3) == ["a070", "a099"]
+    jobs.record_decisions(spark, recorded, folder, ["a070", "a099"], "Cafe")
+    assert upcoming(3) == []
+    store_queue(spark, folder, "b", 2)
+    assert upcoming(3) == ["b001", "b002"]
+    assert starts == [0, 69, 69, 0]
+
+
+def test_a_decision_comes_after_those_that_others_added_meanwhile(spark, tmp_path, folder):
+    recorded = str(tmp_path / "decisions")
+    store_queue(spark, folder, "a", 2)
+    jobs.start_review(spark, recorded)
+
+    def decide():
+        return jobs.record_decisions(spark, recorded, folder, ["a001"], "Cafe").first().decision_seq
+
+    assert [decide(), decide()] == [1, 2]
+    frame(spark, DECISIONS, [decision("a002", "Cafe", 40)]).write.mode("append").parquet(recorded)
+    assert decide() == 41
+
+
 def test_decisions_are_not_added_to_a_single_file(spark, awkward_dir, folder):
     with pytest.raises(ValueError, match="folder of Parquet files"):
         jobs.record_decisions(spark, DECISIONS.path_in(awkward_dir), folder, ["t4"], "Cafe")

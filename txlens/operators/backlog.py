@@ -13,9 +13,12 @@ from txlens.functions.text import is_blank, text_key
 from txlens.functions.wordpiece import WordPiece
 from txlens.operators.decisions import Choices, pending, standing_decisions, with_decided_label
 from txlens.operators.examples import unlabelled_examples
+from txlens.operators.lookups import rows_with_ids
 from txlens.operators.ordering import number_rows
 from txlens.operators.partitioning import HotKeys, broadcast_if_small
 
+STRETCH_GROWTH = 32
+
 
 def review_queue(undecided: DataFrame, wordpiece: WordPiece | None = None, also: Sequence[str] = ()) -> DataFrame:
     """Number undecided ``(tx_id, text, suggested_label)`` rows in table order, as ``queue_no``.
@@ -26,9 +29,19 @@ def review_queue(undecided: DataFrame, wordpiece: WordPiece | None = None, also:
     return queue.withColumn("pieces", wordpiece.pieces()) if wordpiece else queue
 
 
-def next_to_review(queue: DataFrame, standing: DataFrame, count: int = 1) -> DataFrame:
-    """The first ``count`` rows of a queue that are still undecided: where review goes on after a stop."""
-    return pending(queue, standing).orderBy("queue_no").limit(count)
+def next_to_review(queue: DataFrame, accepted: DataFrame, count: int = 1, after: int = 0) -> DataFrame:
+    """The first ``count`` rows of a queue, beyond number ``after``, that have no ``accepted`` decision.
+
+    Only a stretch of the queue and the decisions on it are read. It grows until it holds enough such rows.
+    """
+    decided, length = accepted.select("tx_id").distinct(), count
+    while True:
+        length *= STRETCH_GROWTH
+        stretch = queue.where(F.col("queue_no").between(after + 1, after + length))
+        upcoming = pending(stretch, rows_with_ids(decided, stretch)).orderBy("queue_no").limit(count)
+        found = upcoming.toArrow()
+        if found.num_rows == count or stretch.count() < length:
+            return queue.sparkSession.createDataFrame(found, upcoming.schema)
 
 
 def uncertain_review_queue(

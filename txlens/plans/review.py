@@ -13,6 +13,7 @@ from txlens.operators import backlog
 from txlens.operators.decisions import Choices, apply_decisions, pending
 from txlens.operators.examples import unlabelled_examples
 from txlens.operators.suggestions import newest_suggestions
+from txlens.sources.bookmarks import Bookmark
 from txlens.sources.files import Location
 from txlens.sources.stored import StoredTable
 from txlens.sources.tables import (
@@ -58,9 +59,21 @@ def build_review_queue(
 
 
 def resume_review(spark: SparkSession, decisions: Source, folder: str, count: int = 20) -> DataFrame:
-    """The first ``count`` rows of a folder's stored queue that are still undecided."""
-    standing = _stored_choices(spark, folder).standing(read_decisions(spark, decisions))
-    return backlog.next_to_review(StoredTable(spark, f"{folder}/queue").read(), standing, count)
+    """The first ``count`` rows of a folder's stored queue that are still undecided.
+
+    Decisions are only ever added, so the place of the first such row is kept, and the next call with the same
+    table of decisions starts there. A rebuilt queue, or decisions given as a DataFrame, start from the top.
+    """
+    table = StoredTable(spark, f"{folder}/queue")
+    accepted = _stored_choices(spark, folder).accepted(read_decisions(spark, decisions))
+    version = table.version()
+    if isinstance(decisions, DataFrame) or version is None:
+        return backlog.next_to_review(table.read(), accepted, count)
+    position = Bookmark(spark, folder, "queue_no", str(decisions), *version.folders)
+    upcoming = backlog.next_to_review(table.read(version.number), accepted, count, after=position.read())
+    if first := upcoming.first():
+        position.advance(first.queue_no - 1)
+    return upcoming
 
 
 def record_decisions(
@@ -80,12 +93,17 @@ def record_decisions(
         if unsuggested := [tx_id for tx_id, suggestion in chosen.items() if suggestion is None]:
             raise ValueError(f"the queue has no suggestion for {unsuggested}; name a label")
 
-    latest = read_decisions(spark, decisions).agg(F.max("decision_seq")).first()[0] or 0
+    # Others may have added decisions since. Parquet's statistics skip the files that hold only older ones.
+    last_recorded = Bookmark(spark, folder, "decision_seq", str(decisions))
+    known = last_recorded.read()
+    newer = read_decisions(spark, decisions).where(F.col("decision_seq") > known)
+    latest = newer.agg(F.max("decision_seq")).first()[0] or known
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     rows = [(*choice, sequence, now) for sequence, choice in enumerate(chosen.items(), start=latest + 1)]
     clicks = spark.createDataFrame(rows, DECISIONS.schema).coalesce(1)
     _stored_choices(spark, folder).require_valid(clicks)
     clicks.write.mode("append").parquet(decisions)
+    last_recorded.advance(latest + len(rows))
     return clicks
 
 
