@@ -31,6 +31,10 @@ def test_rows_are_numbered_across_many_slices(spark, settings):
     assert number_rows(rows.limit(0), order).count() == 0
 
 
+def test_slices_are_sized_without_reading_the_text(spark):
+    assert "ReadSchema: struct<slice:int>" in physical_plan(number_rows(identical_purchases(spark, 10), ["tx_id"]))
+
+
 def test_a_shuffle_is_a_repeatable_permutation_unrelated_to_the_ids(spark):
     rows = identical_purchases(spark, 5000)
     order = by_id(shuffle_rows(rows, seed=1), "row_no")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txlens.functions.draws import DEFAULT_SEED, draw, range_of
 from txlens.session import shuffle_partitions
-from txlens.sources.scratch import materialise
+from txlens.sources.scratch import materialise, materialise_columns
 
 # monotonically_increasing_id counts the rows of a partition in this many low bits.
 PLACE_BITS = 33
@@ -24,13 +24,13 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
     Spark samples the slices' boundaries anew for every action, so the result is materialised.
     """
-    placed = _with_place(rows.repartitionByRange(*order), order)
-    return materialise(placed.withColumn("slice", F.spark_partition_id()))
+    return materialise(_range_slices(rows, order))
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "row_no") -> DataFrame:
-    """Number the rows from 1 in an order without ties."""
-    return number_slices(sorted_slices(rows, order), name).select(*rows.columns, name)
+    """Number the rows from 1 in an order without ties. Sizing the stored slices reads only one column."""
+    sliced = materialise_columns(_range_slices(rows, order), "slices")
+    return number_slices(sliced, name).select(*rows.columns, name)
 
 
 def number_slices(sliced: DataFrame, name: str = "row_no") -> DataFrame:
@@ -50,6 +50,10 @@ def shuffle_rows(rows: DataFrame, seed: int = DEFAULT_SEED, name: str = "row_no"
     return placed.join(_offsets(sliced), "slice").select(*rows.columns, F.expr("rows_before + place").alias(name))
 
 
+def _range_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return _with_place(rows.repartitionByRange(*order), order).withColumn("slice", F.spark_partition_id())
+
+
 def _with_place(partitioned: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     place = F.monotonically_increasing_id() % 2**PLACE_BITS + 1
     return partitioned.sortWithinPartitions(*order).withColumn("place", place)

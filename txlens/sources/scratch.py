@@ -35,3 +35,10 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, in a way that survives the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialise_columns(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialise``, but as Parquet: a later pass reads only its columns. Partitions are cut anew."""
+    path = new_work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
