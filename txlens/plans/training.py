@@ -35,10 +35,11 @@ class Trained:
     model: Categoriser
     metrics: DataFrame
     holdout: Holdout
+    test_predictions: DataFrame
 
     def predictions(self) -> DataFrame:
-        """The saved model's prediction for every labelled row."""
-        return predict_labels(self.model, self.holdout.rows)
+        """The saved model's prediction for every labelled row. The test rows are not scored again."""
+        return predict_labels(self.model, self.holdout.train).unionByName(self.test_predictions)
 
 
 def predict_labels(model: Categoriser, examples: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def train_categoriser(
 
     The ``family`` is 'naive-bayes', which reads the text once, or 'softmax', whose scores are truer.
     The model goes to ``model_path``, by default ``folder/model``. One that was saved for the same
-    snapshot and settings is reused.
+    snapshot and settings is reused. ``folder/test_predictions`` holds the rows behind the score.
     """
     if family not in FAMILIES:
         raise ValueError(f"family must be one of {list(FAMILIES)}, got {family!r}")
@@ -69,10 +70,12 @@ def train_categoriser(
         model = Categoriser.load(spark, model_path)
     else:
         model = FAMILIES[family](holdout.train, holdout.labels).save(model_path, {"trained_with": settings})
-    metrics = StoredTable(spark, f"{folder}/metrics").build_once(
-        lambda: label_f1_scores(predict_labels(model, holdout.test)), notes={"model": model.origin}
+    origin = {"model": model.origin}
+    tested = StoredTable(spark, f"{folder}/test_predictions").build_once(
+        lambda: predict_labels(model, holdout.test), notes=origin
     )
-    return Trained(model, metrics, holdout)
+    metrics = StoredTable(spark, f"{folder}/metrics").build_once(lambda: label_f1_scores(tested), notes=origin)
+    return Trained(model, metrics, holdout, tested)
 
 
 def training_curve(
