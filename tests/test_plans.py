@@ -77,3 +77,14 @@ def test_several_metrics_share_one_pass_over_the_logits(spark, awkward_dir):
 def test_sorted_rows_are_padded_without_another_shuffle(spark, awkward_dir):
     plan = re.sub(r"\n\W*Project .*", "", physical_plan(datasets.pad_batches(spark, awkward_dir)))
     assert all(operator.endswith("Aggregate") for operator in re.findall(r"\bExchange .*\n\W*(\w+)", plan))
+
+
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row_once(spark, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(600_000).selectExpr("id", "if(id % 2 = 0, 0, id % 1000) AS key")
+    facts = spark.range(500).selectExpr("id AS key", "1 AS fact")
+    joined = partitioning.HotKeys(rows, "key").join(rows, facts, ["id"], "left")
+    tasks = joined.selectExpr("spark_partition_id() AS task", "1 AS row", "fact").groupBy("task").sum("row", "fact")
+    _, sizes, matches = zip(*tasks.collect())
+    assert joined.columns == ["key", "id", "fact"]
+    assert (sum(sizes), sum(matches)) == (600_000, 450_000) and max(sizes) < 150_000

@@ -75,7 +75,7 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        self._key_hash = F.xxhash64(key)
+        self._key, self._key_hash = key, F.xxhash64(key)
         parts = PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         sample = rows.select(self._key_hash.alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0)
         hot = (
@@ -86,6 +86,10 @@ class HotKeys:
         # At most ``parts`` rows. Fetching them also makes both sides of the join see the same sample.
         self._hot = F.broadcast(rows.sparkSession.createDataFrame(hot.toArrow(), hot.schema))
 
+    def join(self, rows: DataFrame, facts: DataFrame, row_id: Sequence[str], how: str = "inner") -> DataFrame:
+        """The whole salted join, which is 'inner' or one of the left joins. ``row_id`` spreads a key's rows."""
+        return self.scatter(rows, row_id).join(self.replicate(facts), [self._key, "salt"], how).drop("salt")
+
     def scatter(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
         """Give each row one of its key's salts, chosen by the columns that identify the row."""
         return self._with_salt(rows, F.pmod(F.hash(*row_id), F.col("salts")))
