@@ -8,8 +8,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
 from tests.llm.support import plan_of, prose, stored, texts_table
-from txlens.llm import queries
-from txlens.llm.token_counts import PieceCounter, count_tokens
+from txlens.llm import queries, token_counts
+from txlens.llm.token_counts import PieceCounter, WordCounts, count_tokens
 
 
 @pytest.fixture(scope="module")
@@ -18,18 +18,18 @@ def model_path():
 
 
 @pytest.fixture(scope="module")
-def tokenizer_count(model_path):
-    """The count of an independent unigram tokenizer over the same pieces and scores."""
+def tokenizer_counts(model_path):
+    """A whole text's count by an independent unigram tokenizer over the same pieces, and by the model itself."""
     model = SentencePieceProcessor(model_file=model_path)
     pieces = [(model.id_to_piece(i), model.get_score(i)) for i in range(len(model)) if not model.is_control(i)]
     unigram = Unigram(pieces, unk_id=0, byte_fallback=True)
-    return lambda text: len(unigram.tokenize(model.normalize(text or "")))
+    return lambda text: (len(unigram.tokenize(model.normalize(text or ""))), len(model.encode(text or "")))
 
 
-def test_query_equals_a_unigram_tokenizer(spark, small_dir, tokenizer_count):
+def test_query_equals_a_unigram_tokenizer_and_the_model_itself(spark, small_dir, tokenizer_counts):
     result = queries.token_counts(spark, small_dir)
-    expected = {doc_id: tokenizer_count(text) for doc_id, text in stored(small_dir, "documents", "doc_id", "text")}
-    assert dict(result.collect()) == expected
+    expected = [(doc_id, *tokenizer_counts(text)) for doc_id, text in stored(small_dir, "documents", "doc_id", "text")]
+    assert sorted(result.collect()) == sorted(expected)
     assert "Exchange" not in plan_of(result)
 
 
@@ -43,9 +43,16 @@ def test_ties_and_unknown_runs_go_as_in_the_tokenizer(scores, text):
     assert PieceCounter(scores, byte_fallback=False).count(text) == len(unigram.tokenize(text))
 
 
-def test_odd_rows(spark, model_path, tokenizer_count):
+def test_a_full_cache_stays_bounded_and_changes_no_count(monkeypatch):
+    monkeypatch.setattr(token_counts, "CACHED_WORDS", 10)
+    words, counts = [*prose(1, 500, "ab").split(), "x" * 100], WordCounts(len)
+    assert counts.total(words) == sum(map(len, words))
+    assert len(counts) <= 10 and words[-1] not in counts
+
+
+def test_odd_rows(spark, model_path, tokenizer_counts):
     texts = [None, "", "  ", "a\tb\n\n  c ", "𓀀 ☃️ 漢字", "x" * 5000, prose(1, 30_000), "twice", "twice"]
     docs = texts_table(spark, [(None, text) for text in texts]).withColumn("n_tokens", F.lit("old"))
     counted = count_tokens(docs, model_path)
-    assert counted.collect() == [(None, text, tokenizer_count(text)) for text in texts]
+    assert counted.collect() == [(None, text, *tokenizer_counts(text)) for text in texts]
     assert count_tokens(docs.limit(0), model_path).collect() == []

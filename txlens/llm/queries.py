@@ -26,7 +26,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's number of tokens. The model defaults to the one in the folder ``TOKENIZER_DIR``."""
     model_path = model_path or f"file://{Path(os.environ['TOKENIZER_DIR'], PIECE_MODEL).resolve()}"
-    return count_tokens(DOCUMENTS.load(spark, data_dir), model_path).select("doc_id", "n_tokens")
+    return count_tokens(DOCUMENTS.load(spark, data_dir), model_path).select("doc_id", "n_tokens", "n_model_tokens")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ the best score and its number of pieces. There is no lattice and no way back thr
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Mapping
+from math import inf
 
 import ahocorasick
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from txlens.llm.arrays import text_function
-from txlens.llm.columns import whole_text
+from txlens.llm.columns import whole_text, with_fields
 from txlens.sources.files import Location
 
 MAX_MODEL_BYTES = 64 << 20
@@ -25,6 +25,10 @@ UNKNOWN_PENALTY = 10.0
 CACHED_WORDS = 1 << 18
 CACHED_WORD_CHARS = 64
 
+_COUNTS = pa.struct({"n_tokens": pa.int64(), "n_model_tokens": pa.int64()})
+# The protobuf form of ``normalizer_spec {add_dummy_prefix: false, remove_extra_whitespaces: false}``.
+# Appended to a model, it overrides those two settings.
+_KEEP_SPACES = b"\x1a\x04\x18\x00\x20\x00"
 _WORD = re.compile("▁*[^▁]+|▁+")
 _CROSSES_WORDS = re.compile("[^▁]▁")
 
@@ -33,12 +37,13 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``n_tokens``: the pieces in the best-scoring segmentation of each whole ``text``.
 
     ``model_path`` is a SentencePiece model, which supplies the normaliser, the pieces and their scores. The
-    count is that of a unigram tokenizer over them, even if the file was trained for BPE merges. Special
+    count is that of a unigram tokenizer over them, even if the file was trained for BPE merges. As a check,
+    ``n_model_tokens`` is the count by the file's own encoder; for a BPE file, budget with that one. Special
     tokens are neither added nor recognised.
 
     A null or empty text has 0 tokens, and a text of any length is counted whole. Of two segmentations with
     the same score, the one whose last piece is longer wins. Every row, repeated or not, gets its own count.
-    Other columns pass through, nulls included; one named ``n_tokens`` is replaced. No rows give no rows.
+    Other columns pass through, nulls included, unless they have the name of an added one. No rows give no rows.
     """
     spark = docs.sparkSession
     file = Location(spark, model_path)
@@ -48,10 +53,40 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
     def start() -> Callable[[pa.Array], pa.Array]:
         processor = SentencePieceProcessor(model_proto=model.value)
-        counter = PieceCounter.of_model(processor)
-        return lambda texts: pa.array([counter.count(processor.normalize(text)) for text in texts.to_pylist()])
+        counter, encoded = PieceCounter.of_model(processor), _encoder_counts(model.value)
 
-    return docs.withColumn("n_tokens", text_function(start, pa.int64())(whole_text()))
+        def counts(text: str) -> tuple[int, int]:
+            words = counter.words(processor.normalize(text))
+            return counter.counts.total(words), encoded.total(words)
+
+        return lambda texts: pa.array(map(counts, texts.to_pylist()), _COUNTS)
+
+    return with_fields(docs, text_function(start, _COUNTS)(whole_text()))
+
+
+class WordCounts(dict):
+    """A count per word, computed on first use. Only short words are kept, and a full cache starts afresh."""
+
+    def __init__(self, count: Callable[[str], int]):
+        self._count = count
+
+    def __missing__(self, word: str) -> int:
+        count = self._count(word)
+        if len(word) <= CACHED_WORD_CHARS:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = count
+        return count
+
+    def total(self, words: Iterable[str]) -> int:
+        """The sum over the words, repeats included."""
+        return sum(map(self.__getitem__, words))
+
+
+def _encoder_counts(model: bytes) -> WordCounts:
+    """The model's own counts of words that are normalised already, and so must keep their spaces as they are."""
+    encoder = SentencePieceProcessor(model_proto=model + _KEEP_SPACES)
+    return WordCounts(lambda word: len(encoder.encode(word)))
 
 
 class PieceCounter:
@@ -69,7 +104,7 @@ class PieceCounter:
         self._unknown = (1, min(scores.values()) - UNKNOWN_PENALTY)
         self._byte_fallback = byte_fallback
         self._words_stand_alone = (byte_fallback or "▁" in scores) and not any(map(_CROSSES_WORDS.search, scores))
-        self._remembered = lru_cache(CACHED_WORDS)(self._viterbi)
+        self.counts = WordCounts(self._viterbi)
 
     @classmethod
     def of_model(cls, model: SentencePieceProcessor) -> PieceCounter:
@@ -80,10 +115,12 @@ class PieceCounter:
         return cls(scores, byte_fallback=any(map(model.is_byte, ids)))
 
     def count(self, text: str) -> int:
+        """The number of pieces in the text's best segmentation."""
+        return self.counts.total(self.words(text))
+
+    def words(self, text: str) -> list[str]:
         """Where no piece reaches into the next word, every path passes the word's end, so counts add up."""
-        words = _WORD.findall(text) if self._words_stand_alone else [text]
-        remembered, viterbi = self._remembered, self._viterbi
-        return sum([remembered(word) if len(word) <= CACHED_WORD_CHARS else viterbi(word) for word in words])
+        return _WORD.findall(text) if self._words_stand_alone else [text]
 
     def _viterbi(self, text: str) -> int:
         # Matches come by their end, the longest first, and only a strictly better one replaces an earlier one.
@@ -91,16 +128,16 @@ class PieceCounter:
         if not self._characters.issuperset(text):
             gaps = [(last, self._unknown) for last, char in enumerate(text) if char not in self._characters]
             matches = sorted([*matches, *gaps], key=lambda match: match[0])
-        best, pieces = [0.0] + [float("-inf")] * len(text), [0] * (len(text) + 1)
-        unknown_until = -1
+        # A prefix is indexed by its last character, so the empty one lies at -1.
+        best, pieces = [-inf] * len(text) + [0.0], [0] * (len(text) + 1)
+        unknown, last_unknown = self._unknown, None
         for last, match in matches:
-            end = last + 1
-            start = end - match[0]
-            score = best[start] + match[1]
-            if score > best[end]:
+            before = last - match[0]
+            score = best[before] + match[1]
+            if score > best[last]:
                 added = 1
-                if match is self._unknown:
-                    added = len(text[last].encode()) if self._byte_fallback else int(unknown_until != start)
-                    unknown_until = end
-                best[end], pieces[end] = score, pieces[start] + added
-        return pieces[-1]
+                if match is unknown:
+                    added = len(text[last].encode()) if self._byte_fallback else int(last_unknown != before)
+                    last_unknown = last
+                best[last], pieces[last] = score, pieces[before] + added
+        return pieces[len(text) - 1]
