@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txlens.operators.partitioning import HotKeys
 from txlens.sources.scratch import materialise
 
 
@@ -13,13 +14,15 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     Roots themselves, and so nodes without a link, get no row. In each pass every node hooks to its smallest
     neighbour, that link skips a generation, and all other links move to their ends' parents, so long chains
-    shrink geometrically and the links never grow in number. Parents are found by a map-side aggregate and
-    stored before they are joined, which lets adaptive execution split the joins at a hub.
+    shrink geometrically and the links never grow in number. Parents are found by a map-side aggregate, and
+    the joins are salted at hubs.
     """
     links = _ordered(links, F.col("node"), F.col("other"), F.lit(True))
     while not links.where("moved").isEmpty():
-        parents = materialise(links.groupBy("node").agg(F.min("other").alias("parent")))
-        joined = links.join(parents, "node").join(parents.toDF("other", "next"), "other", "left")
+        parents = materialise(links.groupBy(F.col("node").alias("end")).agg(F.min("other").alias("parent")))
+        hubs = HotKeys(links.select(F.explode(F.array("node", "other")).alias("end")), "end")
+        joined = hubs.join(links.withColumn("end", F.col("node")), parents, ["other"])
+        joined = hubs.join(joined.withColumn("end", F.col("other")), parents.toDF("end", "next"), ["node"], "left")
         hooks = F.col("other") == F.col("parent")
         links = _ordered(
             joined,

@@ -27,7 +27,7 @@ from txlens.llm.arrays import text_function
 from txlens.llm.columns import whole_text
 from txlens.llm.html_tokens import ARTICLE_TAGS, CONTAINER_TAGS, OPEN, ROOT, TEXT, Token, page_tokens
 from txlens.operators.partitioning import HotKeys
-from txlens.sources.scratch import materialise, new_work_folder
+from txlens.sources.scratch import materialise, materialise_columns
 
 MIN_CLASS_PAGES = 3
 MIN_CLASS_SHARE = 0.1
@@ -117,10 +117,7 @@ def _outlines(hosted: DataFrame) -> DataFrame:
 
     found = text_function(lambda: outline_all, _OUTLINE)(F.col("html"))
     rows = hosted.select("host", F.xxhash64("html").alias("page"), found.alias("outline"))
-    rows = rows.dropDuplicates(["host", "page"]).select("host", "page", "outline.*")
-    path = new_work_folder(hosted.sparkSession, "outlines")
-    rows.write.parquet(path)
-    return hosted.sparkSession.read.schema(rows.schema).parquet(path)
+    return materialise_columns(rows.dropDuplicates(["host", "page"]).select("host", "page", "outline.*"), "outlines")
 
 
 def _equivalence_classes(outlines: DataFrame) -> DataFrame:
@@ -135,9 +132,10 @@ def _equivalence_classes(outlines: DataFrame) -> DataFrame:
         )
         .where(F.col("pages") >= MIN_CLASS_PAGES)
     )
-    hosts = outlines.groupBy("host").agg(F.count("*").alias("host_pages")).hint("rebalance")
+    hosts = outlines.groupBy("host").agg(F.count("*").alias("host_pages"))
     return (
-        tokens.join(hosts, "host")
+        HotKeys(outlines, "host")
+        .join(tokens, hosts, ["token"])
         .where(F.col("pages") >= MIN_CLASS_SHARE * F.col("host_pages"))
         .groupBy("host", F.col("vector").alias("class"), "pages", "uses")
         .agg(F.sort_array(F.collect_list(F.struct("place", *_Part._fields))).alias("members"))
@@ -255,5 +253,4 @@ def _join_by_host(rows: DataFrame, facts: DataFrame, tokens: str, limit: int, ro
     facts = materialise(facts)
     if (facts.selectExpr(f"sum({tokens} + length(host))").first()[0] or 0) <= limit:
         return rows.join(F.broadcast(facts), "host", "left")
-    hosts = HotKeys(rows, "host")
-    return hosts.scatter(rows, row_id).join(hosts.replicate(facts), ["host", "salt"], "left").drop("salt")
+    return HotKeys(rows, "host").join(rows, facts, row_id, "left")

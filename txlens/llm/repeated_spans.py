@@ -27,7 +27,7 @@ from txlens.llm.columns import whole_text
 from txlens.llm.shards import Shard, cut_shards, string_hashes
 from txlens.llm.spans import bytes_outside
 from txlens.llm.suffix_arrays import MAX_POSITION, POSITION_BITS, common_prefixes, merge_runs, suffix_array
-from txlens.operators.partitioning import PARTS_PER_PARTITION, frequent_keys
+from txlens.operators.partitioning import PARTS_PER_PARTITION, HotKeys, frequent_keys
 from txlens.session import shuffle_partitions
 from txlens.sources.scratch import materialise
 
@@ -100,9 +100,8 @@ def _later_copies(texts: DataFrame, width: int) -> DataFrame:
     """One span over each text that is at least a window long and is the same as an earlier one."""
     place, digest = F.struct("doc", "version").alias("place"), F.unhex(F.sha2("data", 256)).alias("digest")
     digests = materialise(texts.select(place, digest, F.length("data").alias("size")).where(F.col("size") >= width))
-    # With a shuffle of its own on either side, adaptive execution can split the join at a large group.
-    firsts = digests.groupBy("digest").agg(F.min("place").alias("first")).hint("rebalance")
-    later = digests.join(firsts, "digest").where("place != first")
+    firsts = digests.groupBy("digest").agg(F.min("place").alias("first"))
+    later = HotKeys(digests, "digest").join(digests, firsts, ["place"]).where("place != first")
     return materialise(later.select("place.*", F.lit(0).alias("start"), "size"))
 
 

@@ -101,9 +101,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, bucket_rows: int
         oversized = materialise(buckets.groupBy(*_BUCKET).count().where(F.col("count") > bucket_rows))
         # The masks come from the splitting alone, so their number doesn't grow with the rows.
         masks = {row.mask for row in oversized.select("mask").distinct().collect()}
-        fitting.append(buckets.join(oversized, _BUCKET, "left_anti") if masks else buckets)
         if masks:
-            crowded = materialise(buckets.join(oversized, _BUCKET, "left_semi"))
+            buckets, crowded = _set_apart(buckets, oversized)
+        fitting.append(buckets)
     return (
         reduce(DataFrame.unionByName, fitting)
         .repartition(*_BUCKET)
@@ -112,6 +112,14 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, bucket_rows: int
     )
 
 
+def _set_apart(buckets: DataFrame, oversized: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the buckets that fit, and those of the ``oversized`` ones."""
+    rows, sizes = (table.withColumn("bucket", F.struct(*_BUCKET)) for table in (buckets, oversized))
+    sized = HotKeys(rows, "bucket").join(rows.drop(*_BUCKET), sizes.drop(*_BUCKET), ["fingerprint"], "left")
+    sized = materialise(sized.select("fingerprint", "bucket.*", F.isnull("count").alias("fits")))
+    return sized.where("fits").drop("fits"), sized.where("NOT fits").drop("fits")
+
+
 def _member() -> Column:
     """Tells documents apart, and orders them, even where ids are null or repeated."""
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(whole_text()).alias("version"))
@@ -125,11 +133,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows
     distinct = materialise(rows.groupBy("fingerprint").agg(F.min("member").alias("member")))
     roots = component_roots(spanning_links(distinct, max_distance, bucket_rows)).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    # With a shuffle of its own on either side, adaptive execution can split the join at a giant component.
-    firsts = rooted.groupBy("root").agg(F.min("member").alias("first")).hint("rebalance")
-    components = rooted.join(firsts, "root").select("fingerprint", "first")
-    copies = HotKeys(rows, "fingerprint")
-    return copies.scatter(rows, ["member"]).join(copies.replicate(components), ["fingerprint", "salt"])
+    firsts = rooted.groupBy("root").agg(F.min("member").alias("first"))
+    components = HotKeys(roots, "root").join(rooted, firsts, ["fingerprint"]).select("fingerprint", "first")
+    return HotKeys(rows, "fingerprint").join(rows, components, ["member"])
 
 
 def _deal(rows: DataFrame, masks: set[int], blocks: int) -> DataFrame:
