@@ -46,7 +46,7 @@ def test_ties_and_unknown_runs_go_as_in_the_tokenizer(scores, text):
 def test_a_full_cache_stays_bounded_and_changes_no_count(monkeypatch):
     monkeypatch.setattr(token_counts, "CACHED_WORDS", 10)
     words, counts = [*prose(1, 500, "ab").split(), "x" * 100], WordCounts(len)
-    assert counts.total(words) == sum(map(len, words))
+    assert [counts[word] for word in words] == list(map(len, words))
     assert len(counts) <= 10 and words[-1] not in counts
 
 
@@ -55,4 +55,5 @@ def test_odd_rows(spark, model_path, tokenizer_counts):
     docs = texts_table(spark, [(None, text) for text in texts]).withColumn("n_tokens", F.lit("old"))
     counted = count_tokens(docs, model_path)
     assert counted.collect() == [(None, text, *tokenizer_counts(text)) for text in texts]
+    assert count_tokens(docs.where("text IS NULL"), model_path).collect() == [(None, None, 0, 0)]
     assert count_tokens(docs.limit(0), model_path).collect() == []

@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 from math import inf
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from txlens.llm.arrays import text_function
+from txlens.llm.arrays import bounds_of, text_function
 from txlens.llm.columns import whole_text, with_fields
 from txlens.sources.files import Location
 
@@ -53,15 +55,26 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
     def start() -> Callable[[pa.Array], pa.Array]:
         processor = SentencePieceProcessor(model_proto=model.value)
-        counter, encoded = PieceCounter.of_model(processor), _encoder_counts(model.value)
+        # This one gets words that are normalised already.
+        encoder = SentencePieceProcessor(model_proto=model.value + _KEEP_SPACES)
+        return partial(_count_slice, processor.normalize, PieceCounter.of_model(processor), encoder)
 
-        def counts(text: str) -> tuple[int, int]:
-            words = counter.words(processor.normalize(text))
-            return counter.counts.total(words), encoded.total(words)
+    return with_fields(docs, text_function(start, _COUNTS)(whole_text()))
 
-        return lambda texts: pa.array(map(counts, texts.to_pylist()), _COUNTS)
 
-    return with_fields(docs, text_function(start, _COUNTS)(whole_text()))
+def _count_slice(
+    normalise: Callable[[str], str], counter: PieceCounter, encoder: SentencePieceProcessor, texts: pa.Array
+) -> pa.Array:
+    """Count each distinct word of some texts once, and add up each text's words."""
+    words = pa.array((counter.words(normalise(text)) for text in texts.to_pylist()), pa.list_(pa.large_string()))
+    uses = words.flatten().dictionary_encode()
+    distinct = uses.dictionary.to_pylist()
+
+    def per_text(counts: Iterable[int]) -> np.ndarray:
+        return np.diff(bounds_of(np.fromiter(counts, np.int64)[uses.indices.to_numpy()])[words.offsets.to_numpy()])
+
+    found, encoded = (counter.counts[word] for word in distinct), map(len, encoder.encode(distinct, num_threads=1))
+    return pa.StructArray.from_arrays([per_text(found), per_text(encoded)], _COUNTS.names)
 
 
 class WordCounts(dict):
@@ -78,16 +91,6 @@ class WordCounts(dict):
             self[word] = count
         return count
 
-    def total(self, words: Iterable[str]) -> int:
-        """The sum over the words, repeats included."""
-        return sum(map(self.__getitem__, words))
-
-
-def _encoder_counts(model: bytes) -> WordCounts:
-    """The model's own counts of words that are normalised already, and so must keep their spaces as they are."""
-    encoder = SentencePieceProcessor(model_proto=model + _KEEP_SPACES)
-    return WordCounts(lambda word: len(encoder.encode(word)))
-
 
 class PieceCounter:
     """Counts the pieces of normalised text, in which ``▁`` stands for a space.
@@ -116,7 +119,7 @@ class PieceCounter:
 
     def count(self, text: str) -> int:
         """The number of pieces in the text's best segmentation."""
-        return self.counts.total(self.words(text))
+        return sum(self.counts[word] for word in self.words(text))
 
     def words(self, text: str) -> list[str]:
         """Where no piece reaches into the next word, every path passes the word's end, so counts add up."""
