@@ -48,8 +48,8 @@ def assisted_labelling(
 ) -> DataFrame:
     """The whole workflow: extract, train, evaluate, score the unlabelled rows and apply the decisions.
 
-    Each stage is a table in ``folder``: labelled, unlabelled, model, metrics, scored, choices, reviewed,
-    queue, relabelled and rejected_decisions. A rerun reuses the finished stages. Another seed or family
+    Each stage is a table in ``folder``: labelled, unlabelled, model, test_predictions, metrics, scored, choices,
+    reviewed, queue, relabelled and rejected_decisions. A rerun reuses the finished stages. Another seed or family
     redoes them from the model on, and new decisions redo only the last five. Returns the reviewed rows.
     With a subword ``vocabulary``, the queue also shows each text's pieces.
     """
