@@ -1,23 +1,21 @@
-"""L-BFGS over word vectors, held either as a distributed table or, if they measure small, as one array.
+"""L-BFGS over word vectors, held either in distributed blocks or, if they measure small, as one array.
 
 The search direction is a linear combination of the last steps and gradients, and its coefficients need only
-their inner products. For a table, each word's row carries its own part of that history and Spark sums the
-products, so one process sees some two hundred numbers per iteration, however many words there are.
+their inner products. Each block keeps its own part of that history, which is written once and never shuffled,
+so one process sees some two hundred numbers per block and iteration, however many words there are.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from typing import TypeVar
+from functools import partial
+from typing import NamedTuple, TypeVar
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark import RDD
 
-from txlens.functions.vectors import vector_literal
-from txlens.sources.scratch import materialise
+from txlens.models.word_blocks import per_block
 
 log = logging.getLogger(__name__)
 
@@ -31,33 +29,31 @@ class ConvergenceError(RuntimeError):
     """An optimiser used up its iterations."""
 
 
-class TablePoint:
-    """A ``(word, vector)`` table. ``evaluate`` adds each row's ``objective`` term, ``gradient`` and ``scale``."""
+class Figures(NamedTuple):
+    """One block's ``vectors``, with its part of the ``objective`` there, and their ``gradient`` and ``scale``."""
 
-    def __init__(self, evaluate: Callable[[DataFrame], DataFrame], table: DataFrame):
-        if "steps" not in table.columns:
-            table = table.withColumns(dict.fromkeys(("steps", "gradients"), F.array().cast("array<array<double>>")))
-        remembered = evaluate(table).withColumn("gradients", F.expr("array_append(gradients, gradient)"))
-        self._evaluate, self.table = evaluate, materialise(remembered.drop("gradient"))
-        # One row per partition.
-        parts = self.table.mapInArrow(_partition_sums, "products array<array<double>>, objective double").collect()
-        self.products, self.objective = (np.sum(values, axis=0) for values in zip(*parts))
+    vectors: np.ndarray
+    objective: float
+    gradient: np.ndarray
+    scale: np.ndarray
 
-    def moved(self, of_steps: np.ndarray, of_gradients: np.ndarray) -> TablePoint:
-        """The point one step on, which remembers that step and the gradient before it."""
 
-        def combined(vectors: str, factors: np.ndarray) -> str:
-            terms = f"zip_with({vectors}, {vector_literal(factors)}, (own, factor) -> own[entry] * factor)"
-            return f"aggregate({terms}, 0D, (so_far, term) -> so_far + term)"
+class BlockPoint:
+    """A matrix for each block of words.
+
+    ``evaluate`` stores and gives each block's ``Figures``. It is told which earlier ones are still needed.
+    """
 
-        step = f"{combined('steps', of_steps)} + own_scale * {combined('gradients', of_gradients)}"
-        table = self.table.withColumn("step", F.expr(f"transform(scale, (own_scale, entry) -> {step})")).selectExpr(
-            "word",
-            "zip_with(vector, step, (weight, change) -> weight + change) AS vector",
-            f"slice(array_append(steps, step), -least(size(gradients), {MEMORY}), {MEMORY}) AS steps",
-            f"slice(gradients, -least(size(gradients), {MEMORY}), {MEMORY}) AS gradients",
-        )
-        return TablePoint(self._evaluate, table)
+    def __init__(self, evaluate: Callable[[RDD, Sequence[RDD]], RDD], vectors: RDD, earlier: Sequence[RDD] = ()):
+        self._evaluate, self.figures = evaluate, evaluate(vectors, earlier)
+        self._history = [*earlier[-MEMORY:], self.figures]
+        parts = per_block(_block_sums, *self._history).collect()
+        self.products, self.objective = (np.sum(values, axis=0) for values in zip(*parts))
+
+    def moved(self, of_steps: np.ndarray, of_gradients: np.ndarray) -> BlockPoint:
+        """The point one step on, which remembers that step and the gradient before it."""
+        vectors = per_block(partial(_block_moved, [*of_steps, *of_gradients]), *self._history)
+        return BlockPoint(self._evaluate, vectors, self._history)
 
 
 class ArrayPoint:
@@ -85,7 +81,7 @@ class ArrayPoint:
         yield from (self._scale * gradient for gradient in self._gradients)
 
 
-Point = TypeVar("Point", TablePoint, ArrayPoint)
+Point = TypeVar("Point", BlockPoint, ArrayPoint)
 
 
 def minimise(point: Point, tolerance: float, max_iterations: int) -> Point:
@@ -130,13 +126,15 @@ def _direction(across: np.ndarray, scaled: np.ndarray) -> tuple[np.ndarray, np.n
     return of_steps, of_gradients, float((of_gradients @ scaled + of_steps @ across)[-1])
 
 
-def _partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    products, objective = [], 0.0
-    for batch in batches:
-        scale = batch["scale"].flatten().to_numpy().reshape(len(batch), 1, -1)
-        gradients = batch["gradients"].flatten(recursive=True).to_numpy().reshape(len(batch), -1, scale.shape[2])
-        steps = batch["steps"].flatten(recursive=True).to_numpy().reshape(gradients[:, 1:].shape)
-        products.append(np.einsum("wic,wjc->ij", np.concatenate([steps, scale * gradients], axis=1), gradients))
-        objective += batch["objective"].to_numpy().sum()
-    if products:
-        yield pa.record_batch({"products": [sum(products).tolist()], "objective": [objective]})
+def _block_basis(history: Sequence[Figures]) -> Iterator[np.ndarray]:
+    yield from (after.vectors - before.vectors for before, after in zip(history, history[1:]))
+    yield from (history[-1].scale * figures.gradient for figures in history)
+
+
+def _block_sums(*history: Figures) -> tuple[np.ndarray, float]:
+    products = [[np.vdot(own, figures.gradient) for figures in history] for own in _block_basis(history)]
+    return np.array(products), history[-1].objective
+
+
+def _block_moved(factors: Sequence[float], *history: Figures) -> np.ndarray:
+    return history[-1].vectors + sum(factor * own for factor, own in zip(factors, _block_basis(history)))

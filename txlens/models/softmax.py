@@ -8,13 +8,14 @@ The weights are a table with a row for every word. ``fit_to_convergence`` minimi
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, partial
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,10 @@ from txlens.functions.text import WordSplitter
 from txlens.functions.vectors import as_lists, vector_literal, vector_of, vector_sum
 from txlens.models import lbfgs, word_vectors
 from txlens.models.categoriser import INTERCEPT, Categoriser, require_examples, with_label_ids, with_words
+from txlens.models.lbfgs import Figures
+from txlens.models.word_blocks import Rows, WordBlocks, keep, per_block
 from txlens.models.word_vectors import WordVectors, distinct_bags, sum_by_word, table_bytes
+from txlens.sources.files import Location
 from txlens.sources.scratch import materialise
 
 EPOCHS = 5
@@ -45,6 +49,7 @@ class TrainingSet:
     class_rows: np.ndarray
     labels: Sequence[str]
     splitter: WordSplitter
+    _placing: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def of(
@@ -69,6 +74,15 @@ class TrainingSet:
         vectors = WordVectors(weights, len(self.labels), self._model_bytes, lambda: self._common_words)
         return Categoriser(self.labels, self.splitter, vectors)
 
+    def blocks(self) -> WordBlocks:
+        """The bags and features in blocks. Fits share them, also if they run at the same time."""
+        with self._placing:
+            return self._blocks
+
+    @cached_property
+    def _blocks(self) -> WordBlocks:
+        return WordBlocks(self.bags, self.features, len(self.labels))
+
     @cached_property
     def _common_words(self) -> DataFrame:
         return word_vectors.common_words(self.bags, len(self.labels))
@@ -88,9 +102,8 @@ class Epoch:
 
 def initial_model(data: TrainingSet) -> Categoriser:
     """The model before any epoch: intercepts that match the class sizes, and no word weights."""
-    sizes = np.maximum(data.class_rows, 1e-3)
-    intercepts = vector_literal(np.log(sizes / sizes.sum()))
-    start = F.expr(f"if(word = '{INTERCEPT}', {intercepts}, array_repeat(0D, {len(sizes)}))")
+    intercepts = vector_literal(_initial_intercepts(data))
+    start = F.expr(f"if(word = '{INTERCEPT}', {intercepts}, array_repeat(0D, {len(data.labels)}))")
     return data.model(data.features.withColumn("vector", start))
 
 
@@ -123,19 +136,80 @@ def fit_to_convergence(
     if weight_decay <= 0:
         raise ValueError(f"weight_decay must be positive, got {weight_decay}")
     start = initial_model(data).weights
-    fit_weights = _fit_array if start.size * lbfgs.MEMORY <= word_vectors.BROADCAST_BYTES else _fit_table
     minimise = partial(lbfgs.minimise, tolerance=tolerance, max_iterations=max_iterations)
-    return data.model(fit_weights(start.table, data, weight_decay, minimise))
+    if start.size * lbfgs.MEMORY <= word_vectors.BROADCAST_BYTES:
+        return data.model(_fit_array(start.table, data, weight_decay, minimise))
+    return data.model(_fit_blocks(data, weight_decay, minimise))
+
+
+def _initial_intercepts(data: TrainingSet) -> np.ndarray:
+    sizes = np.maximum(data.class_rows, 1e-3)
+    return np.log(sizes / sizes.sum())
 
 
-def _fit_table(start: DataFrame, data: TrainingSet, weight_decay: float, minimise: Callable) -> DataFrame:
-    absolute_errors = vector_of(len(data.labels), lambda i: f"sum(abs(error[{i}]) * share)")
-    scale = F.expr(f"transform(curvature, bend -> 1 / sqrt(bend + {weight_decay}D))")
+def _fit_blocks(data: TrainingSet, weight_decay: float, minimise: Callable) -> DataFrame:
+    """No row moves in a pass, and the checkpoints made here are removed once the search has forgotten them."""
+    blocks, intercepts, made = data.blocks(), _initial_intercepts(data), set()
+    finish = partial(_block_figures, weight_decay, data.class_rows.sum())
 
-    def evaluate(weights: DataFrame) -> DataFrame:
-        return _evaluate(weights, data, weight_decay, absolute_errors).withColumn("scale", scale).drop("curvature")
+    def forget(needed: Sequence[RDD] = ()) -> None:
+        for figures in made.difference(needed):
+            Location(data.bags.sparkSession, figures.getCheckpointFile()).remove()
+            made.remove(figures)
 
-    return minimise(lbfgs.TablePoint(evaluate, start)).table
+    def evaluate(vectors: RDD, needed: Sequence[RDD]) -> RDD:
+        forget(needed)
+        sums = blocks.spread(_block_error_sums, vectors.persist(StorageLevel.MEMORY_AND_DISK), blocks.rows)
+        figures = keep(blocks.gather(finish, sums.persist(StorageLevel.MEMORY_AND_DISK), blocks.words, vectors))
+        made.add(figures)
+        sums.unpersist()
+        vectors.unpersist()
+        return figures
+
+    start = per_block(lambda words: np.where(_is_intercept(words), intercepts, 0.0), blocks.words)
+    try:
+        best = minimise(lbfgs.BlockPoint(evaluate, start)).figures
+        return materialise(blocks.to_frame(_block_weights, "word string, vector array<double>", blocks.words, best))
+    finally:
+        forget()
+
+
+def _is_intercept(words: pa.Table) -> np.ndarray:
+    return pc.equal(words["word"], INTERCEPT).to_numpy()[:, None]
+
+
+def _block_error_sums(weights: np.ndarray, rows: Rows) -> np.ndarray:
+    """Per feature of a block: its rows' errors, the probability that their true classes miss, and their loss.
+
+    The absolute errors follow from the first two, and the second is mostly zeros, which compress.
+    """
+    features, width = weights.shape
+    sums = np.zeros((features, 2 * width + 1), order="F")
+    slope, missed, loss = np.split(sums, [width, 2 * width], axis=1)
+    for part in rows.slices():
+        label_ids, copies = part.rows["label_id"].to_numpy(), part.rows["copies"].to_numpy()
+        scores, truth = part.add_up(weights), (np.arange(len(copies)), label_ids)
+        scores -= scores.max(axis=1, keepdims=True)
+        errors = np.exp(scores)
+        total = errors.sum(axis=1)
+        errors *= (copies / total)[:, None]
+        errors[truth] -= copies
+        part.sum_by_word(errors, slope)
+        np.subtract.at(missed, (part.codes, label_ids[part.owners]), errors[truth][part.owners])
+        part.sum_by_word((copies * (np.log(total) - scores[truth]))[:, None], loss)
+    return sums
+
+
+def _block_figures(weight_decay: float, rows: int, sums: np.ndarray, words: pa.Table, weights: np.ndarray) -> Figures:
+    width, is_intercept = weights.shape[1], _is_intercept(words)
+    slope, missed, loss = np.split(sums / rows, [width, 2 * width], axis=1)
+    decay = weight_decay * ~is_intercept
+    objective = loss[is_intercept].sum() + np.sum(decay * weights**2) / 2
+    return Figures(weights, objective, slope + decay * weights, 1 / np.sqrt(slope + 2 * missed + weight_decay))
+
+
+def _block_weights(words: pa.Table, figures: Figures) -> Iterator[pa.RecordBatch]:
+    yield pa.record_batch({"word": words["word"].combine_chunks(), "vector": as_lists(figures.vectors)})
 
 
 def _fit_array(start: DataFrame, data: TrainingSet, weight_decay: float, minimise: Callable) -> DataFrame:
