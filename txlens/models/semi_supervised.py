@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txlens.functions import text
 from txlens.functions.logits import top_position
-from txlens.functions.vectors import element_total, one_hot_sum, vector_of, vector_sum
+from txlens.functions.vectors import as_lists, element_total, one_hot_sum, vector_of
 from txlens.models.categoriser import label_at, with_label_ids
 from txlens.models.naive_bayes import TIE_TOLERANCE, WordCounts
-from txlens.models.word_vectors import WordVectors, sum_by_word
+from txlens.models.word_blocks import Rows, Slice, WordBlocks, keep, per_block
+from txlens.models.word_vectors import sum_by_word
 from txlens.operators.examples import class_names
 from txlens.sources.scratch import materialise
 
@@ -47,12 +52,16 @@ def propagate_labels(labelled: DataFrame, unlabelled: DataFrame, iterations: int
     In each iteration a word takes the mean of the rows that hold it, and then an unlabelled row takes the
     mean of its words. Rows never meet each other, so a word held by a third of them costs no more than
     any other. Labelled rows never change and are read once. A row that nothing reaches gets nulls.
+
+    Unlabelled rows are placed in blocks once, and no iteration moves them. A word that only one row holds,
+    such as a receipt number, just hands that row's value back to it, and so needs no vector.
     """
     labels = sorted(class_names(labelled))
     if not labels:
         return unlabelled.selectExpr("tx_id", "string(NULL) AS suggested_label", "double(NULL) AS score")
     width = len(labels)
-    rows = materialise(unlabelled.select("tx_id", text.distinct_words().alias("words")))
+    bags = unlabelled.select("tx_id", text.distinct_words().alias("words"))
+    rows = materialise(bags.withColumn("bag_id", F.monotonically_increasing_id()))
     fixed = with_label_ids(labelled, labels).select("label_id", text.distinct_words().alias("words"))
     from_labelled = materialise(
         sum_by_word(
@@ -61,24 +70,23 @@ def propagate_labels(labelled: DataFrame, unlabelled: DataFrame, iterations: int
             F.expr("count(*) AS holders"),
             F.expr("count(label_id) AS labelled_holders"),
         )
-        .where("holders > labelled_holders")
+        .where("holders > greatest(labelled_holders, 1)")
         .drop("labelled_holders")
     )
+    blocks = WordBlocks(rows.withColumn("length", F.size("words")), from_labelled, width)
 
-    def word_means(masses: DataFrame) -> WordVectors:
-        return WordVectors(masses.withColumn("vector", vector_of(width, lambda i: f"mass[{i}] / holders")), width)
-
-    means = word_means(from_labelled)
+    word_means = partial(_word_means, width)
+    history = [keep(blocks.spread(np.asarray, per_block(partial(word_means, 0.0), blocks.words)))]
     for _ in range(iterations - 1):
-        from_rows = means.add_up(rows, "mass").selectExpr(
-            "words", "mass", "try_divide(1D, size(words)) AS weight", "0L AS holders"
-        )
-        constant = from_labelled.selectExpr("array(word) AS words", "mass", "1D AS weight", "holders")
-        totals = vector_sum("mass", width, "weight").alias("mass"), F.sum("holders").alias("holders")
-        means = word_means(materialise(sum_by_word(from_rows.unionByName(constant), *totals)))
+        sums = per_block(_word_sums, blocks.rows, *history).persist(StorageLevel.MEMORY_AND_DISK)
+        means = blocks.gather(word_means, sums, blocks.words).persist(StorageLevel.MEMORY_AND_DISK)
+        history.append(keep(blocks.spread(np.asarray, means)))
+        sums.unpersist()
+        means.unpersist()
 
+    schema = f"tx_id {dict(rows.dtypes)['tx_id']}, mass array<double>"
     return (
-        means.add_up(rows, "mass")
+        blocks.to_frame(_row_masses, schema, blocks.rows, *history)
         .withColumn("total", element_total("mass", width))
         .withColumn("shares", F.when(F.col("total") > 0, vector_of(width, lambda i: f"mass[{i}] / total")))
         .select(
@@ -87,3 +95,31 @@ def propagate_labels(labelled: DataFrame, unlabelled: DataFrame, iterations: int
             F.array_max("shares").alias("score"),
         )
     )
+
+
+def _word_means(width: int, from_rows: np.ndarray | float, words: pa.Table) -> np.ndarray:
+    from_labelled = words["mass"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    return (from_labelled + from_rows) / words["holders"].to_numpy()[:, None]
+
+
+def _row_means(part: Slice, history: Sequence[np.ndarray]) -> np.ndarray:
+    """The rows' values, from the means of their shared words in every iteration so far."""
+    lengths = part.rows["length"].to_numpy()[:, None]
+    unshared, means = lengths - part.lengths[:, None], 0.0
+    for vectors in history if unshared.any() else history[-1:]:
+        means = (part.add_up(vectors) + unshared * means) / np.maximum(lengths, 1)
+    return means
+
+
+def _word_sums(rows: Rows, *history: np.ndarray) -> np.ndarray:
+    sums = np.zeros_like(history[-1])
+    for part in rows.slices():
+        part.sum_by_word(_row_means(part, history), sums)
+    return sums
+
+
+def _row_masses(rows: Rows, *history: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for part in rows.slices():
+        # Taking the ids copies them; a slice would carry those of the whole block along.
+        ids = part.rows["tx_id"].take(np.arange(len(part.rows)))
+        yield pa.record_batch({"tx_id": ids, "mass": as_lists(_row_means(part, history))})
