@@ -64,3 +64,29 @@ def test_a_session_records_choices_under_its_own_ids(spark, awkward_dir, folder)
     assert review.resume_review(spark, decisions, folder).collect() == [second]
     again = labelling.start_review_session(spark, source, vocabulary, folder)
     assert [row.tx_id for row in again.collect()] == [second.tx_id]
+
+
+def shuffled_rows(plan):
+    """The rows that the shuffles of a finished plan wrote."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
+def test_a_row_is_shuffled_once_and_not_again_while_it_is_unchanged(spark, folder):
+    rows = [transaction("", f"label {n}") for n in range(300)]
+    first = identity.new_copies(extract(spark, rows))
+    assert len(first.collect()) == shuffled_rows(first._jdf.queryExecution().executedPlan()) == 300
+    later = identity.new_copies(extract(spark, rows), import_transactions(spark, extract(spark, rows[1:]), folder))
+    assert [row[1:5] for row in later.collect()] == [rows[0][1:5]]
+    assert shuffled_rows(later._jdf.queryExecution().executedPlan()) < 10
+
+
+def test_a_row_that_takes_the_place_of_another_is_added(spark, folder, monkeypatch):
+    monkeypatch.setattr(identity, "BUCKETS", 1)
+    for rows in ([COFFEE, COFFEE, BLANK], [COFFEE, BLANK, BLANK]):
+        store = import_transactions(spark, extract(spark, rows), folder)
+    assert Counter(row[1:5] for row in store.collect()) == {COFFEE[1:5]: 2, BLANK[1:5]: 2}

@@ -6,14 +6,18 @@ That depends on no order, and the copies are counted before the shuffle rather t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txlens.session import shuffle_partitions
+from txlens.sources.scratch import materialise
 
 DIGEST_CHARS = 32
 COPY_DIGITS = 12
 COPIES_PER_PIECE = 100_000
+BUCKETS = 2**14
 
 
 def copy_number() -> Column:
@@ -22,19 +26,43 @@ def copy_number() -> Column:
 
 
 def new_copies(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """The copies of ``rows`` beyond those whose ids are ``known``, with their ``tx_id`` and ``copy_no``."""
-    values = F.to_json(F.array(*(F.col(name).cast("string") for name in rows.columns)))
-    groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    groups = groups.withColumn("digest", F.substring(F.sha2(values, 256), 1, DIGEST_CHARS))
-    if known is None:
-        groups = groups.withColumn("stored", F.lit(0))
-    else:
-        stored = known.groupBy(F.substring("tx_id", 1, DIGEST_CHARS).alias("digest")).agg(F.count("*").alias("stored"))
-        groups = groups.join(stored, "digest", "left").fillna({"stored": 0}).where("copies > stored")
-    # A purchase with very many copies is written out by many tasks, a piece each.
-    pieces = groups.withColumn("first", F.expr(f"explode(sequence(stored + 1L, copies, {COPIES_PER_PIECE}L))"))
-    copies = pieces.repartition(shuffle_partitions(rows.sparkSession), "digest", "first").withColumn(
+    """The copies of ``rows`` beyond the ``known`` rows, which have ids already, with their ``tx_id`` and ``copy_no``.
+
+    Both sides are counted in one shuffle of their values. Digests don't compress, so they are added after it.
+    """
+    columns = rows.columns
+    both = rows.withColumn("is_known", F.lit(False)) if known is None else _in_changed_buckets(rows, known)
+    counts = F.expr("count_if(NOT is_known) AS copies"), F.expr("count_if(is_known) AS stored")
+    groups = both.groupBy(*columns).agg(*counts).where("copies > stored").withColumn("digest", _digest(columns))
+    # A purchase with very many copies is written out by many tasks, a piece each. All others stay where they are.
+    is_large = F.expr(f"copies - stored > {COPIES_PER_PIECE}")
+    starts = F.expr(f"explode(sequence(stored + 1L, copies, {COPIES_PER_PIECE}L))")
+    large = groups.where(is_large).withColumn("first", starts)
+    small = groups.where(~is_large).withColumn("first", F.expr("stored + 1L"))
+    pieces = small.unionByName(large.repartition(shuffle_partitions(rows.sparkSession), "digest", "first"))
+    copies = pieces.withColumn(
         "copy_no", F.expr(f"explode(sequence(first, least(first + {COPIES_PER_PIECE - 1}, copies)))")
     )
     tx_id = F.concat_ws("-", "digest", F.lpad(F.col("copy_no").cast("string"), COPY_DIGITS, "0"))
-    return copies.select(tx_id.alias("tx_id"), *rows.columns, "copy_no")
+    return copies.select(tx_id.alias("tx_id"), *columns, "copy_no")
+
+
+def _digest(columns: Sequence[str]) -> Column:
+    values = F.to_json(F.array(*(F.col(name).cast("string") for name in columns)))
+    return F.substring(F.sha2(values, 256), 1, DIGEST_CHARS)
+
+
+def _in_changed_buckets(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of both sides, marked by ``is_known``, without the hash buckets in which both hold the same.
+
+    A bucket is the same if its number of rows and the sums of their digests are, which is as sure as the ids
+    themselves. These sums combine map-side, so the rows of such a bucket are read but never shuffled.
+    """
+    columns = rows.columns
+    offered = rows.select(*columns, _digest(columns).alias("digest"), F.lit(False).alias("is_known"))
+    both = offered.union(known.select(*columns, F.substring("tx_id", 1, DIGEST_CHARS), F.lit(True)))
+    both = both.withColumn("bucket", F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)))
+    terms = ["1L", *(f"bigint(conv(substr(digest, {at + 1}, 8), 16, 10))" for at in range(0, DIGEST_CHARS, 8))]
+    differs = " OR ".join(f"sum(if(is_known, -1, 1) * {term}) != 0" for term in terms)
+    changed = both.groupBy("bucket").agg(F.expr(differs).alias("differs")).where("differs").select("bucket")
+    return both.join(F.broadcast(materialise(changed)), "bucket", "left_semi").select(*columns, "is_known")
