@@ -2,10 +2,12 @@
 
 import numpy as np
 import onnxruntime
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, frame, pieces_of, select, stored
+from tests.support import assert_same_rows, frame, physical_plan, pieces_of, select, stored
+from txlens.models import pretrained
 from txlens.models.categoriser import unpack
 from txlens.models.head import Head
 from txlens.plans import transformers
@@ -13,7 +15,7 @@ from txlens.queries import learning
 from txlens.queries.datasets import UNLABELLED_SNAPSHOT_SQL
 from txlens.queries.review import RELABELLED_ROWS_SQL
 from txlens.sources.stored import StoredTable
-from txlens.sources.tables import PRETRAINED_MODELS, RUN_LABELS, TRANSACTIONS, VOCABULARY
+from txlens.sources.tables import EXAMPLES, PRETRAINED_MODELS, RUN_LABELS, TRANSACTIONS, VOCABULARY
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +60,24 @@ def test_a_head_on_the_frozen_encoder_suggests_labels_and_is_reused(spark, small
 def test_a_head_keeps_the_number_of_a_class_without_rows(spark):
     rows = frame(spark, "label_string string, embedding array<float>", [("b", [1.0, 0.0]), ("b", [0.0, 1.0])])
     assert {row.classification for row in Head.fit(rows, ["a", "b", "c"]).classify(rows).collect()} == {("b", 1.0)}
+
+
+def test_long_texts_run_in_smaller_batches(monkeypatch):
+    def count_tokens(_, ids, mask):
+        shapes.append(ids.shape)
+        return mask.sum(axis=1, keepdims=True)
+
+    shapes, lengths = [], [512, 5, 200] * 70
+    monkeypatch.setattr(pretrained, "_run", count_tokens)
+    outputs = pretrained.run_by_length(None, pa.array([[1] * length for length in lengths]), 0, 64)
+    assert outputs.ravel().tolist() == lengths and shapes[0] == (64, 5)
+    assert max(rows * tokens**2 for rows, tokens in shapes) == 512**2
+
+
+def test_one_python_worker_cuts_truncates_and_scores(spark, small_dir, models):
+    classifier = pretrained.OnnxTransformer(spark, models["classifier"], VOCABULARY.load(spark, small_dir))
+    texts = [None, "", "a " * 509, "a " * 510, "a " * 510 + "cafe " * 90]
+    scored = classifier.run(frame(spark, EXAMPLES, [(f"u{n}", "Other", t) for n, t in enumerate(texts)]), "logits")
+    assert physical_plan(scored).count("ArrowEvalPython") == 1
+    null, empty, shorter, full, longer = (row.logits for row in sorted(scored.collect()))
+    assert null == empty and shorter != full == longer

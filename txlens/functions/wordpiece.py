@@ -11,6 +11,7 @@ import unicodedata
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,6 +91,20 @@ class WordPiece:
         return cut_into_pieces(text)
 
 
+def input_id_cutter(token_ids: Mapping[str, int]) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from texts to their ``input_ids``, for a UDF that feeds a model and so saves a second worker."""
+    cut, ids = _chunk_cutter(list(token_ids)), pa.array(token_ids.values(), pa.int64())
+
+    def input_ids(texts: pa.Array) -> pa.ListArray:
+        offsets, positions = _cut_texts(cut, texts)
+        kept = pc.list_slice(pa.ListArray.from_arrays(offsets, ids.take(positions)), 0, MAX_LENGTH - 2)
+        bounds, marks = kept.offsets.to_numpy(), np.tile([token_ids[START], token_ids[END]], len(kept))
+        framed = np.insert(kept.flatten().to_numpy(), np.repeat(bounds, 2)[1:-1], marks)
+        return pa.ListArray.from_arrays(bounds + 2 * np.arange(len(bounds)), framed)
+
+    return input_ids
+
+
 def _chunk_cutter(tokens: Sequence[str]) -> Callable[[str], list[int]]:
     """A function from text to its pieces' positions in ``tokens``, so that stored ids may be any integers."""
     positions = {token: position for position, token in enumerate(tokens)}

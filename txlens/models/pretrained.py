@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.functions.vectors import as_lists
-from txlens.functions.wordpiece import END, PAD, START, WordPiece
+from txlens.functions.wordpiece import END, MAX_LENGTH, PAD, START, WordPiece, input_id_cutter
 from txlens.sources.files import Location
 
 MAX_MODEL_BYTES = 2**30
 BATCH_SIZE = 64
+# Attention takes memory for every pair of a row's tokens. No batch has more pairs than one text of full length.
+BATCH_TOKEN_PAIRS = MAX_LENGTH**2
 
 # A file's path, or its content.
 ModelFile = str | bytes
@@ -38,6 +40,7 @@ class OnnxTransformer:
         self.digest = hashlib.sha256(content).hexdigest()
         self._shared = spark.sparkContext.broadcast(content)
         self._wordpiece = WordPiece(spark, {token: n for n, token in enumerate(sorted(token_ids, key=token_ids.get))})
+        self._token_ids = spark.sparkContext.broadcast(self._wordpiece.token_ids)
         self._batch_size = batch_size
 
     def require_logits(self, classes: int) -> None:
@@ -52,18 +55,18 @@ class OnnxTransformer:
 
         No row moves. The model is by far the dearest step, so equal texts in an Arrow batch share one run.
         """
-        shared, pad_id, batch_size = self._shared, self._wordpiece.token_ids[PAD], self._batch_size
+        shared, token_ids, batch_size = self._shared, self._token_ids, self._batch_size
 
         @F.arrow_udf("array<float>")
-        def run_transformer(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            session = _open_session(shared.value)
-            for texts, input_ids in batches:
-                codes = texts.fill_null("").dictionary_encode().indices.to_numpy()
-                _, first_rows, text_of_row = np.unique(codes, return_index=True, return_inverse=True)
-                yield as_lists(run_by_length(session, input_ids.take(first_rows), pad_id, batch_size)[text_of_row])
+        def run_transformer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            session, input_ids = _open_session(shared.value), input_id_cutter(token_ids.value)
+            for texts in batches:
+                coded = texts.fill_null("").dictionary_encode()
+                outputs = run_by_length(session, input_ids(coded.dictionary), token_ids.value[PAD], batch_size)
+                yield as_lists(outputs[coded.indices.to_numpy()])
 
-        input_ids = self._wordpiece.input_ids(self._wordpiece.piece_ids())
-        return examples.withColumn(name, run_transformer("text", input_ids))
+        # Marked so that the optimiser neither runs the model twice nor drops a sort that brings equal texts together.
+        return examples.withColumn(name, run_transformer.asNondeterministic()("text"))
 
 
 def _open_session(content: bytes) -> Any:
@@ -76,12 +79,17 @@ def _open_session(content: bytes) -> Any:
 
 
 def run_by_length(session: Any, input_ids: pa.ListArray, pad_id: int, batch_size: int) -> np.ndarray:
-    """Run the rows in batches of similar length, which wastes little on padding, and restore their order."""
+    """Run the rows in batches of similar length, which wastes little on padding, and restore their order.
+
+    Long rows go in smaller batches, so the memory needed is the same whatever texts a task meets.
+    """
     lengths = input_ids.value_lengths().to_numpy()
-    order = np.argsort(lengths, kind="stable")
+    order = waiting = np.argsort(lengths, kind="stable")
     outputs = []
-    for start in range(0, len(order), batch_size):
-        rows = order[start : start + batch_size]
+    while len(waiting):
+        widths = lengths[waiting[:batch_size]]
+        fitting = max(np.count_nonzero(np.arange(1, len(widths) + 1) * widths**2 <= BATCH_TOKEN_PAIRS), 1)
+        rows, waiting = waiting[:fitting], waiting[fitting:]
         mask = np.arange(lengths[rows].max()) < lengths[rows, None]
         ids = np.full(mask.shape, pad_id, np.int64)
         ids[mask] = input_ids.take(rows).flatten().to_numpy()
