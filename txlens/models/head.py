@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,9 @@ from txlens.sources.stored import Notes, StoredTable
 WEIGHT_DECAY = 0.01
 TOLERANCE = 1e-4
 MAX_ITERATIONS = 500
+# The largest share of the rows that one weighted instance may stand for. MLlib scales the features by their
+# variance, which it finds larger for weighted instances, but by no more than this share.
+INSTANCE_SHARE = TOLERANCE / 10
 
 
 @dataclass(frozen=True)
@@ -35,11 +38,13 @@ class Head:
         require_examples(embedded.select("label_string").take(1))
         # Without the number of classes, MLlib would leave out the last ones if they have no training row.
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
-        instances = with_label_ids(embedded, labels).select(
-            array_to_vector("embedding").alias("features"), F.expr("double(label_id)").alias("label", metadata=classes)
+        instances = _merge_copies(with_label_ids(embedded, labels), int(embedded.count() * INSTANCE_SHARE)).select(
+            array_to_vector("embedding").alias("features"),
+            F.expr("double(label_id)").alias("label", metadata=classes),
+            "copies",
         )
         learner = LogisticRegression(family="multinomial", regParam=weight_decay, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
-        fitted = learner.fit(instances)
+        fitted = learner.setWeightCol("copies").fit(instances)
         if fitted.summary.totalIterations >= MAX_ITERATIONS:
             raise ConvergenceError(f"the classification layer has not settled in {MAX_ITERATIONS} iterations")
         # Where all rows have one class, its intercept is infinite.
@@ -68,3 +73,21 @@ class Head:
         """The current saved head."""
         rows = sorted(StoredTable(spark, path).read().collect())
         return cls([row.label for row in rows], np.array([row.weights for row in rows]))
+
+
+def _merge_copies(rows: DataFrame, most: int) -> DataFrame:
+    """Let one row stand for up to ``most`` ``copies`` in its Arrow batch, equal in ``label_id`` and ``embedding``."""
+    rows = rows.select("label_id", "embedding")
+    single = rows.withColumn("copies", F.lit(1.0))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            embeddings = batch["embedding"].flatten().to_numpy().reshape(len(batch), -1)
+            values = np.column_stack([batch["label_id"].to_numpy(), embeddings])
+            keys = pa.Array.from_buffers(pa.binary(values[0].nbytes), len(batch), [None, pa.py_buffer(values.ravel())])
+            _, firsts, copies = np.unique(keys.dictionary_encode().indices, return_index=True, return_counts=True)
+            parts = np.ceil(copies / most).astype(int)
+            yield batch.take(firsts.repeat(parts)).append_column("copies", pa.array((copies / parts).repeat(parts)))
+
+    schema = f"label_id int, embedding {dict(rows.dtypes)['embedding']}, copies double"
+    return rows.mapInArrow(merge, schema) if most > 1 else single

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from txlens.session import shuffle_partitions
 BROADCAST_ROWS = 100_000
 # Keeps a small table on a large cluster from being cut into thousands of tiny tasks and files.
 MAX_FAN_OUT = 4
+TEXTS_PER_TASK = 500_000
 
 PARTS_PER_PARTITION = 4
 HOT_KEY_SAMPLE = 0.001
@@ -43,6 +45,17 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def equal_texts_together(scan: DataFrame) -> DataFrame:
+    """Put the rows of a scan that have the same ``text`` side by side, before work that is done once per text.
+
+    The ranges are of the text's hash, which gives every task a like mix, and then of ``tx_id``, which cuts a
+    very frequent text into several.
+    """
+    wave = min(scan.sparkSession.sparkContext.defaultParallelism, scan_partitions(scan))
+    tasks = wave * max(math.ceil(scan.count() / TEXTS_PER_TASK / wave), 1)
+    return scan.repartitionByRange(tasks, F.xxhash64("text"), "tx_id").sortWithinPartitions("text")
+
+
 def thin_out_copies(rows: DataFrame) -> DataFrame:
     """Drop the copies of a row that lie in the same Arrow batch, which takes no shuffle.
 

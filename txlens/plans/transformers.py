@@ -12,6 +12,7 @@ from txlens.models.head import WEIGHT_DECAY, Head
 from txlens.models.pretrained import ModelFile, OnnxTransformer
 from txlens.operators.examples import decode_labels, newest_dictionary
 from txlens.operators.metrics import label_f1_scores
+from txlens.operators.partitioning import equal_texts_together
 from txlens.operators.splits import TEST, TEST_SHARE, TRAIN, in_split
 from txlens.plans.holdout import Holdout
 from txlens.plans.snapshots import unlabelled_snapshot
@@ -56,8 +57,12 @@ def train_encoder_head(
     encoder = OnnxTransformer(spark, model, VOCABULARY.read(spark, vocabulary))
     holdout = Holdout(spark, source, folder, test_share, seed)
     inputs = {"encoder": encoder.digest, **holdout.settings}
+
+    def embed(examples: DataFrame) -> DataFrame:
+        return encoder.run(equal_texts_together(examples), "embedding")
+
     embedded = StoredTable(spark, f"{folder}/embeddings").build_once(
-        lambda: encoder.run(holdout.rows, "embedding").drop("text"), ["split"], inputs
+        lambda: embed(holdout.rows).drop("text"), ["split"], inputs
     )
     settings, head_path = {**inputs, "weight_decay": weight_decay}, f"{folder}/head"
     if StoredTable(spark, head_path).notes() != settings:
@@ -66,5 +71,5 @@ def train_encoder_head(
     tested = unpack(head.classify(embedded.where(in_split(TEST))), "predicted_label")
     StoredTable(spark, f"{folder}/head_metrics").build_once(lambda: label_f1_scores(tested), notes=settings)
     return StoredTable(spark, f"{folder}/head_scored").build_once(
-        lambda: head.classify(encoder.run(unlabelled_snapshot(spark, source, folder), "embedding")), notes=settings
+        lambda: head.classify(embed(unlabelled_snapshot(spark, source, folder))), notes=settings
     )
