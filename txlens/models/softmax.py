@@ -15,7 +15,7 @@ from threading import Lock
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -138,7 +138,7 @@ def fit_to_convergence(
     start = initial_model(data).weights
     minimise = partial(lbfgs.minimise, tolerance=tolerance, max_iterations=max_iterations)
     if start.size * lbfgs.MEMORY <= word_vectors.BROADCAST_BYTES:
-        return data.model(_fit_array(start.table, data, weight_decay, minimise))
+        return data.model(_fit_array(data, weight_decay, minimise))
     return data.model(_fit_blocks(data, weight_decay, minimise))
 
 
@@ -148,22 +148,27 @@ def _initial_intercepts(data: TrainingSet) -> np.ndarray:
 
 
 def _fit_blocks(data: TrainingSet, weight_decay: float, minimise: Callable) -> DataFrame:
-    """No row moves in a pass, and the checkpoints made here are removed once the search has forgotten them."""
-    blocks, intercepts, made = data.blocks(), _initial_intercepts(data), set()
+    """No row moves in a pass, and the checkpoints made here are removed once the search has forgotten them.
+
+    Only the weights are checkpointed. Their figures are cached, since one pass brings them back if they are lost.
+    """
+    blocks, intercepts, made = data.blocks(), _initial_intercepts(data), {}
     finish = partial(_block_figures, weight_decay, data.class_rows.sum())
 
     def forget(needed: Sequence[RDD] = ()) -> None:
-        for figures in made.difference(needed):
-            Location(data.bags.sparkSession, figures.getCheckpointFile()).remove()
-            made.remove(figures)
+        for figures in made.keys() - needed:
+            vectors = made.pop(figures)
+            figures.unpersist()
+            blocks.release(vectors)
+            Location(data.bags.sparkSession, vectors.getCheckpointFile()).remove()
 
     def evaluate(vectors: RDD, needed: Sequence[RDD]) -> RDD:
         forget(needed)
-        sums = blocks.spread(_block_error_sums, vectors.persist(StorageLevel.MEMORY_AND_DISK), blocks.rows)
-        figures = keep(blocks.gather(finish, sums.persist(StorageLevel.MEMORY_AND_DISK), blocks.words, vectors))
-        made.add(figures)
+        sums = blocks.spread(_block_error_sums, keep(vectors), blocks.rows).persist(StorageLevel.MEMORY_AND_DISK)
+        figures = blocks.gather(finish, sums, blocks.words, vectors).persist(StorageLevel.MEMORY_AND_DISK)
+        made[figures] = vectors
+        figures.count()
         sums.unpersist()
-        vectors.unpersist()
         return figures
 
     start = per_block(lambda words: np.where(_is_intercept(words), intercepts, 0.0), blocks.words)
@@ -212,40 +217,23 @@ def _block_weights(words: pa.Table, figures: Figures) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"word": words["word"].combine_chunks(), "vector": as_lists(figures.vectors)})
 
 
-def _fit_array(start: DataFrame, data: TrainingSet, weight_decay: float, minimise: Callable) -> DataFrame:
-    spark, width, rows = start.sparkSession, len(data.labels), data.class_rows.sum()
-    words, vectors = (column.combine_chunks() for column in start.toArrow().columns)
-    decay = weight_decay * (words.to_numpy(zero_copy_only=False) != INTERCEPT)[:, None]
-    total = vector_sum("sums", 2 * width + 1).alias("sums")
+def _fit_array(data: TrainingSet, weight_decay: float, minimise: Callable) -> DataFrame:
+    """The same passes over the blocks of rows, for weights that measure small enough to be broadcast whole."""
+    spark, blocks = data.bags.sparkSession, data.blocks()
+    by_block = blocks.words.collect()
+    words, ends = pa.concat_tables(by_block, promote_options="default"), np.cumsum([len(own) for own in by_block])
 
     def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        shared = spark.sparkContext.broadcast((words, weights))
-        parts = data.bags.mapInArrow(partial(_error_sums, shared), "feature long, sums array<double>")
-        by_word = parts.groupBy("feature").agg(total).toArrow().sort_by("feature")
+        shared = spark.sparkContext.broadcast(np.split(weights, ends))
+        sums = per_block(lambda rows: _block_error_sums(rows.pick(shared.value), rows), blocks.rows)
+        totals = np.vstack(blocks.gather(np.asarray, sums.persist(StorageLevel.MEMORY_AND_DISK)).collect())
+        sums.unpersist()
         shared.destroy()
-        sums = by_word["sums"].combine_chunks().flatten().to_numpy().reshape(len(words), -1) / rows
-        slope, bend, loss = np.split(sums, [width, 2 * width], axis=1)
-        objective = loss[decay == 0].sum() + np.sum(decay * weights**2) / 2
-        return objective, slope + decay * weights, 1 / np.sqrt(bend + weight_decay)
-
-    best = minimise(lbfgs.ArrayPoint(evaluate, vectors.flatten().to_numpy().reshape(-1, width)))
-    return spark.createDataFrame(pa.table({"word": words, "vector": as_lists(best.vectors)}))
-
-
-def _error_sums(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per feature of each batch: its rows' errors, absolute errors and loss, summed over all their copies."""
-    words, weights = shared.value
-    for batch in batches:
-        found = pc.index_in(batch["words"].flatten(), value_set=words)
-        owners = batch["words"].value_parent_indices().filter(found.is_valid()).to_numpy()
-        features, codes = np.unique(found.drop_null(), return_inverse=True)
-        scores = np.array([np.bincount(owners, column[codes]) for column in weights[features].T])
-        scores -= np.logaddexp.reduce(scores)
-        truth, errors = (batch["label_id"].to_numpy(), np.arange(len(batch))), np.exp(scores)
-        errors[truth] -= 1
-        terms = np.vstack([errors, np.abs(errors), -scores[truth]]) * batch["copies"].to_numpy()
-        sums = np.column_stack([np.bincount(codes, term[owners]) for term in terms])
-        yield pa.record_batch({"feature": features.astype(np.int64), "sums": as_lists(sums)})
+        figures = _block_figures(weight_decay, data.class_rows.sum(), totals, words, weights)
+        return figures.objective, figures.gradient, figures.scale
+
+    best = minimise(lbfgs.ArrayPoint(evaluate, np.where(_is_intercept(words), _initial_intercepts(data), 0.0)))
+    return spark.createDataFrame(pa.table({"word": words["word"].combine_chunks(), "vector": as_lists(best.vectors)}))
 
 
 def _evaluate(weights: DataFrame, data: TrainingSet, weight_decay: float, curvature: Column) -> DataFrame:

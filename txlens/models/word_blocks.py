@@ -1,7 +1,9 @@
 """Rows and word vectors cut into matching blocks, for models that pass over the same rows many times.
 
-Every word belongs to one block, and a row lies in the block of its rarest word. Rows are placed once. A pass
-then shuffles one vector each way for a word that a block borrows from another, and nothing for its own words.
+Every word belongs to one block, and a row lies in the block of its rarest word. Rows are placed once, and a pass
+moves nothing for a block's own words. Nearly all blocks borrow the same common words, so a vector per block and
+borrowed word would grow as rows times vocabulary. The most borrowed words are therefore broadcast, up to a fixed
+size, and the sums that go back are added up over several blocks before they are shuffled.
 
 A value per block is an RDD with one element in each partition. These RDDs share a partitioner, so Spark
 combines them without a shuffle.
@@ -11,13 +13,14 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +35,10 @@ MIN_BLOCK_ENTRIES = 1_500_000
 # Rows whose rarest word has more holders than this are dealt out evenly, so that no word crowds a block.
 CROWD_ROWS = 50_000
 SLICE_ROWS = 2**15
+# The common words' vectors are broadcast anew in every pass, so they take only this share of the broadcast limit.
+COMMON_SHARE = 1 / 8
+# One task adds up the sums that this many blocks give back.
+POOLED_BLOCKS = 8
 
 
 class Rows(NamedTuple):
@@ -47,6 +54,11 @@ class Rows(NamedTuple):
         """The rows, in parts that are small enough to hold a vector for each."""
         return map(Slice, self.table.to_batches(SLICE_ROWS))
 
+    def pick(self, vectors: Sequence[np.ndarray]) -> np.ndarray:
+        """The vectors of the words that these rows use, out of a matrix for each block's own words."""
+        parts = (vectors[owner][places] for owner, places in self.places.items())
+        return np.asfortranarray(np.vstack([vectors[0][:0], *parts]))
+
 
 class Slice:
     """Some ``rows`` of a block. Each entry of their ``words`` has its row in ``owners`` and its word in ``codes``."""
@@ -67,12 +79,16 @@ class Slice:
 
 
 class _Links(NamedTuple):
-    """Which words a ``block`` ``uses`` of each block, and which of its ``size`` own ones it ``lends`` to each."""
+    """Which words a ``block`` ``uses`` of each block, and which of its ``size`` own ones it ``lends`` to others.
+
+    Its ``common`` words are broadcast instead of lent.
+    """
 
     block: int
     size: int
     uses: dict[int, np.ndarray]
     lends: dict[int, np.ndarray]
+    common: np.ndarray
 
     def by_owner(self, used: np.ndarray) -> dict[int, np.ndarray]:
         ends = np.cumsum([len(places) for places in self.uses.values()], dtype=int)
@@ -89,6 +105,7 @@ class WordBlocks:
 
     def __init__(self, bags: DataFrame, vocabulary: DataFrame, width: int):
         self._spark = bags.sparkSession
+        self._shared: dict[RDD, Broadcast] = {}
         entries = bags.selectExpr("coalesce(sum(size(words)), 0)").first()[0]
         size = vocabulary.agg(word_vectors.table_bytes(width)).first()[0]
         busy_cores = min(self._spark.sparkContext.defaultParallelism, entries / MIN_BLOCK_ENTRIES)
@@ -99,10 +116,14 @@ class WordBlocks:
         self.words = keep(_in_blocks(numbered, count, lambda table: table.sort_by("place").drop("place")))
         self.rows = keep(_in_blocks(_placed(bags, numbered, count), count, _pack_rows))
         wanted = self.rows.mapPartitionsWithIndex(lambda block, found: [(block, own.places) for own in found])
+        most_common = int(word_vectors.BROADCAST_BYTES * COMMON_SHARE / (8 * width * count))
 
         def link(block: int, found: Iterator) -> list[_Links]:
-            words, own, lends = found
-            return [_Links(block, len(words), own.places, lends)]
+            words, own, users = found
+            asked = {user: places for user, places in users.items() if user != block}
+            common = _most_borrowed(asked.values(), len(words), most_common)
+            lends = {user: np.setdiff1d(places, common) for user, places in asked.items()}
+            return [_Links(block, len(words), own.places, lends, common)]
 
         together = self.rows.context.union([self.words, self.rows, self._deliver(wanted)])
         self._links = keep(together.mapPartitionsWithIndex(link, preservesPartitioning=True))
@@ -110,34 +131,49 @@ class WordBlocks:
     def spread(self, work: Callable, vectors: RDD, *others: RDD) -> RDD:
         """Per block, ``work(the vectors of the words that it uses, *others)``.
 
-        ``vectors`` holds a matrix for each block's own words, and is read twice.
+        ``vectors`` holds a matrix for each block's own words. It is read three times, the first of them at once.
         """
+        common = per_block(lambda links, own: (links.common, own[links.common]), self._links, vectors)
+        self._shared[vectors] = shared = vectors.context.broadcast(common.collect())
 
         def lend(links: _Links, own: np.ndarray) -> tuple[int, dict]:
-            return links.block, {user: own[places] for user, places in links.lends.items() if user != links.block}
+            return links.block, {user: own[places] for user, places in links.lends.items() if len(places)}
 
-        def use(links: _Links, own: np.ndarray, borrowed: dict, *rest: Any) -> Any:
-            parts = [own[places] if owner == links.block else borrowed[owner] for owner, places in links.uses.items()]
+        def use(links: _Links, own: np.ndarray, lent: dict, *rest: Any) -> Any:
+            parts = [
+                own[places] if owner == links.block else _borrowed(places, *shared.value[owner], lent.get(owner))
+                for owner, places in links.uses.items()
+            ]
             return work(np.asfortranarray(np.vstack([own[:0], *parts])), *rest)
 
         return per_block(use, self._links, vectors, self._deliver(per_block(lend, self._links, vectors)), *others)
 
+    def release(self, vectors: RDD) -> None:
+        """Free the broadcast of ``vectors`` that were spread, once that result will never be computed again."""
+        self._shared.pop(vectors).destroy()
+
     def gather(self, work: Callable, sums: RDD, *others: RDD) -> RDD:
         """Per block, ``work(the totals of its own words, *others)``.
 
-        ``sums`` holds a matrix for the words that each block uses, and is read twice.
+        ``sums`` holds a matrix for the words that each block uses. It should be persisted, and is computed at once.
         """
 
-        def give_back(links: _Links, used: np.ndarray) -> tuple[int, dict]:
-            return links.block, {owner: part for owner, part in links.by_owner(used).items() if owner != links.block}
+        def give_back(links: _Links, used: np.ndarray) -> dict:
+            parts = links.by_owner(used)
+            return {owner: (places, parts[owner]) for owner, places in links.uses.items() if owner != links.block}
 
         def add(links: _Links, used: np.ndarray, returned: dict, *rest: Any) -> Any:
             totals = np.zeros((links.size, used.shape[1]))
-            for user, places in links.lends.items():
-                totals[places] += links.by_owner(used)[user] if user == links.block else returned[user]
+            if links.block in links.uses:
+                totals[links.uses[links.block]] = links.by_owner(used)[links.block]
+            for places, part in returned.values():
+                totals[places] += part
             return work(totals, *rest)
 
-        return per_block(add, self._links, sums, self._deliver(per_block(give_back, self._links, sums)), *others)
+        # Otherwise the few tasks that pool the sums would also compute them, one block after another.
+        sums.count()
+        pools = per_block(give_back, self._links, sums).coalesce(math.ceil(self._count / POOLED_BLOCKS))
+        return per_block(add, self._links, sums, self._deliver(pools.mapPartitionsWithIndex(_pooled)), *others)
 
     def to_frame(self, work: Callable[..., Iterator[pa.RecordBatch]], schema: str, *values: RDD) -> DataFrame:
         """The Arrow batches that ``work(*values)`` gives for each block, as one DataFrame."""
@@ -166,6 +202,39 @@ def keep(values: RDD) -> RDD:
     return values.unpersist()
 
 
+def _most_borrowed(asked: Iterable[np.ndarray], size: int, most: int) -> np.ndarray:
+    """The places that several blocks ask for, in order. Of more than ``most``, those with the most borrowers."""
+    borrowers = np.zeros(size, int)
+    for places in asked:
+        borrowers[places] += 1
+    ranked = np.argsort(-borrowers, kind="stable")[:most]
+    return np.sort(ranked[borrowers[ranked] > 1])
+
+
+def _borrowed(places: np.ndarray, common: np.ndarray, shared: np.ndarray, lent: np.ndarray | None) -> np.ndarray:
+    """The vectors at another block's ``places``: ``shared`` for its ``common`` words, and ``lent`` for the rest."""
+    is_common, vectors = np.isin(places, common), np.empty((len(places), shared.shape[1]))
+    vectors[is_common] = shared[np.searchsorted(common, places[is_common])]
+    if not is_common.all():
+        vectors[~is_common] = lent
+    return vectors
+
+
+def _pooled(pool: int, blocks: Iterator[dict]) -> list[tuple[int, dict]]:
+    """Add up several blocks' ``{owner: (places, sums)}``, so that each word is in them once."""
+    by_owner, pooled = defaultdict(list), {}
+    for block in blocks:
+        for owner, parcel in block.items():
+            by_owner[owner].append(parcel)
+    for owner, parcels in by_owner.items():
+        distinct = np.unique(np.concatenate([places for places, _ in parcels]))
+        totals = np.zeros((len(distinct), parcels[0][1].shape[1]))
+        for places, sums in parcels:
+            totals[np.searchsorted(distinct, places)] += sums
+        pooled[owner] = distinct, totals
+    return [(pool, pooled)]
+
+
 def _placed(bags: DataFrame, numbered: DataFrame, count: int) -> DataFrame:
     """The bags with their ``block``, and each word as one number: its block in the high half, its place in the low."""
     numbers = numbered.selectExpr("word", "holders", "shiftleft(block, 32) + place AS number")
