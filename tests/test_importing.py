@@ -1,14 +1,18 @@
 """Transactions that come without ids."""
 
 from collections import Counter
+from contextlib import contextmanager
+from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
-from tests.support import Stop, frame, pieces_of, select, stop_before_commit, transaction
+from tests.support import Stop, frame, pieces_of, select, stop_before_commit, transaction, write_rows
 from txlens.operators import identity
 from txlens.plans import labelling, review
 from txlens.plans.importing import IMPORTED_COLUMNS, import_transactions
 from txlens.queries import learning
+from txlens.sources.footers import recorded_rows
 from txlens.sources.stored import StoredTable
 from txlens.sources.tables import TRANSACTIONS, VOCABULARY, SchemaError
 
@@ -90,3 +94,73 @@ def test_a_row_that_takes_the_place_of_another_is_added(spark, folder, monkeypat
     for rows in ([COFFEE, COFFEE, BLANK], [COFFEE, BLANK, BLANK]):
         store = import_transactions(spark, extract(spark, rows), folder)
     assert Counter(row[1:5] for row in store.collect()) == {COFFEE[1:5]: 2, BLANK[1:5]: 2}
+
+
+@contextmanager
+def row_traffic(spark):
+    """The rows that the jobs of the block scanned, shuffled and fetched from shuffles, once it has ended."""
+    context, tag, traffic = spark.sparkContext._jsc.sc(), uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield traffic
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = [context.statusTracker().getJobInfo(job).get() for job in context.statusTracker().getJobIdsForTag(tag)]
+    for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds()}):
+        traffic.update(
+            scanned=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), fetched=stage.shuffleReadRecords()
+        )
+
+
+def test_a_much_grown_extract_and_the_store_are_read_once(spark, folder, monkeypatch):
+    monkeypatch.setattr(identity, "BUCKETS", 8)
+    rows = [transaction("", f"label {n}") for n in range(1000)]
+    import_transactions(spark, extract(spark, rows[:600]), folder)
+    grown = write_rows(TRANSACTIONS, f"{folder}-grown.parquet", rows)
+    with row_traffic(spark) as growth:
+        store = import_transactions(spark, grown, folder)
+    # A file's footer counts as one row.
+    assert 1600 <= growth["scanned"] < 1620 and store.count() == 1000
+    with row_traffic(spark) as rerun:
+        store = import_transactions(spark, grown, folder)
+    assert 2000 <= rerun["scanned"] < 2020 and rerun["shuffled"] < 100 and store.count() == 1000
+
+
+@pytest.mark.parametrize("buckets", [1, identity.BUCKETS])
+def test_nulls_copies_and_empty_extracts_are_imported_alike_at_any_growth(spark, folder, monkeypatch, buckets):
+    monkeypatch.setattr(identity, "BUCKETS", buckets)
+    monkeypatch.setattr(identity, "COPIES_PER_PIECE", 3)
+    dropped, late = transaction("", "Cafe", ""), transaction("", "shop", None)
+    extracts = [[COFFEE, BLANK, dropped], [*[COFFEE] * 9, *[BLANK] * 3, *NEARLY], [], [COFFEE, late]]
+    for n, rows in enumerate(extracts):
+        store = import_transactions(spark, write_rows(TRANSACTIONS, f"{folder}-{n}.parquet", rows), folder)
+    added_by = {COFFEE: [1, *[2] * 8], BLANK: [1, 2, 2], dropped: [1], NEARLY[0]: [2], NEARLY[1]: [2], late: [3]}
+    expected = [(*row[1:5], *copy) for row, numbers in added_by.items() for copy in enumerate(numbers, start=1)]
+    assert Counter(row[1:] for row in store.collect()) == Counter(expected)
+    at_once = identity.new_copies(store.select(*IMPORTED_COLUMNS))
+    assert {row[:6] for row in store.collect()} == set(map(tuple, at_once.collect()))
+
+
+def test_only_a_whole_parquet_table_is_counted_from_its_footers(spark, folder):
+    for name in ("year=2022/a b+%20.parquet", "year=2023/c.parquet"):
+        write_rows(TRANSACTIONS, f"{folder}/{name}", [COFFEE, BLANK])
+    settings, table = spark.conf.getAll, spark.read.parquet(folder)
+    assert recorded_rows(table) == recorded_rows(table.selectExpr("year", "string(amount) AS amount")) == 4
+    for other in (table.where("year = 2022"), table.limit(1), table.distinct(), extract(spark, [COFFEE])):
+        assert recorded_rows(other) is None
+    # A corrupt file, made up for the test.
+    Path(folder, "year=2023/broken.parquet").write_text("no Parquet")
+    assert recorded_rows(spark.read.schema(table.schema).option("ignoreCorruptFiles", True).parquet(folder)) == 4
+    assert spark.conf.getAll == settings
+
+
+def test_catalog_tables_and_oddly_named_files_are_imported_into_an_existing_store(spark, folder):
+    import_transactions(spark, extract(spark, [COFFEE]), folder)
+    write_rows(TRANSACTIONS, f"{folder}-odd/[1].parquet", [COFFEE, BLANK])
+    assert recorded_rows(spark.read.parquet(f"{folder}-odd")) is None
+    assert import_transactions(spark, f"{folder}-odd", folder).count() == 2
+    name, rows = f"extract_{uuid4().hex}", extract(spark, [COFFEE, COFFEE, BLANK])
+    rows.write.saveAsTable(name, partitionBy="rule_based_label", path=f"{folder}-catalog")
+    assert recorded_rows(spark.table(name)) == import_transactions(spark, name, folder).count() == 3
+    spark.sql(f"DROP TABLE {name}")

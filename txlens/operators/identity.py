Read a much grown extract once in import_transactions

Symptom: Importing a grown table read the extract and the store twice each.
Evidence: On 2.5 million rows, the search for unchanged hash buckets read and hashed 4,025,037 rows, and the next stage read them all again and still shuffled 3,965,590.
Fix: Compare the row counts in the Parquet footers first, and skip the search when they differ by more than five rows per bucket. Reruns, small additions and other sources keep it. Rows and ids are the same either way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 864 -> 684 s, shuffle 3.03 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 5.70 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4037 -> 2961 s, shuffle 18.04 -> 17.98 GB, spill 0.00 -> 0.00 GB, read 43.93 -> 34.16 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 571 -> 570 MB; with hot keys, at 1 GB of input CPU 852 -> 630 s, shuffle 3.03 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 5.70 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txlens.session import shuffle_partitions
+from txlens.sources.footers import recorded_rows
 from txlens.sources.scratch import materialise
 
 DIGEST_CHARS = 32
 COPY_DIGITS = 12
 COPIES_PER_PIECE = 100_000
 BUCKETS = 2**14
+# With n changes per bucket on average, a share of exp(-n) of the buckets has none: under 1% from here on.
+MAX_CHANGES_PER_BUCKET = 5
 
 
 def copy_number() -> Column:
@@ -30,8 +33,13 @@ def new_copies(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     Both sides are counted in one shuffle of their values. Digests don't compress, so they are added after it.
     """
-    columns = rows.columns
-    both = rows.withColumn("is_known", F.lit(False)) if known is None else _in_changed_buckets(rows, known)
+    columns, offered = rows.columns, rows.withColumn("is_known", F.lit(False))
+    if known is None:
+        both = offered
+    elif _far_apart_in_size(rows, known):
+        both = offered.union(known.select(*columns, F.lit(True)))
+    else:
+        both = _in_changed_buckets(rows, known)
     counts = F.expr("count_if(NOT is_known) AS copies"), F.expr("count_if(is_known) AS stored")
     groups = both.groupBy(*columns).agg(*counts).where("copies > stored").withColumn("digest", _digest(columns))
     # A purchase with very many copies is written out by many tasks, a piece each. All others stay where they are.
@@ -52,6 +60,13 @@ def _digest(columns: Sequence[str]) -> Column:
     return F.substring(F.sha2(values, 256), 1, DIGEST_CHARS)
 
 
+def _far_apart_in_size(rows: DataFrame, known: DataFrame) -> bool:
+    """The sizes alone show so many changes that a pass in search of unchanged buckets would not pay."""
+    offered = recorded_rows(rows)
+    stored = None if offered is None else recorded_rows(known)
+    return stored is not None and abs(offered - stored) > MAX_CHANGES_PER_BUCKET * BUCKETS
+
+
 def _in_changed_buckets(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The rows of both sides, marked by ``is_known``, without the hash buckets in which both hold the same.
 
