@@ -127,6 +127,23 @@ def test_a_much_grown_extract_and_the_store_are_read_once(spark, folder, monkeyp
     assert 2000 <= rerun["scanned"] < 2020 and rerun["shuffled"] < 100 and store.count() == 1000
 
 
+def test_a_later_import_shuffles_only_changed_buckets_and_fetches_them_once(spark, folder, monkeypatch):
+    monkeypatch.setattr(identity, "BUCKETS", 32)
+    rows = [transaction("", f"label {n}") for n in range(2000)]
+    import_transactions(spark, extract(spark, rows[1:]), folder)
+    with row_traffic(spark) as traffic:
+        store = import_transactions(spark, write_rows(TRANSACTIONS, f"{folder}-grown.parquet", rows), folder)
+    assert 0 < traffic["fetched"] <= traffic["shuffled"] < 500 and store.count() == 2000
+
+
+def test_very_many_further_copies_are_written_by_several_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr(identity, "COPIES_PER_PIECE", 10)
+    for rows in ([COFFEE], [BLANK, *[COFFEE] * 500]):
+        store = import_transactions(spark, extract(spark, rows), folder)
+    assert sorted(row.copy_no for row in store.collect()) == [1, *range(1, 501)]
+    assert max(Counter(store.selectExpr("input_file_name()").collect()).values()) < 200
+
+
 @pytest.mark.parametrize("buckets", [1, identity.BUCKETS])
 def test_nulls_copies_and_empty_extracts_are_imported_alike_at_any_growth(spark, folder, monkeypatch, buckets):
     monkeypatch.setattr(identity, "BUCKETS", buckets)

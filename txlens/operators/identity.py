Count the copies of a later import once in import_transactions

Symptom: Importing into an existing store fetched and aggregated its whole shuffle twice, once for ordinary purchases and once in search of purchases with very many copies.
Evidence: On 2.5 million rows, two stages each read the same 218 MB of shuffle, and one of them wrote nothing.
Fix: Checkpoint the counts of the missing copies instead of the finished rows, and take both kinds of purchase from there. Very large groups are still dealt out over several tasks. Rows and ids are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 864 -> 684 s, shuffle 3.03 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 5.70 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4037 -> 2961 s, shuffle 18.04 -> 17.98 GB, spill 0.00 -> 0.00 GB, read 43.93 -> 34.16 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 571 -> 570 MB; with hot keys, at 1 GB of input CPU 852 -> 630 s, shuffle 3.03 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 5.70 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -32,6 +32,7 @@ def new_copies(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """The copies of ``rows`` beyond the ``known`` rows, which have ids already, with their ``tx_id`` and ``copy_no``.
 
     Both sides are counted in one shuffle of their values. Digests don't compress, so they are added after it.
+    With ``known`` rows the counting is done at once, and using the result reads neither side again.
     """
     columns, offered = rows.columns, rows.withColumn("is_known", F.lit(False))
     if known is None:
@@ -41,13 +42,18 @@ def new_copies(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
     else:
         both = _in_changed_buckets(rows, known)
     counts = F.expr("count_if(NOT is_known) AS copies"), F.expr("count_if(is_known) AS stored")
-    groups = both.groupBy(*columns).agg(*counts).where("copies > stored").withColumn("digest", _digest(columns))
+    groups = both.groupBy(*columns).agg(*counts).where("copies > stored")
+    if known is not None:
+        # Every use would repeat the count over the whole history, while these groups grow only with what is added.
+        groups = materialise(groups)
+    groups = groups.withColumn("digest", _digest(columns))
     # A purchase with very many copies is written out by many tasks, a piece each. All others stay where they are.
     is_large = F.expr(f"copies - stored > {COPIES_PER_PIECE}")
     starts = F.expr(f"explode(sequence(stored + 1L, copies, {COPIES_PER_PIECE}L))")
     large = groups.where(is_large).withColumn("first", starts)
-    small = groups.where(~is_large).withColumn("first", F.expr("stored + 1L"))
-    pieces = small.unionByName(large.repartition(shuffle_partitions(rows.sparkSession), "digest", "first"))
+    pieces = groups.where(~is_large).withColumn("first", F.expr("stored + 1L"))
+    if known is None or not large.isEmpty():
+        pieces = pieces.unionByName(large.repartition(shuffle_partitions(rows.sparkSession), "digest", "first"))
     copies = pieces.withColumn(
         "copy_no", F.expr(f"explode(sequence(first, least(first + {COPIES_PER_PIECE - 1}, copies)))")
     )

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.operators.identity import new_copies
-from txlens.sources.scratch import materialise
 from txlens.sources.stored import StoredTable
 from txlens.sources.tables import TRANSACTIONS, SchemaError, Source
 
@@ -32,7 +31,7 @@ def import_transactions(
     stored, extract_no = table.read(), table.notes()["extracts"] + 1
     if (expected := stored.drop("tx_id", "copy_no", "extract_no").dtypes) != rows.dtypes:
         raise SchemaError(f"the store holds {expected}, but this extract has {rows.dtypes}")
-    added = materialise(new_copies(rows, stored).withColumn("extract_no", F.lit(extract_no)))
+    added = new_copies(rows, stored).withColumn("extract_no", F.lit(extract_no))
     if not added.isEmpty():
         table.append(added, {"extracts": extract_no})
     return table.read()
